@@ -1,4 +1,7 @@
-"""The model families and their hyperparameters, as recipes for MLlib stages."""
+"""The model families and their hyperparameters, as recipes for MLlib stages.
+
+``min_task_rows`` is the number of rows below which a task of that learner costs more than it computes.
+"""
 
 from dataclasses import dataclass
 from typing import ClassVar
@@ -29,11 +32,12 @@ class Forest:
     """A random forest in which both classes weigh the same."""
 
     family: ClassVar[str] = "forest"
+    min_task_rows: ClassVar[int] = 2_000
     n_trees: int = 150
     max_depth: int = 12
     min_leaf_rows: int = 20
 
-    def stages(self, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
         forest = RandomForestClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -53,18 +57,20 @@ class Forest:
 class Boosted:
     """Gradient-boosted trees with logistic loss and up-weighted defaults.
 
-    MLlib does not penalise leaf values, so a least share of the rows per leaf curbs overfitting.
+    MLlib does not penalise leaf values, so large leaves curb overfitting instead. On a small table
+    the minimum is lowered to a twentieth of its rows.
     """
 
     family: ClassVar[str] = "boosted"
+    min_task_rows: ClassVar[int] = 15_000
     n_trees: int = 200
     max_depth: int = 6
     learning_rate: float = 0.1
     row_share: float = 0.8
     feature_share: float = 0.8
-    min_leaf_share: float = 0.05
+    min_leaf_rows: int = 1000
 
-    def stages(self, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
         boosted = GBTClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -74,7 +80,7 @@ class Boosted:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            minWeightFractionPerNode=self.min_leaf_share,
+            minInstancesPerNode=max(min(self.min_leaf_rows, n_rows // 20), 1),
             seed=seed,
         )
         return [boosted]
@@ -85,10 +91,11 @@ class Linear:
     """Logistic regression with an elastic-net penalty, in which both classes weigh the same."""
 
     family: ClassVar[str] = "linear"
+    min_task_rows: ClassVar[int] = 50_000
     penalty: float = 0.001
     l1_share: float = 0.0
 
-    def stages(self, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
         linear = LogisticRegression(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -104,10 +111,11 @@ class Neural:
     """A small feed-forward network. It takes no row weights, so its rows are oversampled."""
 
     family: ClassVar[str] = "neural"
+    min_task_rows: ClassVar[int] = 15_000
     hidden_layers: tuple[int, ...] = (8,)
     iterations: int = 30
 
-    def stages(self, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
         network = MultilayerPerceptronClassifier(
             featuresCol=_SCALED,
             labelCol=LABEL,

@@ -17,8 +17,6 @@ from riskframe.operators.encoding import FeatureLayout
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW, SPLIT, TEST, TRAIN
 from riskframe.runtime import cached, ensure_checkpoint_dir
 
-# Every task of a tree learner emits statistics for every node, so tasks must not be too small.
-_MIN_ROWS_PER_TASK = 6_000
 _MAX_ROWS_PER_TASK = 500_000
 
 # Tells MLlib the number of classes, which it would otherwise scan the data for.
@@ -54,7 +52,9 @@ class Examples:
             sampling.balanced_weight(self.sizes).alias(BALANCED_WEIGHT),
             sampling.positive_weight(self.sizes).alias(POSITIVE_WEIGHT),
         )
-        fitted = Pipeline(stages=recipe.stages(len(self.layout.names), self.seed)).fit(weighted)
+        n_rows = sum(self.sizes.values())
+        stages = recipe.stages(n_rows, len(self.layout.names), self.seed)
+        fitted = Pipeline(stages=stages).fit(weighted.coalesce(ceil(n_rows / recipe.min_task_rows)))
         probabilities_only(fitted.stages[-1])
         return RiskModel(recipe.family, self.layout, fitted)
 
@@ -97,8 +97,7 @@ class TrainingSet:
         """
         spark = self.rows.sparkSession
         ensure_checkpoint_dir(spark)
-        busy = min(spark.sparkContext.defaultParallelism, ceil(self.n_train / _MIN_ROWS_PER_TASK))
-        tasks = max(busy, ceil(self.n_train / _MAX_ROWS_PER_TASK), 1)
+        tasks = max(spark.sparkContext.defaultParallelism, ceil(self.n_train / _MAX_ROWS_PER_TASK))
         vectors = (
             with_vector(self.rows.where(F.col(SPLIT) == TRAIN), self.layout)
             .select("id", LABEL, DRAW, FEATURES)

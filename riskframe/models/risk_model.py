@@ -3,6 +3,7 @@
 import posixpath
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,13 @@ def with_vector(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
 
 
 def probabilities_only(classifier: Transformer, name: str = PROBABILITIES) -> Transformer:
-    """Make a fitted classifier add just one column, so that several can be chained."""
+    """Make a fitted classifier add just one column, so that several can be chained.
+
+    Its training summary is dropped. That would be sent to every scoring task with the whole session,
+    which cannot be serialised once any query in it has used an ``Observation``.
+    """
+    if getattr(classifier, "hasSummary", False):
+        classifier._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
     return classifier.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(name)
 
 

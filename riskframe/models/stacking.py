@@ -16,7 +16,7 @@ from riskframe.runtime import cached, run_together
 
 BASE_RECIPES: tuple[Recipe, ...] = (
     Forest(n_trees=50, max_depth=8),
-    Boosted(n_trees=30, max_depth=3, learning_rate=0.25, min_leaf_share=0.01),
+    Boosted(n_trees=30, max_depth=3, learning_rate=0.25, min_leaf_rows=200),
     Linear(penalty=0.01),
 )
 

@@ -228,5 +228,6 @@ def estimated_percentiles(
         .dropna(subset=["value"])
         .groupBy("feature")
         .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
-        .select("feature", F.explode(by_percentile).alias("percentile_no", "estimate"), "n_values")
+        .select("*", F.explode(by_percentile).alias("percentile_no", "estimate"))
+        .select("feature", "percentile_no", "n_values", "estimate")
     )

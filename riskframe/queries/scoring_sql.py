@@ -35,9 +35,9 @@ FROM parsed LEFT JOIN scores ON row_key = request_id AND model_name = 'forest'""
 
 FORM_SCORES = f"""
 WITH RECURSIVE filled AS (
-    SELECT entry_id AS row_key, {each("@", CATEGORIES)}, NULL::DATE AS first_credit,
+    SELECT entry_id AS row_key, {each("nullif(f.@, '') AS @", CATEGORIES)}, NULL::DATE AS first_credit,
         {each("(f.@ IS NULL OR isnan(f.@))::INT", (*FORM_AMOUNTS, *FORM_COUNTS), " + ")}
-            + {each("(coalesce(@, '') = '')::INT", CATEGORIES, " + ")} AS n_blank,
+            + {each("(coalesce(f.@, '') = '')::INT", CATEGORIES, " + ")} AS n_blank,
         {each(f"coalesce({number('@')}, 0) AS @", FORM_AMOUNTS)},
         {each(f"trunc(coalesce({number('@')}, 0)) AS @", FORM_COUNTS)},
         5 AS emp_length, 680 AS fico_range_low, 684 AS fico_range_high, 1 AS inq_last_6mths,
