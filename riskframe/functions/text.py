@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import constant
+
 WHITE_SPACE = " \t\n\r\f\v"
 
 # Spellings of a missing value in CSV files.
@@ -26,7 +28,7 @@ def strip(text: Column) -> Column:
 
 
 def null_words_to_null(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_WORDS), text)
+    return F.when(~F.array_contains(constant(NULL_WORDS, "array<string>"), text), text)
 
 
 def is_whole_number(text: Column) -> Column:

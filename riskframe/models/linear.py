@@ -48,7 +48,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LinearModel:
     with cached(rows.select(LABEL, *map(column, features))) as narrow:
         scales = _independent_scales(narrow, features)
         standardized = [(column(name) - mean) / std for name, (mean, std) in scales.items()]
-        fitted = _maximize(narrow.select(F.col(LABEL).alias("label"), _vector(standardized)))
+        with cached(narrow.select(F.col(LABEL).alias("label"), _vector(standardized))) as examples:
+            fitted = _maximize(examples)
     weights = {name: float(w) / scales[name][1] for name, w in zip(scales, fitted.coefficients.toArray())}
     intercept = fitted.intercept - sum(weight * scales[name][0] for name, weight in weights.items())
     return LinearModel(intercept, {name: weights.get(name, 0.0) for name in features})

@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import constant, nan_to_null
+from riskframe.functions.columns import constant
 from riskframe.loans import LABEL, MONITORED_FEATURES
-from riskframe.operators.encoding import feature_array, feature_values, model_features
-from riskframe.operators.quantiles import MAX_SERIES, Summary, estimated_quantiles, summarize
+from riskframe.operators.encoding import feature_name, feature_values, model_features
+from riskframe.operators.quantiles import MAX_SERIES, Summary, estimated_quantiles, summarize_features
 from riskframe.runtime import cached, collect_at_most, small_table
 from riskframe.sources.monitor_config import MonitorConfig
 
@@ -52,9 +52,9 @@ def fit_baseline(
     """Cut each feature at its deciles, exact ones unless a ``rank_error`` is allowed."""
     shares = [step / BINS for step in range(1, BINS)]
     with cached(rows.select(*(name for name in features if name in rows.columns))) as narrow:
-        found = summarize(feature_values(narrow, features), shares, rank_error=rank_error)
-        cut = [FeatureBins(name, found[name,].n_values, _edges(found[name,])) for name in features]
-        counts = {row.position: row.counts for row in _count_bins(narrow, cut, []).collect()}
+        found = summarize_features(narrow, features, shares, rank_error)
+        cut = [FeatureBins(name, found[name].n_values, _edges(found[name])) for name in features]
+        counts = {row.series: row.counts for row in _count_bins(narrow, cut, []).collect()}
     return [
         replace(bins, baseline_counts=counts[position]) if bins.edges else bins
         for position, bins in enumerate(cut)
@@ -81,15 +81,14 @@ def baseline_from_table(table: DataFrame) -> Baseline:
 
 def _count_bins(rows: DataFrame, baseline: Baseline, keys: Sequence[str]) -> DataFrame:
     """Count values per group, feature position and bin. Only the last bin has its upper edge."""
-    values = feature_array(rows, [bins.feature for bins in baseline])
-    edges = constant([bins.edges for bins in baseline], "array<array<double>>")[F.col("position")]
-    placed = rows.select(*keys, F.posexplode(values).alias("position", "value")).withColumns(
-        {"value": F.rint(nan_to_null(F.col("value")) * _GRID) / _GRID, "edges": edges}
+    edges = constant([bins.edges for bins in baseline], "array<array<double>>")[F.col("series")]
+    placed = feature_values(rows, [bins.feature for bins in baseline], keys).withColumns(
+        {"value": F.rint(F.col("value") * _GRID) / _GRID, "edges": edges}
     )
     value = F.col("value")
     reaching = [F.count_if(value >= F.col("edges")[edge]) for edge in range(BINS)]
     reaching.append(F.count_if(value > F.col("edges")[BINS]))
-    return placed.groupBy(*keys, "position").agg(
+    return placed.groupBy(*keys, "series").agg(
         F.count("*").alias("n_rows"),
         F.count(value).alias("n_current"),
         F.array(*(lower - upper for lower, upper in zip(reaching, reaching[1:]))).alias("counts"),
@@ -124,13 +123,13 @@ def feature_drift(
     """
     counted = _count_bins(current, baseline, keys)
     if not keys:
-        positions = small_table(current.sparkSession, zip(range(len(baseline))), "position int")
-        counted = positions.join(F.broadcast(counted), "position", "left").fillna(0)
+        positions = small_table(current.sparkSession, zip(range(len(baseline))), "series int")
+        counted = positions.join(F.broadcast(counted), "series", "left").fillna(0)
         counted = counted.withColumn("counts", F.coalesce("counts", F.array_repeat(F.lit(0), BINS)))
     described = constant([asdict(bins) for bins in baseline], f"array<struct<{BASELINE_SCHEMA}>>")
     psi = stability_index(*map(F.col, ("baseline_counts", "n_baseline", "counts", "n_current")))
     return (
-        counted.withColumn("bins", described[F.col("position")])
+        counted.withColumn("bins", described[F.col("series")])
         .select(*keys, "bins.*", "n_rows", "n_current", "counts")
         .withColumn("psi", psi)
         .withColumn("status", psi_status(F.col("psi"), config.psi_monitor, config.psi_retrain))
@@ -201,11 +200,11 @@ def baseline_profile(clean: DataFrame, features: Sequence[str] = MONITORED_FEATU
     """Statistics of each monitored feature that ``clean`` has, with its size and default rate."""
     present = [name for name in features if name in clean.columns]
     with cached(clean.select(LABEL, *present)) as narrow:
-        summaries = summarize(feature_values(narrow, [LABEL, *present]), (0.25, 0.5, 0.75, 0.95))
-    target = summaries[LABEL,]
+        summaries = summarize_features(narrow, [LABEL, *present], (0.25, 0.5, 0.75, 0.95))
+    target = summaries[LABEL]
     rows = []
     for name in present:
-        found = summaries[name,]
+        found = summaries[name]
         null_rate = (found.n_rows - found.n_values) / found.n_rows if found.n_rows else None
         figures = (found.mean, found.std, found.minimum, found.maximum, *map(found.quantile, range(4)))
         rows.append((name, *figures, null_rate, target.n_rows, target.mean))
@@ -226,8 +225,8 @@ def estimated_percentiles(
     return (
         feature_values(rows, features)
         .dropna(subset=["value"])
-        .groupBy("feature")
+        .groupBy("series")
         .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
         .select("*", F.explode(by_percentile).alias("percentile_no", "estimate"))
-        .select("feature", "percentile_no", "n_values", "estimate")
+        .select(feature_name(features, F.col("series")), "percentile_no", "n_values", "estimate")
     )

@@ -56,10 +56,18 @@ def feature_array(rows: DataFrame, names: Sequence[str], absent: float | None =
 
 
 def feature_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One (feature, value) row per row and name. A feature that is absent gives nulls."""
-    listed = rows.select(*keep, F.posexplode(feature_array(rows, names)).alias("position", "value"))
-    feature = constant(list(names), "array<string>")[F.col("position")]
-    return listed.select(*keep, feature.alias("feature"), nan_to_null(F.col("value")).alias("value"))
+    """One (series, value) row per row and feature, so that one aggregate covers all features.
+
+    ``series`` is the feature's position in ``names``, which is cheaper to group by than its name. A
+    feature that is absent gives nulls.
+    """
+    listed = rows.select(*keep, F.posexplode(feature_array(rows, names)).alias("series", "value"))
+    return listed.withColumn("value", nan_to_null(F.col("value")))
+
+
+def feature_name(names: Sequence[str], series: Column) -> Column:
+    """The ``feature`` that a series of ``feature_values`` stands for."""
+    return constant(list(names), "array<string>")[series].alias("feature")
 
 
 def indicator_list(rows: DataFrame, indicators: Sequence[str]) -> Column:

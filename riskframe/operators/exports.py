@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import computed_once, constant
+from riskframe.functions.columns import column, computed_once, constant
 from riskframe.functions.text import (
     csv_fields,
     has_open_quote,
@@ -89,13 +89,18 @@ def good_records(records: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame, columns: Mapping[str, str] = KNOWN_COLUMNS) -> DataFrame:
     """The good rows of ``split_records(lines, columns)``, with one typed column per name."""
-    picked = F.transform("positions", lambda at: null_words_to_null(F.get("fields", at)))
-    aligned = good_records(records).select("file_name", "line_no", picked.alias("picked"))
-    values = [
-        parse_as(F.col("picked")[position], kind).alias(name)
-        for position, (name, kind) in enumerate(columns.items())
-    ]
-    return aligned.select("file_name", "line_no", *values)
+    # One loop per type rather than one parser per column keeps the generated code small enough to JIT.
+    kinds = list(columns.values())
+    by_kind = {kind: [at for at, other in enumerate(kinds) if other == kind] for kind in kinds}
+
+    def parsed(kind: str) -> Column:
+        positions = F.array(*(F.col("positions")[at] for at in by_kind[kind]))
+        texts = F.transform(positions, lambda position: null_words_to_null(F.get("fields", position)))
+        return F.transform(texts, lambda text: parse_as(text, kind)).alias(kind)
+
+    values = [column(kind)[by_kind[kind].index(at)] for at, kind in enumerate(kinds)]
+    grouped = good_records(records).select("file_name", "line_no", *map(parsed, by_kind))
+    return grouped.select("file_name", "line_no", *(v.alias(name) for v, name in zip(values, columns)))
 
 
 def parse_exports(lines: DataFrame, columns: Mapping[str, str] = KNOWN_COLUMNS) -> DataFrame:

@@ -1,16 +1,16 @@
 """Equal-width histograms of many features in one aggregate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.loans import AS_OF, DERIVED_FEATURES, KEY_FEATURES, LABEL
 from riskframe.operators.cleaning import CleaningRules, loan_features, resolved_loans
-from riskframe.operators.encoding import feature_values
-from riskframe.operators.quantiles import Series, summarize
-from riskframe.runtime import cached, small_table
+from riskframe.operators.encoding import feature_name, feature_values
+from riskframe.operators.quantiles import summarize
+from riskframe.runtime import materialize, small_table
 
 BINS = 40
 
@@ -18,68 +18,69 @@ BINS = 40
 _SLACK = 1e-9
 
 
-def _per_series(
-    values: DataFrame, keys: Sequence[str], facts: Mapping[Series, tuple], schema: str
-) -> DataFrame:
-    """A table with a row per series. ``summarize`` bounds their number, so it can be broadcast."""
-    key_schema = values.select(*keys).schema.toDDL()
-    rows = [(*series, *fact) for series, fact in facts.items()]
-    return small_table(values.sparkSession, rows, f"{key_schema}, {schema}")
-
-
-def histograms(values: DataFrame, keys: Sequence[str] = ("feature",), bins: int = BINS) -> DataFrame:
-    """``bins`` rows, empty ones included, for each series of ``value`` that has any values.
+def _histograms(values: DataFrame, labels: Sequence[Column], bins: int) -> DataFrame:
+    """``bins`` rows, empty ones included, for each series that has any values.
 
     The bins span the series' range; that of a constant series is widened by 0.5 on each side.
+    ``summarize`` bounds the number of series, and with it everything that is broadcast here.
     """
-    facts = {}
-    for series, found in summarize(values, keys=keys).items():
+    spans = []
+    for series, found in summarize(values).items():
         if found.n_values:
-            margin = 0.5 if found.minimum == found.maximum else 0.0
-            facts[series] = (found.minimum - margin, found.maximum + margin, found.n_values, found.mean)
-    ranges = _per_series(values, keys, facts, "low double, high double, n bigint, mean double")
+            pad = 0.5 if found.minimum == found.maximum else 0.0
+            spans.append((series, found.minimum - pad, found.maximum + pad, found.n_values, found.mean))
+    schema = "series int, low double, high double, n bigint, feature_mean double"
+    ranges = small_table(values.sparkSession, spans, schema)
 
     low, span = F.col("low"), F.col("high") - F.col("low")
     position = F.floor(bins * (F.col("value") - low) / span + _SLACK)
     counts = (
         values.dropna(subset=["value"])
-        .join(F.broadcast(ranges), list(keys))
-        .groupBy(*keys, F.least(position, F.lit(bins - 1)).cast("int").alias("bin_no"))
+        .join(F.broadcast(ranges), "series")
+        .groupBy("series", F.least(position, F.lit(bins - 1)).cast("int").alias("bin_no"))
         .count()
     )
     grid = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width, count = span / bins, F.coalesce("count", F.lit(0))
-    return grid.join(F.broadcast(counts), [*keys, "bin_no"], "left").select(
-        *keys,
+    return grid.join(F.broadcast(counts), ["series", "bin_no"], "left").select(
+        *labels,
         "bin_no",
         (low + F.col("bin_no") * width).alias("lower_edge"),
         width.alias("bin_width"),
         count.alias("n_loans"),
         (count / (F.col("n") * width)).alias("density"),
-        F.col("mean").alias("feature_mean"),
+        "feature_mean",
     )
 
 
-def without_top_outliers(values: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """The values of each series up to its exact quantile at ``share``."""
-    summaries = summarize(values, shares=(share,), keys=keys)
-    facts = {series: (found.quantile(0),) for series, found in summaries.items()}
-    cutoffs = _per_series(values, keys, facts, "cutoff double")
-    limited = values.join(F.broadcast(cutoffs), list(keys))
+def feature_histograms(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> DataFrame:
+    """A histogram over the whole range of each feature."""
+    name = feature_name(features, F.col("series"))
+    return _histograms(feature_values(rows, features), [name], bins)
+
+
+def _without_top_outliers(values: DataFrame, share: float) -> DataFrame:
+    limits = [(series, found.quantile(0)) for series, found in summarize(values, [share]).items()]
+    cutoffs = small_table(values.sparkSession, limits, "series int, cutoff double")
+    limited = values.join(F.broadcast(cutoffs), "series")
     return limited.where(F.col("value") <= F.col("cutoff") + _SLACK).drop("cutoff")
 
 
-def outcome_histograms(loans: DataFrame, rules: CleaningRules, as_of: date = AS_OF) -> DataFrame:
-    """Densities among paid and among defaulted loans, up to each group's 99th percentile.
+def outcome_histograms(
+    loans: DataFrame, rules: CleaningRules, as_of: date = AS_OF, bins: int = BINS
+) -> DataFrame:
+    """Densities among paid and among defaulted loans, up to each group's exact 99th percentile.
 
     Raw features cover all resolved loans, derived ones the loans that cleaning keeps.
     """
     derived = [name for name in DERIVED_FEATURES if name in rules.numeric_features]
     flagged = loan_features(resolved_loans(loans), as_of).withColumn("kept", rules.is_complete())
-    features = flagged.select(
+    narrow = flagged.select(
         LABEL, *KEY_FEATURES, *(F.when(F.col("kept"), F.col(name)).alias(name) for name in derived)
     )
-    keys = ["feature", LABEL]
-    with cached(features):
-        values = feature_values(features, [*KEY_FEATURES, *derived], keep=[LABEL])
-        return histograms(without_top_outliers(values, keys, 0.99), keys).drop("feature_mean")
+    features, series = [*KEY_FEATURES, *derived], F.col("series")
+    values = feature_values(materialize(narrow, "features"), features, keep=[LABEL]).select(
+        (2 * series + F.col(LABEL)).alias("series"), "value"
+    )
+    labels = [feature_name(features, F.shiftright(series, 1)), (series % 2).alias(LABEL)]
+    return _histograms(_without_top_outliers(values, 0.99), labels, bins).drop("feature_mean")

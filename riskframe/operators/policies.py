@@ -1,8 +1,10 @@
 """Underwriting policy: which documents bear on a decision, and what its rules say about it."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.functions import underwriting
@@ -10,7 +12,7 @@ from riskframe.functions.columns import constant
 from riskframe.functions.decisions import decision_columns
 from riskframe.operators.joins import measured_bytes
 from riskframe.operators.predictions import PROBABILITY, each_once
-from riskframe.runtime import cached, small_table
+from riskframe.runtime import cached, materialize, small_table
 
 GENERAL_POLICY = "general.txt"
 
@@ -19,6 +21,7 @@ ABSENT_POLICY_TEXT = "[Policy document not available. Apply standard lending gui
 
 # A manual up to this size travels inside the query plan. A larger one is joined.
 MAX_INLINE_BYTES = 1024**2
+MAX_INLINE_KEYWORDS = 200
 
 # Each rule's check and the fields of an application that it takes.
 RULES = {
@@ -31,8 +34,6 @@ RULES = {
     "credit_score": (underwriting.credit_score_check, ("fico_range_low",)),
 }
 
-_MANUAL_TYPE = "array<struct<file_name: string, keywords: array<string>, doc_text: string>>"
-
 
 def policy_manual(keywords: DataFrame, documents: DataFrame | None = None) -> DataFrame:
     """One row per file that can be cited, with its keywords and, if it exists, its text."""
@@ -60,36 +61,39 @@ def with_citations(
     """
     lowered = decisions.withColumn("_lowered", F.transform("factors", lambda name: F.lower(name)))
     with cached(manual):
-        if measured_bytes(manual) <= max_inline_bytes:
-            cited = _cite_inline(lowered, [row.asDict() for row in manual.collect()])
-        else:
-            cited = _cite_by_join(lowered, key, manual)
+        files = manual.collect() if measured_bytes(manual) <= max_inline_bytes else None
+    if files and sum(len(file.keywords) for file in files) <= MAX_INLINE_KEYWORDS:
+        cited = _cite_inline(lowered, sorted(files, key=lambda file: file.file_name))
+    else:
+        cited = _cite_by_join(materialize(lowered, "decisions"), key, manual)
     return cited.select(*decisions.columns, "citations")
 
 
-def _citation(file: Column, n_factors: Column) -> Column:
-    return F.struct(
-        file.file_name.alias("file_name"),
-        n_factors.cast("int").alias("n_factors"),
-        file.doc_text.alias("doc_text"),
-    )
+def _citation(name: Column, n_factors: Column, text: Column) -> Column:
+    n_factors = n_factors.cast("int").alias("n_factors")
+    return F.struct(name.alias("file_name"), n_factors, text.alias("doc_text"))
 
 
-def _cite_inline(lowered: DataFrame, files: Sequence[dict]) -> DataFrame:
+def _cite_inline(lowered: DataFrame, files: Sequence[Row]) -> DataFrame:
     """Match every decision against the manual as a literal, without any shuffle."""
-    files = sorted(files, key=lambda file: file["file_name"])
-    manual = constant(files, _MANUAL_TYPE)
-    general = manual[[file["file_name"] for file in files].index(GENERAL_POLICY)]
-
-    def leading_factors(file: Column) -> Column:
-        return F.filter("_lowered", lambda factor: F.exists(file.keywords, factor.contains))
-
-    counted = F.transform(manual, lambda file: _citation(file, F.size(leading_factors(file))))
-    matched = lowered.withColumn("_matched", F.filter(counted, lambda cited: cited.n_factors > 0))
-    fallback = F.array(_citation(general, F.lit(0)))
-    return matched.withColumn(
-        "citations", F.when(F.size("_matched") > 0, F.col("_matched")).otherwise(fallback)
+    names = [file.file_name for file in files]
+
+    def file_numbers(factor: Column) -> Column:
+        found = [reduce(or_, map(factor.contains, file.keywords), F.lit(False)) for file in files]
+        return F.array(*(F.when(hit, number).otherwise(-1) for number, hit in enumerate(found)))
+
+    def citation(number: Column) -> Column:
+        return _citation(
+            constant(names, "array<string>")[number],
+            F.size("_hits") - F.size(F.array_remove("_hits", number)),
+            constant([file.doc_text for file in files], "array<string>")[number],
+        )
+
+    hits = F.array_remove(F.flatten(F.transform("_lowered", file_numbers)), -1)
+    cited = F.when(F.size("_hits") > 0, F.sort_array(F.array_distinct("_hits"))).otherwise(
+        F.lit([names.index(GENERAL_POLICY)])
     )
+    return lowered.withColumn("_hits", hits).withColumn("citations", F.transform(cited, citation))
 
 
 def _cite_by_join(lowered: DataFrame, key: str, manual: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def _cite_by_join(lowered: DataFrame, key: str, manual: DataFrame) -> DataFrame:
         .fillna({"file_name": GENERAL_POLICY, "count": 0})
         .join(manual.drop("keywords"), "file_name")
     )
-    citation = _citation(F.struct("file_name", "doc_text"), F.col("count"))
+    citation = _citation(F.col("file_name"), F.col("count"), F.col("doc_text"))
     citations = cited.groupBy(key).agg(F.sort_array(F.collect_list(citation)).alias("citations"))
     return lowered.join(citations, key)
 

@@ -44,7 +44,14 @@ def known_outcomes(predictions: DataFrame, key: str) -> DataFrame:
 
 
 def logged_factors(predictions: DataFrame, *columns: str) -> DataFrame:
-    """Each prediction once, with the given columns and its ``main_factors`` as they are reported."""
-    distinct = each_once(nans_to_null(predictions), *columns, "attributions")
-    factors = rounded_factors(main_factors(F.col("attributions")))
-    return distinct.select("prediction_id", *columns, factors.alias("main_factors"))
+    """Each prediction once, with its ``main_factors`` as they are reported and their names."""
+    sent = nans_to_null(predictions.select("prediction_id", *columns, "attributions"))
+    strongest = sent.dropDuplicates(["prediction_id"]).withColumn(
+        "strongest", main_factors(F.col("attributions"))
+    )
+    return strongest.select(
+        "prediction_id",
+        *columns,
+        rounded_factors(F.col("strongest")).alias("main_factors"),
+        F.col("strongest.feature").alias("factors"),
+    )

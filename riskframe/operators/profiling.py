@@ -1,4 +1,4 @@
-"""Data quality and exploration tables. Each reads its input once, however many columns it has."""
+"""Data quality and exploration tables. The number of passes does not grow with the columns."""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import column, constant, nans_to_null
 from riskframe.loans import LABEL
 from riskframe.operators.cleaning import MAX_MISSING_SHARE
-from riskframe.operators.encoding import feature_values
-from riskframe.operators.quantiles import summarize
+from riskframe.operators.encoding import FeatureLayout
+from riskframe.operators.quantiles import summarize_features, summarize_flags
 from riskframe.operators.ranking import whole_report, with_place
 from riskframe.operators.sampling import seeded_hash
 from riskframe.runtime import small_table
 
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
+
 
 def preview(table: DataFrame, key: str, size: int = 5) -> DataFrame:
     """The first rows by ``key``. The other columns break ties, so the choice is repeatable."""
@@ -28,15 +30,14 @@ def type_counts(table: DataFrame) -> DataFrame:
 
 
 def missing_counts(table: DataFrame) -> DataFrame:
-    """Per column: its type, the rows of the table, and how many of them are null or NaN."""
+    """Per column: the rows of the table, and how many of them are null or NaN."""
     totals = nans_to_null(table).agg(
         F.count("*").alias("n_rows"),
         F.array(*(F.count(column(name)) for name in table.columns)).alias("present"),
     )
-    described = constant(table.dtypes, "array<array<string>>")[F.col("position")]
+    name = constant(table.columns, "array<string>")[F.col("position")]
     return totals.select("n_rows", F.posexplode("present").alias("position", "n_present")).select(
-        described[0].alias("column_name"),
-        described[1].alias("data_type"),
+        name.alias("column_name"),
         "n_rows",
         (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
     )
@@ -59,23 +60,24 @@ def rank_missing(table: DataFrame, max_missing_share: float = MAX_MISSING_SHARE)
     )
 
 
-def _row_versions(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count identical rows by a 128-bit fingerprint, so that free text is never shuffled."""
-    halves = [seeded_hash(table.columns, half, "fingerprint") for half in (0, 1)]
-    return nans_to_null(table).groupBy(*keys, *halves).agg(F.count("*").alias("n_rows"))
+def row_fingerprint(names: Sequence[str]) -> list[Column]:
+    """128 bits that stand for a row's values, so that free text need not be shuffled to compare rows."""
+    return [seeded_hash(names, 0, half).alias(half) for half in FINGERPRINT]
 
 
-def count_duplicates(table: DataFrame) -> int:
-    """Rows minus distinct rows. Missing values equal each other."""
-    return _row_versions(table, []).agg(F.sum(F.col("n_rows") - 1)).first()[0] or 0
+def count_duplicates(fingerprinted: DataFrame) -> int:
+    """Rows minus distinct rows, for rows that carry their ``row_fingerprint``."""
+    return fingerprinted.groupBy(*FINGERPRINT).count().agg(F.sum(F.col("count") - 1)).first()[0] or 0
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """Keys with several rows, telling differing versions from exact copies."""
+    """Keys with several rows, telling differing versions from exact copies. NaN equals null."""
     return (
-        _row_versions(table, [key])
+        nans_to_null(table)
+        .groupBy(key, *row_fingerprint(table.columns))
+        .count()
         .groupBy(key)
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_versions"))
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
         .where(F.col("n_rows") > 1)
         .withColumn("n_copies", F.col("n_rows") - F.col("n_versions"))
     )
@@ -114,16 +116,16 @@ def rank_default_rates(labelled: DataFrame, by: str) -> DataFrame:
     return with_place(default_rates(labelled, by), [by] if by == "grade" else riskiest_first(by))
 
 
-def describe(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of the named features."""
-    summaries = summarize(feature_values(table, names), shares=(0.25, 0.5, 0.75))
-    rows = []
-    for name in names:
-        found = summaries[name,]
-        quartiles = map(found.quantile, range(3))
-        rows.append(
-            (name, found.n_values, found.mean, found.std, found.minimum, *quartiles, found.maximum)
-        )
+def describe(table: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the label and every feature."""
+    shares = (0.25, 0.5, 0.75)
+    flags = [LABEL, *layout.indicators]
+    numbers = [name for name in layout.names if name not in flags]
+    summaries = summarize_features(table, numbers, shares) | summarize_flags(table, flags, shares)
+    rows = [
+        (name, s.n_values, s.mean, s.std, s.minimum, *map(s.quantile, range(3)), s.maximum)
+        for name, s in summaries.items()
+    ]
     return small_table(
         table.sparkSession,
         rows,

@@ -7,16 +7,17 @@ are shuffled, and each pass narrows the range by a factor of at least ``CELLS``.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil, floor, sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import constant
+from riskframe.operators.encoding import feature_values, model_features
 from riskframe.runtime import collect_at_most, small_table
 
 CELLS = 4096
@@ -27,7 +28,7 @@ SORTABLE_ROWS = 200_000
 # Series are features, perhaps per class. Their number must not grow with the data.
 MAX_SERIES = 10_000
 
-Series = tuple
+_RANGE_SCHEMA = "span int, series int, low double, high double, n_below bigint, n_values bigint"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Summary:
 class _Range(NamedTuple):
     """The ``n_values`` values of a series from ``low`` to ``high``; ``n_below`` are smaller."""
 
-    series: Series
+    series: int
     low: float
     high: float
     n_below: int
@@ -60,23 +61,37 @@ class _Range(NamedTuple):
 def summarize(
     values: DataFrame,
     shares: Sequence[float] = (),
-    keys: Sequence[str] = ("feature",),
     rank_error: float = 0.0,
     sortable_rows: int = SORTABLE_ROWS,
-) -> Mapping[Series, Summary]:
-    """Summarise the ``value`` column per ``keys``; a series without rows gives an empty summary.
+) -> dict[int, Summary]:
+    """Summarise the ``value`` column for each number in the ``series`` column.
 
     The quantile at share q is interpolated linearly at position q * (n - 1) of the sorted values.
     With a ``rank_error`` it is estimated instead, within that share of the rows and in a single pass.
     """
     figures = [F.count("*"), *(f("value") for f in (F.count, F.avg, F.stddev_samp, F.min, F.max))]
-    if rank_error and shares:
+    if shares and rank_error:
         figures.append(estimated_quantiles(F.col("value"), shares, rank_error))
-    rows = collect_at_most(values.groupBy(*keys).agg(*figures), MAX_SERIES, "series")
-    summaries = {tuple(row[: len(keys)]): Summary(*row[len(keys) :]) for row in rows}
+    rows = collect_at_most(values.groupBy("series").agg(*figures), MAX_SERIES, "series")
+    summaries = {series: Summary(*found) for series, *found in rows}
     if shares and not rank_error:
-        summaries |= _with_exact_quantiles(values, keys, summaries, shares, sortable_rows)
-    return defaultdict(Summary, summaries)
+        summaries |= _with_exact_quantiles(values, summaries, shares, sortable_rows)
+    return summaries
+
+
+def summarize_features(
+    rows: DataFrame, names: Sequence[str], shares: Sequence[float] = (), rank_error: float = 0.0
+) -> dict[str, Summary]:
+    """``summarize`` for the named features. One without rows has an empty summary."""
+    found = summarize(feature_values(rows, names), shares, rank_error)
+    return {name: found.get(series, Summary()) for series, name in enumerate(names)}
+
+
+def summarize_flags(rows: DataFrame, names: Sequence[str], shares: Sequence[float]) -> dict[str, Summary]:
+    """The same for 0/1 features, whose whole distribution follows from one count."""
+    ones = (F.count_if(flag == 1) for flag in model_features(rows, names))
+    n_rows, *counts = rows.agg(F.count("*"), *ones).first()
+    return {name: _flag_summary(n_rows, count, shares) for name, count in zip(names, counts)}
 
 
 def estimated_quantiles(value: Column, shares: Sequence[float], rank_error: float) -> Column:
@@ -84,77 +99,75 @@ def estimated_quantiles(value: Column, shares: Sequence[float], rank_error: floa
     return F.percentile_approx(value, list(shares), ceil(4 / rank_error))
 
 
-def _with_exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    summaries: Mapping[Series, Summary],
-    shares: Sequence[float],
-    sortable_rows: int,
-) -> dict[Series, Summary]:
-    # Fractions keep a position such as 0.3 * 10 exactly on a value.
-    positions = {
-        series: [Fraction(share).limit_denominator() * (summary.n_values - 1) for share in shares]
-        for series, summary in summaries.items()
-        if summary.n_values
-    }
-    wanted = {}
-    for series, at in positions.items():
-        summary = summaries[series]
-        everything = _Range(series, summary.minimum, summary.maximum, 0, summary.n_values)
-        wanted[everything] = sorted({side(position) for position in at for side in (floor, ceil)})
+def _flag_summary(n: int, ones: int, shares: Sequence[float]) -> Summary:
+    if not n:
+        return Summary()
+    zeros = n - ones
+    std = sqrt(ones * zeros / (n * (n - 1))) if n > 1 else None
+    quantiles = _interpolate(lambda rank: float(rank >= zeros), _positions(shares, n))
+    return Summary(n, n, ones / n, std, float(zeros == 0), float(ones > 0), quantiles)
+
+
+def _positions(shares: Sequence[float], n_values: int) -> list[Fraction]:
+    """Fractions keep a position such as 0.3 * 10 exactly on a value."""
+    return [Fraction(share).limit_denominator() * (n_values - 1) for share in shares]
+
 
-    found: dict[Series, dict[int, float]] = defaultdict(dict)
+def _interpolate(value_at: Callable[[int], float], positions: Sequence[Fraction]) -> list[float]:
+    sides = ((value_at(floor(at)), value_at(ceil(at)), float(at % 1)) for at in positions)
+    return [low if low == high else low + (high - low) * part for low, high, part in sides]
+
+
+def _with_exact_quantiles(
+    values: DataFrame, summaries: Mapping[int, Summary], shares: Sequence[float], sortable_rows: int
+) -> dict[int, Summary]:
+    positions, wanted = {}, {}
+    for series, summary in summaries.items():
+        if summary.n_values:
+            positions[series] = _positions(shares, summary.n_values)
+            everything = _Range(series, summary.minimum, summary.maximum, 0, summary.n_values)
+            wanted[everything] = sorted({side(at) for at in positions[series] for side in (floor, ceil)})
+
+    found: dict[int, dict[int, float]] = defaultdict(dict)
     while wanted:
         for settled in [span for span in wanted if span.low == span.high]:
             found[settled.series].update(dict.fromkeys(wanted.pop(settled), settled.low))
-        wanted = _narrow(values, keys, wanted, sortable_rows) if wanted else {}
+        wanted = _narrow(values, wanted, sortable_rows) if wanted else {}
 
     return {
-        series: replace(summaries[series], quantiles=[_interpolate(found[series], p) for p in at])
+        series: replace(summaries[series], quantiles=_interpolate(found[series].get, at))
         for series, at in positions.items()
     }
 
 
-def _interpolate(by_rank: Mapping[int, float], position: Fraction) -> float:
-    below, above = by_rank[floor(position)], by_rank[ceil(position)]
-    return below if below == above else below + (above - below) * float(position % 1)
-
-
 def _narrow(
-    values: DataFrame, keys: Sequence[str], wanted: Mapping[_Range, list[int]], sortable_rows: int
+    values: DataFrame, wanted: Mapping[_Range, list[int]], sortable_rows: int
 ) -> dict[_Range, list[int]]:
     """One pass: replace each range by those of its cells that hold its wanted ranks."""
-    spans = list(wanted)
-    kinds = dict(values.dtypes)
-    ranges = small_table(
-        values.sparkSession,
-        [(*span.series, *span[1:], number) for number, span in enumerate(spans)],
-        "".join(f"{key} {kinds[key]}, " for key in keys)
-        + "low double, high double, n_below bigint, n_values bigint, span int",
-    )
+    numbered = [(number, *span) for number, span in enumerate(wanted)]
+    ranges = small_table(values.sparkSession, numbered, _RANGE_SCHEMA)
     value, low, high = F.col("value"), F.col("low"), F.col("high")
+    below, size = F.col("n_below"), F.col("n_values")
     # Giving the ends cells of their own ensures progress even if the width is not finite.
     cell = (
-        F.when(F.col("n_values") <= sortable_rows, value)
+        F.when(size <= sortable_rows, value)
         .when(value == low, -1)
         .when(value == high, -2)
         .otherwise(F.width_bucket(value, low, high, CELLS))
     )
     cells = (
-        values.join(F.broadcast(ranges), list(keys))
+        values.join(F.broadcast(ranges), "series")
         .where(value.between(low, high))
-        .groupBy("span", "n_below", cell)
+        .groupBy("span", "series", "n_below", cell)
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_values"))
     )
-    through = F.sum("n_values").over(Window.partitionBy("span").orderBy("low"))
-    ranks = constant([wanted[span] for span in spans], "array<array<bigint>>")[F.col("span")]
-    below, size = F.col("n_below"), F.col("n_values")
+    through = F.sum(size).over(Window.partitionBy("span").orderBy("low"))
+    ranks = constant(list(wanted.values()), "array<array<bigint>>")[F.col("span")]
     hits = (
         cells.withColumn("n_below", below + through - size)
         .withColumn("ranks", F.filter(ranks, lambda rank: (rank >= below) & (rank < below + size)))
         .where(F.size("ranks") > 0)
+        .select("ranks", *_Range._fields)
     )
-    return {
-        _Range(spans[hit.span].series, hit.low, hit.high, hit.n_below, hit.n_values): hit.ranks
-        for hit in hits.collect()
-    }
+    # At most one row per wanted rank.
+    return {_Range(*span): ranks for ranks, *span in hits.collect()}

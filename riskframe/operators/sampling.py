@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column, first_match, lookup
 from riskframe.loans import LABEL
-from riskframe.runtime import collect_at_most, materialize
+from riskframe.runtime import collect_at_most, full_width, materialize
 
 DEFAULT_SEED = 42
 DRAW = "_draw"
@@ -33,21 +33,22 @@ _COPIES_PER_BLOCK = 10_000
 Sizes = Mapping[Hashable, int]
 
 
-def repeat_rows(rows: DataFrame, times: Column, block: int = _COPIES_PER_BLOCK) -> DataFrame:
-    """Repeat each row ``times`` times, at least once, and number its copies in ``COPY_NO``.
+def repeat_rows(rows: DataFrame, times: Column, most: int, block: int = _COPIES_PER_BLOCK) -> DataFrame:
+    """Repeat each row ``times`` times, from 1 to ``most``, and number its copies in ``COPY_NO``.
 
     The copies of a row that has very many are made in blocks, by many tasks.
     """
-    counted = rows.withColumn("_times", times.cast("bigint"))
     total, start = F.col("_times"), F.col("_start")
-    few = counted.where(total <= block).withColumn("_start", F.lit(1).cast("bigint"))
-    many = (
-        counted.where(total > block)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), total, F.lit(block))))
-        .repartition("_times", "_start")
-    )
+    blocks = rows.withColumns({"_times": times.cast("bigint"), "_start": F.lit(1).cast("bigint")})
+    if most > block:
+        spread = (
+            blocks.where(total > block)
+            .withColumn("_start", F.explode(F.sequence(start, total, F.lit(block))))
+            .repartition(full_width(rows.sparkSession), "_times", "_start")
+        )
+        blocks = blocks.where(total <= block).union(spread)
     numbers = F.sequence(start, F.least(total, start + (block - 1)))
-    return few.union(many).withColumn(COPY_NO, F.explode(numbers)).drop("_times", "_start")
+    return blocks.withColumn(COPY_NO, F.explode(numbers)).drop("_times", "_start")
 
 
 def seeded_hash(names: Sequence[str], seed: int, purpose: str) -> Column:
@@ -58,10 +59,15 @@ def seeded_hash(names: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 def with_draws(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
-    """Add ``DRAW`` to rows without a unique key. Identical rows get independent draws."""
+    """Add ``DRAW`` to rows without a unique key. Identical rows get independent draws.
+
+    The distinct rows are stored with their counts, so the result is cheap to read again.
+    """
     counted = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    numbered = repeat_rows(counted, F.col("_copies")).drop("_copies")
-    return numbered.withColumn(DRAW, seeded_hash(numbered.columns, seed, purpose)).drop(COPY_NO)
+    stored = materialize(counted.withColumn(DRAW, seeded_hash(rows.columns, seed, purpose)), "draws")
+    most = stored.agg(F.max("_copies")).first()[0] or 1
+    numbered = repeat_rows(stored, F.col("_copies"), most)
+    return numbered.withColumn(DRAW, F.xxhash64(DRAW, COPY_NO)).drop("_copies", COPY_NO)
 
 
 @dataclass(frozen=True)
@@ -178,14 +184,14 @@ def holdout_quotas(sizes: Sizes, fraction: float) -> dict[Hashable, int]:
 
 def sample_rows(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, uniformly and without replacement."""
-    drawn = materialize(with_draws(rows, seed, "sample"), "draws")
+    drawn = with_draws(rows, seed, "sample")
     selection = choose(drawn, F.lit("all"), lambda sizes: size_quotas(sizes, size))
     return drawn.where(selection.chosen).drop(DRAW)
 
 
 def sample_strata(rows: DataFrame, by: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """That fraction of each stratum. ``stratum_rows`` says how large the row's stratum was."""
-    drawn = materialize(with_draws(rows, seed, "strata"), "draws")
+    drawn = with_draws(rows, seed, "strata")
     selection = choose(drawn, column(by), lambda sizes: fraction_quotas(sizes, fraction))
     size = first_match((column(by).eqNullSafe(name), n) for name, n in selection.sizes.items())
     return drawn.where(selection.chosen).drop(DRAW).withColumn("stratum_rows", size.cast("bigint"))
@@ -198,7 +204,7 @@ def split_train_test(
     allocate: Callable[[Sizes, float], Sizes] = holdout_quotas,
 ) -> tuple[DataFrame, Selection]:
     """Add ``SPLIT`` so that train and test rows have the same default rate. ``DRAW`` stays."""
-    drawn = materialize(with_draws(labelled, seed, "split"), "draws")
+    drawn = with_draws(labelled, seed, "split")
     selection = choose(drawn, F.col(LABEL), lambda sizes: allocate(sizes, test_fraction))
     return drawn.withColumn(SPLIT, F.when(selection.chosen, TEST).otherwise(TRAIN)), selection
 
@@ -229,9 +235,10 @@ def oversample(drawn: DataFrame) -> DataFrame:
 
     extra = choose(drawn, F.col(LABEL), remainders)
     whole = {label: max(extra.sizes.values()) // size for label, size in extra.sizes.items()}
-    return repeat_rows(drawn, lookup(F.col(LABEL), whole, otherwise=1) + extra.chosen.cast("int"))
+    times = lookup(F.col(LABEL), whole, otherwise=1) + extra.chosen.cast("int")
+    return repeat_rows(drawn, times, most=max(whole.values(), default=1) + 1)
 
 
 def balance(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``oversample`` for rows that have no draws yet."""
-    return oversample(materialize(with_draws(labelled, seed, "balance"), "draws")).drop(DRAW)
+    return oversample(with_draws(labelled, seed, "balance")).drop(DRAW)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from riskframe.functions.decisions import risk_tier
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW, with_draws
 from riskframe.operators.tree_scoring import default_probability
-from riskframe.runtime import materialize
 from riskframe.sources.tree_models import TreeModel
 
 
@@ -82,7 +81,7 @@ def with_stress(rows: DataFrame, scenario: Scenario, seed: int = DEFAULT_SEED) -
     Every row and feature gets noise of its own, and ratios are shocked rather than recomputed.
     """
     shocks = {name: shock for name, shock in scenario.items() if name in rows.columns}
-    drawn = materialize(with_draws(rows, seed, "stress"), "draws")
+    drawn = with_draws(rows, seed, "stress")
     deviations = drawn.agg(F.count("*"), *(F.stddev_samp(name).alias(name) for name in shocks)).first()
     stressed = {}
     for name, (shift, scale) in shocks.items():

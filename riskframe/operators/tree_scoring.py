@@ -17,7 +17,7 @@ from riskframe.functions import tree_math
 from riskframe.functions.columns import constant
 from riskframe.functions.decisions import TIER_RECOMMENDATIONS, risk_tier
 from riskframe.operators.encoding import feature_array
-from riskframe.runtime import small_table
+from riskframe.runtime import full_width, small_table
 from riskframe.sources.tree_models import TreeModel
 
 # Executors receive this module with the task, so they need not have the package installed.
@@ -38,7 +38,8 @@ def _per_batch(
         offsets = np.arange(len(features) + 1, dtype=np.int32) * len(results)
         return pa.ListArray.from_arrays(offsets, results.T.ravel())
 
-    return apply_trees(feature_array(rows, model.features))
+    # The mark keeps the optimizer from running the trees a second time for a pushed-down filter.
+    return apply_trees.asNondeterministic()(feature_array(rows, model.features))
 
 
 def staged_outputs(rows: DataFrame, model: TreeModel, stages: Sequence[int]) -> Column:
@@ -82,9 +83,7 @@ def attributions(rows: DataFrame, model: TreeModel) -> Column:
 
 def spread_for_explaining(rows: DataFrame) -> DataFrame:
     """Use every core. Partitions sized by their bytes are too few for work this heavy per row."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism))
+    return rows.repartition(full_width(rows.sparkSession))
 
 
 def probabilities_by_model(

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from riskframe.functions.columns import column, nans_to_null
 from riskframe.loans import REQUIRED_COLUMNS, REQUIRED_FIELDS
-from riskframe.operators.encoding import feature_values
-from riskframe.operators.profiling import count_duplicates, missing_counts
-from riskframe.operators.quantiles import summarize
+from riskframe.operators.profiling import FINGERPRINT, count_duplicates, missing_counts, row_fingerprint
+from riskframe.operators.quantiles import Summary, summarize_features
 from riskframe.runtime import cached, run_together, small_table
 
 _FIGURES = ("mean", "median", "minimum", "maximum", "std")
@@ -43,23 +43,28 @@ def quality_profile(table: DataFrame, summarized: Sequence[str] = REQUIRED_FIELD
     spark = table.sparkSession
     numeric = {field.name for field in table.schema if isinstance(field.dataType, NumericType)}
     names = [name for name in summarized if name in numeric]
-    with cached(table.select(*names)) as numbers:
+    # The table may be costly to read, as CSV is, so one pass reduces it to what the checks need.
+    needed = [
+        (column(name) if name in names else F.when(column(name).isNotNull(), True)).alias(name)
+        for name in table.columns
+    ]
+    with cached(nans_to_null(table).select(*row_fingerprint(table.columns), *needed)) as narrow:
         gaps, duplicates, summaries = run_together(
             spark,
             [
-                missing_counts(table).collect,
-                lambda: count_duplicates(table),
-                lambda: summarize(feature_values(numbers, names), shares=(0.5,)),
+                missing_counts(narrow.drop(*FINGERPRINT)).collect,
+                lambda: count_duplicates(narrow),
+                lambda: summarize_features(narrow, names, shares=(0.5,)),
             ],
         )
-    passed = not missing_columns(table)
+    passed, kinds = not missing_columns(table), dict(table.dtypes)
     rows = []
-    for name, kind, n_rows, n_missing in gaps:
-        found = summaries[name,]
+    for name, n_rows, n_missing in gaps:
+        found = summaries.get(name, Summary())
         percent = 100 * n_missing / n_rows if n_rows else None
         figures = (found.mean, found.quantile(0), found.minimum, found.maximum, found.std)
         rows.append(
-            (name, kind, name in numeric, n_missing, percent, *figures, n_rows, duplicates, passed)
+            (name, kinds[name], name in numeric, n_missing, percent, *figures, n_rows, duplicates, passed)
         )
     return small_table(spark, rows, _PROFILE_SCHEMA)
 

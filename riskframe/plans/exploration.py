@@ -27,7 +27,7 @@ def explore(loans: DataFrame, output: str, as_of: date = AS_OF) -> DataFrame:
     resolved = resolved_loans(loans)
     questions: dict[str, Callable[[], DataFrame]] = {
         "histograms": lambda: outcome_histograms(loans, prepared.rules, as_of),
-        "clean_summary": lambda: profiling.describe(prepared.table, [LABEL, *prepared.layout.names]),
+        "clean_summary": lambda: profiling.describe(prepared.table, prepared.layout),
         "correlations": lambda: correlation_table(
             typed_loans(resolved, KEY_FEATURES), [*KEY_FEATURES, LABEL]
         ),

@@ -2,7 +2,7 @@
 
 from posixpath import join
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,11 +112,10 @@ def land_table(spark: SparkSession, table: str, output: str) -> StructType:
     """Copy the named table to ``loans.csv``, write an ingest ``summary`` and return its schema."""
     source = spark.table(table)
     location = join(output, "loans.csv")
-    copied = Observation()
-    write_csv(source.observe(copied, F.count("*").alias("n_rows")), location)
+    write_csv(source, location)
     summary = small_table(
         spark,
-        [(table, copied.get["n_rows"], source.columns, missing_columns(source), location)],
+        [(table, source.count(), source.columns, missing_columns(source), location)],
         "source string, n_rows bigint, column_names array<string>, missing_required array<string>, "
         "output_path string",
     )
@@ -157,9 +156,7 @@ def refresh_loan_book(
     merged = kept.unionByName(changed, allowMissingColumns=True)
 
     kinds = ("inserted", "updated", "kept")
-    tally = Observation()
-    counted = merged.observe(tally, *(F.count_if(F.col("change_type") == k).alias(k) for k in kinds))
-    stored.replace(counted.select(*before.columns))
-    schema = ", ".join(f"n_{kind} bigint" for kind in kinds)
-    write_report(small_table(spark, [[tally.get[k] for k in kinds]], schema), join(output, "report"))
+    tally = merged.agg(*(F.count_if(F.col("change_type") == kind).alias(f"n_{kind}") for kind in kinds))
+    stored.replace(merged.select(*before.columns))
+    write_report(tally, join(output, "report"))
     return merged

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import drift, monitoring, stress
-from riskframe.operators.encoding import feature_values
+from riskframe.operators.encoding import feature_name, feature_values
 from riskframe.operators.predictions import logged_traffic
 from riskframe.operators.sampling import DEFAULT_SEED
 from riskframe.runtime import run_together
@@ -107,7 +107,8 @@ def stress_book(
     )
     report = drift.feature_drift(stressed, baseline).select("feature", "psi", "status")
     for name, table in (("mean_before", both), ("mean_after", stressed)):
-        means = feature_values(table, features).groupBy("feature").agg(F.avg("value").alias(name))
-        report = report.join(F.broadcast(means), "feature", "left")
+        means = feature_values(table, features).groupBy("series").agg(F.avg("value").alias(name))
+        named = means.select(feature_name(features, F.col("series")), name)
+        report = report.join(F.broadcast(named), "feature", "left")
     write_report(report, join(output, "stress_report"))
     return stress.stress_changes(both, "id")

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from posixpath import join
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.loans import AS_OF, LABEL
@@ -42,11 +42,9 @@ def preprocess(
         [lambda: fit_cleaning(loans, max_missing_share, audit=True), lambda: known_levels(loans)],
     )
     layout = fit_layout(levels, rules)
-    written = Observation()
-    encoded = layout.encode(rules.apply(loans, as_of), keep=["id", LABEL]).observe(
-        written, F.count("*").alias("n_clean"), F.avg(LABEL).alias("default_rate")
-    )
-    prepared = Prepared(write_table(encoded, join(output, CLEAN_TABLE)), rules, layout, **written.get)
+    encoded = layout.encode(rules.apply(loans, as_of), keep=["id", LABEL])
+    table = write_table(encoded, join(output, CLEAN_TABLE))
+    prepared = Prepared(table, rules, layout, *table.agg(F.count("*"), F.avg(LABEL)).first())
 
     unused = [name for name in loans.columns if name not in ("id", *MODEL_INPUTS, *rules.dropped)]
     counts = (rules.n_rows, rules.n_resolved, prepared.n_clean)

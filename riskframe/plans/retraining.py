@@ -65,13 +65,13 @@ def retrain(
             run_together(spark, [partial(once, name, partial(train, name)) for name in untrained])
 
     runs = read_runs(spark, experiment.history_at(output))
-    once("evaluate", lambda: promotion.evaluate(runs, output, experiment.experiment_id, threshold))
+    once("evaluate", lambda: promotion.evaluate(runs, output, experiment.id, threshold))
     evaluation = promotion.read_evaluation(spark, output)
     verdict = evaluation.first()
 
     version = F.lit(None).cast("int")
     if verdict.gate_passed:
-        first_endpoint = (1, "loan-default", experiment.experiment_id, 0, None)
+        first_endpoint = (1, "loan-default", experiment.id, 0, None)
         endpoints = small_table(spark, [first_endpoint], promotion.ENDPOINT_SCHEMA)
         once("decide", lambda: promotion.promote(spark, output, serving, endpoints))
         active = promotion.active_models(spark, serving).read()

@@ -34,7 +34,7 @@ _REPORTED_IMPORTANCES = {"forest": 20, "boosted": 20, "automl": 15}
 class Experiment:
     """How the rows are split, and where runs are logged: by default in ``runs`` under the output."""
 
-    experiment_id: int = 1
+    id: int = 1
     history: str | None = None
     test_fraction: float = 0.2
     seed: int = DEFAULT_SEED
@@ -73,7 +73,7 @@ def run_training(
     run_id = run_id or f"{framework}-{uuid.uuid4().hex}"
     run = Run(
         run_id=run_id,
-        experiment_id=experiment.experiment_id,
+        experiment_id=experiment.id,
         run_name=framework,
         framework=framework,
         run_status="FAILED",

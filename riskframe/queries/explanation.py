@@ -23,9 +23,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cited(spark: SparkSession, data_dir: str, documents: DataFrame | None) -> DataFrame:
-    decisions = logged_factors(load_table(spark, data_dir, "predictions")).select(
-        "prediction_id", F.col("main_factors.feature").alias("factors")
-    )
+    decisions = logged_factors(load_table(spark, data_dir, "predictions")).drop("main_factors")
     manual = policies.policy_manual(load_table(spark, data_dir, "policy_keywords"), documents)
     return policies.with_citations(decisions, "prediction_id", manual)
 

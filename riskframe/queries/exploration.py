@@ -75,4 +75,4 @@ def describe_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = fit_cleaning(loans)
     layout = fit_layout(known_levels(loans), rules)
     with cached(rules.apply(loans)) as clean:
-        return profiling.describe(clean, [LABEL, *layout.names])
+        return profiling.describe(clean, layout)

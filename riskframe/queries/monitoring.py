@@ -8,8 +8,7 @@ from riskframe.functions.text import parse_month_year
 from riskframe.loans import MONITORED_FEATURES, QUALITY_FEATURES
 from riskframe.operators import drift, monitoring, stress
 from riskframe.operators.cleaning import clean_loans
-from riskframe.operators.encoding import feature_values
-from riskframe.operators.histograms import histograms
+from riskframe.operators.histograms import feature_histograms
 from riskframe.operators.predictions import PROBABILITY, logged_traffic
 from riskframe.plans import monitoring as jobs
 from riskframe.plans.preparation import preprocess
@@ -48,7 +47,7 @@ def build_monitoring_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training distribution of each monitored feature in forty equal bins."""
-    return histograms(feature_values(_clean(spark, data_dir), MONITORED_FEATURES)).drop("density")
+    return feature_histograms(_clean(spark, data_dir), MONITORED_FEATURES).drop("density")
 
 
 def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

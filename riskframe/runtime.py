@@ -58,6 +58,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of partitions that keeps every core busy, for rows that are small but costly."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def run_together(
     spark: SparkSession, steps: Sequence[Callable[[], Any]], at_once: int | None = None
 ) -> list[Any]:
