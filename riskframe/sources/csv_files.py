@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from riskframe.functions.columns import column, nans_to_null
 from riskframe.functions.text import is_decimal_number, null_words_to_null, parse_as
@@ -35,14 +35,13 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | None = Non
     that names other columns is an error rather than a silent shift of values.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    raw = reader.csv(location, schema=schema)
+    texts = [name for name, kind in raw.dtypes if kind == "string"]
+    table = raw.withColumns({name: null_words_to_null(column(name)) for name in texts})
     if schema is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
-    raw = reader.csv(location)
-    text = raw.select(*(null_words_to_null(column(name)).alias(name) for name in raw.columns))
-    kinds = _infer_types(text) if schema is None else [field.dataType for field in schema]
-    return text.select(
-        *(column(name).try_cast(kind).alias(name) for name, kind in zip(text.columns, kinds))
-    )
+        return nans_to_null(table)
+    kinds = zip(table.columns, _infer_types(table))
+    return table.withColumns({name: column(name).cast(kind) for name, kind in kinds})
 
 
 def _infer_types(text: DataFrame) -> list[str]:

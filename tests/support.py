@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,21 @@ from riskframe.runtime import small_table
 NAN = float("nan")
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_) -> None:
+    raise Stop
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def table_of(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A table from dicts. Columns that a dict leaves out are null."""
     names = StructType.fromDDL(schema).names

@@ -1,6 +1,7 @@
 """Every query with a fixed result agrees with its DuckDB statement."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.queries import (
     evaluation,
@@ -97,3 +98,52 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, rough_dir, query):
     assert_matches_sql(query(spark, rough_dir), STATEMENTS[query], rough_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        preparation.preprocess_loans,
+        exploration.describe_clean_loans,
+        exploration.correlation_matrix,
+        evaluation.backtest_saved_models,
+        monitoring.build_monitoring_baseline,
+        monitoring.feature_drift_report,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_sql_when_features_are_dropped(spark, sparse_dir, query):
+    assert_matches_sql(query(spark, sparse_dir), STATEMENTS[query], sparse_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.ingest_and_validate,
+        exploration.explore_loans,
+        evaluation.champion_challenger_tiers,
+        monitoring.feature_drift_report,
+        monitoring.categorical_psi,
+        promotion.promote_best_model,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+
+
+def test_responses_hold_what_their_sql_states(spark, rough_dir):
+    content = (
+        "default_probability double, risk_score int, risk_tier string, recommendation string, "
+        "shap_values map<string, double>"
+    )
+    responses = scoring.score_responses(spark, rough_dir)
+    parsed = responses.withColumn("response", F.from_json("response_json", content)).select(
+        "prediction_id",
+        "probability_label",
+        "factor_labels",
+        "response.*",
+        F.map_keys("response.shap_values").alias("features"),
+        F.map_values("response.shap_values").alias("contributions"),
+    )
+    assert_matches_sql(parsed.drop("shap_values"), scoring_sql.RESPONSE_CONTENT, rough_dir)
