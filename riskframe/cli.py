@@ -27,6 +27,7 @@ from riskframe.plans import (
     scoring,
     training,
 )
+from riskframe.runtime import release_materialized
 from riskframe.session import build_session
 from riskframe.sources.export_files import read_export_files
 from riskframe.sources.monitor_config import read_feature_spec, read_monitor_config
@@ -64,6 +65,7 @@ JOBS: dict[str, Callable] = {
     "request-features": scoring.build_request_features,
     "score": scoring.score_requests,
     "score-trained": scoring.score_with_trained,
+    "score-active": scoring.score_with_active,
     "score-forms": scoring.score_forms,
     "responses": scoring.render_responses,
     "explain": scoring.explain,
@@ -154,9 +156,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"riskframe {options['job']}")
     try:
         result = _call(JOBS[options["job"]], spark, options)
+        if isinstance(result, DataFrame):
+            result.show()
     except (FileNotFoundError, MissingColumnsError, promotion.ModelHeldError) as error:
         print(f"riskframe {options['job']}: {error}", file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
-        result.show()
+    finally:
+        release_materialized(spark)
     return 0

@@ -3,7 +3,7 @@
 ``min_task_rows`` is the number of rows below which a task of that learner costs more than it computes.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import Estimator
@@ -26,17 +26,24 @@ _SCALED = "_scaled"
 # Room for split statistics per task. With less, a level of a deep forest takes several passes.
 _FOREST_MEMORY_MB = 512
 
+_MIN_GROVE_TREES = 10
+
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest in which both classes weigh the same."""
 
     family: ClassVar[str] = "forest"
-    min_task_rows: ClassVar[int] = 2_000
+    min_task_rows: ClassVar[int] = 25_000
     n_trees: int = 150
     max_depth: int = 12
     min_leaf_rows: int = 20
 
+    def groves(self, at_most: int) -> list["Forest"]:
+        """Smaller forests that together have the same number of trees."""
+        count = max(min(at_most, self.n_trees // _MIN_GROVE_TREES), 1)
+        return [replace(self, n_trees=len(range(start, self.n_trees, count))) for start in range(count)]
+
     def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
         forest = RandomForestClassifier(
             featuresCol=FEATURES,

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil
 
 from pyspark.ml import Pipeline
@@ -10,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.loans import LABEL
-from riskframe.models.families import BALANCED_WEIGHT, FEATURES, POSITIVE_WEIGHT, Neural, Recipe
+from riskframe.models.families import BALANCED_WEIGHT, FEATURES, POSITIVE_WEIGHT, Forest, Neural, Recipe
 from riskframe.models.risk_model import RiskModel, probabilities_only, with_vector
 from riskframe.operators import sampling
 from riskframe.operators.encoding import FeatureLayout
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW, SPLIT, TEST, TRAIN
-from riskframe.runtime import cached, ensure_checkpoint_dir
+from riskframe.runtime import cached, ensure_checkpoint_dir, run_together
 
+_MIN_TASKS = 2
 _MAX_ROWS_PER_TASK = 500_000
 
 # Tells MLlib the number of classes, which it would otherwise scan the data for.
@@ -42,7 +44,21 @@ class Examples:
         return replace(self, rows=rows, sizes=sampling.class_sizes(rows))
 
     def fit(self, recipe: Recipe) -> RiskModel:
-        """Fit with the classes balanced, by weights or else by oversampling."""
+        """Fit a model on as many cores as it can use.
+
+        The trees of a forest are independent. If its rows cannot keep all cores busy, it is therefore
+        grown as several groves at once, each on all rows.
+        """
+        spark = self.rows.sparkSession
+        if not isinstance(recipe, Forest):
+            return self.fit_whole(recipe)
+        groves = recipe.groves(spark.sparkContext.defaultParallelism // self._tasks(recipe))
+        seeded = (replace(self, seed=self.seed + number) for number in range(len(groves)))
+        fitted = run_together(spark, [partial(each.fit_whole, grove) for each, grove in zip(seeded, groves)])
+        return RiskModel.of_groves(fitted)
+
+    def fit_whole(self, recipe: Recipe) -> RiskModel:
+        """Fit a single classifier with the classes balanced, by weights or else by oversampling."""
         if not (self.sizes.get(0) and self.sizes.get(1)):
             raise ValueError("Training needs both paid and defaulted loans")
         rows = sampling.oversample(self.rows) if isinstance(recipe, Neural) else self.rows
@@ -52,12 +68,14 @@ class Examples:
             sampling.balanced_weight(self.sizes).alias(BALANCED_WEIGHT),
             sampling.positive_weight(self.sizes).alias(POSITIVE_WEIGHT),
         )
-        n_rows = sum(self.sizes.values())
-        stages = recipe.stages(n_rows, len(self.layout.names), self.seed)
-        fitted = Pipeline(stages=stages).fit(weighted.coalesce(ceil(n_rows / recipe.min_task_rows)))
+        stages = recipe.stages(sum(self.sizes.values()), len(self.layout.names), self.seed)
+        fitted = Pipeline(stages=stages).fit(weighted.coalesce(self._tasks(recipe)))
         probabilities_only(fitted.stages[-1])
         return RiskModel(recipe.family, self.layout, fitted)
 
+    def _tasks(self, recipe: Recipe) -> int:
+        return max(ceil(sum(self.sizes.values()) / recipe.min_task_rows), _MIN_TASKS)
+
 
 @dataclass(frozen=True)
 class TrainingSet:

@@ -2,22 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column
 from riskframe.loans import LABEL
+from riskframe.operators.sampling import class_sizes
 from riskframe.runtime import cached, small_table
 
 # A feature is redundant if earlier ones explain all but this share of its variance.
 _REDUNDANT_BELOW = 1e-10
 
+# Stands in for the size of a class without rows, which keeps the intercept finite.
+_ABSENT_CLASS_ROWS = 1e-9
+
 _NEWTON_STEPS = 30
 _NEWTON_TOLERANCE = 1e-7
 
@@ -46,7 +51,11 @@ def fit_logistic(rows: DataFrame, features: Sequence[str]) -> LinearModel:
     the rest are standardised. Neither changes the fitted probabilities.
     """
     with cached(rows.select(LABEL, *map(column, features))) as narrow:
-        scales = _independent_scales(narrow, features)
+        sizes = class_sizes(narrow)
+        scales = _independent_scales(narrow, features) if features and all(sizes.values()) else {}
+        if not scales:
+            odds = max(sizes[1], _ABSENT_CLASS_ROWS) / max(sizes[0], _ABSENT_CLASS_ROWS)
+            return LinearModel(log(odds), dict.fromkeys(features, 0.0))
         standardized = [(column(name) - mean) / std for name, (mean, std) in scales.items()]
         with cached(narrow.select(F.col(LABEL).alias("label"), _vector(standardized))) as examples:
             fitted = _maximize(examples)
@@ -61,8 +70,6 @@ def _vector(values: Sequence[Column]) -> Column:
 
 def _independent_scales(rows: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Mean and deviation of each feature that earlier features do not determine."""
-    if rows.isEmpty():
-        raise ValueError("There are no rows to fit on")
     vectors = rows.select(_vector([column(name) for name in features]))
     found = vectors.select(Summarizer.metrics("mean", "std", "min", "max").summary(F.col("features")))
     mean, std, low, high = (figure.toArray() for figure in found.first()[0])
@@ -72,12 +79,10 @@ def _independent_scales(rows: DataFrame, features: Sequence[str]) -> dict[str, t
         if low[at] < high[at] and residual[at, at] > _REDUNDANT_BELOW:
             scales[name] = (float(mean[at]), float(std[at]))
             residual = residual - np.outer(residual[at], residual[at]) / residual[at, at]
-    if not scales:
-        raise ValueError("No feature varies")
     return scales
 
 
-def _maximize(examples: DataFrame):
+def _maximize(examples: DataFrame) -> GeneralizedLinearRegressionModel | LogisticRegressionModel:
     """Newton's method, or a line search if that does not settle, as when classes are separable."""
     newton = GeneralizedLinearRegression(
         family="binomial", maxIter=_NEWTON_STEPS, tol=_NEWTON_TOLERANCE

@@ -1,7 +1,8 @@
 """A fitted model together with the feature layout that it was trained on."""
 
 import posixpath
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel, Transformer
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column
-from riskframe.models.families import FEATURES
+from riskframe.models.families import FEATURES, Boosted, Forest
 from riskframe.operators.encoding import FeatureLayout, feature_array
 from riskframe.runtime import small_table
 from riskframe.sources.tables import read_report, write_report
@@ -51,6 +52,21 @@ class RiskModel:
     fitted: PipelineModel
     odds_factor: float = 1.0
 
+    @classmethod
+    def of_groves(cls, groves: Sequence["RiskModel"]) -> "RiskModel":
+        """One forest with the trees of all ``groves``."""
+        stages = [
+            probabilities_only(grove.fitted.stages[-1], f"{PROBABILITIES}_{number}")
+            for number, grove in enumerate(groves)
+        ]
+        return replace(groves[0], fitted=PipelineModel(stages))
+
+    def _voters(self) -> list[tuple[Transformer, int]]:
+        """The classifiers whose weighted mean is the model's answer."""
+        if self.family == Forest.family:
+            return [(grove, grove.getNumTrees) for grove in self.fitted.stages]
+        return [(self.fitted.stages[-1], 1)]
+
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of default and, for an ensemble, ``p_<family>`` of each member.
 
@@ -63,15 +79,19 @@ class RiskModel:
             for output in scored.columns
             if output.startswith(MEMBER_PREFIX)
         ]
-        p = vector_to_array(F.col(PROBABILITIES))[1]
+        voters = self._voters()
+        votes = (vector_to_array(F.col(voter.getProbabilityCol()))[1] * weight for voter, weight in voters)
+        p = sum(votes) / sum(weight for _, weight in voters)
         if self.odds_factor != 1.0:
             p = p * self.odds_factor / (p * self.odds_factor + (1 - p))
         return scored.select(*map(column, rows.columns), *members, p.alias(name))
 
     def importances(self, spark: SparkSession, top: int) -> DataFrame:
         """The ``top`` features by their share of the splits' gain. Only tree models have any."""
-        shares = getattr(self.fitted.stages[-1], "featureImportances", None)
-        named = zip(self.layout.names, shares.toArray().tolist()) if shares is not None else ()
+        named = []
+        if self.family in (Forest.family, Boosted.family):
+            gains = sum(voter.featureImportances.toArray() * weight for voter, weight in self._voters())
+            named = zip(self.layout.names, (gains / (gains.sum() or 1)).tolist())
         ranked = sorted(named, key=lambda entry: (-entry[1], entry[0]))[:top]
         rows = [
             (place, feature, share, share / ranked[0][1] if ranked[0][1] else None)

@@ -12,7 +12,7 @@ from riskframe.loans import LABEL
 from riskframe.models.families import Boosted, Forest, Linear, Recipe
 from riskframe.models.fitting import Examples, fold_of
 from riskframe.models.risk_model import MEMBER_PREFIX, RiskModel, probabilities_only
-from riskframe.runtime import cached, run_together
+from riskframe.runtime import materialize, run_together
 
 BASE_RECIPES: tuple[Recipe, ...] = (
     Forest(n_trees=50, max_depth=8),
@@ -48,7 +48,7 @@ def fit_stack(examples: Examples, recipes: Sequence[Recipe] = BASE_RECIPES, fold
     """
     fold = fold_of(folds, examples.seed)
     subsets = [examples, *(examples.where(fold != number) for number in range(folds))]
-    fits = [partial(subset.fit, recipe) for subset in subsets for recipe in recipes]
+    fits = [partial(subset.fit_whole, recipe) for subset in subsets for recipe in recipes]
     models = iter(run_together(examples.rows.sparkSession, fits))
     final, *by_fold = (_base_stages([next(models) for _ in recipes]) for _ in subsets)
 
@@ -57,6 +57,6 @@ def fit_stack(examples: Examples, recipes: Sequence[Recipe] = BASE_RECIPES, fold
         for number, stages in enumerate(by_fold)
     ]
     learner = LogisticRegression(featuresCol=_OPINIONS, labelCol=LABEL, regParam=_COMBINER_PENALTY)
-    with cached(reduce(DataFrame.union, out_of_fold)) as opinions:
-        combiner = probabilities_only(learner.fit(opinions))
+    opinions = materialize(reduce(DataFrame.union, out_of_fold), "out-of-fold")
+    combiner = probabilities_only(learner.fit(opinions))
     return RiskModel("stacked", examples.layout, PipelineModel([*final, combiner]))

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,21 @@ from riskframe.operators.tree_scoring import staged_outputs
 from riskframe.sources.tree_models import BOOSTED, FOREST, TreeModel
 
 
+def _saved_nodes(spark: SparkSession, model: RiskModel, saved_at: str) -> DataFrame:
+    """MLlib's rows of (treeID, nodeData), with the trees of all groves numbered through."""
+    parts, first_tree = [], 0
+    for stage in model.fitted.stages:
+        folder = posixpath.join(saved_at, STAGES_FOLDER, "stages", f"*_{stage.uid}", "data")
+        parts.append(spark.read.parquet(folder).withColumn("treeID", F.col("treeID") + first_tree))
+        first_tree += stage.getNumTrees
+    return reduce(DataFrame.union, parts)
+
+
 def export_trees(spark: SparkSession, model: RiskModel, saved_at: str) -> DataFrame:
     """Rows of (tree_id, model_name, nodes) that give the same probabilities as ``model``."""
     if model.family not in (FOREST, BOOSTED) or model.odds_factor != 1.0:
         raise ValueError("Only a forest or boosted model without rescaled odds can be exported")
-    stored = spark.read.parquet(posixpath.join(saved_at, STAGES_FOLDER, "stages", "*", "data"))
+    stored = _saved_nodes(spark, model, saved_at)
     node = F.col("nodeData")
     statistics = node.impurityStats
     if model.family == FOREST:

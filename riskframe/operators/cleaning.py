@@ -10,7 +10,7 @@ from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import FLOAT_TYPES, column, column_or_null, computed_once, nan_to_null
@@ -24,6 +24,7 @@ from riskframe.functions.text import (
     strip,
 )
 from riskframe.loans import AS_OF, BOOK_NUMBERS, CATEGORIES, DERIVED_INPUTS, LABEL
+from riskframe.runtime import small_table
 
 # A column that is missing in more than this share of all rows is not used.
 MAX_MISSING_SHARE = 0.40
@@ -74,6 +75,7 @@ class CleaningRules:
     n_rows: int
     n_resolved: int
     n_defaults: int
+    missing_shares: Mapping[str, float]
     dropped: tuple[str, ...]
     base_levels: Mapping[str, str | None]
 
@@ -126,13 +128,18 @@ def fit_cleaning(
         F.array(*(F.count(column(name)) for name in names)).alias("n_present"),
         F.array(*(F.min(F.when(label.isNotNull(), F.col(name))) for name in CATEGORIES)).alias("base"),
     ).first()
-    dropped = tuple(
-        name
+    shares = {
+        name: (found.n_rows - present) / found.n_rows if found.n_rows else 0.0
         for name, present in zip(names, found.n_present)
-        if found.n_rows and (found.n_rows - present) / found.n_rows > max_missing_share
+    }
+    return CleaningRules(
+        n_rows=found.n_rows,
+        n_resolved=found.n_resolved,
+        n_defaults=found.n_defaults,
+        missing_shares=shares,
+        dropped=tuple(name for name, share in shares.items() if share > max_missing_share),
+        base_levels=dict(zip(CATEGORIES, found.base)),
     )
-    base_levels = dict(zip(CATEGORIES, found.base))
-    return CleaningRules(found.n_rows, found.n_resolved, found.n_defaults, dropped, base_levels)
 
 
 def clean_loans(loans: DataFrame, as_of: date = AS_OF, keep: Sequence[str] = ()) -> DataFrame:
@@ -140,6 +147,20 @@ def clean_loans(loans: DataFrame, as_of: date = AS_OF, keep: Sequence[str] = ())
     return fit_cleaning(loans).apply(loans, as_of, keep)
 
 
+def column_fates(spark: SparkSession, rules: CleaningRules) -> DataFrame:
+    """Each measured column with its missing share and what becomes of it."""
+    fates = {
+        **dict.fromkeys(BOOK_NUMBERS, "feature"),
+        **dict.fromkeys(CATEGORIES, "indicators"),
+        "earliest_cr_line": "derived_only",
+        **dict.fromkeys(rules.dropped, "too_sparse"),
+        "id": "key",
+        "loan_status": "label",
+    }
+    rows = [(name, share, fates.get(name, "unused")) for name, share in rules.missing_shares.items()]
+    return small_table(spark, rows, "column_name string, missing_share double, fate string")
+
+
 def row_funnel(rules: CleaningRules, clean: DataFrame) -> DataFrame:
     """Rows and default rate at each stage of cleaning: raw, resolved and complete."""
     raw, resolved, complete = F.lit(rules.n_rows), F.lit(rules.n_resolved), F.col("n_complete")

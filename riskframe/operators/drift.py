@@ -64,8 +64,16 @@ def fit_baseline(
 def _edges(summary: Summary) -> list[float] | None:
     if not summary.n_values:
         return None
-    edges = [summary.minimum - EDGE_MARGIN, *summary.quantiles, summary.maximum + EDGE_MARGIN]
-    return (np.rint(np.array(edges) * _GRID) / _GRID).tolist()
+    return [summary.minimum - EDGE_MARGIN, *_on_grid(summary.quantiles), summary.maximum + EDGE_MARGIN]
+
+
+def _on_grid(numbers: Sequence[float]) -> list[float]:
+    return (np.rint(np.array(numbers) * _GRID) / _GRID).tolist()
+
+
+def _column_on_grid(number: Column) -> Column:
+    """The same arithmetic as ``_on_grid``. It is far cheaper per row than decimal rounding."""
+    return F.rint(number * _GRID) / _GRID
 
 
 def baseline_table(spark: SparkSession, baseline: Baseline) -> DataFrame:
@@ -81,9 +89,10 @@ def baseline_from_table(table: DataFrame) -> Baseline:
 
 def _count_bins(rows: DataFrame, baseline: Baseline, keys: Sequence[str]) -> DataFrame:
     """Count values per group, feature position and bin. Only the last bin has its upper edge."""
-    edges = constant([bins.edges for bins in baseline], "array<array<double>>")[F.col("series")]
+    all_edges = [bins.edges and _on_grid(bins.edges) for bins in baseline]
+    edges = constant(all_edges, "array<array<double>>")[F.col("series")]
     placed = feature_values(rows, [bins.feature for bins in baseline], keys).withColumns(
-        {"value": F.rint(F.col("value") * _GRID) / _GRID, "edges": edges}
+        {"value": _column_on_grid(F.col("value")), "edges": edges}
     )
     value = F.col("value")
     reaching = [F.count_if(value >= F.col("edges")[edge]) for edge in range(BINS)]
@@ -143,8 +152,8 @@ def drift_bins(drift: DataFrame) -> DataFrame:
     return drift.select("*", F.posexplode("baseline_counts").alias("bin_no", "in_baseline")).select(
         "feature",
         bin_no,
-        edges[bin_no].alias("lower_edge"),
-        edges[bin_no + 1].alias("upper_edge"),
+        _column_on_grid(edges[bin_no]).alias("lower_edge"),
+        _column_on_grid(edges[bin_no + 1]).alias("upper_edge"),
         F.col("in_baseline").alias("n_baseline"),
         F.col("counts")[bin_no].alias("n_current"),
         (F.col("n_current") - binned).alias("n_outside"),

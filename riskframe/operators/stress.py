@@ -1,6 +1,6 @@
 """Stress scenarios: what the loan book would look like if its borrowers were worse off."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from math import tau
 from typing import NamedTuple
@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import column_or_null
 from riskframe.functions.decisions import risk_tier
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW, with_draws
 from riskframe.operators.tree_scoring import default_probability
@@ -75,24 +76,52 @@ def _standard_normal(feature: str) -> Column:
     return F.sqrt(-2 * F.log(first)) * F.cos(tau * second)
 
 
+def _deviations(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    present = [name for name in features if name in rows.columns]
+    _, *found = rows.agg(F.count("*"), *map(F.stddev_samp, present)).first()
+    return {name: deviation or 0.0 for name, deviation in zip(present, found)}
+
+
+def _shocked(feature: str, shock: Shock, deviation: float) -> Column:
+    value = F.col(feature) + shock.shift + (shock.scale - 1) * deviation * _standard_normal(feature)
+    if feature in FLOORS:
+        return F.when(F.col(feature).isNotNull(), F.greatest(value, F.lit(FLOORS[feature])))
+    return value
+
+
 def with_stress(rows: DataFrame, scenario: Scenario, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``stressed_<feature>`` for each scenario feature that ``rows`` has.
 
     Every row and feature gets noise of its own, and ratios are shocked rather than recomputed.
     """
-    shocks = {name: shock for name, shock in scenario.items() if name in rows.columns}
     drawn = with_draws(rows, seed, "stress")
-    deviations = drawn.agg(F.count("*"), *(F.stddev_samp(name).alias(name) for name in shocks)).first()
-    stressed = {}
-    for name, (shift, scale) in shocks.items():
-        spread = (scale - 1) * (deviations[name] or 0.0)
-        value = F.col(name) + shift + spread * _standard_normal(name)
-        if name in FLOORS:
-            value = F.when(F.col(name).isNotNull(), F.greatest(value, F.lit(FLOORS[name])))
-        stressed[stressed_name(name)] = value
+    stressed = {
+        stressed_name(name): _shocked(name, scenario[name], deviation)
+        for name, deviation in _deviations(drawn, list(scenario)).items()
+    }
     return drawn.withColumns(stressed).drop(DRAW)
 
 
+def under_each_scenario(
+    rows: DataFrame,
+    features: Sequence[str],
+    scenarios: Mapping[str, Scenario] = SCENARIOS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The ``features`` of every row once per ``scenario``, to compare scenarios in a single pass."""
+    drawn = with_draws(rows, seed, "stress")
+    deviations = _deviations(drawn, features)
+
+    def version(title: str, shocks: Scenario) -> Column:
+        values = (
+            (_shocked(name, shocks[name], deviation) if name in shocks else F.col(name)).alias(name)
+            for name, deviation in deviations.items()
+        )
+        return F.struct(F.lit(title).alias("scenario"), *values)
+
+    return drawn.select(F.inline(F.array(*(version(*entry) for entry in scenarios.items()))))
+
+
 def under_stress(stressed: DataFrame) -> DataFrame:
     """Rows of ``with_stress`` in which the shocked values take the place of the originals."""
     names = stressed_features(stressed)
@@ -100,12 +129,17 @@ def under_stress(stressed: DataFrame) -> DataFrame:
     return shocked.drop(*map(stressed_name, names))
 
 
-def stress_changes(stressed: DataFrame, key: str) -> DataFrame:
-    """One (feature, original, stressed) row per row of ``with_stress`` and shocked feature."""
-    changes = [F.struct(F.lit(name), name, stressed_name(name)) for name in stressed_features(stressed)]
-    kind = "struct<feature: string, original: double, stressed: double>"
-    listed = F.array(*(change.cast(kind) for change in changes)).cast(f"array<{kind}>")
-    return stressed.select(key, F.inline(listed))
+def stress_changes(stressed: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    """One (feature, original, stressed) row per row of ``with_stress`` and feature, null if it is absent."""
+    changes = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            column_or_null(stressed, name).alias("original"),
+            column_or_null(stressed, stressed_name(name)).alias("stressed"),
+        )
+        for name in features
+    )
+    return stressed.select(key, F.inline(F.array(*changes)))
 
 
 def rescore(stressed: DataFrame, model: TreeModel) -> DataFrame:

@@ -111,4 +111,4 @@ def stress_book(
         named = means.select(feature_name(features, F.col("series")), name)
         report = report.join(F.broadcast(named), "feature", "left")
     write_report(report, join(output, "stress_report"))
-    return stress.stress_changes(both, "id")
+    return stress.stress_changes(both, "id", list(shocks))

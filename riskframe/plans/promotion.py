@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import registry
-from riskframe.sources.tables import publish_report, read_report, write_report, write_table
+from riskframe.sources.tables import publish_report, read_appended, read_report, write_report, write_table
 from riskframe.sources.versioned import VersionedTable
 
 ENDPOINT_SCHEMA = (
     "endpoint_id bigint, endpoint_name string, experiment_id bigint, model_version int, model_path string"
 )
+_LOG_SCHEMA = (
+    "endpoint_id bigint, status string, run_id string, model_path string, model_version int, auc double, "
+    "logged_at timestamp"
+)
 
 
 class ModelHeldError(RuntimeError):
@@ -50,7 +54,7 @@ def active_models(spark: SparkSession, serving: str) -> VersionedTable:
 
 
 def read_promotion_log(spark: SparkSession, serving: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).parquet(join(serving, "promotion_log"))
+    return read_appended(spark, join(serving, "promotion_log"), _LOG_SCHEMA)
 
 
 def promote(

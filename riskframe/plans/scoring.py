@@ -17,6 +17,7 @@ from riskframe.operators.narratives import narrate
 from riskframe.operators.policies import policy_manual
 from riskframe.operators.predictions import PROBABILITY, logged_factors
 from riskframe.operators.tree_scoring import default_probability
+from riskframe.plans.promotion import active_models
 from riskframe.runtime import materialize, run_together
 from riskframe.sources.tables import write_table
 from riskframe.sources.tree_models import FOREST, TreeModel, load_tree_model
@@ -69,6 +70,17 @@ def score_with_trained(requests: DataFrame, model: str, output: str, as_of: date
     return _score_requests(requests, RiskModel.load(requests.sparkSession, model), output, as_of)
 
 
+def score_with_active(
+    requests: DataFrame, serving: str, endpoint_id: int, output: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Score an endpoint's requests with the model that was last promoted for it."""
+    is_endpoint = F.col("endpoint_id") == endpoint_id
+    endpoint = active_models(requests.sparkSession, serving).read().where(is_endpoint).first()
+    if endpoint is None or endpoint.model_path is None:
+        raise FileNotFoundError(f"Endpoint {endpoint_id} has no active model")
+    return score_with_trained(requests.where(is_endpoint), endpoint.model_path, output, as_of)
+
+
 def score_forms(
     entries: DataFrame, model_trees: DataFrame, output: str, model_name: str = FOREST
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from riskframe.models.fitting import Examples, TrainingSet
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.search import Search, search_models
 from riskframe.operators.metrics import class_report, confusion_cells, model_quality
+from riskframe.operators.profiling import default_rates
 from riskframe.operators.registry import FRAMEWORKS
 from riskframe.operators.sampling import DEFAULT_SEED, SPLIT, TEST
 from riskframe.plans.preparation import CLEAN_TABLE, preprocess
@@ -112,12 +113,13 @@ def measure(
     outputs = [name for name in scored.columns if name not in data.rows.columns]
     stored = write_table(scored.select("id", LABEL, SPLIT, *outputs), join(reports, "probabilities"))
     test = stored.where(F.col(SPLIT) == TEST)
-    quality, _, _ = run_together(
+    quality, *_ = run_together(
         stored.sparkSession,
         [
             model_quality(test).first,
             lambda: write_report(confusion_cells(test), join(reports, "confusion_matrix")),
             lambda: write_report(class_report(test), join(reports, "class_report")),
+            lambda: write_report(default_rates(stored, SPLIT), join(reports, "splits")),
         ],
     )
     return stored, {name: quality[name] for name in METRICS}

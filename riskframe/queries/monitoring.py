@@ -74,6 +74,11 @@ def psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_bins(_drift(spark, data_dir))
 
 
+def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for all traffic: the features in each drift zone, and those that cannot be compared."""
+    return drift.drift_overview(_drift(spark, data_dir)).withColumnRenamed("n_rows", "n_predictions")
+
+
 def endpoint_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many monitored features have drifted at each endpoint, and which is worst."""
     overview = drift.drift_overview(_drift(spark, data_dir, _ENDPOINT), [_ENDPOINT])
@@ -128,6 +133,15 @@ def stress_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stress_book(preprocess(load_table(spark, data_dir, "loans"), output).table, output)
 
 
+def stress_scenario_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift that the monitor would report under the low, medium and high scenario."""
+    clean = _clean(spark, data_dir)
+    narrow = clean.select("id", *(name for name in MONITORED_FEATURES if name in clean.columns))
+    stressed = stress.under_each_scenario(narrow, MONITORED_FEATURES)
+    found = drift.feature_drift(stressed, drift.fit_baseline(narrow), ["scenario"])
+    return found.select("scenario", "feature", "psi", "status")
+
+
 def stress_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean loan's probability and tier, as it is and under the medium scenario."""
     forest = load_tree_model(load_table(spark, data_dir, "model_trees"))

@@ -73,6 +73,13 @@ def null_rates_by(key: str) -> str:
 # An all-null row changes no figure, and keeps the features in the report when there is no traffic.
 _ALL_TRAFFIC = "(SELECT * FROM traffic UNION ALL BY NAME SELECT NULL AS prediction_id)"
 
+_ZONES = """
+    count(*) FILTER (status = 'retrain')::INT AS n_retrain,
+    count(*) FILTER (status = 'monitor')::INT AS n_monitor,
+    count(*) FILTER (status = 'ok')::INT AS n_ok,
+    first(feature ORDER BY psi DESC, feature) FILTER (psi IS NOT NULL) AS worst_feature,
+    max(psi) AS worst_psi"""
+
 BASELINE_PROFILE = f"""
 WITH {CLEAN_LOANS}
 SELECT feature, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum, max(x) AS maximum,
@@ -98,14 +105,14 @@ SELECT feature, bin_no, lower_edge, upper_edge, n_baseline, n_current,
     (current_total - sum(n_current) OVER (PARTITION BY feature))::BIGINT AS n_outside
 FROM bins WHERE baseline_total > 0"""
 
+DRIFT_SUMMARY = f"""
+SELECT (SELECT count(DISTINCT prediction_id) FROM predictions) AS n_predictions, {_ZONES},
+    coalesce(list(feature ORDER BY feature) FILTER (psi IS NULL), []) AS not_compared
+FROM ({FEATURE_DRIFT})"""
+
 ENDPOINT_DRIFT_SUMMARY = f"""
 WITH {CLEAN_LOANS}, {TRAFFIC}, {drift_by("endpoint_id")}
-SELECT part AS endpoint_id, max(n_rows) AS n_predictions,
-    count(*) FILTER (status = 'retrain')::INT AS n_retrain,
-    count(*) FILTER (status = 'monitor')::INT AS n_monitor,
-    count(*) FILTER (status = 'ok')::INT AS n_ok,
-    first(feature ORDER BY psi DESC, feature) FILTER (psi IS NOT NULL) AS worst_feature,
-    max(psi) AS worst_psi
+SELECT part AS endpoint_id, max(n_rows) AS n_predictions, {_ZONES}
 FROM drift GROUP BY part"""
 
 _ISSUE_YEAR = f"year({month_start('issue_d')})::INT"

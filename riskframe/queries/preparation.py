@@ -8,6 +8,7 @@ from riskframe.functions.features import default_label
 from riskframe.loans import BOOK_NUMBERS, DERIVED_FEATURES, LABEL, REQUIRED_FIELDS
 from riskframe.operators import cleaning, sampling
 from riskframe.operators.encoding import indicator_list
+from riskframe.operators.profiling import default_rates
 from riskframe.plans import preparation
 from riskframe.runtime import scratch_folder
 from riskframe.sources.tables import load_table
@@ -57,6 +58,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.row_funnel(rules, rules.apply(loans))
 
 
+def column_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning does with each column of the loan book, and the missing share behind that."""
+    rules = cleaning.fit_cleaning(load_table(spark, data_dir, "loans"), audit=True)
+    return cleaning.column_fates(spark, rules)
+
+
 def monitoring_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of clean loans, for a light monitoring baseline."""
     clean = cleaning.clean_loans(load_table(spark, data_dir, "loans"))
@@ -79,6 +86,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", LABEL, sampling.SPLIT, in_class.alias("class_test_rows"))
 
 
+def split_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and default rate of the train and the test rows, to confirm that the split is stratified."""
+    rows, _ = sampling.split_train_test(_resolved(spark, data_dir).select("id", LABEL))
+    return default_rates(rows, sampling.SPLIT)
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resolved loan with the two kinds of weight that offset the scarcity of defaults."""
     labelled = _resolved(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the preparation queries in DuckDB SQL. Random draws have no SQL form."""
 
-from riskframe.loans import CATEGORIES, DERIVED_FEATURES
+from riskframe.loans import BOOK_NUMBERS, CATEGORIES, DERIVED_FEATURES, LOAN_COLUMNS
 from riskframe.queries.common_sql import CLEAN_LOANS, LOAN_FEATURES, each
 
 VOCABULARY = f"""
@@ -40,3 +40,27 @@ SELECT id, is_default,
     CASE is_default WHEN 1 THEN sum(1 - is_default) OVER () / sum(is_default) OVER () ELSE 1 END
         AS positive_weight
 FROM resolved"""
+
+SPLIT_DEFAULT_RATES = f"""
+WITH {LOAN_FEATURES},
+sizes AS (
+    SELECT count(*) AS n, sum(is_default)::BIGINT AS d, (n + 4) // 5 AS test_n,
+        (2 * d * test_n + n) // nullif(2 * n, 0) AS test_d
+    FROM resolved),
+splits(split_name, n_loans, n_defaults) AS (
+    SELECT 'test', test_n, test_d FROM sizes UNION ALL SELECT 'train', n - test_n, d - test_d FROM sizes)
+SELECT *, n_defaults / n_loans AS default_rate FROM splits WHERE n_loans > 0"""
+
+_SHARE = "SELECT '@', coalesce(avg((@ IS NULL)::INT), 0) FROM "
+
+COLUMN_FATES = f"""
+WITH {LOAN_FEATURES},
+shares(column_name, missing_share) AS (
+    {each(_SHARE + "typed_loans UNION ALL", BOOK_NUMBERS, " ")}
+    {each(_SHARE + "loans", [name for name in LOAN_COLUMNS if name not in BOOK_NUMBERS], " UNION ALL ")})
+SELECT *, CASE
+    WHEN column_name = 'id' THEN 'key' WHEN column_name = 'loan_status' THEN 'label'
+    WHEN missing_share > 0.4 THEN 'too_sparse' WHEN column_name IN {BOOK_NUMBERS} THEN 'feature'
+    WHEN column_name IN {CATEGORIES} THEN 'indicators'
+    WHEN column_name = 'earliest_cr_line' THEN 'derived_only' ELSE 'unused' END AS fate
+FROM shares"""

@@ -47,6 +47,14 @@ def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select("endpoint_id", "outcome", "model_version", "model_path", "run_id", "auc")
 
 
+def promotion_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log entries of a dry run: the promotions that would happen, with no active model changed."""
+    endpoints = load_table(spark, data_dir, "endpoints")
+    serving = scratch_folder(spark, "serving")
+    promotion.promote(spark, _evaluated(spark, data_dir), serving, endpoints, dry_run=True)
+    return promotion.read_promotion_log(spark, serving).drop("logged_at")
+
+
 def hold_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each experiment whose best model missed the gate."""
     alerts = promotion.report_holds(spark, _evaluated(spark, data_dir), scratch_folder(spark, "holds"))

@@ -46,6 +46,11 @@ SELECT endpoint_id,
     CASE outcome WHEN 'promoted' THEN w.model_path ELSE e.model_path END AS model_path, run_id, auc
 FROM endpoints e LEFT JOIN winners w USING (experiment_id)"""
 
+DRY_RUN_LOG = f"""
+SELECT endpoint_id, 'dry_run' AS status, run_id, model_path, model_version, auc
+FROM ({ENDPOINTS_AFTER_PROMOTION}) WHERE outcome = 'promoted'
+"""
+
 HOLD_ALERTS = f"""
 WITH {_CANDIDATES}
 SELECT experiment_id, 'AUC below promotion threshold' AS reason, 0.8::DOUBLE AS auc_threshold,

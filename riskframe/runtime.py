@@ -10,13 +10,16 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.sources.files import resolve
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _checkpoint_lock = threading.Lock()
+_materialized: list[str] = []
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -45,12 +48,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
     frame.write.parquet(path)
+    _materialized.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_materialized(spark: SparkSession) -> None:
+    """Remove the tables that ``materialize`` has created in this process, once no result needs them."""
+    while _materialized:
+        store, path = resolve(spark, _materialized.pop())
+        store.delete(path, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the block. Its lineage stays, so a lost partition is recomputed."""
+    """Cache ``frame`` for the block, unless it already is. A lost partition is recomputed."""
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

@@ -27,14 +27,16 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 without sorting or shuffling them.
+def with_line_ids(located: DataFrame) -> DataFrame:
+    """A split is read in order by one task, so its lines get consecutive ids.
 
-    A split is read in order by one task, so its lines get consecutive ids. Adding the sizes of the
-    file's earlier splits turns those into line numbers. The ids are stored first, because they are
-    only comparable within one scan.
+    The ids are only comparable within one scan. Store the result before using it twice.
     """
-    lines = materialize(located.withColumn("line_id", F.monotonically_increasing_id()), "lines")
+    return located.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn stored line ids into numbers from 1 per file, without sorting or shuffling the lines."""
     splits = lines.groupBy(*_SPLIT).agg(
         F.min("line_id").alias("first_id"), F.count("*").alias("n_lines")
     )
@@ -48,4 +50,4 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of all files in ``folder``, numbered within each file."""
-    return number_lines(locate_lines(spark.read.text(folder)))
+    return number_lines(materialize(with_line_ids(locate_lines(spark.read.text(folder))), "lines"))

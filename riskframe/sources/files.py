@@ -2,24 +2,26 @@
 
 import posixpath
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _FINISHED_MARKER = "_FINISHED"
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     return store.exists(path)
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
-    store, path = _resolve(spark, posixpath.join(folder, _FINISHED_MARKER))
+    store, path = resolve(spark, posixpath.join(folder, _FINISHED_MARKER))
     store.create(path).close()
 
 
@@ -29,11 +31,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def is_written(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a file, or a folder whose Spark write ran to its end."""
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     return store.isFile(path) or exists(spark, posixpath.join(location, "_SUCCESS"))
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that ``mark_finished`` was called on."""
-    store, path = _resolve(spark, posixpath.join(folder, "*", _FINISHED_MARKER))
+    store, path = resolve(spark, posixpath.join(folder, "*", _FINISHED_MARKER))
     return [marker.getPath().getParent().getName() for marker in store.globStatus(path) or ()]

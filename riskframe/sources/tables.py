@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskframe.runtime import small_table
 from riskframe.sources.csv_files import read_csv
-from riskframe.sources.files import is_written
+from riskframe.sources.files import exists, is_written
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,6 +36,13 @@ def write_table(frame: DataFrame, location: str, partition_by: Sequence[str] = (
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A Parquet table that grows by a subfolder per write. It is empty before the first one."""
+    if not exists(spark, location):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location)
+
+
 def write_report(frame: DataFrame, location: str) -> None:
     """Replace the report at ``location`` with one JSON document per row. Times are in UTC."""
     frame.write.mode("overwrite").options(ignoreNullFields=False, timeZone="UTC").json(location)

@@ -4,14 +4,14 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskframe.functions.features import is_resolved
 from riskframe.loans import KNOWN_COLUMNS
 from riskframe.operators import exports
 from riskframe.runtime import run_together
-from riskframe.sources.export_files import locate_lines, number_lines
-from riskframe.streaming.sinks import Pace, append_batch, read_appended, run_stream
+from riskframe.sources.export_files import locate_lines, number_lines, with_line_ids
+from riskframe.sources.tables import read_appended
+from riskframe.streaming.sinks import Pace, append_batch, run_stream
 
 _LANDED_SCHEMA = ", ".join(
     ["file_name string, line_no bigint", *(f"{name} {kind}" for name, kind in KNOWN_COLUMNS.items())]
@@ -22,14 +22,15 @@ def land_export_stream(spark: SparkSession, source: str, output: str, pace: Pace
     """Append the typed records of each CSV export that appears in ``source`` to ``landed``, once.
 
     Files must appear whole, for example by being moved into the folder. Each is checked against its
-    own header. Records that are not landed go to ``quarantine``, and refused files to ``refused``.
+    own header. All lines are archived in ``received``. Records that are not landed go to
+    ``quarantine``, and refused files to ``refused``.
     """
     reader = spark.readStream
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch)
+        lines = number_lines(append_batch(with_line_ids(batch), join(output, "received"), batch_id))
         records = exports.split_records(lines)
         landed = exports.typed_records(records.where("is_accepted"))
         refused = exports.file_headers(lines).where(F.size("missing_required") > 0)
@@ -44,7 +45,7 @@ def land_export_stream(spark: SparkSession, source: str, output: str, pace: Pace
         )
 
     run_stream(locate_lines(reader.text(source)), "append", store, output, pace)
-    return read_appended(spark, join(output, "landed"), StructType.fromDDL(_LANDED_SCHEMA))
+    return read_appended(spark, join(output, "landed"), _LANDED_SCHEMA)
 
 
 def landed_totals(landed: DataFrame) -> DataFrame:

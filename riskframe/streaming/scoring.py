@@ -11,9 +11,10 @@ from riskframe.loans import AS_OF
 from riskframe.operators.applications import is_valid_request, parse_payloads, set_aside
 from riskframe.plans.scoring import SCORE_COLUMNS, score_parsed
 from riskframe.runtime import cached
+from riskframe.sources.tables import read_appended
 from riskframe.sources.traffic import REQUEST_SCHEMA, stream_table
 from riskframe.sources.tree_models import FOREST, load_tree_model
-from riskframe.streaming.sinks import Pace, append_batch, first_deliveries, read_appended, run_stream
+from riskframe.streaming.sinks import Pace, append_batch, first_deliveries, run_stream
 
 
 def score_stream(
@@ -45,4 +46,4 @@ def score_stream(
             append_batch(set_aside(batch, ~is_valid_request()), join(output, "quarantine"), batch_id)
 
     run_stream(scored, "append", store, output, pace)
-    return read_appended(spark, join(output, "scores"), scored.select(*columns).schema)
+    return read_appended(spark, join(output, "scores"), scored.select(*columns).schema.toDDL())

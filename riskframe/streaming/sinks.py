@@ -6,10 +6,8 @@ from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from riskframe.runtime import small_table
-from riskframe.sources.files import exists
+from riskframe.sources.tables import write_table
 
 # Remembering every id takes more state than an executor's heap can hold, so it is kept on disk.
 _LARGE_STATE = {
@@ -68,13 +66,6 @@ def run_stream(
         query.stop()
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Append to a table. Each micro-batch has its own folder, which a replay overwrites."""
-    rows.write.mode("overwrite").parquet(join(table, f"batch-{batch_id:010d}"))
-
-
-def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All rows that ``append_batch`` has stored, which may be none yet."""
-    if not exists(spark, table):
-        return small_table(spark, [], schema.toDDL())
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Append to a table and return the stored rows. A replayed micro-batch overwrites its own folder."""
+    return write_table(rows, join(table, f"batch-{batch_id:010d}"))

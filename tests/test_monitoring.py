@@ -134,7 +134,9 @@ def test_a_scenario_of_ones_own_gives_the_same_table_in_any_row_order(spark, tmp
         Counter(jobs.stress_book(table, str(tmp_path), scenario).collect())
         for table in (clean, clean.repartition(3))
     )
-    assert first == second and len(first) == 40
+    assert first == second
+    assert len({row.stressed for row in first if row.feature == "dti"}) == 40
+    assert {row.stressed for row in first if row.feature == "absent"} == {None}
     assert spark.read.parquet(str(tmp_path / "stressed")).columns == clean.columns
     [report] = json_lines(tmp_path / "stress_report")
     assert (report["mean_before"], report["status"]) == (2.0, "retrain")
@@ -153,3 +155,10 @@ def test_stressed_scores_follow_from_the_returned_values(spark, small_dir):
     rows = shocked.withColumn("after", default_probability(shocked, forest)).collect()
     assert all((row.before, row.after) == (row.probability, row.stressed_probability) for row in rows)
     assert sum(row.after for row in rows) > sum(row.before for row in rows)
+
+
+def test_harsher_scenarios_drift_more(spark, small_dir):
+    found = rows_by(monitoring.stress_scenario_drift(spark, small_dir), "scenario", "feature")
+    assert len(found) == 3 * len(MONITORED_FEATURES)
+    assert found["low", "annual_inc"].psi == found["medium", "payment_to_income"].psi == 0
+    assert 0 < found["low", "int_rate"].psi < found["medium", "int_rate"].psi < found["high", "int_rate"].psi

@@ -3,12 +3,14 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.models.families import Boosted, Forest
 from riskframe.models.search import Search
 from riskframe.operators import registry
 from riskframe.operators.validation import MissingColumnsError
 from riskframe.plans import promotion, retraining
+from riskframe.plans.scoring import score_with_active
 from riskframe.runtime import small_table
 from riskframe.sources import versioned
 from riskframe.sources.run_history import RUN_SCHEMA, read_runs
@@ -122,6 +124,10 @@ def test_a_restarted_retraining_logs_and_promotes_once(spark, small_dir, tmp_pat
     assert active.model_path == after[outcomes[0].framework].model_path
     assert promotion.read_promotion_log(spark, f"{output}/serving").count() == 1
 
+    requests = load_table(spark, small_dir, "score_requests").withColumn("endpoint_id", F.lit(active.endpoint_id))
+    scores = score_with_active(requests, f"{output}/serving", active.endpoint_id, output)
+    assert scores.where("risk_tier IS NOT NULL").count() == scores.where("request_status = 'ok'").count() > 0
+
 
 def test_a_held_retraining_leaves_no_active_model(spark, small_dir, tmp_path):
     outcomes = retraining.retrain(load_table(spark, small_dir, "loans"), str(tmp_path), threshold=0.99, **QUICK)

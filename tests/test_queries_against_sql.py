@@ -36,7 +36,9 @@ STATEMENTS = {
     preparation.preprocess_loans: preparation_sql.TRAINING_TABLE,
     preparation.engineer_features: preparation_sql.ENGINEERED_FEATURES,
     preparation.category_vocabulary: preparation_sql.CATEGORY_VOCABULARY,
+    preparation.column_fates: preparation_sql.COLUMN_FATES,
     preparation.cleaning_funnel: preparation_sql.CLEANING_FUNNEL,
+    preparation.split_default_rates: preparation_sql.SPLIT_DEFAULT_RATES,
     preparation.class_weights: preparation_sql.CLASS_WEIGHTS,
     exploration.explore_loans: exploration_sql.HEADLINE_FINDINGS,
     exploration.null_ranking: exploration_sql.NULL_RANKING,
@@ -53,6 +55,7 @@ STATEMENTS = {
     promotion.latest_run_per_framework: promotion_sql.LATEST_RUNS,
     promotion.select_best_model: promotion_sql.BEST_MODELS,
     promotion.promote_best_model: promotion_sql.ENDPOINTS_AFTER_PROMOTION,
+    promotion.promotion_dry_run: promotion_sql.DRY_RUN_LOG,
     promotion.hold_and_alert: promotion_sql.HOLD_ALERTS,
     evaluation.roc_auc: evaluation_sql.ENDPOINT_AUC,
     evaluation.threshold_metrics: evaluation_sql.THRESHOLD_METRICS,
@@ -80,6 +83,7 @@ STATEMENTS = {
     monitoring.baseline_histograms: monitoring_sql.BASELINE_HISTOGRAMS,
     monitoring.feature_drift_report: monitoring_sql.FEATURE_DRIFT,
     monitoring.psi_bins: monitoring_sql.DRIFT_BINS,
+    monitoring.drift_summary: monitoring_sql.DRIFT_SUMMARY,
     monitoring.endpoint_drift_summary: monitoring_sql.ENDPOINT_DRIFT_SUMMARY,
     monitoring.vintage_drift: monitoring_sql.VINTAGE_DRIFT,
     monitoring.categorical_psi: monitoring_sql.CATEGORICAL_DRIFT,

@@ -22,7 +22,7 @@ from riskframe.sources.tables import load_table
 from riskframe.sources.tree_models import load_tree_model
 from tests.support import brute_force_auc, json_lines, rows_by
 
-FOREST = Forest(n_trees=20, max_depth=6)
+FOREST = Forest(n_trees=21, max_depth=6)
 BOOSTED = Boosted(n_trees=8, max_depth=3)
 
 
@@ -38,6 +38,7 @@ def test_default_hyperparameters():
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (150, 12, 20)
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (200, 6, 0.1)
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
+    assert [grove.n_trees for grove in Forest().groves(4)] == [38, 38, 37, 37]
     assert len(CANDIDATES) == Search().max_models
     assert {recipe.family for recipe in CANDIDATES[:4]} == {"forest", "boosted", "linear", "neural"}
 
@@ -178,3 +179,9 @@ def test_separable_classes_still_give_probabilities(spark):
     model = fit_logistic(table, ["constant", "x", "twice"])
     assert (model.coefficients["constant"], model.coefficients["twice"]) == (0, 0)
     assert [round(row[0]) for row in table.select(model.probability()).collect()] == [0] * 5 + [1] * 5
+
+
+@pytest.mark.parametrize(("labels", "rate"), [([0, 0, 0, 1], 0.25), ([1], 1.0)])
+def test_without_a_varying_feature_the_linear_model_is_the_default_rate(spark, labels, rate):
+    table = small_table(spark, [(label, 3.0) for label in labels], "is_default int, x double")
+    assert table.select(fit_logistic(table, ["x"]).probability()).first()[0] == pytest.approx(rate)
