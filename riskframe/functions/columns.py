@@ -40,8 +40,8 @@ def lookup(key: Column, table: Mapping[Any, Any], otherwise: Any = None) -> Colu
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
-    names = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*names)).cast("array<string>")
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names).cast("array<string>"), "")
 
 
 def nan_to_null(number: Column) -> Column:

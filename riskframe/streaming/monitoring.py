@@ -17,7 +17,8 @@ from riskframe.sources.monitor_config import MonitorConfig
 from riskframe.sources.run_history import RUN_SCHEMA
 from riskframe.sources.traffic import PREDICTION_SCHEMA, stream_table
 from riskframe.sources.versioned import VersionedTable
-from riskframe.streaming.sinks import Pace, first_deliveries, run_stream
+from riskframe.streaming.deliveries import first_deliveries
+from riskframe.streaming.sinks import Pace, run_stream
 
 
 def _traffic(spark: SparkSession, source: str, columns: Sequence[str], pace: Pace) -> DataFrame:

@@ -14,7 +14,8 @@ from riskframe.runtime import cached
 from riskframe.sources.tables import read_appended
 from riskframe.sources.traffic import REQUEST_SCHEMA, stream_table
 from riskframe.sources.tree_models import FOREST, load_tree_model
-from riskframe.streaming.sinks import Pace, append_batch, first_deliveries, run_stream
+from riskframe.streaming.deliveries import first_deliveries
+from riskframe.streaming.sinks import Pace, append_batch, run_stream
 
 
 def score_stream(

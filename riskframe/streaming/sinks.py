@@ -32,13 +32,6 @@ class Pace:
     forget_after: str | None = None
 
 
-def first_deliveries(stream: DataFrame, key: str, pace: Pace) -> DataFrame:
-    """Each ``key`` once, also across micro-batches and restarts."""
-    if pace.forget_after:
-        return stream.withWatermark("logged_at", pace.forget_after).dropDuplicatesWithinWatermark([key])
-    return stream.dropDuplicates([key])
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the user has not made, for the block only."""

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskframe.operators.cleaning import clean_loans
 from riskframe.plans.monitoring import freeze_bins
 from riskframe.queries import promotion_sql, streams_sql
 from riskframe.sources.tables import load_table
 from riskframe.streaming import ingestion, monitoring, scoring, sinks
+from riskframe.streaming.deliveries import without_nearby_copies
 from riskframe.streaming.sinks import Pace
 from tests.support import assert_matches_sql, stop
 
@@ -79,6 +81,12 @@ def test_the_stored_report_ends_as_the_batch_result(spark, rough_dir, deliver, j
     assert_matches_sql(report, statement, rough_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    ids = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    kept = without_nearby_copies(spark.range(3000, numPartitions=4).select(ids.alias("id")), "id").collect()
+    assert sorted(row.id for row in kept) == [0] * 4 + [n for n in range(3000) if n % 3]
+
+
 def test_each_export_lands_once_under_its_own_header(spark, tmp_path):
     # These exports are made up for the test, the cut-off record included.
     source, output = tmp_path / "source", tmp_path / "output"
