@@ -7,6 +7,15 @@ A batch has one row per feature and one column per application, with NaN for nul
 
 import numpy as np
 
+# The features on a path are the bits of one integer.
+MAX_PATH_FEATURES = 62
+
+_GAUSS_LEGENDRE = [np.polynomial.legendre.leggauss(n + 1) for n in range(MAX_PATH_FEATURES // 2 + 1)]
+
+# Together these keep a task's lookup tables under 64 MB.
+_KEPT_TABLES = 8192
+_KEPT_TABLE_SIZE = 1024
+
 
 def leaf_values(tree: dict, batch: np.ndarray) -> np.ndarray:
     """The value of the leaf that each application reaches. Null goes right."""
@@ -18,37 +27,58 @@ def leaf_values(tree: dict, batch: np.ndarray) -> np.ndarray:
     return tree["value"][node]
 
 
-def add_shapley_values(tree: dict, batch: np.ndarray, totals: np.ndarray) -> None:
+def add_shapley_values(tree: dict, batch: np.ndarray, totals: np.ndarray, tables: dict) -> None:
     """Add each feature's exact Shapley value under ``tree`` to ``totals``, shaped like the batch.
 
-    A Shapley value is the mean over t in 0..1 of a feature's marginal effect when every other feature
-    is known with chance t (Owen, "Multilinear Extensions of Games", 1972). Along a path, a feature
-    then scales the chance of reaching the leaf by t * follows + (1 - t) * share, where ``follows``
-    says that the application obeys all its splits and ``share`` is the cover that does. The effect is
-    a polynomial in t of less than the tree's depth, which Gauss-Legendre points integrate exactly.
-    Sums are shared between paths as in Yu et al., "Linear TreeSHAP", 2022.
+    What a leaf contributes depends only on which features of its path an application strays on. Each
+    such pattern is worked out once and then looked up (Yang, "Fast TreeSHAP", 2021). ``tables`` starts
+    empty and keeps those of short paths for the next batch.
     """
-    points, weights = np.polynomial.legendre.leggauss(max((tree["depth"] + 1) // 2, 1))
-    t, weights = (points[:, None] + 1) / 2, weights / 2
 
-    def visit(node: int, reach: np.ndarray, path: dict) -> np.ndarray:
-        """Return the leaf values below ``node``, summed with their chances of being reached."""
+    def visit(node: int, strays: np.ndarray, path: dict[int, tuple[int, float]]) -> None:
+        """``path`` gives each feature its bit in ``strays`` and the share of cover that follows it."""
         if tree["left"][node] == node:
-            return reach * tree["value"][node]
+            table, columns = _lookup_table(tuple(share for _, share in path.values()), strays, tables)
+            for feature, values in zip(path, table * tree["value"][node]):
+                totals[feature] += values.take(columns)
+            return
         feature = tree["feature"][node]
-        followed, shared, old_factor, old_effect = path.get(feature, (True, 1.0, None, None))
-        others = reach if old_factor is None else reach / old_factor
-        goes_left = batch[feature] <= tree["threshold"][node]
-        below = 0.0
-        for child, taken in ((tree["left"][node], goes_left), (tree["right"][node], ~goes_left)):
-            follows = followed & taken
-            share = shared * tree["cover"][child] / tree["cover"][node]
-            factor = t * follows + (1 - t) * share
-            effect = (follows - share) / factor
-            value = visit(child, others * factor, {**path, feature: (follows, share, factor, effect)})
-            change = effect if old_effect is None else effect - old_effect
-            totals[feature] += np.einsum("t,tn,tn->n", weights, value, change)
-            below = below + value
-        return below
-
-    visit(0, np.ones((len(weights), batch.shape[1])), {})
+        bit, share = path.get(feature, (1 << len(path), 1.0))
+        goes_left = (batch[feature] <= tree["threshold"][node]) * bit
+        for child, missed in ((tree["left"][node], goes_left ^ bit), (tree["right"][node], goes_left)):
+            narrowed = share * tree["cover"][child] / tree["cover"][node]
+            visit(child, strays | missed, {**path, feature: (bit, narrowed)})
+
+    visit(0, np.zeros(batch.shape[1], dtype=np.int64), {})
+
+
+def _lookup_table(
+    shares: tuple[float, ...], strays: np.ndarray, tables: dict
+) -> tuple[np.ndarray, np.ndarray]:
+    """A table of ``_path_values`` and the column that each application has in it."""
+    n_patterns = 1 << len(shares)
+    if shares in tables:
+        return tables[shares], strays
+    if n_patterns > len(strays):
+        patterns, columns = np.unique(strays, return_inverse=True)
+        return _path_values(shares, patterns), columns
+    table = _path_values(shares, np.arange(n_patterns))
+    if len(tables) < _KEPT_TABLES and table.size <= _KEPT_TABLE_SIZE:
+        tables[shares] = table
+    return table, strays
+
+
+def _path_values(shares: tuple[float, ...], patterns: np.ndarray) -> np.ndarray:
+    """The Shapley value of each feature on a path to a leaf worth 1, for each pattern of straying.
+
+    It is the mean over t in 0..1 of the feature's marginal effect when every other feature is known
+    with chance t (Owen, "Multilinear Extensions of Games", 1972). That effect is a polynomial in t of
+    a lower degree than the path has features, which Gauss-Legendre points integrate exactly.
+    """
+    points, weights = _GAUSS_LEGENDRE[len(shares) // 2]
+    t = (points[:, None, None] + 1) / 2
+    share = np.array(shares)[:, None]
+    follows = 1 - ((patterns >> np.arange(len(shares))[:, None]) & 1)
+    chance = t * follows + (1 - t) * share
+    others = chance.prod(axis=1, keepdims=True) / chance
+    return (follows - share) * np.einsum("t,tfp->fp", weights / 2, others)

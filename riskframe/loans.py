@@ -4,6 +4,9 @@ from datetime import date
 
 LABEL = "is_default"
 
+# The column that says which rows are held out, and its two values.
+SPLIT, TRAIN, TEST = "split_name", "train", "test"
+
 # Statuses of loans whose outcome is known. They are matched exactly.
 PAID_STATUS = "Fully Paid"
 DEFAULT_STATUSES = ("Charged Off", "Default")

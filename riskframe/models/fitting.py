@@ -10,12 +10,12 @@ from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.loans import LABEL
+from riskframe.loans import LABEL, SPLIT, TEST, TRAIN
 from riskframe.models.families import BALANCED_WEIGHT, FEATURES, POSITIVE_WEIGHT, Forest, Neural, Recipe
 from riskframe.models.risk_model import RiskModel, probabilities_only, with_vector
 from riskframe.operators import sampling
 from riskframe.operators.encoding import FeatureLayout
-from riskframe.operators.sampling import DEFAULT_SEED, DRAW, SPLIT, TEST, TRAIN
+from riskframe.operators.sampling import DEFAULT_SEED, DRAW
 from riskframe.runtime import cached, ensure_checkpoint_dir, run_together
 
 _MIN_TASKS = 2
@@ -92,12 +92,25 @@ class TrainingSet:
     def split(
         cls, clean_table: DataFrame, test_fraction: float = 0.2, seed: int = DEFAULT_SEED
     ) -> "TrainingSet":
-        """Hold out that fraction of each class. The same rows and seed give the same split."""
+        """Hold out that fraction of each class, unless the table already says which rows are held out.
+
+        The same rows and seed give the same split.
+        """
+        if SPLIT in clean_table.columns:
+            return cls._as_marked(clean_table, seed)
         rows, held = sampling.split_train_test(clean_table, test_fraction, seed, sampling.fraction_quotas)
         train_sizes = {label: size - held.quotas[label] for label, size in held.sizes.items()}
         layout = FeatureLayout.of_table(clean_table)
         return cls(rows, layout, train_sizes, sum(held.quotas.values()), test_fraction, seed)
 
+    @classmethod
+    def _as_marked(cls, table: DataFrame, seed: int) -> "TrainingSet":
+        train_sizes = sampling.class_sizes(table.where(F.col(SPLIT) == TRAIN))
+        n_test = table.where(F.col(SPLIT) == TEST).count()
+        fraction = n_test / max(n_test + sum(train_sizes.values()), 1)
+        rows = sampling.with_draws(table, seed, "order")
+        return cls(rows, FeatureLayout.of_table(table), train_sizes, n_test, fraction, seed)
+
     @property
     def n_train(self) -> int:
         return sum(self.train_sizes.values())

@@ -14,6 +14,7 @@ from riskframe.loans import (
     LABEL,
     NUMERIC_FIELDS,
     SERVING_LEVELS,
+    SPLIT,
 )
 from riskframe.operators.cleaning import CleaningRules, resolved_loans, typed_loans
 from riskframe.operators.ranking import with_place
@@ -84,8 +85,8 @@ class FeatureLayout:
 
     @classmethod
     def of_table(cls, table: DataFrame) -> "FeatureLayout":
-        """The layout of an encoded training table: every column but id and label."""
-        return cls(tuple(name for name in _stored_features(table) if name not in ("id", LABEL)))
+        """The layout of an encoded training table: every column but id, label and split."""
+        return cls(tuple(name for name in _stored_features(table) if name not in ("id", LABEL, SPLIT)))
 
     @property
     def indicators(self) -> tuple[str, ...]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.runtime import materialize
+
 MAX_BROADCAST_BYTES = 64 * 1024**2
 _SALTS = 64
 _SALT = "_salt"
@@ -24,9 +26,10 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, onto ``rows``.
 
-    The lookup is measured and, if small, broadcast, so that ``rows`` is not shuffled. Otherwise the
-    rows of each key are spread over many tasks by their ``spread_by`` column.
+    The lookup is computed once and measured. If small it is broadcast, so that ``rows`` is not shuffled.
+    Otherwise the rows of each key are spread over many tasks by their ``spread_by`` column.
     """
+    lookup = materialize(lookup, "lookup")
     if measured_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_SALTS)))

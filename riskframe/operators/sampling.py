@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column, first_match, lookup
-from riskframe.loans import LABEL
+from riskframe.loans import LABEL, SPLIT, TEST, TRAIN
 from riskframe.runtime import collect_at_most, full_width, materialize
 
 DEFAULT_SEED = 42
 DRAW = "_draw"
 COPY_NO = "copy_no"
-SPLIT, TRAIN, TEST = "split_name", "train", "test"
 
 # Strata are statuses or classes. Their number must not grow with the data.
 MAX_STRATA = 100
@@ -108,7 +107,9 @@ def choose(
 
     highest = _draws_at(draws, cuts)
     limit = first_match((stratum.eqNullSafe(name), draw) for name, draw in highest.items())
-    return Selection(sizes, quotas, F.coalesce(F.col(DRAW) <= limit, F.lit(False)))
+    # The first test needs no stratum, so it can be pushed below the work of finding a row's stratum.
+    possible = F.col(DRAW) <= max(highest.values(), default=0)
+    return Selection(sizes, quotas, possible & F.coalesce(F.col(DRAW) <= limit, F.lit(False)))
 
 
 def _count_prefixes(draws: DataFrame, bits: int) -> dict[Hashable, list[_Cell]]:

@@ -64,12 +64,14 @@ def default_probability(rows: DataFrame, model: TreeModel) -> Column:
 
 def contributions(rows: DataFrame, model: TreeModel) -> Column:
     """Exact Shapley values in the order of ``model.features``; boosted ones are in log-odds."""
-    divisor = model.divisor
+    if min(len(model.features), max(tree["depth"] for tree in model.trees)) > tree_math.MAX_PATH_FEATURES:
+        raise ValueError(f"Model {model.name!r} is too deep to explain")
+    divisor, tables = model.divisor, {}
 
     def compute(trees: Sequence[dict], batch: np.ndarray) -> np.ndarray:
         totals = np.zeros_like(batch)
         for tree in trees:
-            tree_math.add_shapley_values(tree, batch, totals)
+            tree_math.add_shapley_values(tree, batch, totals, tables)
         return totals / divisor
 
     return _per_batch(rows, model, compute)

@@ -7,10 +7,16 @@ from posixpath import join
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.loans import AS_OF, LABEL
-from riskframe.operators.cleaning import MAX_MISSING_SHARE, MODEL_INPUTS, CleaningRules, fit_cleaning, resolved_loans
+from riskframe.loans import AS_OF, LABEL, SPLIT
+from riskframe.operators.cleaning import (
+    MAX_MISSING_SHARE,
+    MODEL_INPUTS,
+    CleaningRules,
+    fit_cleaning,
+    resolved_loans,
+)
 from riskframe.operators.encoding import FeatureLayout, fit_layout, known_levels, vocabulary
-from riskframe.operators.sampling import DEFAULT_SEED, DRAW, SPLIT, Sizes, split_train_test
+from riskframe.operators.sampling import DEFAULT_SEED, DRAW, Sizes, split_train_test
 from riskframe.runtime import run_together, small_table
 from riskframe.sources.tables import write_report, write_table
 
@@ -34,7 +40,8 @@ def preprocess(
     """Write the training table ``clean`` and a ``cleaning_report``, replacing earlier ones.
 
     The table has the id, the label, the numeric and derived features and a 0/1 column per indicator.
-    Status, free text and other identifiers stay out, so that they cannot leak into a model.
+    Status, free text and other identifiers stay out, so that they cannot leak into a model. Loans that
+    ``split_loans`` has marked keep their mark, and every trainer follows it.
     """
     spark = loans.sparkSession
     rules, levels = run_together(
@@ -42,11 +49,12 @@ def preprocess(
         [lambda: fit_cleaning(loans, max_missing_share, audit=True), lambda: known_levels(loans)],
     )
     layout = fit_layout(levels, rules)
-    encoded = layout.encode(rules.apply(loans, as_of), keep=["id", LABEL])
+    split = [SPLIT] if SPLIT in loans.columns else []
+    encoded = layout.encode(rules.apply(loans, as_of, keep=split), keep=["id", LABEL, *split])
     table = write_table(encoded, join(output, CLEAN_TABLE))
     prepared = Prepared(table, rules, layout, *table.agg(F.count("*"), F.avg(LABEL)).first())
 
-    unused = [name for name in loans.columns if name not in ("id", *MODEL_INPUTS, *rules.dropped)]
+    unused = [name for name in loans.columns if name not in ("id", SPLIT, *MODEL_INPUTS, *rules.dropped)]
     counts = (rules.n_rows, rules.n_resolved, prepared.n_clean)
     report = small_table(
         spark,

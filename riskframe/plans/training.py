@@ -10,7 +10,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.loans import LABEL
+from riskframe.loans import LABEL, SPLIT, TEST
 from riskframe.models.families import Boosted, Forest
 from riskframe.models.fitting import Examples, TrainingSet
 from riskframe.models.risk_model import RiskModel
@@ -18,7 +18,7 @@ from riskframe.models.search import Search, search_models
 from riskframe.operators.metrics import class_report, confusion_cells, model_quality
 from riskframe.operators.profiling import default_rates
 from riskframe.operators.registry import FRAMEWORKS
-from riskframe.operators.sampling import DEFAULT_SEED, SPLIT, TEST
+from riskframe.operators.sampling import DEFAULT_SEED
 from riskframe.plans.preparation import CLEAN_TABLE, preprocess
 from riskframe.runtime import run_together, small_table
 from riskframe.sources.files import is_written

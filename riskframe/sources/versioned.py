@@ -1,16 +1,16 @@
 """A Parquet table that is replaced all at once or not at all."""
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.sources.files import finished_subfolders, mark_finished
+from riskframe.sources.files import finished_subfolders, is_finished, mark_finished
 
 _PREFIX = "version-"
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """Every write goes to a new numbered folder, and readers take the newest finished one.
 
@@ -20,11 +20,17 @@ class VersionedTable:
 
     spark: SparkSession
     location: str
+    _last_seen: int = field(default=0, init=False)
 
     def version(self) -> int:
         """The number of the current version, 0 before the first write."""
-        names = finished_subfolders(self.spark, self.location)
-        return max((int(name.removeprefix(_PREFIX)) for name in names), default=0)
+        if not self._last_seen:
+            names = finished_subfolders(self.spark, self.location)
+            self._last_seen = max((int(name.removeprefix(_PREFIX)) for name in names), default=0)
+        # A stream writes a version per micro-batch, so the history is listed only once.
+        while is_finished(self.spark, self._folder(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def read(self) -> DataFrame:
         version = self.version()

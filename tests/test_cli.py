@@ -20,13 +20,14 @@ def test_every_job_explains_its_options(job, capsys):
 
 def test_from_a_csv_of_loans_to_explained_decisions(spark, small_dir, tmp_path):
     def run(job, **options):
-        flags = [text for name, value in options.items() for text in ("--" + name.replace("_", "-"), str(value))]
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
         assert main([job, *flags]) == 0
 
     write_csv(load_table(spark, small_dir, "loans"), str(tmp_path / "loans.csv"))
     sent = {"loan_amnt": 30000, "int_rate": 27, "annual_inc": 20000, "dti": 50}
     requests = tmp_path / "requests.jsonl"
-    requests.write_text(json.dumps({"request_id": 1, "endpoint_id": 1, "payload": json.dumps({"data": sent})}))
+    payload = json.dumps({"data": sent})
+    requests.write_text(json.dumps({"request_id": 1, "endpoint_id": 1, "payload": payload}))
     (tmp_path / "manual.txt").write_text("FILE: general.txt\nLend with care.\n")
 
     run("preprocess", loans=tmp_path / "loans.csv", output=tmp_path, as_of="2019-01-01")

@@ -25,7 +25,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     files = {"big +1%.csv": ["x" * (n % 17) for n in range(900)], "small.csv": ["a", "", "b"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines))
-    found = {(row.file_name, row.line_no): row.line_text for row in read_export_files(spark, str(tmp_path)).collect()}
+    found = {(name, n): line for name, n, line in read_export_files(spark, str(tmp_path)).collect()}
     assert found == {(name, n): line for name, lines in files.items() for n, line in enumerate(lines, 1)}
 
 
@@ -106,7 +106,8 @@ def test_only_missing_columns_fail_validation(spark, tmp_path):
 
 
 def test_refreshing_twice_leaves_the_book_as_it_is(spark, tmp_path):
-    loans = small_table(spark, [(1, 1.0, "A"), (1, 2.0, "B"), (2, 3.0, "C")], "id bigint, dti double, grade string")
+    rows = [(1, 1.0, "A"), (1, 2.0, "B"), (2, 3.0, "C")]
+    loans = small_table(spark, rows, "id bigint, dti double, grade string")
     texts = ["banner", HEADER, "1,Default,1,1,1,7", "1,Default,1,1,1,8", "3,Default,1,1,1,9", "2,Default"]
     lines = small_table(spark, [("a.csv", n, text) for n, text in enumerate(texts, 1)], LINES)
     book = str(tmp_path / "book")
@@ -114,7 +115,8 @@ def test_refreshing_twice_leaves_the_book_as_it_is(spark, tmp_path):
         ingestion.refresh_loan_book(lines, book, str(tmp_path), initial_loans=loans)
         stored = VersionedTable(spark, book).read()
         assert sorted(stored.collect()) == [(1, 8.0, None), (2, 3.0, "C"), (3, 9.0, None)]
-        assert json_lines(tmp_path / "report") == [{"n_inserted": inserted, "n_updated": updated, "n_kept": 1}]
+        [report] = json_lines(tmp_path / "report")
+        assert report == {"n_inserted": inserted, "n_updated": updated, "n_kept": 1}
 
 
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):

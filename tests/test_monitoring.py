@@ -61,7 +61,12 @@ def test_drift_report_is_sorted_and_lists_what_one_side_lacks(spark, tmp_path):
 
 
 def test_monitor_takes_its_limits_from_a_file_and_never_doubles_alerts(spark, tmp_path):
-    settings = {"features": ["dti"], "quality_features": ["dti"], "psi_monitor": 99, "current_from": "2019-01-03"}
+    settings = {
+        "features": ["dti"],
+        "quality_features": ["dti"],
+        "psi_monitor": 99,
+        "current_from": "2019-01-03",
+    }
     (tmp_path / "limits.json").write_text(json.dumps(settings))
     config = read_monitor_config(spark, str(tmp_path / "limits.json"))
     predictions = predictions_of(
@@ -87,7 +92,8 @@ def test_configured_features_that_the_data_lacks_are_reported(spark, tmp_path):
     ]
     (tmp_path / "spec.json").write_text(json.dumps(listed, indent=1))
     spec = read_feature_spec(spark, str(tmp_path / "spec.json"))
-    alerts = jobs.alert_on_drift(dti_from(spark, 1), predictions_of(spark, (1, 1, 0.2, 5.0)), spec, str(tmp_path))
+    predictions = predictions_of(spark, (1, 1, 0.2, 5.0))
+    alerts = jobs.alert_on_drift(dti_from(spark, 1), predictions, spec, str(tmp_path))
     assert [(row.feature, row.status) for row in alerts.collect()] == [("dti", "monitor")]
     assert {row["feature"] for row in json_lines(tmp_path / "not_measured")} == {"int_rate", "shoe_size"}
 
@@ -123,7 +129,8 @@ def test_shocks_are_normal_independent_and_floored(spark, request, folder):
         assert rows.stressed.min() >= floor
         noise[name] = (rows.stressed - rows.original - shift) / ((scale - 1) * rows.original.std())
         free = noise[name][rows.original + shift > floor]
-        assert [(free <= 0).mean(), (free <= 1).mean()] == pytest.approx([0.5, 0.8413], abs=2.5 / sqrt(len(free)))
+        shares = [(free <= 0).mean(), (free <= 1).mean()]
+        assert shares == pytest.approx([0.5, 0.8413], abs=2.5 / sqrt(len(free)))
     assert abs(np.corrcoef(noise["int_rate"], noise["loan_amnt"])[0, 1]) < 4 / sqrt(len(noise["int_rate"]))
 
 

@@ -26,7 +26,8 @@ def test_cleaning_pushes_its_filter_down_and_neither_shuffles_nor_reads_free_tex
 
 
 def test_a_policy_check_reads_only_its_own_field(spark, small_dir):
-    assert "ReadSchema: struct<prediction_id:bigint,dti:double>" in plan_of(underwriting.policy_dti(spark, small_dir))
+    plan = plan_of(underwriting.policy_dti(spark, small_dir))
+    assert "ReadSchema: struct<prediction_id:bigint,dti:double>" in plan
 
 
 def test_export_records_are_not_shuffled(spark, small_dir):
@@ -46,7 +47,11 @@ def test_duplicates_are_found_without_shuffling_free_text(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [evaluation.backtest_saved_models, evaluation.champion_challenger_tiers, explanation.global_shap_importance],
+    [
+        evaluation.backtest_saved_models,
+        evaluation.champion_challenger_tiers,
+        explanation.global_shap_importance,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_both_models_share_one_crossing_to_python(spark, small_dir, query):

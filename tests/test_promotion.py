@@ -44,7 +44,12 @@ def runs(spark):
 
 @pytest.fixture
 def endpoints(spark):
-    rows = [(10, "a", 1, 0, None), (11, "b", 1, 4, "older"), (12, "c", 3, 2, "kept"), (13, "d", None, 0, None)]
+    rows = [
+        (10, "new", 1, 0, None),
+        (11, "serving", 1, 4, "older"),
+        (12, "held", 3, 2, "kept"),
+        (13, "unfed", None, 0, None),
+    ]
     return small_table(spark, rows, promotion.ENDPOINT_SCHEMA)
 
 
@@ -78,7 +83,8 @@ def test_a_dry_run_a_stop_and_a_rerun_promote_once(spark, runs, endpoints, tmp_p
 
     promotion.promote(spark, folder, folder)
     rerun = rows_by(promotion.promote(spark, folder, folder), "endpoint_id")
-    assert [row.outcome for _, row in sorted(rerun.items())] == ["unchanged", "unchanged", "held", "no_candidate"]
+    outcomes = [row.outcome for _, row in sorted(rerun.items())]
+    assert outcomes == ["unchanged", "unchanged", "held", "no_candidate"]
     assert [row.model_version for row in sorted(active.read().collect())] == [1, 5, 2, 0]
     log = promotion.read_promotion_log(spark, folder).select("endpoint_id", "status")
     assert sorted(log.collect()) == [(10, "dry_run"), (10, "promoted"), (11, "dry_run"), (11, "promoted")]
@@ -124,13 +130,15 @@ def test_a_restarted_retraining_logs_and_promotes_once(spark, small_dir, tmp_pat
     assert active.model_path == after[outcomes[0].framework].model_path
     assert promotion.read_promotion_log(spark, f"{output}/serving").count() == 1
 
-    requests = load_table(spark, small_dir, "score_requests").withColumn("endpoint_id", F.lit(active.endpoint_id))
+    requests = load_table(spark, small_dir, "score_requests")
+    requests = requests.withColumn("endpoint_id", F.lit(active.endpoint_id))
     scores = score_with_active(requests, f"{output}/serving", active.endpoint_id, output)
     assert scores.where("risk_tier IS NOT NULL").count() == scores.where("request_status = 'ok'").count() > 0
 
 
 def test_a_held_retraining_leaves_no_active_model(spark, small_dir, tmp_path):
-    outcomes = retraining.retrain(load_table(spark, small_dir, "loans"), str(tmp_path), threshold=0.99, **QUICK)
+    loans = load_table(spark, small_dir, "loans")
+    outcomes = retraining.retrain(loans, str(tmp_path), threshold=0.99, **QUICK)
     assert outcomes.first()[-2:] == ("held", None)
     assert promotion.active_models(spark, str(tmp_path / "serving")).version() == 0
     assert len(json_lines(tmp_path / "hold_alerts")) == 1

@@ -107,7 +107,8 @@ def test_features_of_an_empty_and_of_a_full_request(spark, tmp_path):
     table = scoring.build_request_features(requests, str(tmp_path))
     assert table.columns == ["request_id", *SERVING_LAYOUT.names]
     empty, full = sorted(table.collect())
-    assert [name for name in SERVING_LAYOUT.indicators if empty[name]] == ["home_ownership_RENT", "purpose_other"]
+    indicators = [name for name in SERVING_LAYOUT.indicators if empty[name]]
+    assert indicators == ["home_ownership_RENT", "purpose_other"]
     assert (empty.credit_age_years, empty.dti, full.grade_C) == (10, 15, 1)
     assert (full.loan_to_income, full.credit_age_years) == pytest.approx((0.230769, 8.999316), abs=1e-6)
 
@@ -119,19 +120,25 @@ def test_rejected_requests_are_quarantined_once(spark, small_dir, tmp_path):
         scores = scoring.score_requests(requests.union(requests), trees, str(tmp_path))
     assert [row.risk_tier is not None for row in sorted(scores.collect())] == [True, False, False]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("reason", "payload")
-    assert sorted(quarantine.collect()) == [("bad_number", '{"data": {"dti": "high"}}'), ("malformed", "junk")]
+    assert dict(quarantine.collect()) == {"bad_number": '{"data": {"dti": "high"}}', "malformed": "junk"}
+    assert quarantine.count() == 2
 
 
 @pytest.mark.parametrize("name", ["forest", "boosted"])
-def test_shapley_values_equal_those_from_all_feature_sets(spark, name):
+def test_shapley_values_equal_those_from_all_feature_sets(spark, configure, name):
     random = np.random.default_rng(3)
     trees = [random_tree(random, depth) for depth in (0, 1, 2, 3, 5, 8)]
     stored = small_table(spark, [(n, name, nodes) for n, nodes in enumerate(trees)], TREE_SCHEMA)
     model = load_tree_model(stored, name)
     values = [[None if v == 5 else float(v) for v in row] for row in random.integers(0, 6, (12, 5))]
     table = small_table(spark, values, ", ".join(f"{feature} double" for feature in FEATURES))
-    explained = table.withColumns(
-        {"parts": tree_scoring.attributions(table, model), "p": tree_scoring.default_probability(table, model)}
+    # Two batches in one task, so that the second reuses the lookup tables of the first.
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
+    explained = table.coalesce(1).withColumns(
+        {
+            "parts": tree_scoring.attributions(table, model),
+            "p": tree_scoring.default_probability(table, model),
+        }
     )
     divisor = len(trees) if name == "forest" else 1
     for row in explained.collect():
@@ -166,7 +173,8 @@ def test_global_importance_averages_the_contributions(spark, rough_dir, shap):
     expected = shap.contribution.abs().groupby(shap.feature).mean().sort_values(ascending=False)
     assert list(forest.feature) == list(expected.index)
     assert list(forest.mean_abs_contribution) == pytest.approx(list(expected))
-    assert found.groupby("model_name").impact_share.sum().to_dict() == pytest.approx({"forest": 1, "boosted": 1})
+    shares = found.groupby("model_name").impact_share.sum()
+    assert shares.to_dict() == pytest.approx({"forest": 1, "boosted": 1})
 
 
 def test_briefs_name_the_decision_its_factors_and_their_policies(spark, rough_dir, shap):

@@ -17,6 +17,7 @@ from riskframe.streaming.sinks import Pace
 from tests.support import assert_matches_sql, stop
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+BOUNDED_STATE = Pace(forget_after="60 days")
 
 
 @pytest.fixture
@@ -71,7 +72,7 @@ def test_daily_feature_drift_counts_late_rows_once(spark, rough_dir, deliver, tm
     ("job", "table", "pace", "statement"),
     [
         (monitoring.watch_prediction_drift, "predictions", FILE_BY_FILE, streams_sql.DAILY_PREDICTION_DRIFT),
-        (monitoring.watch_null_rates, "predictions", Pace(forget_after="60 days"), streams_sql.DAILY_NULL_RATES),
+        (monitoring.watch_null_rates, "predictions", BOUNDED_STATE, streams_sql.DAILY_NULL_RATES),
         (monitoring.watch_model_gate, "model_runs", FILE_BY_FILE, promotion_sql.BEST_MODELS),
     ],
     ids=["prediction_drift", "null_rates", "model_gate"],
@@ -97,10 +98,12 @@ def test_each_export_lands_once_under_its_own_header(spark, tmp_path):
         return sorted(ingestion.landed_totals(landed).collect())
 
     assert land() == []
-    (source / "a.csv").write_text('x\nloan_status,loan_amnt,int_rate,annual_inc,dti\nDefault,5\n"cut\nTotal\n')
+    header = "loan_status,loan_amnt,int_rate,annual_inc,dti"
+    (source / "a.csv").write_text(f'x\n{header}\nDefault,5\n"cut\nTotal\n')
     assert land() == [("a.csv", 2, 1, 5.0)]
     (source / "b.csv").write_text("x\ndti,annual_inc,int_rate,loan_amnt,loan_status\n1,1,1,7,Late\n")
     (source / "c.csv").write_text("x\nloan_amnt\n9\n")
     assert land() == [("a.csv", 2, 1, 5.0), ("b.csv", 1, 0, 7.0)]
-    assert {row.line_text for row in spark.read.parquet(str(output / "quarantine" / "*")).collect()} == {'"cut', "9"}
+    quarantine = spark.read.parquet(str(output / "quarantine" / "*"))
+    assert {row.line_text for row in quarantine.collect()} == {'"cut', "9"}
     assert [row.file_name for row in spark.read.parquet(str(output / "refused" / "*")).collect()] == ["c.csv"]

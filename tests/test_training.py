@@ -15,6 +15,7 @@ from riskframe.models.risk_model import RiskModel
 from riskframe.models.search import CANDIDATES, Search, search_models
 from riskframe.operators.tree_scoring import contributions, default_probability
 from riskframe.plans import model_studies, training
+from riskframe.plans.preparation import preprocess, split_loans
 from riskframe.queries.training import fit_linear_model
 from riskframe.runtime import small_table
 from riskframe.sources.run_history import read_runs
@@ -43,8 +44,10 @@ def test_default_hyperparameters():
     assert {recipe.family for recipe in CANDIDATES[:4]} == {"forest", "boosted", "linear", "neural"}
 
 
-@pytest.mark.parametrize(("job", "recipe"), [(training.train_forest, FOREST), (training.train_boosted, BOOSTED)])
-def test_a_trained_model_is_measured_logged_saved_and_servable(spark, clean_table, auc_floor, tmp_path, job, recipe):
+@pytest.mark.parametrize(
+    ("job", "recipe"), [(training.train_forest, FOREST), (training.train_boosted, BOOSTED)]
+)
+def test_a_model_is_measured_logged_saved_and_servable(spark, clean_table, auc_floor, tmp_path, job, recipe):
     trained = job(clean_table, str(tmp_path), recipe)
 
     scored = trained.scored.toPandas()
@@ -91,6 +94,14 @@ def test_the_fit_ignores_row_order_and_test_rows(clean_table):
     np.testing.assert_allclose(first.featureImportances.toArray(), second.featureImportances.toArray())
 
 
+def test_trainers_follow_a_stored_split(spark, small_dir, tmp_path):
+    marked, _ = split_loans(load_table(spark, small_dir, "loans"), str(tmp_path), test_fraction=0.4)
+    data = TrainingSet.split(preprocess(marked, str(tmp_path)).table)
+    assert data.test_rows.select("id").exceptAll(marked.where("split_name = 'test'").select("id")).isEmpty()
+    assert data.test_fraction == pytest.approx(0.4, abs=0.03)
+    assert "split_name" not in data.fit(Linear()).layout.names
+
+
 def test_a_search_out_of_time_still_tries_each_family(clean_table, auc_floor):
     data = TrainingSet.split(clean_table)
     candidates = (Linear(), Linear(penalty=0.1), FOREST, BOOSTED, Neural(iterations=10), Forest(n_trees=2))
@@ -117,8 +128,8 @@ def test_comparison_reuses_the_clean_table_and_agrees_with_the_history(spark, sm
     assert compared[0].auc >= compared[1].auc
     assert all(Path(run.model_path).is_dir() for run in runs.values())
 
-    [again] = training.train_and_compare(spark, output, loans.limit(0), ("automl", "boosted"), FOREST).collect()
-    assert again.auc == runs["forest"].auc
+    again = training.train_and_compare(spark, output, loans.limit(0), ("automl", "boosted"), FOREST)
+    assert again.first().auc == runs["forest"].auc
 
 
 def test_the_curve_is_the_auc_of_models_with_fewer_trees(clean_table, tmp_path):
