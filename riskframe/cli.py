@@ -27,7 +27,7 @@ from riskframe.plans import (
     scoring,
     training,
 )
-from riskframe.runtime import release_materialized
+from riskframe.runtime import temporary_tables
 from riskframe.session import build_session
 from riskframe.sources.export_files import read_export_files
 from riskframe.sources.monitor_config import read_feature_spec, read_monitor_config
@@ -141,12 +141,25 @@ def _call(target: Callable, spark: SparkSession, options: dict, prefix: str = ""
     return target(**arguments)
 
 
+def _show(result: object) -> None:
+    if isinstance(result, DataFrame):
+        result.show()
+    elif isinstance(result, preparation.Prepared | training.Trained):
+        print(result)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description="Credit-risk jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        _add_options(jobs.add_parser(name, help=text.splitlines()[0], description=text), job)
+        options = jobs.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_options(options, job)
     return parser
 
 
@@ -155,12 +168,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     spark = build_session(f"riskframe {options['job']}")
     try:
-        result = _call(JOBS[options["job"]], spark, options)
-        if isinstance(result, DataFrame):
-            result.show()
+        with temporary_tables(spark):
+            _show(_call(JOBS[options["job"]], spark, options))
     except (FileNotFoundError, MissingColumnsError, promotion.ModelHeldError) as error:
         print(f"riskframe {options['job']}: {error}", file=sys.stderr)
         return 1
-    finally:
-        release_materialized(spark)
     return 0

@@ -12,14 +12,16 @@ from riskframe.loans import LABEL
 from riskframe.models.risk_model import STAGES_FOLDER, RiskModel
 from riskframe.operators.metrics import model_quality
 from riskframe.operators.tree_scoring import staged_outputs
+from riskframe.sources.files import matching
 from riskframe.sources.tree_models import BOOSTED, FOREST, TreeModel
 
 
 def _saved_nodes(spark: SparkSession, model: RiskModel, saved_at: str) -> DataFrame:
     """MLlib's rows of (treeID, nodeData), with the trees of all groves numbered through."""
+    stages = posixpath.join(saved_at, STAGES_FOLDER, "stages")
     parts, first_tree = [], 0
     for stage in model.fitted.stages:
-        folder = posixpath.join(saved_at, STAGES_FOLDER, "stages", f"*_{stage.uid}", "data")
+        [folder] = matching(spark, posixpath.join(stages, f"*_{stage.uid}", "data"))
         parts.append(spark.read.parquet(folder).withColumn("treeID", F.col("treeID") + first_tree))
         first_tree += stage.getNumTrees
     return reduce(DataFrame.union, parts)

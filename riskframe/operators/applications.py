@@ -29,7 +29,16 @@ DEFAULT_CREDIT_AGE_YEARS = 10.0
 FORM_AMOUNTS = ("loan_amnt", "int_rate", "installment", "annual_inc", "dti", "revol_bal", "revol_util")
 FORM_COUNTS = ("open_acc", "total_acc", "pub_rec", "delinq_2yrs")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+
+# The parser would respell a number such as 60.50, so in a text field it is quoted beforehand.
+_FRACTION_IN_TEXT_FIELD = (
+    rf'("(?:{"|".join(TEXT_FIELDS)})"\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+)
 
 _SPELLINGS = {
     "grade": lambda text: F.upper(strip(text)),
@@ -44,15 +53,21 @@ def _request_data(payload: Column) -> Column:
     """The members of ``data`` as text, or null unless the payload is one valid JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the payload is read as the
-    first item of a list whose second item, its own hash, is reached only if nothing else follows.
+    middle item of a list, between two copies of its own hash that stay in place only if it is whole.
     """
     members = ", ".join(f"{name}: string" for name in (*NUMERIC_FIELDS, *TEXT_FIELDS))
-    seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(sealed, f"array<struct<data: struct<{members}>, seal: bigint>>", _STRICT_JSON)
-    return F.transform(
-        F.array(items), lambda found: F.when(F.get(found, 1).seal == seal, F.get(found, 0).data)
-    )[0]
+    schema = f"items array<struct<data: struct<{members}>, seal: string>>, error string"
+    seal = F.xxhash64(payload).cast("string")
+    body = F.regexp_replace(payload, _FRACTION_IN_TEXT_FIELD, '$1"$2"')
+    sealed = F.concat(
+        F.lit('{"items":[{"seal":'), seal, F.lit("},"), body, F.lit(',{"seal":'), seal, F.lit("}]}")
+    )
+
+    def data_if_intact(parsed: Column) -> Column:
+        before, request, after = (F.get(parsed["items"], position) for position in range(3))
+        return F.when(parsed.error.isNull() & (before.seal == seal) & (after.seal == seal), request.data)
+
+    return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), data_if_intact)[0]
 
 
 def parse_payloads(requests: DataFrame) -> DataFrame:

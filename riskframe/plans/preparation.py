@@ -33,6 +33,9 @@ class Prepared:
     n_clean: int
     default_rate: float | None
 
+    def __str__(self) -> str:
+        return f"Kept {self.n_clean:,} of {self.rules.n_rows:,} loans, with {len(self.layout.names)} features"
+
 
 def preprocess(
     loans: DataFrame, output: str, as_of: date = AS_OF, max_missing_share: float = MAX_MISSING_SHARE
@@ -54,7 +57,8 @@ def preprocess(
     table = write_table(encoded, join(output, CLEAN_TABLE))
     prepared = Prepared(table, rules, layout, *table.agg(F.count("*"), F.avg(LABEL)).first())
 
-    unused = [name for name in loans.columns if name not in ("id", SPLIT, *MODEL_INPUTS, *rules.dropped)]
+    accounted_for = ("id", "loan_status", SPLIT, *MODEL_INPUTS, *rules.dropped)
+    unused = [name for name in loans.columns if name not in accounted_for]
     counts = (rules.n_rows, rules.n_resolved, prepared.n_clean)
     report = small_table(
         spark,

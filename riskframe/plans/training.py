@@ -56,6 +56,10 @@ class Trained:
     scored: DataFrame
     leaderboard: DataFrame | None
 
+    def __str__(self) -> str:
+        figures = (f"{name} {value:.4f}" for name, value in self.run.metrics.items() if value is not None)
+        return f"Saved {self.run.model_path}: {', '.join(figures)}"
+
 
 def run_training(
     data: TrainingSet,

@@ -52,11 +52,19 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def release_materialized(spark: SparkSession) -> None:
-    """Remove the tables that ``materialize`` has created in this process, once no result needs them."""
-    while _materialized:
-        store, path = resolve(spark, _materialized.pop())
-        store.delete(path, True)
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` created during it.
+
+    DataFrames that were built inside the block may depend on those, so finish using them there.
+    """
+    earlier = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > earlier:
+            store, path = resolve(spark, _materialized.pop())
+            store.delete(path, True)
 
 
 @contextmanager

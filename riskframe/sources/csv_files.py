@@ -12,6 +12,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -28,13 +29,16 @@ def write_csv(frame: DataFrame, location: str) -> None:
     writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(location)
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, schema: StructType | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read headed CSV, with empty fields and words such as ``NA`` as null.
 
     Without a schema, types are inferred from all rows, which takes one more pass. With one, a header
-    that names other columns is an error rather than a silent shift of values.
+    that names other columns is an error rather than a silent shift of values. If no field holds a line
+    break, turn ``multi_line`` off, which lets many tasks share one large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
     raw = reader.csv(location, schema=schema)
     texts = [name for name, kind in raw.dtypes if kind == "string"]
     table = raw.withColumns({name: null_words_to_null(column(name)) for name in texts})

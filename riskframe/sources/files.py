@@ -29,13 +29,23 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, posixpath.join(folder, _FINISHED_MARKER))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    store, path = resolve(spark, location)
+    return store.isFile(path)
+
+
 def is_written(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a file, or a folder whose Spark write ran to its end."""
-    store, path = resolve(spark, location)
-    return store.isFile(path) or exists(spark, posixpath.join(location, "_SUCCESS"))
+    return is_file(spark, location) or exists(spark, posixpath.join(location, "_SUCCESS"))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a pattern with wildcards."""
+    store, path = resolve(spark, pattern)
+    return [found.getPath().toString() for found in store.globStatus(path) or ()]
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that ``mark_finished`` was called on."""
-    store, path = resolve(spark, posixpath.join(folder, "*", _FINISHED_MARKER))
-    return [marker.getPath().getParent().getName() for marker in store.globStatus(path) or ()]
+    markers = matching(spark, posixpath.join(folder, "*", _FINISHED_MARKER))
+    return [posixpath.basename(posixpath.dirname(marker)) for marker in markers]

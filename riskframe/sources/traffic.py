@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.loans import CATEGORIES, NUMERIC_FIELDS
+from riskframe.sources.files import is_file
 
 REQUEST_SCHEMA = (
     "request_id bigint, endpoint_id bigint, requested_at timestamp, logged_at timestamp, "
@@ -37,6 +38,8 @@ def stream_table(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source insists on a folder unless it is given a pattern, which may match one file.
-    parent, name = posixpath.split(location.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, "{" + name + "}"))
+    if is_file(spark, location):
+        # The file source takes a folder or a pattern, so a single file is named by a pattern.
+        parent, name = posixpath.split(location)
+        location = posixpath.join(parent, "{" + name + "}")
+    return reader.parquet(location)

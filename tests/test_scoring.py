@@ -84,6 +84,9 @@ def test_only_strictly_valid_json_is_accepted(spark):
         '{"data": {"dti": "5%"}}': "bad_number",
         '{"data": {"dti": NaN}}': "malformed",
         '{"data": {"dti": 01}}': "malformed",
+        '{"data": {"term": 60.}}': "malformed",
+        r'{"data": {"term": "\u0e9"}}': "malformed",
+        '{}],"items":[{},{"data": {}}': "malformed",
         '{"data": {"dti": 1,}}': "malformed",
         '{"data": {}} trailing': "malformed",
         '{"data": {}}]': "malformed",
@@ -101,6 +104,31 @@ def test_only_strictly_valid_json_is_accepted(spark):
     assert dict(zip(statuses, (row.request_status for row in parsed))) == statuses
 
 
+def test_damaged_payloads_are_malformed_exactly_when_python_says_so(spark):
+    intact = '{"data": {"dti": -0.5e2, "term": 6.0, "grade": "\\"\\u00e9", "x": [1, {"a": null}]}, "m": true}'
+    cuts = range(len(intact) + 1)
+    payloads = [
+        *(intact[:at] for at in cuts),
+        *(intact[:at] + intact[at + 1 :] for at in cuts),
+        *(intact[:at] + extra + intact[at:] for at in cuts for extra in '{}[],:"\\0.\n'),
+    ]
+
+    def is_malformed(payload):
+        try:
+            return not isinstance(json.loads(payload).get("data"), dict)
+        except ValueError:
+            return True
+
+    parsed = applications.parse_payloads(requests_of(spark, payloads)).collect()
+    assert [row.request_status == "malformed" for row in parsed] == list(map(is_malformed, payloads))
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = ["60", "60.50", "-1e2", "12345678.5"]
+    requests = requests_of(spark, ['{"data": {"term" : ' + number + "}}" for number in spellings])
+    assert [row.term for row in applications.parse_payloads(requests).collect()] == spellings
+
+
 def test_features_of_an_empty_and_of_a_full_request(spark, tmp_path):
     sent = {"loan_amnt": 15000, "annual_inc": 65000, "grade": "c", "earliest_cr_line": "2010-01-01"}
     requests = requests_of(spark, ['{"data": {}}', json.dumps({"data": sent}), "junk"])

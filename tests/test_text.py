@@ -55,7 +55,7 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(st.text('a ,"\\\n\r\t#é😀', max_size=6), st.floats()), min_size=80))
+@given(st.lists(st.tuples(st.text('a ,"\\\n\r\t\0#é😀', max_size=6), st.floats()), min_size=80))
 def test_csv_round_trip_keeps_every_value(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("csv")
     table = small_table(spark, [(*row, n) for n, row in enumerate(rows)], "a string, b double, n int")
