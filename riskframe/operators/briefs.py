@@ -11,7 +11,7 @@ from riskframe.functions.underwriting import BLOCKING_ACTIONS
 from riskframe.loans import AS_OF
 from riskframe.operators.applications import application_features
 from riskframe.operators.policies import absent_files, cited_text, policy_checks, with_citations
-from riskframe.operators.tree_scoring import attributions, default_probability, spread_for_explaining
+from riskframe.operators.tree_scoring import attributions, batched_probability, spread_for_explaining
 from riskframe.sources.tree_models import TreeModel
 
 # The sections of a brief, in order.
@@ -93,10 +93,10 @@ def decision_briefs(
     requests: DataFrame, model: TreeModel, manual: DataFrame, as_of: date = AS_OF
 ) -> DataFrame:
     """Score, attribute and write up each of the parsed ``requests``, with the policy text it cites."""
-    checked = spread_for_explaining(requests).withColumn("policy_steps", _policy_steps())
+    checked = spread_for_explaining(requests.withColumn("policy_steps", _policy_steps()))
     applications = application_features(checked, as_of)
     decided = (
-        applications.withColumn("probability", default_probability(applications, model))
+        applications.withColumn("probability", batched_probability(applications, model))
         .withColumn("main_factors", main_factors(attributions(applications, model)))
         .withColumns(reported_decision(F.col("probability")))
         .withColumn("factors", F.col("main_factors.feature"))

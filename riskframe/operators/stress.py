@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import column_or_null
 from riskframe.functions.decisions import risk_tier
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW, with_draws
-from riskframe.operators.tree_scoring import default_probability
+from riskframe.operators.tree_scoring import with_probability
 from riskframe.sources.tree_models import TreeModel
 
 
@@ -146,9 +146,8 @@ def rescore(stressed: DataFrame, model: TreeModel) -> DataFrame:
     """Add each loan's probability and tier as it is, and the same two under the shocks."""
     shocked = stressed_features(stressed)
     inputs = tuple(stressed_name(name) if name in shocked else name for name in model.features)
-    before = default_probability(stressed, model)
-    after = default_probability(stressed, replace(model, features=inputs))
-    return stressed.withColumns({"probability": before, "stressed_probability": after}).withColumns(
+    before = with_probability(stressed, model)
+    return with_probability(before, replace(model, features=inputs), "stressed_probability").withColumns(
         {
             "risk_tier": risk_tier(F.col("probability")),
             "stressed_tier": risk_tier(F.col("stressed_probability")),

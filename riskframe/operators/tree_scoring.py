@@ -1,8 +1,8 @@
 """Scores and Shapley values under a served tree model.
 
-Spark has no Shapley values, and thousands of splits as one expression are too large for generated
-code. So the model is broadcast, and only its features cross to Python, as Arrow batches. Nothing is
-shuffled, which lets the same columns serve batch and streaming queries.
+A model of moderate size is scored by a built-in expression. For larger ones, and for Shapley values,
+which Spark lacks, the model is broadcast and only its features cross to Python, as Arrow batches.
+Nothing is shuffled, so the same code serves batch and streaming queries.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,10 +13,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions import tree_math
-from riskframe.functions.columns import constant
+from riskframe.functions import tree_expression, tree_math
+from riskframe.functions.columns import computed_once, constant
 from riskframe.functions.decisions import TIER_RECOMMENDATIONS, risk_tier
-from riskframe.operators.encoding import feature_array
+from riskframe.operators.encoding import feature_array, model_features
 from riskframe.runtime import full_width, small_table
 from riskframe.sources.tree_models import TreeModel
 
@@ -56,12 +56,32 @@ def staged_outputs(rows: DataFrame, model: TreeModel, stages: Sequence[int]) ->
     return _per_batch(rows, model, compute)
 
 
-def default_probability(rows: DataFrame, model: TreeModel) -> Column:
-    """The model's unrounded probability for each of ``rows``."""
-    output = staged_outputs(rows, model, [len(model.trees)])[0] / model.divisor
+def _probability(leaf_sum: Column, model: TreeModel) -> Column:
+    output = leaf_sum / model.divisor
     return 1 / (1 + F.exp(-output)) if model.is_boosted else output
 
 
+def batched_probability(rows: DataFrame, model: TreeModel) -> Column:
+    """The probability from Arrow batches: for large models, and for rows that go to Python anyway."""
+    return _probability(staged_outputs(rows, model, [len(model.trees)])[0], model)
+
+
+def with_probability(rows: DataFrame, model: TreeModel, name: str = "probability") -> DataFrame:
+    """Add the model's unrounded probability of default. Both ways of scoring give the same bits."""
+    if not tree_expression.fits_expression(model.trees):
+        return rows.withColumn(name, batched_probability(rows, model))
+    features = model_features(rows, model.features)
+    inputs = {f"_input_{at}": value.cast("double") for at, value in enumerate(features)}
+    summed = rows.withColumns(inputs).withColumn(name, tree_expression.leaf_sum(model.trees, list(inputs)))
+    return computed_once(summed.drop(*inputs), {name: _probability(F.col(name), model)})
+
+
+def _scored_by_each(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
+    for model in models:
+        rows = with_probability(rows, model, model.name)
+    return rows
+
+
 def contributions(rows: DataFrame, model: TreeModel) -> Column:
     """Exact Shapley values in the order of ``model.features``; boosted ones are in log-odds."""
     if min(len(model.features), max(tree["depth"] for tree in model.trees)) > tree_math.MAX_PATH_FEATURES:
@@ -92,7 +112,7 @@ def probabilities_by_model(
     rows: DataFrame, models: Sequence[TreeModel], keep: Sequence[str]
 ) -> DataFrame:
     """One (model_name, probability) row per row and model, from a single pass over ``rows``."""
-    scored = rows.select(*keep, *(default_probability(rows, m).alias(m.name) for m in models))
+    scored = _scored_by_each(rows, models)
     return scored.unpivot(list(keep), [model.name for model in models], "model_name", "probability")
 
 
@@ -100,7 +120,7 @@ def tier_migration(rows: DataFrame, champion: TreeModel, challenger: TreeModel)
     """Count applications by their tier under each model. All nine cells are listed."""
     names = [champion.name, challenger.name]
     keys = [f"{name}_tier" for name in names]
-    scored = rows.select(*(default_probability(rows, m).alias(m.name) for m in (champion, challenger)))
+    scored = _scored_by_each(rows, [champion, challenger])
     cells = scored.groupBy(*(risk_tier(F.col(name)).alias(key) for name, key in zip(names, keys))).agg(
         F.count("*").alias("n_requests"), *(F.avg(name).alias(f"mean_{name}") for name in names)
     )

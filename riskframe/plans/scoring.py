@@ -16,7 +16,7 @@ from riskframe.operators.encoding import SERVING_LAYOUT
 from riskframe.operators.narratives import narrate
 from riskframe.operators.policies import policy_manual
 from riskframe.operators.predictions import PROBABILITY, logged_factors
-from riskframe.operators.tree_scoring import default_probability
+from riskframe.operators.tree_scoring import with_probability
 from riskframe.plans.promotion import active_models
 from riskframe.runtime import materialize, run_together
 from riskframe.sources.tables import write_table
@@ -28,7 +28,7 @@ SCORE_COLUMNS = (PROBABILITY, "risk_score", "risk_tier", "recommendation")
 def with_scores(features: DataFrame, model: TreeModel | RiskModel) -> DataFrame:
     """Add ``SCORE_COLUMNS`` under a served tree model or a trained model of any family."""
     if isinstance(model, TreeModel):
-        scored = features.withColumn(PROBABILITY, default_probability(features, model))
+        scored = with_probability(features, model, PROBABILITY)
     else:
         scored = model.score(features, PROBABILITY)
     return scored.withColumns(decisions.reported_decision(F.col(PROBABILITY)))

@@ -14,7 +14,7 @@ from riskframe.operators import drift, stress
 from riskframe.operators.cleaning import clean_loans
 from riskframe.operators.monitoring import probability_shift
 from riskframe.operators.predictions import logged_traffic
-from riskframe.operators.tree_scoring import default_probability
+from riskframe.operators.tree_scoring import with_probability
 from riskframe.plans import monitoring as jobs
 from riskframe.queries import monitoring
 from riskframe.runtime import small_table
@@ -157,9 +157,9 @@ def test_stressed_scores_follow_from_the_returned_values(spark, small_dir):
     assert scored.count() == clean.count()
     listed_once = clean.groupBy("id").count().where("count = 1")
     joined = clean.join(listed_once, "id", "left_semi").join(scored, "id")
-    joined = joined.withColumn("before", default_probability(joined, forest))
+    joined = with_probability(joined, forest, "before")
     shocked = joined.withColumns({name: F.col(f"stressed_{name}") for name in stress.SCENARIOS["medium"]})
-    rows = shocked.withColumn("after", default_probability(shocked, forest)).collect()
+    rows = with_probability(shocked, forest, "after").collect()
     assert all((row.before, row.after) == (row.probability, row.stressed_probability) for row in rows)
     assert sum(row.after for row in rows) > sum(row.before for row in rows)
 

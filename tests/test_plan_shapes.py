@@ -45,19 +45,14 @@ def test_duplicates_are_found_without_shuffling_free_text(spark, small_dir):
     assert shuffles and not any("description" in shuffle for shuffle in shuffles)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        evaluation.backtest_saved_models,
-        evaluation.champion_challenger_tiers,
-        explanation.global_shap_importance,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_both_models_share_one_crossing_to_python(spark, small_dir, query):
-    plan = plan_of(query(spark, small_dir))
-    assert plan.count("ArrowEvalPython") == 1
-    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop", plan)
+@pytest.mark.parametrize("query", [evaluation.backtest_saved_models, evaluation.champion_challenger_tiers])
+def test_served_models_are_applied_without_python_or_a_join_on_trees(spark, small_dir, query):
+    assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan_of(query(spark, small_dir)))
+
+
+def test_explaining_both_models_crosses_to_python_once(spark, small_dir):
+    plan = plan_of(explanation.global_shap_importance(spark, small_dir))
+    assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
 
 
 def test_the_three_monitoring_channels_share_one_scan(spark, small_dir):

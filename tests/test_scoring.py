@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.functions import tree_expression
 from riskframe.operators import applications, tree_scoring
+from riskframe.operators.cleaning import loan_features
 from riskframe.operators.encoding import SERVING_LAYOUT
 from riskframe.plans import scoring
 from riskframe.queries import explanation
@@ -16,7 +18,7 @@ from riskframe.runtime import small_table
 from riskframe.sources.tables import load_table
 from riskframe.sources.traffic import REQUEST_SCHEMA
 from riskframe.sources.tree_models import load_tree_model
-from tests.support import rows_by, table_of
+from tests.support import plan_of, rows_by, table_of
 
 FEATURES = ("a", "b", "c", "d", "e")
 TREE_SCHEMA = (
@@ -162,12 +164,8 @@ def test_shapley_values_equal_those_from_all_feature_sets(spark, configure, name
     table = small_table(spark, values, ", ".join(f"{feature} double" for feature in FEATURES))
     # Two batches in one task, so that the second reuses the lookup tables of the first.
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
-    explained = table.coalesce(1).withColumns(
-        {
-            "parts": tree_scoring.attributions(table, model),
-            "p": tree_scoring.default_probability(table, model),
-        }
-    )
+    scored = tree_scoring.with_probability(table.coalesce(1), model, "p")
+    explained = scored.withColumn("parts", tree_scoring.attributions(table, model))
     divisor = len(trees) if name == "forest" else 1
     for row in explained.collect():
         expected = {f: sum(shapley_by_enumeration(t, row, f) for t in trees) / divisor for f in FEATURES}
@@ -176,6 +174,17 @@ def test_shapley_values_equal_those_from_all_feature_sets(spark, configure, name
         assert row.p == pytest.approx(output if name == "forest" else 1 / (1 + np.exp(-output)))
 
 
+@pytest.mark.parametrize("name", ["forest", "boosted"])
+def test_a_model_too_large_to_compile_scores_the_same(spark, sparse_dir, monkeypatch, name):
+    loans = loan_features(load_table(spark, sparse_dir, "loans"))
+    model = load_tree_model(load_table(spark, sparse_dir, "model_trees"), name)
+    compiled = tree_scoring.with_probability(loans, model, "compiled")
+    monkeypatch.setattr(tree_expression, "MAX_NODES", 0)
+    both = tree_scoring.with_probability(compiled, model, "batched")
+    assert "Python" not in plan_of(compiled) and "ArrowEvalPython" in plan_of(both)
+    assert all(first == second for first, second in both.select("compiled", "batched").collect())
+
+
 def test_an_unknown_model_is_an_error(spark, small_dir):
     with pytest.raises(ValueError, match="No saved model"):
         load_tree_model(load_table(spark, small_dir, "model_trees"), "other")
@@ -189,7 +198,7 @@ def shap(spark, rough_dir):
 def test_contributions_add_up_to_the_probability(spark, rough_dir, shap):
     rows = applications.request_applications(load_table(spark, rough_dir, "score_requests"))
     forest = load_tree_model(load_table(spark, rough_dir, "model_trees"))
-    scores = dict(rows.select("request_id", tree_scoring.default_probability(rows, forest)).collect())
+    scores = dict(tree_scoring.with_probability(rows, forest).select("request_id", "probability").collect())
     totals = shap.groupby("request_id").contribution.sum() + shap.base_value.unique().item()
     assert totals.to_dict() == pytest.approx(scores, abs=1e-12)
     assert len(shap) == len(scores) * len(forest.features)

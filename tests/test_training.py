@@ -13,7 +13,7 @@ from riskframe.models.fitting import TrainingSet
 from riskframe.models.linear import fit_logistic
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.search import CANDIDATES, Search, search_models
-from riskframe.operators.tree_scoring import contributions, default_probability
+from riskframe.operators.tree_scoring import contributions, with_probability
 from riskframe.plans import model_studies, training
 from riskframe.plans.preparation import preprocess, split_loans
 from riskframe.queries.training import fit_linear_model
@@ -67,11 +67,9 @@ def test_a_model_is_measured_logged_saved_and_servable(spark, clean_table, auc_f
 
     served = model_studies.publish_trees(spark, run.model_path, str(tmp_path / "trees"))
     trees = load_tree_model(served, recipe.family)
-    again = RiskModel.load(spark, run.model_path).score(clean_table).select(
-        "probability",
-        default_probability(clean_table, trees).alias("served"),
-        contributions(clean_table, trees).alias("parts"),
-    ).toPandas()
+    reloaded = RiskModel.load(spark, run.model_path).score(clean_table)
+    parts = contributions(clean_table, trees).alias("parts")
+    again = with_probability(reloaded, trees, "served").select("probability", "served", parts).toPandas()
     assert sorted(again.probability) == sorted(scored.probability)
     np.testing.assert_allclose(again.served, again.probability, atol=1e-12)
     output = again.served if recipe is FOREST else np.log(again.served / (1 - again.served))
