@@ -66,10 +66,13 @@ VERIFIED_ABOVE_AMOUNT = 25_000
 BLOCKING_ACTIONS = ("decline", "usually_decline", "decline_unless_compensated")
 
 
+def _record(**fields: str | float) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def _banded(value: Column, bands: Sequence[tuple[float, str, str]]) -> Column:
-    return F.struct(
-        first_match((value <= bound, band) for bound, band, _ in bands).alias("band"),
-        first_match((value <= bound, action) for bound, _, action in bands).alias("policy_action"),
+    return first_match(
+        (value <= bound, _record(band=band, policy_action=action)) for bound, band, action in bands
     )
 
 
@@ -97,9 +100,10 @@ def loan_size_check(amount: Column, income: Column, dti: Column) -> Column:
 
 def rate_check(grade: Column, rate: Column) -> Column:
     """Whether the rate fits the grade, and the paperwork that a high rate needs."""
-    letter = F.upper(strip(grade))
-    start = lookup(letter, {name: band[0] for name, band in RATE_BANDS.items()})
-    end = lookup(letter, {name: band[1] for name, band in RATE_BANDS.items()})
+    bands = {name: _record(start=float(start), end=float(end)) for name, (start, end) in RATE_BANDS.items()}
+    by_grade = F.create_map(*(part for name, band in bands.items() for part in (F.lit(name), band)))
+    band = by_grade[F.upper(strip(grade))]
+    start, end = band.start, band.end
     fit = F.when(rate < start, "below").when(rate < end, "within").when(rate >= end, "above")
     return F.struct(
         fit.alias("rate_fit"),
@@ -134,6 +138,7 @@ def verification_check(amount: Column, grade: Column, status: Column) -> Column:
 
 def credit_score_check(fico: Column) -> Column:
     """The grade that a credit score implies, and its action."""
-    grade = first_match((fico >= lowest, grade) for lowest, grade, _ in CREDIT_SCORE_GRADES)
-    action = first_match((fico >= lowest, action) for lowest, _, action in CREDIT_SCORE_GRADES)
-    return F.struct(grade.alias("implied_grade"), action.alias("policy_action"))
+    return first_match(
+        (fico >= lowest, _record(implied_grade=grade, policy_action=action))
+        for lowest, grade, action in CREDIT_SCORE_GRADES
+    )

@@ -10,6 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import column_or_null
 from riskframe.loans import LABEL, SPLIT, TEST, TRAIN
 from riskframe.models.families import BALANCED_WEIGHT, FEATURES, POSITIVE_WEIGHT, Forest, Neural, Recipe
 from riskframe.models.risk_model import RiskModel, probabilities_only, with_vector
@@ -18,8 +19,9 @@ from riskframe.operators.encoding import FeatureLayout
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW
 from riskframe.runtime import cached, ensure_checkpoint_dir, run_together
 
+# Each task of a tree learner shuffles statistics for every node, so tasks are few and large.
 _MIN_TASKS = 2
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 # Tells MLlib the number of classes, which it would otherwise scan the data for.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -27,7 +29,7 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 def fold_of(folds: int, seed: int) -> Column:
     """A fold from 0 by loan id, so that copies of a loan are never on both sides."""
-    return F.pmod(F.xxhash64(F.lit(f"fold/{seed}"), "id"), F.lit(folds))
+    return F.pmod(F.xxhash64(F.lit(f"fold/{seed}"), F.coalesce("id", DRAW)), F.lit(folds))
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,7 @@ class TrainingSet:
 
         The same rows and seed give the same split.
         """
+        clean_table = clean_table.withColumn("id", column_or_null(clean_table, "id", "bigint"))
         if SPLIT in clean_table.columns:
             return cls._as_marked(clean_table, seed)
         rows, held = sampling.split_train_test(clean_table, test_fraction, seed, sampling.fraction_quotas)

@@ -25,24 +25,26 @@ _FIRST_STEPS = {
 
 
 def _policy_steps() -> Column:
-    """What written policy asks the officer to do about the fields that were actually sent."""
-    checks = policy_checks()
-    debt, size = checks["debt"].policy_action, checks["loan_size"].policy_action
-    usage, marks = checks["utilization"].policy_action, checks["derogatory"].policy_action
-    score, rate = checks["credit_score"].policy_action, checks["rate"]
+    """What written policy asks the officer to do, given a column of findings per rule."""
+    debt, size, usage, marks, score = (
+        F.col(rule).policy_action
+        for rule in ("debt", "loan_size", "utilization", "derogatory", "credit_score")
+    )
+    rate = F.col("rate")
+    needs_proof = (
+        F.col("verification").escalate
+        | rate.needs_income_check
+        | (size == "verify_income")
+        | (score == "require_strong_income")
+    )
     return names_where(
         {
             "Debt is too high for the income unless something offsets it.": debt.isin(*BLOCKING_ACTIONS),
-            "Credit lines are too heavily used unless something offsets it.": usage.isin(
-                *BLOCKING_ACTIONS
-            ),
+            "Credit lines are too heavily used unless something offsets it.": usage.isin(*BLOCKING_ACTIONS),
             "The loan is too large on top of the existing debt.": size.isin(*BLOCKING_ACTIONS),
             "The credit score is below what policy accepts.": score.isin(*BLOCKING_ACTIONS),
             "Send the file to a senior underwriter.": F.lit("senior_review").isin(debt, size, marks),
-            "Obtain stronger proof of income.": checks["verification"].escalate
-            | rate.needs_income_check
-            | (size == "verify_income")
-            | (score == "require_strong_income"),
+            "Obtain stronger proof of income.": needs_proof,
             "Ask why so much revolving credit is in use.": usage == "request_explanation",
             "Record the circumstances of the derogatory mark.": marks == "document",
             "Check the pricing: the rate does not fit the grade.": rate.rate_fit != "within",
@@ -78,7 +80,7 @@ def _brief() -> Column:
         F.lower("risk_tier"),
         "risk_score",
     )
-    steps = F.array_prepend("policy_steps", lookup(F.col("recommendation"), _FIRST_STEPS))
+    steps = F.array_prepend(_policy_steps(), lookup(F.col("recommendation"), _FIRST_STEPS))
     bodies = (
         summary,
         _bullets(F.transform("main_factors", _factor_line)),
@@ -93,7 +95,8 @@ def decision_briefs(
     requests: DataFrame, model: TreeModel, manual: DataFrame, as_of: date = AS_OF
 ) -> DataFrame:
     """Score, attribute and write up each of the parsed ``requests``, with the policy text it cites."""
-    checked = spread_for_explaining(requests.withColumn("policy_steps", _policy_steps()))
+    # Policy is checked first, so that it sees the fields that were sent and not the scorer's defaults.
+    checked = spread_for_explaining(requests.withColumns(policy_checks()))
     applications = application_features(checked, as_of)
     decided = (
         applications.withColumn("probability", batched_probability(applications, model))

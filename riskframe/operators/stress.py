@@ -76,6 +76,15 @@ def _standard_normal(feature: str) -> Column:
     return F.sqrt(-2 * F.log(first)) * F.cos(tau * second)
 
 
+def _noise(feature: str) -> str:
+    return f"_noise_{feature}"
+
+
+def _with_noise(rows: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+    noise = {_noise(name): _standard_normal(name) for name in features}
+    return with_draws(rows, seed, "stress").withColumns(noise).drop(DRAW)
+
+
 def _deviations(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     present = [name for name in features if name in rows.columns]
     _, *found = rows.agg(F.count("*"), *map(F.stddev_samp, present)).first()
@@ -83,7 +92,7 @@ def _deviations(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
 
 
 def _shocked(feature: str, shock: Shock, deviation: float) -> Column:
-    value = F.col(feature) + shock.shift + (shock.scale - 1) * deviation * _standard_normal(feature)
+    value = F.col(feature) + shock.shift + (shock.scale - 1) * deviation * F.col(_noise(feature))
     if feature in FLOORS:
         return F.when(F.col(feature).isNotNull(), F.greatest(value, F.lit(FLOORS[feature])))
     return value
@@ -94,12 +103,12 @@ def with_stress(rows: DataFrame, scenario: Scenario, seed: int = DEFAULT_SEED) -
 
     Every row and feature gets noise of its own, and ratios are shocked rather than recomputed.
     """
-    drawn = with_draws(rows, seed, "stress")
+    drawn = _with_noise(rows, list(scenario), seed)
     stressed = {
         stressed_name(name): _shocked(name, scenario[name], deviation)
         for name, deviation in _deviations(drawn, list(scenario)).items()
     }
-    return drawn.withColumns(stressed).drop(DRAW)
+    return drawn.withColumns(stressed).drop(*map(_noise, scenario))
 
 
 def under_each_scenario(
@@ -109,7 +118,7 @@ def under_each_scenario(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The ``features`` of every row once per ``scenario``, to compare scenarios in a single pass."""
-    drawn = with_draws(rows, seed, "stress")
+    drawn = _with_noise(rows, features, seed)
     deviations = _deviations(drawn, features)
 
     def version(title: str, shocks: Scenario) -> Column:

@@ -36,6 +36,8 @@ def evaluate(
     """
     if experiment_id is not None:
         runs = runs.where(F.col("experiment_id") == experiment_id)
+        if runs.isEmpty():
+            raise ValueError(f"The history has no run of experiment {experiment_id}")
     verdicts = registry.evaluate_runs(runs, threshold, rank_by)
     evaluation = publish_report(verdicts, join(output, "evaluation"))
     unusable = evaluation.where(F.col("winner").isNull()).select("experiment_id")

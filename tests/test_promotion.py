@@ -64,6 +64,11 @@ def test_the_gate_sees_rounded_aucs_of_the_newest_runs(runs):
     assert by_f1[1].run_id == "tie-automl"
 
 
+def test_an_unknown_experiment_is_an_error(runs, tmp_path):
+    with pytest.raises(ValueError, match="experiment 9"):
+        promotion.evaluate(runs, str(tmp_path), experiment_id=9)
+
+
 def test_promotion_needs_an_evaluation(spark, endpoints, tmp_path):
     with pytest.raises(FileNotFoundError):
         promotion.promote(spark, str(tmp_path), str(tmp_path), endpoints)

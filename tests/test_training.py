@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.models.families import Boosted, Forest, Linear, Neural
-from riskframe.models.fitting import TrainingSet
+from riskframe.models.fitting import TrainingSet, fold_of
 from riskframe.models.linear import fit_logistic
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.search import CANDIDATES, Search, search_models
@@ -100,6 +100,12 @@ def test_trainers_follow_a_stored_split(spark, small_dir, tmp_path):
     assert "split_name" not in data.fit(Linear()).layout.names
 
 
+def test_a_table_without_ids_is_folded_by_row(clean_table):
+    data = TrainingSet.split(clean_table.drop("id"))
+    sizes = [row["count"] for row in data.rows.groupBy(fold_of(3, seed=1)).count().collect()]
+    assert sizes == pytest.approx([clean_table.count() / 3] * 3, rel=0.1)
+
+
 def test_a_search_out_of_time_still_tries_each_family(clean_table, auc_floor):
     data = TrainingSet.split(clean_table)
     candidates = (Linear(), Linear(penalty=0.1), FOREST, BOOSTED, Neural(iterations=10), Forest(n_trees=2))
