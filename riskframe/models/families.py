@@ -65,7 +65,7 @@ class Boosted:
     """Gradient-boosted trees with logistic loss and up-weighted defaults.
 
     MLlib does not penalise leaf values, so large leaves curb overfitting instead. On a small table
-    the minimum is lowered to a twentieth of its rows.
+    the minimum is lowered to a tenth of its rows.
     """
 
     family: ClassVar[str] = "boosted"
@@ -87,7 +87,7 @@ class Boosted:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=max(min(self.min_leaf_rows, n_rows // 20), 1),
+            minInstancesPerNode=max(min(self.min_leaf_rows, n_rows // 10), 1),
             seed=seed,
         )
         return [boosted]
