@@ -1,11 +1,11 @@
-"""A lookup join for rows of which any share may have the same key."""
+"""Joins for rows of which any share may have the same key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.runtime import materialize
+from riskframe.runtime import full_width, materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 _SALTS = 64
@@ -35,3 +35,23 @@ def join_lookup(
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Give every row totals of its group, each named as ``name=(F.sum | F.min | F.max, value)``.
+
+    Unlike a window, it spreads a large group over all tasks by ``spread_by``; only their subtotals meet.
+    ``rows`` is read twice, and its keys must not be null.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(full_width(rows.sparkSession))))
+    subtotals = salted.groupBy(*keys, _SALT).agg(
+        *(combine(value).alias(name) for name, (combine, value) in totals.items())
+    )
+    group = Window.partitionBy(*keys)
+    whole = subtotals.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+    return salted.join(whole, [*keys, _SALT]).drop(_SALT)

@@ -1,12 +1,17 @@
 """What multi-step jobs need from the session: shared scratch space, caching and concurrency."""
 
+import io
 import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -15,11 +20,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.sources.files import resolve
+from riskframe.sources.files import resolve, write_bytes
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_checkpoint_lock = threading.Lock()
-_materialized: list[str] = []
+_session_lock = threading.RLock()
+_shipped_to: set[str] = set()
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="riskframe-", ignore_cleanup_errors=True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -29,12 +41,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     such a folder would be invisible to the other machines.
     """
     context = spark.sparkContext
-    with _checkpoint_lock:
+    with _session_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(_CHECKPOINT_SETTING, None)
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskframe-"))
+            context.setCheckpointDir(configured or _local_folder().name)
         return context.getCheckpointDir()
 
 
@@ -43,30 +55,94 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(ensure_checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new scratch folder that goes with the enclosing ``temporary_tables`` block, if there is one."""
+    folder = scratch_folder(spark, purpose)
+    if (folders := _temporary.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once, into a shared Parquet table that outlives any executor."""
+    return _store(frame, temporary_folder(frame.sparkSession, purpose))
+
+
+def materialize_bucketed(frame: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like ``materialize``, but later joins and groupings on ``key`` do not shuffle the table.
+
+    Spark keeps bucketing in its catalog, so the table is registered there for a moment.
+    """
     spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    _materialized.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    name = f"riskframe_{uuid.uuid4().hex}"
+    n_buckets = min(full_width(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = frame.write.format("parquet").bucketBy(n_buckets, key)
+    try:
+        writer.saveAsTable(name, path=temporary_folder(spark, purpose), compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it made on the way."""
+    folder = temporary_folder(spark, purpose)
+    with temporary_tables(spark):
+        return _store(build(), folder)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` created during it.
+    """On leaving the block, remove the tables that were materialized inside it.
 
     DataFrames that were built inside the block may depend on those, so finish using them there.
     """
-    earlier = len(_materialized)
+    folders: list[str] = []
+    token = _temporary.set(folders)
     try:
         yield
     finally:
-        while len(_materialized) > earlier:
-            store, path = resolve(spark, _materialized.pop())
+        _temporary.reset(token)
+        for folder in folders:
+            store, path = resolve(spark, folder)
             store.delete(path, True)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the actions inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, unless it was given as an archive."""
+    package = Path(__file__).parent
+    context = spark.sparkContext
+    with _session_lock:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        location = f"{scratch_folder(spark, package.name)}.zip"
+        write_bytes(spark, location, content.getvalue())
+        context.addPyFile(location)
+        _shipped_to.add(context.applicationId)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the block, unless it already is. A lost partition is recomputed."""
@@ -91,7 +167,7 @@ def run_together(
 ) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

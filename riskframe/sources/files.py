@@ -1,6 +1,7 @@
 """File checks through Hadoop, so that a location may be on any store that Spark can reach."""
 
 import posixpath
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,10 +20,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return store.exists(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    store, path = resolve(spark, location)
+    with closing(store.create(path)) as stream:
+        stream.write(content)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
-    store, path = resolve(spark, posixpath.join(folder, _FINISHED_MARKER))
-    store.create(path).close()
+    write_bytes(spark, posixpath.join(folder, _FINISHED_MARKER), b"")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
