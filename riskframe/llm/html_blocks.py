@@ -13,7 +13,8 @@ _UNSEEN = frozenset("script style title template noscript svg iframe object text
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption".split())
-_CONTAINERS = frozenset("html body main article section div td center".split())
+_WHOLE_PAGE = frozenset(("html", "body"))
+_CONTAINERS = _WHOLE_PAGE | frozenset("main article section div td center".split())
 _FURNITURE = frozenset("nav aside footer header form dialog menu button label".split())
 _BLOCKS = (_PROSE | _CONTAINERS | _FURNITURE) - {"button", "label"} | frozenset(
     "address details dl fieldset figure hgroup hr legend ol summary table tbody tfoot th thead tr ul".split()
@@ -36,7 +37,9 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # The standard parser raises on these: numbers that no character has, and unknown marked sections.
 _UNPARSABLE = re.compile(r"&#\d{100,};?|<!\[[^<>]*>?")
 _HEADLINE_DISTANCE = 3
+# Text counts more inside marked content, and in the same container as the headline.
 _CONTENT_WEIGHT = 5
+_HEADLINE_WEIGHT = 4
 # How much of a block's text counts for the containers around it, from the innermost outwards.
 _CREDIT_OF_PARAGRAPH = (1, 0.6, 0.35)
 _CREDIT_OF_LOOSE_TEXT = (1, 0.8, 0.45)
@@ -74,8 +77,14 @@ class _Element:
     first: int
     furniture: bool = False
     content: bool = False
+    classes: str = ""
     stop: int | None = None
 
+    @property
+    def box(self) -> "_Element":
+        """The element itself if it is a container, or else the one around it."""
+        return self if self.tag in _CONTAINERS else self.container
+
 
 class _Page(HTMLParser):
     """Reads any markup, however broken, into blocks of (text, linked share, innermost block element)."""
@@ -124,10 +133,9 @@ class _Page(HTMLParser):
             # The header of an article holds its headline, while that of a page is furniture.
             heads_page = (header or tag == "header") and not self._n_content
             furniture |= hidden or heads_page or (tag in _FURNITURE and tag != "header")
-            whole = tag in ("html", "body")
             content = tag in _CONTAINERS and (content or tag in ("article", "main"))
-            container = around if around.tag in _CONTAINERS else around.container
-            around = _Element(tag, container, len(self.blocks), furniture and not whole, content and not whole)
+            roles = (False, False) if tag in _WHOLE_PAGE else (furniture, content)
+            around = _Element(tag, around.box, len(self.blocks), *roles, attributes.get("class", ""))
             self.elements.append(around)
             self._n_content += around.content
         self._open.append((tag, around, muting))
@@ -172,13 +180,15 @@ def _furniture(page: _Page, plain_words: np.ndarray, headlines: np.ndarray) -> n
     return _within(pieces, len(page.blocks))
 
 
-def _core(page: _Page, weights: np.ndarray) -> _Element:
+def _core(page: _Page, weights: np.ndarray, headlines: np.ndarray) -> _Element:
     """The container with the most text near it, widened to the article or named content around it."""
     credit = Counter({page.elements[0]: 0})
+    with_headline = {page.blocks[at][2].box for at in np.flatnonzero(headlines)}
     for (_, _, element), weight in zip(page.blocks, weights.tolist()):
-        is_loose = element.tag in _CONTAINERS
-        container = element if is_loose else element.container
-        for share in _CREDIT_OF_LOOSE_TEXT if is_loose else _CREDIT_OF_PARAGRAPH:
+        container = element.box
+        if container in with_headline and container.tag not in _WHOLE_PAGE and element.tag != "h1":
+            weight *= _HEADLINE_WEIGHT
+        for share in _CREDIT_OF_LOOSE_TEXT if container is element else _CREDIT_OF_PARAGRAPH:
             if container:
                 credit[container] += weight * share
                 container = container.container
@@ -202,8 +212,10 @@ def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     in_furniture = _furniture(page, plain_words, is_first_level)
 
     in_content = _within([element for element in page.elements if element.content], len(texts))
-    core = _core(page, plain_words * ~in_furniture * np.where(in_content, _CONTENT_WEIGHT, 1))
-    in_core = _within([core], len(texts))
+    core = _core(page, plain_words * ~in_furniture * np.where(in_content, _CONTENT_WEIGHT, 1), is_first_level)
+    # An article that something interrupts goes on in sibling containers of the same class.
+    twins = [other for other in page.elements if (other.container, other.classes) == (core.container, core.classes)]
+    in_core = _within(twins if core.classes and core.tag != "article" else [core], len(texts))
     distance = core.first - np.arange(len(texts))
     found = {
         "n_words": n_words,
@@ -215,7 +227,7 @@ def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
         "in_furniture": in_furniture,
         "in_core": in_core,
         "core_is_named": np.full(len(texts), core.content),
-        "core_is_page": np.full(len(texts), core.tag in ("html", "body")),
+        "core_is_page": np.full(len(texts), core.tag in _WHOLE_PAGE),
         "is_headline": is_first_level & (in_core | ((distance > 0) & (distance <= _HEADLINE_DISTANCE))),
         "is_prose": [element.tag in _PROSE for element in elements],
     }

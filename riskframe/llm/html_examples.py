@@ -7,7 +7,8 @@ boxes at all. The words are placeholders, since only their number and their surr
 from itertools import count
 from random import Random
 
-_STYLES = ("semantic", "named", "nameless", "flat")
+_MARKED_STYLES = ("semantic", "named")
+_STYLES = (*_MARKED_STYLES, "nameless", "flat")
 
 
 class _Author:
@@ -37,29 +38,37 @@ class _Author:
     def links(self, most_words: int) -> str:
         return f"<ul>{self.some(lambda: f'<li><a>{self.words(1, most_words)}</a></li>', 3, 7)}</ul>"
 
+    def maybe(self, part: str, chance: float = 0.75) -> str:
+        return part if self.rng.random() < chance else ""
+
     def aside(self) -> str:
-        """Something that interrupts or flanks the article."""
-        loose = self.rng.choice(("div", "p")) if self.style in ("semantic", "named") else "div"
-        return self.rng.choice(
-            (
-                self.box("div", "ad", f"<{loose}>{self.words(1, 14)}</{loose}>"),
-                self.box("div", "share", f"<div>{self.some(lambda: f'<a>{self.words(1, 2)}</a> ', 2, 4)}</div>"),
-                self.box("aside", "related", self.links(9)),
-            )
-        )
+        """Something that interrupts or flanks the article. If it is marked as such, it may look like prose."""
+        buttons = self.some(lambda: f"<a>{self.words(1, 2)}</a> ", 2, 4)
+        kinds = [
+            self.box("div", "ad", f"<div>{self.words(1, 14)}</div>"),
+            self.box("div", "ad", f"<div><a>{self.words(2, 14)}</a></div>"),
+            self.box("div", "share", f"<div>{buttons}</div>"),
+            self.box("aside", "related", self.links(9)),
+        ]
+        if self.style in _MARKED_STYLES:
+            tags = self.rng.choices(("div", "p", "h3"), k=self.rng.randint(1, 4))
+            text = "".join(f"<{tag}>{self.words(1, self.rng.choice((10, 40, 200)))}</{tag}>" for tag in tags)
+            kinds += [self.box("aside", "promo", text), self.box("form", "newsletter", text), self.comment()]
+            kinds.append(self.box("div", "sponsored", f"<p><a>{self.words(2, 14)}</a></p>"))
+        return self.rng.choice(kinds)
 
     def passage(self) -> str:
         writers = {
             lambda: self.kept("p", 20, 150, self.rng.choice((0, 0, 3))): 10,
             lambda: self.kept("p", 1, 19): 6,
             lambda: self.kept("p", 2, 8, self.rng.randint(1, 4)): 2,
-            lambda: self.kept("p", 15, 60) + self.kept("p", 0, 0, 5) + self.kept("p", 15, 60): 1,
+            lambda: self.kept("p", 5, 90) + self.kept("p", 0, 0, self.rng.randint(1, 9)) + self.kept("p", 5, 90): 1,
             lambda: self.kept("h2", 1, 7): 2,
             lambda: self.kept("div", 25, 120): 1,
             lambda: f"<ul>{self.some(lambda: self.kept('li', 1, 14), 2, 4)}</ul>": 1,
-            self.aside: 2,
+            self.aside: 4,
         }
-        if self.style in ("semantic", "named"):
+        if self.style in _MARKED_STYLES:
             writers[lambda: f"<table><tr>{self.some(lambda: self.kept('td', 1, 6), 2, 4)}</tr></table>"] = 1
             writers[lambda: self.kept("div", 1, 24)] = 1
         return self.rng.choices(list(writers), list(writers.values()))[0]()
@@ -67,24 +76,35 @@ class _Author:
     def comment(self) -> str:
         return self.box("div", "comment", f"<div><a>{self.words(1, 2)}</a></div><p>{self.words(3, 60)}</p>")
 
-    def page(self) -> str:
-        boxed = self.style != "flat"
-        top = self.box("header", "header", f"<div>{self.words(1, 6)}</div>") + self.box("nav", "menu", self.links(2))
-        notice = self.box("div", "cookie-notice", f"<p>{self.words(10, 45)}</p>") if boxed else ""
-        headline = self.kept("h1", 1, 14)
-        body = self.kept("p", 60, 160) + self.some(self.passage, 2, 12)
-        if self.rng.random() < 0.3:
-            story = headline + self.box("article", "post", body)
+    def story(self) -> str:
+        headline = self.kept("h1", 1, 14) if self.rng.random() < 0.8 else ""
+        if self.style in _MARKED_STYLES:
+            body = self.kept("p", 1, self.rng.choice((8, 160))) + self.some(self.passage, 0, 12)
         else:
-            story = self.box("article", "post", headline + body)
-        comments = self.box("div", "comments", self.some(self.comment, 0, 4)) if boxed else ""
-        about = f"<h3>{self.words(1, 3)}</h3><p>{self.words(8, 50)}</p>" if boxed else ""
-        sidebar = self.box("aside", "sidebar", about + self.links(7))
-        footer = self.box("footer", "footer", f"<div>{self.words(3, 18)} <a>{self.words(0, 2)}</a></div>")
-        return f"<html><body>{notice}{top}{self.aside()}{story}{comments}{sidebar}{footer}</body></html>"
+            body = self.kept("p", 60, 160) + self.some(self.passage, 2, 12)
+        if self.rng.random() < 0.3:
+            return headline + self.box("article", "post", body)
+        return self.box("article", "post", headline + body)
+
+    def page(self) -> str:
+        # Without boxes, nothing but its words could tell such prose from the article.
+        with_prose = 0 if self.style == "flat" else 0.75
+        about = self.maybe(f"<h3>{self.words(1, 3)}</h3><p>{self.words(8, 50)}</p>", with_prose)
+        parts = (
+            self.maybe(self.box("div", "cookie-notice", f"<p>{self.words(10, 45)}</p>"), with_prose),
+            self.maybe(self.box("header", "header", f"<div>{self.words(1, 6)}</div>")),
+            self.maybe(self.box("header", "header", f"<h1>{self.words(1, 9)}</h1>"), self.style in _MARKED_STYLES),
+            self.maybe(self.box("nav", "menu", self.links(2))),
+            self.maybe(self.aside()),
+            self.story(),
+            self.maybe(self.box("div", "comments", self.some(self.comment, 0, 4)), with_prose),
+            self.maybe(self.box("aside", "sidebar", about + self.links(7))),
+            self.maybe(self.box("footer", "footer", f"<div>{self.words(3, 18)} <a>{self.words(0, 2)}</a></div>")),
+        )
+        return f"<html><body>{''.join(parts)}</body></html>"
 
 
-def labelled_pages(n_pages: int = 160, seed: int = 42) -> list[tuple[str, str]]:
+def labelled_pages(n_pages: int = 240, seed: int = 42) -> list[tuple[str, str]]:
     """Rows of (html, main text)."""
     rng = Random(seed)
     authors = (_Author(_STYLES[n % len(_STYLES)], rng) for n in range(n_pages))
