@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import column, first_match, lookup
+from riskframe.functions.columns import column, computed_once, first_match, lookup
 from riskframe.loans import LABEL, SPLIT, TEST, TRAIN
 from riskframe.runtime import collect_at_most, full_width, materialize
 
@@ -28,6 +28,8 @@ MAX_STRATA = 100
 _PREFIX_BITS = 10
 _SORTABLE_ROWS = 1_000_000
 _COPIES_PER_BLOCK = 10_000
+# Repeated rows are marked in a table of at most so many 64-bit cells.
+_MARK_CELLS = 1 << 20
 
 Sizes = Mapping[Hashable, int]
 
@@ -57,16 +59,43 @@ def seeded_hash(names: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}/{seed}"), *values, *(F.isnull(value) for value in values))
 
 
-def with_draws(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
-    """Add ``DRAW`` to rows without a unique key. Identical rows get independent draws.
+class Drawn(NamedTuple):
+    """Rows with their ``DRAW``, and the draws alone with their strata, which are cheap to read."""
+
+    rows: DataFrame
+    draws: DataFrame
+
+
+def draw(rows: DataFrame, seed: int, purpose: str, strata: Sequence[str] = ()) -> Drawn:
+    """Give rows without a unique key their draws. Identical rows get independent ones.
 
-    The distinct rows are stored with their counts, so the result is cheap to read again.
+    Copies are counted on fingerprints, and a bit table of fixed size marks the repeated ones. Only the rows
+    that it marks are shuffled whole, to number their copies. Marking a row in vain changes nothing.
     """
-    counted = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    stored = materialize(counted.withColumn(DRAW, seeded_hash(rows.columns, seed, purpose)), "draws")
-    most = stored.agg(F.max("_copies")).first()[0] or 1
-    numbered = repeat_rows(stored, F.col("_copies"), most)
-    return numbered.withColumn(DRAW, F.xxhash64(DRAW, COPY_NO)).drop("_copies", COPY_NO)
+    fingerprint = seeded_hash(rows.columns, seed, purpose)
+    keys = [fingerprint.alias(DRAW), F.hash(*map(column, rows.columns)).alias("_check"), *map(column, strata)]
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_copies")).drop("_check"), "draws")
+    most = counts.agg(F.max("_copies")).first()[0] or 1
+
+    def per_copy(counted: DataFrame) -> DataFrame:
+        numbered = repeat_rows(counted, F.col("_copies"), most)
+        return numbered.withColumn(DRAW, F.xxhash64(DRAW, COPY_NO)).drop("_copies", COPY_NO)
+
+    cell, bit = F.pmod(F.shiftright(DRAW, 6), F.lit(_MARK_CELLS)), F.expr(f"shiftleft(1L, int({DRAW} & 63))")
+    marks = counts.where("_copies > 1").groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_marks"))
+    marked = computed_once(rows, {DRAW: fingerprint}).join(
+        F.broadcast(materialize(marks, "marks")), cell == F.col("_cell"), "left"
+    )
+    may_repeat = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
+    shown = [*map(column, rows.columns), DRAW]
+    single = marked.where(~may_repeat).select(*shown).withColumn(DRAW, F.xxhash64(DRAW, F.lit(1).cast("bigint")))
+    repeated = materialize(marked.where(may_repeat).groupBy(*shown).agg(F.count("*").alias("_copies")), "repeats")
+    return Drawn(single.union(per_copy(repeated)), per_copy(counts))
+
+
+def with_draws(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
+    """The rows of ``draw``."""
+    return draw(rows, seed, purpose).rows
 
 
 @dataclass(frozen=True)
@@ -185,15 +214,15 @@ def holdout_quotas(sizes: Sizes, fraction: float) -> dict[Hashable, int]:
 
 def sample_rows(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, uniformly and without replacement."""
-    drawn = with_draws(rows, seed, "sample")
-    selection = choose(drawn, F.lit("all"), lambda sizes: size_quotas(sizes, size))
+    drawn, draws = draw(rows, seed, "sample")
+    selection = choose(draws, F.lit("all"), lambda sizes: size_quotas(sizes, size))
     return drawn.where(selection.chosen).drop(DRAW)
 
 
 def sample_strata(rows: DataFrame, by: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """That fraction of each stratum. ``stratum_rows`` says how large the row's stratum was."""
-    drawn = with_draws(rows, seed, "strata")
-    selection = choose(drawn, column(by), lambda sizes: fraction_quotas(sizes, fraction))
+    drawn, draws = draw(rows, seed, "strata", [by])
+    selection = choose(draws, column(by), lambda sizes: fraction_quotas(sizes, fraction))
     size = first_match((column(by).eqNullSafe(name), n) for name, n in selection.sizes.items())
     return drawn.where(selection.chosen).drop(DRAW).withColumn("stratum_rows", size.cast("bigint"))
 
@@ -205,8 +234,8 @@ def split_train_test(
     allocate: Callable[[Sizes, float], Sizes] = holdout_quotas,
 ) -> tuple[DataFrame, Selection]:
     """Add ``SPLIT`` so that train and test rows have the same default rate. ``DRAW`` stays."""
-    drawn = with_draws(labelled, seed, "split")
-    selection = choose(drawn, F.col(LABEL), lambda sizes: allocate(sizes, test_fraction))
+    drawn, draws = draw(labelled, seed, "split", [LABEL])
+    selection = choose(draws, F.col(LABEL), lambda sizes: allocate(sizes, test_fraction))
     return drawn.withColumn(SPLIT, F.when(selection.chosen, TEST).otherwise(TRAIN)), selection
 
 
