@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import column, column_or_null, constant, names_where, nan_to_null
+from riskframe.functions.columns import column, column_or_null, constant, lookup, names_where, nan_to_null
 from riskframe.loans import (
     CATEGORIES,
     DERIVED_FEATURES,
@@ -20,7 +20,7 @@ from riskframe.operators.cleaning import CleaningRules, resolved_loans, typed_lo
 from riskframe.operators.ranking import with_place
 from riskframe.runtime import collect_at_most
 
-# Each level becomes a column. More than this means that a category holds free text or identifiers.
+# The usual limit for the training table, in which each level becomes a column.
 MAX_LEVELS = 10_000
 
 _FEATURE_TAG = "feature"
@@ -124,12 +124,15 @@ SERVING_INDICATORS = tuple(
 SERVING_LAYOUT = FeatureLayout((*NUMERIC_FIELDS, *DERIVED_FEATURES, *SERVING_INDICATORS))
 
 
+def _count_levels(rows: DataFrame) -> DataFrame:
+    categories = rows.select(*(column_or_null(rows, name, "string").alias(name) for name in CATEGORIES))
+    levels = categories.unpivot([], list(CATEGORIES), "category", "level_name")
+    return levels.dropna().groupBy("category", "level_name").agg(F.count("*").alias("n_loans"))
+
+
 def level_counts(loans: DataFrame) -> DataFrame:
     """The number of resolved loans per category and level."""
-    levels = typed_loans(resolved_loans(loans), CATEGORIES).unpivot(
-        [], list(CATEGORIES), "category", "level_name"
-    )
-    return levels.dropna().groupBy("category", "level_name").agg(F.count("*").alias("n_loans"))
+    return _count_levels(typed_loans(resolved_loans(loans), CATEGORIES))
 
 
 def vocabulary(loans: DataFrame) -> DataFrame:
@@ -145,10 +148,20 @@ def vocabulary(loans: DataFrame) -> DataFrame:
     )
 
 
-def known_levels(loans: DataFrame) -> list[tuple[str, str]]:
-    """Each (category, level) that occurs among the resolved loans."""
-    found = collect_at_most(level_counts(loans).drop("n_loans"), MAX_LEVELS, "category levels")
-    return [tuple(row) for row in found]
+def known_levels(loans: DataFrame, max_levels: int = MAX_LEVELS) -> list[tuple[str, str]]:
+    """Each (category, level) that occurs among the resolved loans. More than ``max_levels`` are an error."""
+    what = "category levels; clean the categories or raise max_levels"
+    return [tuple(row) for row in collect_at_most(level_counts(loans).drop("n_loans"), max_levels, what)]
+
+
+def indicator_counts(loans: DataFrame, clean: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Each indicator of ``loans`` as a column_name, with the n_ones that it has in ``clean``. No limit."""
+    keys = ["category", "level_name"]
+    base_level = lookup(F.col("category"), {name: rules.base_levels[name] for name in rules.categories})
+    indicators = level_counts(loans).where(F.col("level_name") != base_level).select(*keys)
+    return indicators.join(_count_levels(clean), keys, "left").select(
+        F.concat_ws("_", *keys).alias("column_name"), F.coalesce("n_loans", F.lit(0)).alias("n_ones")
+    )
 
 
 def fit_layout(levels: Sequence[tuple[str, str]], rules: CleaningRules) -> FeatureLayout:

@@ -15,6 +15,8 @@ from riskframe.operators.ranking import whole_report, with_place
 from riskframe.operators.sampling import seeded_hash
 from riskframe.runtime import small_table
 
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
 
@@ -118,7 +120,7 @@ def rank_default_rates(labelled: DataFrame, by: str) -> DataFrame:
 
 def describe(table: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the label and every feature."""
-    shares = (0.25, 0.5, 0.75)
+    shares = tuple(_QUARTILES.values())
     flags = [LABEL, *layout.indicators]
     numbers = [name for name in layout.names if name not in flags]
     summaries = summarize_features(table, numbers, shares) | summarize_flags(table, flags, shares)
@@ -132,3 +134,21 @@ def describe(table: DataFrame, layout: FeatureLayout) -> DataFrame:
         "column_name string, n_values bigint, mean double, std double, minimum double, "
         "p25 double, p50 double, p75 double, maximum double",
     )
+
+
+def describe_indicators(counts: DataFrame, n_rows: int) -> DataFrame:
+    """The rows of ``describe`` for any number of 0/1 columns, from each column_name's n_ones."""
+    n, ones = F.lit(n_rows).cast("bigint"), F.col("n_ones").cast("double")
+    zeros = n - ones
+
+    def quantile(share: float) -> Column:
+        """The sorted values step from 0 to 1 between the last zero and the first one."""
+        return F.when(n > 0, F.least(F.greatest(share * (n - 1) - (zeros - 1), F.lit(0.0)), F.lit(1.0)))
+
+    return counts.select(
+        "column_name",
+        n.alias("n_values"),
+        F.try_divide(ones, n).alias("mean"),
+        F.sqrt(F.try_divide(ones * zeros, n.cast("double") * (n - 1))).alias("std"),
+        *(quantile(share).alias(name) for name, share in {"minimum": 0, **_QUARTILES, "maximum": 1}.items()),
+    )

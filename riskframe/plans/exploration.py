@@ -12,6 +12,7 @@ from riskframe.loans import AS_OF, KEY_FEATURES, LABEL
 from riskframe.operators import profiling
 from riskframe.operators.cleaning import resolved_loans, typed_loans
 from riskframe.operators.correlation import correlation_table, rank_by_strength
+from riskframe.operators.encoding import MAX_LEVELS
 from riskframe.operators.histograms import outcome_histograms
 from riskframe.plans.preparation import preprocess
 from riskframe.runtime import run_together
@@ -21,9 +22,9 @@ from riskframe.sources.tables import publish_report
 _BREAKDOWNS = {"grade": "grade", "purpose": "purpose", "ownership": "home_ownership"}
 
 
-def explore(loans: DataFrame, output: str, as_of: date = AS_OF) -> DataFrame:
+def explore(loans: DataFrame, output: str, as_of: date = AS_OF, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Write the clean table and a JSON report per question, and return the headline findings."""
-    prepared = preprocess(loans, output, as_of)
+    prepared = preprocess(loans, output, as_of, max_levels=max_levels)
     resolved = resolved_loans(loans)
     questions: dict[str, Callable[[], DataFrame]] = {
         "histograms": lambda: outcome_histograms(loans, prepared.rules, as_of),

@@ -15,7 +15,7 @@ from riskframe.operators.cleaning import (
     fit_cleaning,
     resolved_loans,
 )
-from riskframe.operators.encoding import FeatureLayout, fit_layout, known_levels, vocabulary
+from riskframe.operators.encoding import MAX_LEVELS, FeatureLayout, fit_layout, known_levels, vocabulary
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW, Sizes, split_train_test
 from riskframe.runtime import run_together, small_table
 from riskframe.sources.tables import write_report, write_table
@@ -38,18 +38,26 @@ class Prepared:
 
 
 def preprocess(
-    loans: DataFrame, output: str, as_of: date = AS_OF, max_missing_share: float = MAX_MISSING_SHARE
+    loans: DataFrame,
+    output: str,
+    as_of: date = AS_OF,
+    max_missing_share: float = MAX_MISSING_SHARE,
+    max_levels: int = MAX_LEVELS,
 ) -> Prepared:
     """Write the training table ``clean`` and a ``cleaning_report``, replacing earlier ones.
 
     The table has the id, the label, the numeric and derived features and a 0/1 column per indicator.
     Status, free text and other identifiers stay out, so that they cannot leak into a model. Loans that
-    ``split_loans`` has marked keep their mark, and every trainer follows it.
+    ``split_loans`` has marked keep their mark, and every trainer follows it. The job stops if the
+    categories have more than ``max_levels`` levels, since each one becomes a column.
     """
     spark = loans.sparkSession
     rules, levels = run_together(
         spark,
-        [lambda: fit_cleaning(loans, max_missing_share, audit=True), lambda: known_levels(loans)],
+        [
+            lambda: fit_cleaning(loans, max_missing_share, audit=True),
+            lambda: known_levels(loans, max_levels),
+        ],
     )
     layout = fit_layout(levels, rules)
     split = [SPLIT] if SPLIT in loans.columns else []

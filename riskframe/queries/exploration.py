@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.loans import KEY_FEATURES, LABEL
 from riskframe.operators import correlation, profiling
 from riskframe.operators.cleaning import fit_cleaning, resolved_loans, typed_loans
-from riskframe.operators.encoding import fit_layout, known_levels
+from riskframe.operators.encoding import FeatureLayout, indicator_counts
 from riskframe.operators.histograms import outcome_histograms
 from riskframe.plans.exploration import explore
-from riskframe.runtime import cached, scratch_folder
+from riskframe.runtime import materialize, scratch_folder
 from riskframe.sources.tables import load_table
 
 
@@ -73,6 +73,6 @@ def describe_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every column of the training table."""
     loans = load_table(spark, data_dir, "loans")
     rules = fit_cleaning(loans)
-    layout = fit_layout(known_levels(loans), rules)
-    with cached(rules.apply(loans)) as clean:
-        return profiling.describe(clean, layout)
+    clean = materialize(rules.apply(loans), "clean")
+    indicators = profiling.describe_indicators(indicator_counts(loans, clean, rules), clean.count())
+    return profiling.describe(clean, FeatureLayout(rules.numeric_features)).unionByName(indicators)

@@ -87,8 +87,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and default rate of the train and the test rows, to confirm that the split is stratified."""
-    rows, _ = sampling.split_train_test(_resolved(spark, data_dir).select("id", LABEL))
+    """Size and default rate of the stored train and test rows, to confirm that the split is stratified."""
+    rows, _ = preparation.split_loans(load_table(spark, data_dir, "loans"), scratch_folder(spark, "split"))
     return default_rates(rows, sampling.SPLIT)
 
 

@@ -8,6 +8,7 @@ from riskframe.loans import LOAN_COLUMNS
 from riskframe.operators.cleaning import clean_loans, fit_cleaning
 from riskframe.operators.encoding import SERVING_LAYOUT, FeatureLayout
 from riskframe.plans.preparation import preprocess
+from riskframe.queries.exploration import describe_clean_loans
 from tests.support import NAN, json_lines, rows_by, table_of
 
 SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LOAN_COLUMNS.items())
@@ -75,3 +76,14 @@ def test_a_book_may_have_other_types_and_fewer_columns(spark):
 
 def test_served_models_have_51_features():
     assert (len(SERVING_LAYOUT.names), len(SERVING_LAYOUT.indicators)) == (51, 27)
+
+
+def test_only_the_wide_table_limits_the_levels(spark, tmp_path):
+    loans = book(spark, *({"purpose": f"p{n:05d}"} for n in range(10_500)))
+    loans.write.parquet(str(tmp_path / "loans.parquet"))
+    summary = rows_by(describe_clean_loans(spark, str(tmp_path)), "column_name")
+    assert sum(name.startswith("purpose_") for name in summary) == 10_499
+    assert summary["purpose_p00001"][1:] == pytest.approx((10_500, 1 / 10_500, 10_500**-0.5, 0, 0, 0, 0, 1))
+    with pytest.raises(ValueError, match="max_levels"):
+        preprocess(loans.where("id < 3"), str(tmp_path), max_levels=3)
+    assert len(preprocess(loans.where("id < 3"), str(tmp_path), max_levels=4).layout.indicators) == 2
