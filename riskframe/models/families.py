@@ -26,25 +26,27 @@ _SCALED = "_scaled"
 # Room for split statistics per task. With less, a level of a deep forest takes several passes.
 _FOREST_MEMORY_MB = 512
 
-_MIN_GROVE_TREES = 10
-
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest in which both classes weigh the same."""
+    """A random forest in which both classes weigh the same.
+
+    Its trees are independent, so they are grown as ``n_groves`` smaller forests at once, each on all rows.
+    """
 
     family: ClassVar[str] = "forest"
     min_task_rows: ClassVar[int] = 25_000
     n_trees: int = 150
     max_depth: int = 12
     min_leaf_rows: int = 20
+    n_groves: int = 4
 
-    def groves(self, at_most: int) -> list["Forest"]:
+    def groves(self) -> list["Forest"]:
         """Smaller forests that together have the same number of trees."""
-        count = max(min(at_most, self.n_trees // _MIN_GROVE_TREES), 1)
-        return [replace(self, n_trees=len(range(start, self.n_trees, count))) for start in range(count)]
+        sizes = (len(range(start, self.n_trees, self.n_groves)) for start in range(self.n_groves))
+        return [replace(self, n_trees=size, n_groves=1) for size in sizes if size]
 
-    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_features: int, seed: int) -> list[Estimator]:
         forest = RandomForestClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -64,8 +66,7 @@ class Forest:
 class Boosted:
     """Gradient-boosted trees with logistic loss and up-weighted defaults.
 
-    MLlib does not penalise leaf values, so large leaves curb overfitting instead. On a small table
-    the minimum is lowered to a tenth of its rows.
+    MLlib does not penalise leaf values, so large leaves curb overfitting instead.
     """
 
     family: ClassVar[str] = "boosted"
@@ -75,9 +76,9 @@ class Boosted:
     learning_rate: float = 0.1
     row_share: float = 0.8
     feature_share: float = 0.8
-    min_leaf_rows: int = 1000
+    min_leaf_rows: int = 100
 
-    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_features: int, seed: int) -> list[Estimator]:
         boosted = GBTClassifier(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -87,7 +88,7 @@ class Boosted:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=max(min(self.min_leaf_rows, n_rows // 10), 1),
+            minInstancesPerNode=self.min_leaf_rows,
             seed=seed,
         )
         return [boosted]
@@ -102,7 +103,7 @@ class Linear:
     penalty: float = 0.001
     l1_share: float = 0.0
 
-    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_features: int, seed: int) -> list[Estimator]:
         linear = LogisticRegression(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -122,7 +123,7 @@ class Neural:
     hidden_layers: tuple[int, ...] = (8,)
     iterations: int = 30
 
-    def stages(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
+    def stages(self, n_features: int, seed: int) -> list[Estimator]:
         network = MultilayerPerceptronClassifier(
             featuresCol=_SCALED,
             labelCol=LABEL,

@@ -19,8 +19,11 @@ from riskframe.operators.encoding import FeatureLayout
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW
 from riskframe.runtime import cached, ensure_checkpoint_dir, run_together
 
-# Each task of a tree learner shuffles statistics for every node, so tasks are few and large.
+# Each task of a tree learner shuffles statistics for every node, so tasks are few and large. Their number
+# follows from the rows alone, which makes a seed give the same trees on any cluster.
 _MIN_TASKS = 2
+_SMALL_TASKS = 64
+_MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 # Tells MLlib the number of classes, which it would otherwise scan the data for.
@@ -46,15 +49,11 @@ class Examples:
         return replace(self, rows=rows, sizes=sampling.class_sizes(rows))
 
     def fit(self, recipe: Recipe) -> RiskModel:
-        """Fit a model on as many cores as it can use.
-
-        The trees of a forest are independent. If its rows cannot keep all cores busy, it is therefore
-        grown as several groves at once, each on all rows.
-        """
+        """Fit a model. The groves of a forest grow side by side."""
         spark = self.rows.sparkSession
         if not isinstance(recipe, Forest):
             return self.fit_whole(recipe)
-        groves = recipe.groves(spark.sparkContext.defaultParallelism // self._tasks(recipe))
+        groves = recipe.groves()
         seeded = (replace(self, seed=self.seed + number) for number in range(len(groves)))
         fitted = run_together(spark, [partial(each.fit_whole, grove) for each, grove in zip(seeded, groves)])
         return RiskModel.of_groves(fitted)
@@ -70,7 +69,7 @@ class Examples:
             sampling.balanced_weight(self.sizes).alias(BALANCED_WEIGHT),
             sampling.positive_weight(self.sizes).alias(POSITIVE_WEIGHT),
         )
-        stages = recipe.stages(sum(self.sizes.values()), len(self.layout.names), self.seed)
+        stages = recipe.stages(len(self.layout.names), self.seed)
         fitted = Pipeline(stages=stages).fit(weighted.coalesce(self._tasks(recipe)))
         probabilities_only(fitted.stages[-1])
         return RiskModel(recipe.family, self.layout, fitted)
@@ -131,7 +130,8 @@ class TrainingSet:
         """
         spark = self.rows.sparkSession
         ensure_checkpoint_dir(spark)
-        tasks = max(spark.sparkContext.defaultParallelism, ceil(self.n_train / _MAX_ROWS_PER_TASK))
+        small_tasks = min(ceil(self.n_train / _MIN_ROWS_PER_TASK), _SMALL_TASKS)
+        tasks = max(_MIN_TASKS, small_tasks, ceil(self.n_train / _MAX_ROWS_PER_TASK))
         vectors = (
             with_vector(self.rows.where(F.col(SPLIT) == TRAIN), self.layout)
             .select("id", LABEL, DRAW, FEATURES)

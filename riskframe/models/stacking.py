@@ -12,11 +12,14 @@ from riskframe.loans import LABEL
 from riskframe.models.families import Boosted, Forest, Linear, Recipe
 from riskframe.models.fitting import Examples, fold_of
 from riskframe.models.risk_model import MEMBER_PREFIX, RiskModel, probabilities_only
+from riskframe.operators.encoding import FeatureLayout
 from riskframe.runtime import materialize, run_together
 
+STACKED = "stacked"
+
 BASE_RECIPES: tuple[Recipe, ...] = (
     Forest(n_trees=50, max_depth=8),
-    Boosted(n_trees=30, max_depth=3, learning_rate=0.25, min_leaf_rows=200),
+    Boosted(n_trees=30, max_depth=3, learning_rate=0.25),
     Linear(penalty=0.01),
 )
 
@@ -32,7 +35,7 @@ def _base_stages(models: Sequence[RiskModel]) -> list[Transformer]:
     stages = []
     for name, model in zip(names, models):
         *preparation, classifier = model.fitted.stages
-        stages += [*preparation, probabilities_only(classifier, name)]
+        stages += [*preparation, probabilities_only(classifier.copy(), name)]
     defaults = list(range(1, 2 * len(models), 2))
     return [
         *stages,
@@ -41,6 +44,12 @@ def _base_stages(models: Sequence[RiskModel]) -> list[Transformer]:
     ]
 
 
+def _combine(base_stages: Sequence[Transformer], opinions: DataFrame, layout: FeatureLayout) -> RiskModel:
+    learner = LogisticRegression(featuresCol=_OPINIONS, labelCol=LABEL, regParam=_COMBINER_PENALTY)
+    combiner = probabilities_only(learner.fit(materialize(opinions.select(LABEL, _OPINIONS), "opinions")))
+    return RiskModel(STACKED, layout, PipelineModel([*base_stages, combiner]))
+
+
 def fit_stack(examples: Examples, recipes: Sequence[Recipe] = BASE_RECIPES, folds: int = 3) -> RiskModel:
     """Fit base models of different families and their combiner, as one model that saves as one.
 
@@ -56,7 +65,10 @@ def fit_stack(examples: Examples, recipes: Sequence[Recipe] = BASE_RECIPES, fold
         PipelineModel(stages).transform(examples.rows.where(fold == number)).select(LABEL, _OPINIONS)
         for number, stages in enumerate(by_fold)
     ]
-    learner = LogisticRegression(featuresCol=_OPINIONS, labelCol=LABEL, regParam=_COMBINER_PENALTY)
-    opinions = materialize(reduce(DataFrame.union, out_of_fold), "out-of-fold")
-    combiner = probabilities_only(learner.fit(opinions))
-    return RiskModel("stacked", examples.layout, PipelineModel([*final, combiner]))
+    return _combine(final, reduce(DataFrame.union, out_of_fold), examples.layout)
+
+
+def blend(models: Sequence[RiskModel], unseen: DataFrame) -> RiskModel:
+    """Stack fitted models of different families, learning the combiner from vectors that none has seen."""
+    stages = _base_stages(models)
+    return _combine(stages, PipelineModel(stages).transform(unseen), models[0].layout)

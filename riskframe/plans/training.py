@@ -15,6 +15,7 @@ from riskframe.models.families import Boosted, Forest
 from riskframe.models.fitting import Examples, TrainingSet
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.search import Search, search_models
+from riskframe.operators.encoding import MAX_LEVELS
 from riskframe.operators.metrics import class_report, confusion_cells, model_quality
 from riskframe.operators.profiling import default_rates
 from riskframe.operators.registry import FRAMEWORKS
@@ -90,8 +91,10 @@ def run_training(
     reports = join(output, "reports", run_id)
     try:
         if isinstance(settings, Search):
-            model, leaderboard = search_models(data, examples, settings)
+            found = search_models(data, examples, settings)
+            model, leaderboard = found.leader, found.leaderboard
             write_report(leaderboard, join(reports, "leaderboard"))
+            write_report(found.rounds, join(reports, "boosting_rounds"))
         else:
             model, leaderboard = examples.fit(settings), None
         importances = model.importances(spark, _REPORTED_IMPORTANCES[framework])
@@ -165,6 +168,7 @@ def train_and_compare(
     boosted: Boosted = Boosted(),
     search: Search = Search(),
     experiment: Experiment = Experiment(),
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Train the frameworks side by side on one split and write their ``comparison``, best first.
 
@@ -177,7 +181,7 @@ def train_and_compare(
     if not is_written(spark, location):
         if loans is None or "cleaning" in skip:
             raise FileNotFoundError(f"No clean table at {location}")
-        preprocess(loans, output)
+        preprocess(loans, output, max_levels=max_levels)
 
     data = experiment.split(spark.read.parquet(location))
     chosen = [each for name, each in zip(FRAMEWORKS, (forest, boosted, search)) if name not in skip]
