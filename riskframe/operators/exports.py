@@ -1,7 +1,7 @@
 """Parsing of CSV loan exports, given as (file_name, line_no, line_text).
 
-Line 1 of a file is a banner and line 2 its header. Headers are joined onto the records, so every
-record is parsed on its own and no file has to fit one task.
+Unless told otherwise, line 1 of a file is a banner and line 2 its header. Headers are joined onto the records,
+so every record is parsed on its own and no file has to fit one task.
 """
 
 from collections.abc import Mapping
@@ -25,11 +25,11 @@ HEADER_LINE = 2
 REFUSED = "file_lacks_required_columns"
 
 
-def _is_record() -> Column:
-    return (F.col("line_no") > HEADER_LINE) & (F.col("line_text") != "")
+def _is_record(header_line: int) -> Column:
+    return (F.col("line_no") > header_line) & (F.col("line_text") != "")
 
 
-def _header_names(header_text: Column) -> Column:
+def header_names(header_text: Column) -> Column:
     return F.when(header_text != "", csv_fields(header_text)).otherwise(F.array())
 
 
@@ -38,22 +38,24 @@ def absent_from_header(wanted: tuple[str, ...] | Mapping[str, str]) -> Column:
     return F.array_except(constant(list(wanted), "array<string>"), "column_names")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, header_line: int = HEADER_LINE) -> DataFrame:
     """One row per file: its header, its length and the required columns it lacks."""
-    header = F.max(F.when(F.col("line_no") == HEADER_LINE, F.col("line_text")))
+    header = F.max(F.when(F.col("line_no") == header_line, F.col("line_text")))
     return (
         lines.groupBy("file_name")
         .agg(
             header.alias("header_text"),
-            F.count_if(_is_record()).alias("n_records"),
+            F.count_if(_is_record(header_line)).alias("n_records"),
             F.max("line_no").alias("last_line_no"),
         )
-        .withColumn("column_names", _header_names(F.col("header_text")))
+        .withColumn("column_names", header_names(F.col("header_text")))
         .withColumn("missing_required", absent_from_header(REQUIRED_COLUMNS))
     )
 
 
-def split_records(lines: DataFrame, columns: Mapping[str, str] = KNOWN_COLUMNS) -> DataFrame:
+def split_records(
+    lines: DataFrame, columns: Mapping[str, str] = KNOWN_COLUMNS, header_line: int = HEADER_LINE
+) -> DataFrame:
     """Split each non-empty line after the header into ``fields`` and judge it.
 
     ``defect`` is null for a good record. ``is_full`` says that it has a field for every header name,
@@ -62,8 +64,8 @@ def split_records(lines: DataFrame, columns: Mapping[str, str] = KNOWN_COLUMNS)
     names = F.col("column_names")
     wanted = constant(list(columns), "array<string>")
     layouts = (
-        lines.where(F.col("line_no") == HEADER_LINE)
-        .withColumn("column_names", _header_names(F.col("line_text")))
+        lines.where(F.col("line_no") == header_line)
+        .withColumn("column_names", header_names(F.col("line_text")))
         .select(
             "file_name",
             F.size(names).alias("n_columns"),
@@ -74,7 +76,7 @@ def split_records(lines: DataFrame, columns: Mapping[str, str] = KNOWN_COLUMNS)
         )
     )
     text = F.col("line_text")
-    joined = join_lookup(lines.where(_is_record()), layouts, ["file_name"], spread_by="line_no")
+    joined = join_lookup(lines.where(_is_record(header_line)), layouts, ["file_name"], spread_by="line_no")
     split = computed_once(
         joined.fillna({"n_columns": 0, "is_accepted": False}), {"fields": csv_fields(text)}
     )

@@ -1,52 +1,78 @@
 """Jobs that bring loan data in: landing, validating, sampling and refreshing."""
 
+from collections.abc import Sequence
 from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.functions.columns import constant
 from riskframe.functions.features import is_resolved
-from riskframe.loans import DEFAULT_STATUSES, KNOWN_COLUMNS
+from riskframe.loans import DEFAULT_STATUSES, KNOWN_COLUMNS, REQUIRED_COLUMNS
 from riskframe.operators import exports as parsing
+from riskframe.operators.joins import join_lookup
 from riskframe.operators.sampling import DEFAULT_SEED, DRAW, Sizes, choose, seeded_hash, size_quotas
 from riskframe.operators.validation import missing_columns, quality_profile, validation_report
 from riskframe.runtime import cached, materialize, run_together, small_table
-from riskframe.sources.csv_files import read_csv, write_csv
-from riskframe.sources.export_files import read_export_files
+from riskframe.sources.csv_files import csv_record, read_csv, read_fields, write_csv
+from riskframe.sources.export_files import (
+    first_lines,
+    hidden_deliveries,
+    list_deliveries,
+    place_in_folder,
+    read_export_files,
+)
 from riskframe.sources.tables import publish_report, write_report, write_table
 from riskframe.sources.versioned import VersionedTable
 
+_CHANGE_COLUMNS = ("change_type", "source_file")
+
 # A landed copy is cut into parts that span this many lines, so that many tasks write a large file.
 LINES_PER_PART = 500_000
 
 
 def ingest_exports(
-    spark: SparkSession, source: str, output: str, lines_per_part: int = LINES_PER_PART
+    spark: SparkSession,
+    source: str,
+    output: str,
+    header_line: int = parsing.HEADER_LINE,
+    lines_per_part: int = LINES_PER_PART,
 ) -> DataFrame:
-    """Land the CSV exports of a folder and summarise each file.
+    """Land the CSV exports of a folder and summarise each one.
 
-    A file that lacks a required column is refused without stopping the others. Under ``output``:
-    ``landed`` has a folder per accepted file with its good records, unchanged, in parts that each
-    start with its header; ``quarantine`` has all other records; ``summary`` is JSON. A rerun replaces
-    all three.
+    An export is a file, or a folder of its consecutive parts. One that is empty or lacks a required column
+    is refused without stopping the others. Under ``output``: ``landed`` has a folder per accepted export
+    with its good records, unchanged, in parts that each start with its header; ``quarantine`` has all other
+    records; ``summary`` is JSON, and so is ``skipped``, which lists the names that Spark takes for hidden.
+    A rerun replaces all four.
     """
     lines = read_export_files(spark, source)
-    records = parsing.split_records(lines)
-    with cached(parsing.file_headers(lines)) as headers:
-        _, rejected = run_together(
+    records = parsing.split_records(lines, header_line=header_line)
+    # A line 0 for every listed export gives the empty ones a row too.
+    listed = list_deliveries(spark, source).select("file_name", F.lit(0), F.lit(""))
+    with cached(parsing.file_headers(lines.union(listed), header_line)) as headers:
+        _, rejected, _ = run_together(
             spark,
             [
-                lambda: _write_copies(records, headers, join(output, "landed"), lines_per_part),
+                lambda: _write_copies(records, headers, join(output, "landed"), header_line, lines_per_part),
                 lambda: write_table(parsing.rejected_records(records), join(output, "quarantine")),
+                lambda: write_report(hidden_deliveries(spark, source), join(output, "skipped")),
             ],
         )
         return publish_report(parsing.file_summaries(headers, rejected), join(output, "summary"))
 
 
-def _write_copies(records: DataFrame, headers: DataFrame, location: str, lines_per_part: int) -> None:
+def _write_lines(lines: DataFrame, folders: Sequence[str], order: str, location: str) -> None:
+    ordered = lines.sortWithinPartitions(*folders, order).drop(order)
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).text(location)
+
+
+def _write_copies(
+    records: DataFrame, headers: DataFrame, location: str, header_line: int, lines_per_part: int
+) -> None:
     def part_of(line_no: str) -> Column:
-        return F.floor(F.greatest(F.col(line_no) - parsing.HEADER_LINE - 1, F.lit(0)) / lines_per_part)
+        return F.floor(F.greatest(F.col(line_no) - header_line - 1, F.lit(0)) / lines_per_part)
 
     bodies = (
         parsing.good_records(records)
@@ -56,14 +82,65 @@ def _write_copies(records: DataFrame, headers: DataFrame, location: str, lines_p
     heads = headers.where(F.size("missing_required") == 0).select(
         "file_name",
         F.explode(F.sequence(F.lit(0), part_of("last_line_no"))),
-        F.lit(parsing.HEADER_LINE),
+        F.lit(header_line),
         "header_text",
     )
-    parts = bodies.union(heads).repartition("file_name", "part")
-    ordered = parts.sortWithinPartitions("file_name", "part", "line_no").drop("line_no")
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "file_name", "part"
-    ).text(location)
+    _write_lines(bodies.union(heads).repartition("file_name", "part"), ["file_name", "part"], "line_no", location)
+
+
+def ingest_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Land ordinary CSV deliveries, whose header comes first and whose records may span lines.
+
+    A delivery is a file, or a folder of files that each have a header; one task reads each file. A delivery
+    that is empty or lacks a required column is refused without stopping the others. Under ``output``:
+    ``landed`` has a folder of headed CSV per accepted delivery, and ``summary``, ``refused`` and ``skipped``
+    are JSON. Fields beyond the header are not landed; n_overlong counts their records. A rerun replaces all.
+    """
+    part = ["file_name", "part"]
+    names = parsing.header_names(F.col("line_text"))
+    headers = first_lines(spark, source).withColumn("column_names", names)
+    lacking = parsing.absent_from_header(REQUIRED_COLUMNS)
+    headers = materialize(headers.select(*part, F.size(names).alias("width"), lacking.alias("lacking")), "headers")
+    required = constant(REQUIRED_COLUMNS, "array<string>")
+    verdicts = headers.groupBy("file_name").agg(
+        F.max("width").alias("n_columns"),
+        F.count("*").alias("n_headers"),
+        F.array_intersect(required, F.flatten(F.collect_set("lacking"))).alias("missing_required"),
+    )
+    landed = F.size("missing_required") == 0
+    layouts = headers.join(verdicts, "file_name").select(*part, "width", landed.alias("landed"))
+
+    widest = headers.agg(F.max("width")).first()[0] or 0
+    fields = read_fields(spark, source, widest + 1).select(*place_in_folder(spark, source), "fields")
+    records = join_lookup(fields.withColumn("place", F.monotonically_increasing_id()), layouts, part, "part")
+    text = csv_record(F.slice("fields", 1, F.col("width"))).alias("text")
+    _write_lines(records.where("landed").select(*part, "place", text), part, "place", join(output, "landed"))
+
+    counts = records.groupBy("file_name").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(F.array_join("fields", "").contains("\n")).alias("n_multiline"),
+        F.count_if(F.get("fields", "width").isNotNull()).alias("n_overlong"),
+    )
+    summary = (
+        list_deliveries(spark, source)
+        .join(verdicts, "file_name", "left")
+        .join(counts, "file_name", "left")
+        .fillna(0)
+        .withColumn("missing_required", F.coalesce("missing_required", required))
+        .select(
+            F.col("file_name").alias("delivery"),
+            F.greatest(F.col("n_records") - F.col("n_headers"), F.lit(0)).alias("n_rows"),
+            "n_multiline",
+            "n_overlong",
+            "n_columns",
+            "missing_required",
+            landed.alias("landed"),
+        )
+    )
+    summary = publish_report(summary, join(output, "summary"))
+    write_report(summary.where("NOT landed"), join(output, "refused"))
+    write_report(hidden_deliveries(spark, source), join(output, "skipped"))
+    return summary
 
 
 def extract_training_sample(
@@ -136,27 +213,41 @@ def land_and_validate(spark: SparkSession, table: str, output: str) -> DataFrame
     return validate(read_csv(spark, join(output, "loans.csv"), schema), output)
 
 
+def read_loan_book(spark: SparkSession, book: str) -> DataFrame:
+    """The current loans of a stored book."""
+    return VersionedTable(spark, book).read().drop(*_CHANGE_COLUMNS)
+
+
+def _merge_states(loans: DataFrame, states: DataFrame) -> DataFrame:
+    known = loans.select("id").distinct().withColumn("change_type", F.lit("updated"))
+    changed = states.join(known, "id", "left").fillna({"change_type": "inserted"})
+    # Copies of a loan differ in nothing but where they are stored, so that is what spreads them.
+    located = loans.withColumn("_stored_in", F.spark_partition_id())
+    marked = join_lookup(located, states.select("id", "source_file"), ["id"], spread_by="_stored_in")
+    kept = marked.where("source_file IS NULL").withColumn("change_type", F.lit("kept"))
+    return kept.select(*loans.columns, *_CHANGE_COLUMNS).unionByName(changed)
+
+
 def refresh_loan_book(
     exports: DataFrame, book: str, output: str, initial_loans: DataFrame | None = None
 ) -> DataFrame:
     """Update the stored loan book with the latest state of each loan in the exports.
 
     A new state replaces all rows of its id, in all columns. The book changes in one step, and merging
-    the same exports again leaves its rows as they are. ``initial_loans`` starts a book that does not
-    exist yet. Returns the merged rows with ``change_type`` and ``source_file``.
+    the same exports again stores nothing. ``initial_loans`` starts a book that does not exist yet. Returns
+    the merged rows with ``change_type`` and ``source_file``, which each version keeps too.
     """
-    spark = exports.sparkSession
-    stored = VersionedTable(spark, book)
-    before = stored.read_or_create(initial_loans)
-    states = materialize(parsing.latest_loan_states(exports, dict(before.dtypes)), "loan-states")
-
-    known = before.select("id").distinct().withColumn("change_type", F.lit("updated"))
-    changed = states.join(known, "id", "left").fillna({"change_type": "inserted"})
-    kept = before.join(states.select("id"), "id", "left_anti").withColumn("change_type", F.lit("kept"))
-    merged = kept.unionByName(changed, allowMissingColumns=True)
+    stored = VersionedTable(exports.sparkSession, book)
+    before = stored.read() if stored.version() or initial_loans is None else initial_loans
+    loans = before.drop(*_CHANGE_COLUMNS)
+    states = materialize(parsing.latest_loan_states(exports, dict(loans.dtypes)), "loan-states")
+    merged = _merge_states(loans, states)
+    was_refreshed = stored.version() and "change_type" in before.columns
+    if not (was_refreshed and states.subtract(before.where("change_type != 'kept'")[states.columns]).isEmpty()):
+        stored.replace(merged)
+        merged = stored.read()
 
     kinds = ("inserted", "updated", "kept")
     tally = merged.agg(*(F.count_if(F.col("change_type") == kind).alias(f"n_{kind}") for kind in kinds))
-    stored.replace(merged.select(*before.columns))
     write_report(tally, join(output, "report"))
     return merged

@@ -1,6 +1,6 @@
 """Headed CSV that keeps every value: white space, quotes, backslashes and line breaks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,10 +23,13 @@ ROWS_PER_FILE = 500_000
 _NARROWEST_FIRST = ("bigint", "double", "string")
 
 
+def csv_writer(frame: DataFrame) -> DataFrameWriter:
+    return nans_to_null(frame).write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
+
+
 def write_csv(frame: DataFrame, location: str) -> None:
     """Replace ``location`` with CSV files that each start with the header."""
-    writer = nans_to_null(frame).write.mode("overwrite")
-    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(location)
+    csv_writer(frame).mode("overwrite").csv(location)
 
 
 def read_csv(
@@ -48,6 +51,19 @@ def read_csv(
     return table.withColumns({name: column(name).cast(kind) for name, kind in kinds})
 
 
+def read_fields(spark: SparkSession, location: str, width: int) -> DataFrame:
+    """The first ``width`` ``fields`` of each header and record under a folder, whatever their columns."""
+    schema = ", ".join(f"field_{position} string" for position in range(width))
+    reader = spark.read.options(**(_DIALECT | {"header": False}), multiLine=True, recursiveFileLookup=True)
+    return reader.csv(location, schema=schema).select("_metadata", F.array("*").alias("fields"))
+
+
+def csv_record(fields: Column) -> Column:
+    """The text of one record, with every field quoted."""
+    escaped = F.transform(fields, lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+
 def _infer_types(text: DataFrame) -> list[str]:
     widest = text.agg(*(F.max(_type_rank(column(name))) for name in text.columns)).first()
     return ["double" if rank is None else _NARROWEST_FIRST[rank] for rank in widest]

@@ -1,53 +1,94 @@
-"""Folders of loan exports, read as a table of (file_name, line_no, line_text).
+"""Folders of deliveries. A delivery is a file, or a folder of its parts in the order of their names.
 
-Spark's CSV reader cannot take these files: a banner precedes the header, and the header differs from
+Spark's CSV reader cannot take loan exports: a banner precedes the header, and the header differs from
 file to file. They are read as text instead, which also lets many tasks share one large file.
 """
 
+import posixpath
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import join_lookup
-from riskframe.runtime import materialize
+from riskframe.runtime import materialize, small_table
+from riskframe.sources.files import matching, resolve
+
+_SPLIT = ["file_name", "part", "split_start"]
+_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?/"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+_WRITERS_MARKERS = re.compile(r"_SUCCESS|\..*\.crc")
+
 
-_SPLIT = ["file_name", "split_start"]
+def _decoded(segment: Column) -> Column:
+    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
 
 
 def source_file_name() -> Column:
     """The name of the file that a row is read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return _decoded(F.col("_metadata.file_name"))
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Tag each line of a text source, batch or streaming, with its file and its split of it."""
-    return text.select(
-        source_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+def _depth(spark: SparkSession, folder: str) -> int:
+    store, path = resolve(spark, folder)
+    return store.makeQualified(path).depth()
 
 
-def with_line_ids(located: DataFrame) -> DataFrame:
-    """A split is read in order by one task, so its lines get consecutive ids.
+def place_in_folder(spark: SparkSession, folder: str) -> list[Column]:
+    """For a row that is read from ``folder``: the file_name of its delivery, and its part of that."""
+    segments = F.split(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), "/")
+    delivery = F.coalesce(_decoded(F.get(segments, _depth(spark, folder))), source_file_name())
+    return [delivery.alias("file_name"), source_file_name().alias("part")]
 
-    The ids are only comparable within one scan. Store the result before using it twice.
-    """
-    return located.withColumn("line_id", F.monotonically_increasing_id())
+
+def _read_text(spark: SparkSession, locations: str | list[str]) -> DataFrame:
+    return spark.read.text(locations, recursiveFileLookup=True)
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_name of every delivery in Spark's listing of the folder, which includes the empty ones."""
+    depth = _depth(spark, folder)
+    paths = (re.sub(_SCHEME_AND_HOST, "", path).split("/") for path in _read_text(spark, folder).inputFiles())
+    return small_table(spark, {(unquote(path[: depth + 1][-1]),) for path in paths}, "file_name string")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn stored line ids into numbers from 1 per file, without sorting or shuffling the lines."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.min("line_id").alias("first_id"), F.count("*").alias("n_lines")
+def hidden_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_name of each delivery that Spark skips because it starts with a dot or an underscore."""
+    names = map(posixpath.basename, matching(spark, posixpath.join(folder, "[._]*")))
+    skipped = [(name,) for name in names if not _WRITERS_MARKERS.fullmatch(name)]
+    return small_table(spark, skipped, "file_name string")
+
+
+def first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """file_name, part and the line_text of line 1, for each file that has one."""
+    starts = _read_text(spark, folder).where("_metadata.file_block_start = 0")
+    numbered = starts.select("_metadata", "value", F.monotonically_increasing_id().alias("line_id"))
+    first = numbered.groupBy("_metadata").agg(F.min_by("value", "line_id").alias("line_text"))
+    return first.select(*place_in_folder(spark, folder), "line_text")
+
+
+def read_export_files(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """(file_name, line_no, line_text) of all exports in ``folder``, or of those named in ``only``.
+
+    A split is read in order by one task, so its lines get consecutive ids. Those are turned into numbers
+    from 1 per export without sorting or shuffling the lines.
+    """
+    chosen = only and [posixpath.join(folder, _WILDCARD.sub(r"\\\g<0>", name)) for name in only]
+    located = _read_text(spark, chosen or folder).select(
+        *place_in_folder(spark, folder),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("line_id"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+    # The ids are only comparable within one scan.
+    lines = materialize(located, "lines")
+    splits = lines.groupBy(*_SPLIT).agg(F.min("line_id").alias("first_id"), F.count("*").alias("n_lines"))
+    # Shorter names come first, so that part 9 precedes part 10.
+    in_export = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "split_start")
+    lines_before = F.sum("n_lines").over(in_export) - F.col("n_lines")
     shifts = splits.select(*_SPLIT, (lines_before + 1 - F.col("first_id")).alias("shift"))
     return join_lookup(lines, shifts, _SPLIT, spread_by="line_id").select(
         "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
     )
-
-
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of all files in ``folder``, numbered within each file."""
-    return number_lines(materialize(with_line_ids(locate_lines(spark.read.text(folder))), "lines"))

@@ -1,47 +1,61 @@
-"""A Parquet table that is replaced all at once or not at all."""
+"""A Parquet table that changes all at once or not at all."""
 
 import posixpath
+import re
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.sources.files import finished_subfolders, is_finished, mark_finished
+from riskframe.sources.files import finished_subfolders, mark_finished, resolve
 
-_PREFIX = "version-"
+_FOLDER_NAME = re.compile(r"version-(\d+)(?:-by-(.+))?")
+
+
+class _Version(NamedTuple):
+    """All rows of the table or, with a ``key``, only those that replace the rows of their key."""
+
+    number: int
+    key: str | None = None
+
+    @property
+    def name(self) -> str:
+        return f"version-{self.number:08d}" + (f"-by-{self.key}" if self.key else "")
 
 
 @dataclass
 class VersionedTable:
-    """Every write goes to a new numbered folder, and readers take the newest finished one.
+    """Every write goes to a new numbered folder, and readers see only finished ones.
 
-    A job that stops halfway therefore leaves the old rows in place. The table expects one writer at
-    a time. Older versions stay as history.
+    A job that stops halfway therefore leaves the old rows in place. An upsert stores just its changes, and
+    ``max_changes`` of those are folded into a full version. Each full version retires what this object
+    wrote before the previous full one. What earlier runs wrote stays as history. The table expects one
+    writer at a time.
     """
 
     spark: SparkSession
     location: str
-    _last_seen: int = field(default=0, init=False)
+    max_changes: int = 8
+    _written: list[_Version] = field(default_factory=list, init=False)
 
     def version(self) -> int:
         """The number of the current version, 0 before the first write."""
-        if not self._last_seen:
-            names = finished_subfolders(self.spark, self.location)
-            self._last_seen = max((int(name.removeprefix(_PREFIX)) for name in names), default=0)
-        # A stream writes a version per micro-batch, so the history is listed only once.
-        while is_finished(self.spark, self._folder(self._last_seen + 1)):
-            self._last_seen += 1
-        return self._last_seen
+        return max((version.number for version in self._current()), default=0)
 
     def read(self) -> DataFrame:
-        version = self.version()
-        if not version:
+        if not (versions := self._current()):
             raise FileNotFoundError(f"No table has been stored at {self.location}")
-        return self.spark.read.parquet(self._folder(version))
-
-    def replace(self, rows: DataFrame) -> None:
-        folder = self._folder(self.version() + 1)
-        rows.write.mode("overwrite").parquet(folder)
-        mark_finished(self.spark, folder)
+        base = self.spark.read.parquet(self._folder(versions[0]))
+        if not (key := versions[-1].key):
+            return base
+        reader = self.spark.read.schema(base.schema)
+        layers = (reader.parquet(self._folder(v)).withColumn("_version", F.lit(v.number)) for v in versions[1:])
+        changes = reduce(DataFrame.union, layers)
+        newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
+        untouched = base.join(newest, key, "left_anti").select(*base.columns)
+        return untouched.union(changes.join(newest, [key, "_version"]).select(*base.columns))
 
     def read_or_create(self, initial: DataFrame | None) -> DataFrame:
         """The current rows. ``initial`` is stored first if the table does not exist yet."""
@@ -49,16 +63,31 @@ class VersionedTable:
             self.replace(initial)
         return self.read()
 
+    def replace(self, rows: DataFrame) -> None:
+        still_read = self._current()
+        self._write(rows, _Version(self.version() + 1))
+        while still_read and self._written[0].number < still_read[0].number:
+            store, path = resolve(self.spark, self._folder(self._written.pop(0)))
+            store.delete(path, True)
+
     def upsert(self, changes: DataFrame, key: str) -> None:
-        """Replace all rows whose key is in ``changes`` and add those with a new key."""
-        version = self.version()
-        folder = self._folder(version + 1)
-        changes.write.mode("overwrite").parquet(folder)
-        if version:
-            changed = self.spark.read.schema(changes.schema).parquet(folder).select(key)
-            untouched = self.read().join(changed, key, "left_anti").select(*changes.columns)
-            untouched.write.mode("append").parquet(folder)
-        mark_finished(self.spark, folder)
-
-    def _folder(self, version: int) -> str:
-        return posixpath.join(self.location, f"{_PREFIX}{version:08d}")
+        """Replace all rows whose key is in ``changes`` and add those with a new key, which must not be null."""
+        versions = self._current()
+        if len(versions) > self.max_changes or (versions and versions[-1].key not in (None, key)):
+            self.replace(self.read())
+        self._write(changes, _Version(self.version() + 1, key if versions else None))
+
+    def _current(self) -> list[_Version]:
+        """The newest full version and the changes after it."""
+        names = map(_FOLDER_NAME.fullmatch, finished_subfolders(self.spark, self.location))
+        versions = sorted(_Version(int(name[1]), name[2]) for name in names if name)
+        start = max((version.number for version in versions if not version.key), default=0)
+        return [version for version in versions if version.number >= start]
+
+    def _write(self, rows: DataFrame, version: _Version) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        mark_finished(self.spark, self._folder(version))
+        self._written.append(version)
+
+    def _folder(self, version: _Version) -> str:
+        return posixpath.join(self.location, version.name)

@@ -1,5 +1,6 @@
 """Continuous landing of loan exports."""
 
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,42 +10,58 @@ from riskframe.functions.features import is_resolved
 from riskframe.loans import KNOWN_COLUMNS
 from riskframe.operators import exports
 from riskframe.runtime import run_together
-from riskframe.sources.export_files import locate_lines, number_lines, with_line_ids
-from riskframe.sources.tables import read_appended
+from riskframe.sources.export_files import hidden_deliveries, list_deliveries, place_in_folder, read_export_files
+from riskframe.sources.tables import read_appended, write_report
 from riskframe.streaming.sinks import Pace, append_batch, run_stream
 
+# A micro-batch takes at most so many files, which bounds the list of their names.
+MAX_FILES_PER_BATCH = 10_000
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LANDED_SCHEMA = ", ".join(
     ["file_name string, line_no bigint", *(f"{name} {kind}" for name, kind in KNOWN_COLUMNS.items())]
 )
 
 
-def land_export_stream(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def land_export_stream(
+    spark: SparkSession, source: str, output: str, header_line: int = exports.HEADER_LINE, pace: Pace = Pace()
+) -> DataFrame:
     """Append the typed records of each CSV export that appears in ``source`` to ``landed``, once.
 
-    Files must appear whole, for example by being moved into the folder. Each is checked against its
-    own header. All lines are archived in ``received``. Records that are not landed go to
-    ``quarantine``, and refused files to ``refused``.
+    An export is a file or a folder of its consecutive parts, and must appear whole, for example by being
+    moved into ``source``. Each is checked against its own header. All lines are archived in ``received``.
+    Records that are not landed go to ``quarantine``, and refused exports to ``refused``. ``unread`` lists
+    those that are empty or that Spark takes for hidden, as of the last start or stop.
     """
-    reader = spark.readStream
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=pace.files_per_batch or MAX_FILES_PER_BATCH)
+    # Only names are streamed. Whichever part of an export is noticed first brings in all of it.
+    arrivals = reader.load(source).select(*place_in_folder(spark, source)).select("file_name").distinct()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(append_batch(with_line_ids(batch), join(output, "received"), batch_id))
-        records = exports.split_records(lines)
-        landed = exports.typed_records(records.where("is_accepted"))
-        refused = exports.file_headers(lines).where(F.size("missing_required") > 0)
-        rejected = exports.rejected_records(records)
-        run_together(
-            batch.sparkSession,
-            [
-                lambda: append_batch(landed, join(output, "landed"), batch_id),
-                lambda: append_batch(rejected, join(output, "quarantine"), batch_id),
-                lambda: append_batch(refused, join(output, "refused"), batch_id),
-            ],
-        )
-
-    run_stream(locate_lines(reader.text(source)), "append", store, output, pace)
+        if not (names := [name for (name,) in batch.collect()]):
+            return
+        lines = append_batch(read_export_files(spark, source, names), join(output, "received"), batch_id)
+        records = exports.split_records(lines, header_line=header_line)
+        tables = {
+            "landed": exports.typed_records(records.where("is_accepted")),
+            "quarantine": exports.rejected_records(records),
+            "refused": exports.file_headers(lines, header_line).where(F.size("missing_required") > 0),
+        }
+        run_together(spark, [partial(append_batch, rows, join(output, name), batch_id) for name, rows in tables.items()])
+
+    def report_unread() -> None:
+        with_content = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+        filled = with_content.select(*place_in_folder(spark, source))
+        empty = list_deliveries(spark, source).join(filled, "file_name", "left_anti")
+        reasons = {"empty": empty, "hidden": hidden_deliveries(spark, source)}
+        unread = (names.withColumn("reason", F.lit(reason)) for reason, names in reasons.items())
+        write_report(DataFrame.union(*unread), join(output, "unread"))
+
+    if pace.interval:
+        report_unread()
+    run_stream(arrivals, "append", store, output, pace)
+    report_unread()
     return read_appended(spark, join(output, "landed"), _LANDED_SCHEMA)
 
 

@@ -1,5 +1,6 @@
 """Landing, validating, sampling and refreshing. The exports, with their defects, are made up."""
 
+import csv
 from collections import Counter
 
 import pytest
@@ -63,6 +64,55 @@ def test_exports_are_landed_refused_or_quarantined(spark, tmp_path):
     ]
 
 
+def test_several_tasks_share_an_export_that_comes_in_parts(spark, tmp_path):
+    (tmp_path / "big.csv").mkdir()
+    for part in range(12):
+        (tmp_path / "big.csv" / f"part-{part}").write_text(f"{2 * part + 1}\n{2 * part + 2}\n")
+    lines = read_export_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(line[:3] for line in lines) == [("big.csv", n, str(n)) for n in range(1, 25)]
+    assert len({line.task for line in lines}) > 1
+
+
+def test_empty_and_hidden_exports_are_reported_and_the_header_may_come_first(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    source.mkdir()
+    for name, text in {"a.csv": f"{HEADER}\n1,Default\n", "_b.csv": HEADER, "empty +1%.csv": ""}.items():
+        (source / name).write_text(text)
+    summary = ingestion.ingest_exports(spark, str(source), str(output), header_line=1)
+    found = sorted(summary.select("file_name", "n_rows", "n_columns", "landed").collect())
+    assert found == [("a.csv", 1, 6, True), ("empty +1%.csv", 0, 0, False)]
+    assert json_lines(output / "skipped") == [{"file_name": "_b.csv"}]
+
+
+def test_headed_deliveries_land_with_every_value_under_their_own_headers(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    (source / "parts").mkdir(parents=True)
+    names = HEADER.split(",")
+    files = {
+        "wide": [[*names, "note"], [*"123456", ' a,"b"\n\\ é'], [*"123456", ""]],
+        "parts/1": [names[::-1], list("654321")],
+        "parts/2": [names, list("123456")],
+        "lacking": [["id", "dti"], ["1", "2\n", "surplus"]],
+        "empty": [],
+    }
+    for name, rows in files.items():
+        with open(source / name, "w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows(rows)
+
+    for _ in range(2):
+        summary = ingestion.ingest_csv(spark, str(source), str(output))
+
+    assert sorted(summary.collect()) == [
+        ("empty", 0, 0, 0, 0, names[1:], False),
+        ("lacking", 1, 1, 1, 2, names[1:5], False),
+        ("parts", 2, 0, 0, 6, [], True),
+        ("wide", 2, 1, 0, 7, [], True),
+    ]
+    landed = [list(csv.reader(part.read_text().splitlines(True))) for part in sorted(output.glob("landed/*/*/part-*"))]
+    assert landed == [files["parts/1"], files["parts/2"], files["wide"]]
+    assert {entry["delivery"] for entry in json_lines(output / "refused")} == {"empty", "lacking"}
+
+
 def test_extract_keeps_the_mix_of_statuses_in_any_row_order(spark, medium_dir, tmp_path):
     lines = load_table(spark, medium_dir, "export_lines")
     parsed = parse_exports(lines).collect()
@@ -113,10 +163,13 @@ def test_refreshing_twice_leaves_the_book_as_it_is(spark, tmp_path):
     book = str(tmp_path / "book")
     for inserted, updated in ((1, 1), (0, 2)):
         ingestion.refresh_loan_book(lines, book, str(tmp_path), initial_loans=loans)
-        stored = VersionedTable(spark, book).read()
+        stored = ingestion.read_loan_book(spark, book)
         assert sorted(stored.collect()) == [(1, 8.0, None), (2, 3.0, "C"), (3, 9.0, None)]
         [report] = json_lines(tmp_path / "report")
         assert report == {"n_inserted": inserted, "n_updated": updated, "n_kept": 1}
+        assert VersionedTable(spark, book).version() == 1
+    ingestion.refresh_loan_book(lines.where("line_no <= 3"), book, str(tmp_path))
+    assert sorted(ingestion.read_loan_book(spark, book).collect()) == [(1, 7.0, None), (2, 3.0, "C"), (3, 9.0, None)]
 
 
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
@@ -130,3 +183,14 @@ def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     assert table.read().count() == 3
     table.upsert(spark.range(2, 5), "id")
     assert (table.version(), sorted(row.id for row in table.read().collect())) == (2, [0, 1, 2, 3, 4])
+
+
+def test_many_upserts_store_only_their_changes_and_do_not_pile_up(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(100).withColumn("step", F.lit(0)))
+    table = VersionedTable(spark, str(tmp_path), max_changes=2)
+    for step in range(1, 13):
+        table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)), "id")
+    assert dict(table.read().collect()) == {n: min(n, 12) if n < 14 else 0 for n in range(100)}
+    folders = sorted(tmp_path.glob("version-*"))
+    assert len(folders) <= 7 and folders[0].name == "version-00000001"
+    assert spark.read.parquet(str(folders[-1])).count() == 2
