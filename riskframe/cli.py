@@ -25,6 +25,7 @@ from riskframe.plans import (
     promotion,
     retraining,
     scoring,
+    serving,
     training,
 )
 from riskframe.runtime import temporary_tables
@@ -41,6 +42,7 @@ from riskframe.streaming import scoring as streaming_scoring
 
 JOBS: dict[str, Callable] = {
     "ingest-exports": ingestion.ingest_exports,
+    "ingest-csv": ingestion.ingest_csv,
     "extract-sample": ingestion.extract_training_sample,
     "land-and-validate": ingestion.land_and_validate,
     "validate": ingestion.validate,
@@ -57,6 +59,9 @@ JOBS: dict[str, Callable] = {
     "linear-benchmark": model_studies.linear_benchmark,
     "boosting-curve": model_studies.boosting_curve,
     "importances": model_studies.compare_importances,
+    "tune-forest": model_studies.tune_forest,
+    "tune-cutoffs": model_studies.tune_cutoffs,
+    "explain-forest": model_studies.train_and_explain,
     "publish-trees": model_studies.publish_trees,
     "evaluate": promotion.evaluate,
     "promote": promotion.promote,
@@ -65,10 +70,14 @@ JOBS: dict[str, Callable] = {
     "request-features": scoring.build_request_features,
     "score": scoring.score_requests,
     "score-trained": scoring.score_with_trained,
-    "score-active": scoring.score_with_active,
+    "answer": scoring.answer_requests,
+    "score-active": serving.score_with_active,
+    "promote-and-score": serving.promote_and_score,
+    "search-and-serve": serving.search_and_serve,
     "score-forms": scoring.score_forms,
     "responses": scoring.render_responses,
     "explain": scoring.explain,
+    "prompts": scoring.write_prompts,
     "narrate": scoring.write_narratives,
     "baseline": monitoring.profile_baseline,
     "freeze-bins": monitoring.freeze_bins,
@@ -78,12 +87,17 @@ JOBS: dict[str, Callable] = {
     "stress": monitoring.stress_book,
     "stream-exports": streaming_ingestion.land_export_stream,
     "stream-scores": streaming_scoring.score_stream,
+    "stream-answers": streaming_scoring.answer_stream,
+    "stream-serve": streaming_scoring.serve_stream,
     "stream-feature-drift": streaming_monitoring.watch_feature_drift,
     "stream-prediction-drift": streaming_monitoring.watch_prediction_drift,
     "stream-null-rates": streaming_monitoring.watch_null_rates,
     "stream-gate": streaming_monitoring.watch_model_gate,
 }
 
+# Jobs whose result can call for a failure status although they ran to their end.
+_ALARMS: dict[str, Callable[[DataFrame], None]] = {"retrain": retraining.signal_hold}
+
 # Parameters whose location needs a reader of its own. Other tables are read by ``read_table``.
 _READERS: dict[str, Callable[[SparkSession, str], object]] = {
     "exports": read_export_files,
@@ -119,7 +133,7 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable, prefix: str
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         elif typing.get_origin(kind) is tuple:
-            parser.add_argument(flag, nargs="+", default=default)
+            parser.add_argument(flag, nargs="+", type=typing.get_args(kind)[0], default=default)
         else:
             parse = date.fromisoformat if kind is date else kind
             note = None if required else "default: %(default)s"
@@ -169,7 +183,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"riskframe {options['job']}")
     try:
         with temporary_tables(spark):
-            _show(_call(JOBS[options["job"]], spark, options))
+            result = _call(JOBS[options["job"]], spark, options)
+            _show(result)
+            if alarm := _ALARMS.get(options["job"]):
+                alarm(result)
     except (FileNotFoundError, MissingColumnsError, promotion.ModelHeldError) as error:
         print(f"riskframe {options['job']}: {error}", file=sys.stderr)
         return 1

@@ -100,3 +100,16 @@ def score_response(probability: Column, factors: Column) -> Column:
         *(value.alias(name) for name, value in decision_columns(probability).items()),
         F.map_from_entries(first_entries).alias("shap_values"),
     )
+
+
+def answer_columns(probability: Column, factors: Column) -> dict[str, Column]:
+    """All that a fresh request is told, from its unrounded probability and main factors. Null gives nulls."""
+    reported, rounded = reported_decision(probability), rounded_factors(factors)
+    shown = reported["default_probability"]
+    response = score_response(probability, rounded).withField("default_probability", shown)
+    details = {
+        "factors": factors["feature"],
+        "contributions": rounded["contribution"],
+        "response_json": F.to_json(response),
+    }
+    return reported | {name: F.when(probability.isNotNull(), value) for name, value in details.items()}

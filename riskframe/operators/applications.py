@@ -35,9 +35,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
-# The parser would respell a number such as 60.50, so in a text field it is quoted beforehand.
-_FRACTION_IN_TEXT_FIELD = (
-    rf'("(?:{"|".join(TEXT_FIELDS)})"\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+# Any letter of a member's name may be written as an escape.
+_TEXT_FIELD_NAME = "|".join(
+    "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in TEXT_FIELDS
+)
+# The parser would respell a number such as 60.50 or -0, so in a text field it is quoted beforehand.
+_NUMBER_IN_TEXT_FIELD = (
+    rf'("(?:{_TEXT_FIELD_NAME})"\s*:\s*)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 )
 
 _SPELLINGS = {
@@ -58,7 +62,7 @@ def _request_data(payload: Column) -> Column:
     members = ", ".join(f"{name}: string" for name in (*NUMERIC_FIELDS, *TEXT_FIELDS))
     schema = f"items array<struct<data: struct<{members}>, seal: string>>, error string"
     seal = F.xxhash64(payload).cast("string")
-    body = F.regexp_replace(payload, _FRACTION_IN_TEXT_FIELD, '$1"$2"')
+    body = F.regexp_replace(payload, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
     sealed = F.concat(
         F.lit('{"items":[{"seal":'), seal, F.lit("},"), body, F.lit(',{"seal":'), seal, F.lit("}]}")
     )
@@ -112,6 +116,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return parse_payloads(requests).dropDuplicates(["request_id"])
 
 
+def sent_fields_json() -> Column:
+    """The fields that a parsed request gave, as a JSON object without defaults."""
+    return F.to_json(F.struct(*NUMERIC_FIELDS, *TEXT_FIELDS), {"ignoreNullFields": "true"})
+
+
 def set_aside(parsed: DataFrame, condition: Column) -> DataFrame:
     """The invalid or incomplete requests that meet ``condition``, with payload and reason."""
     lacking = F.concat(F.lit("missing "), F.array_join("missing_required", ", "))

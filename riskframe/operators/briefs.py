@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import lookup, names_where
-from riskframe.functions.decisions import factor_label, main_factors, percent_label, reported_decision
+from riskframe.functions.columns import constant, lookup, names_where
+from riskframe.functions.decisions import answer_columns, factor_label, percent_label
 from riskframe.functions.underwriting import BLOCKING_ACTIONS
 from riskframe.loans import AS_OF
-from riskframe.operators.applications import application_features
+from riskframe.operators.applications import application_features, sent_fields_json
+from riskframe.operators.encoding import feature_array
 from riskframe.operators.policies import absent_files, cited_text, policy_checks, with_citations
-from riskframe.operators.tree_scoring import attributions, batched_probability, spread_for_explaining
+from riskframe.operators.tree_scoring import spread_for_explaining, with_main_factors
 from riskframe.sources.tree_models import TreeModel
 
 # The sections of a brief, in order.
@@ -96,14 +97,11 @@ def decision_briefs(
 ) -> DataFrame:
     """Score, attribute and write up each of the parsed ``requests``, with the policy text it cites."""
     # Policy is checked first, so that it sees the fields that were sent and not the scorer's defaults.
-    checked = spread_for_explaining(requests.withColumns(policy_checks()))
-    applications = application_features(checked, as_of)
-    decided = (
-        applications.withColumn("probability", batched_probability(applications, model))
-        .withColumn("main_factors", main_factors(attributions(applications, model)))
-        .withColumns(reported_decision(F.col("probability")))
-        .withColumn("factors", F.col("main_factors.feature"))
-    )
+    checked = requests.withColumns({**policy_checks(), "application_json": sent_fields_json()})
+    scored = with_main_factors(application_features(spread_for_explaining(checked), as_of), model)
+    decided = scored.withColumns(answer_columns(F.col("probability"), F.col("main_factors")))
+    names, values = constant(model.features, "array<string>"), feature_array(decided, model.features)
+    seen = F.transform("factors", lambda name: values[F.array_position(names, name) - 1])
     raising = F.filter("main_factors", lambda factor: factor.contribution > 0)
     citations = F.col("citations")
     return with_citations(decided, "request_id", manual).select(
@@ -111,9 +109,12 @@ def decision_briefs(
         "default_probability",
         "recommendation",
         "factors",
+        seen.alias("factor_values"),
         raising["feature"].alias("risk_raising"),
         citations["file_name"].alias("policy_files"),
         absent_files(citations).alias("missing_files"),
         _brief().alias("brief"),
         cited_text(citations).alias("policy_text"),
+        "application_json",
+        "response_json",
     )

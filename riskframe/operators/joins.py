@@ -24,7 +24,7 @@ def join_lookup(
     spread_by: str,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, onto ``rows``.
+    """Left-join ``lookup``, which has few rows per key, onto ``rows``.
 
     The lookup is computed once and measured. If small it is broadcast, so that ``rows`` is not shuffled.
     Otherwise the rows of each key are spread over many tasks by their ``spread_by`` column.

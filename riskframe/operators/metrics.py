@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.loans import LABEL
-from riskframe.operators.ranking import SLICE, in_slices
+from riskframe.operators.joins import join_lookup
+from riskframe.operators.ranking import SLICE, in_slices, with_running_sums
 
 # A default is predicted from this probability on.
 CUTOFF = 0.5
@@ -93,6 +94,32 @@ def binned_auc(scored: DataFrame, keys: Sequence[str] = (), bins: int = 2048) ->
     return _merge_steps(steps, keys, "step").select(*keys, "n_defaults", "n_paid", _auc())
 
 
+def cutoff_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each distinct probability of a group would flag and catch as the cutoff.
+
+    ``is_best`` marks the highest F1, at the lowest such cutoff. A group without defaults has no best.
+    """
+    steps = _class_counts(scored, keys, F.col("probability")).withColumnRenamed("step", "cutoff")
+    amounts = {"n_flagged": F.col("n_defaults") + F.col("n_paid"), "n_caught": F.col("n_defaults")}
+    running = with_running_sums(steps, [F.desc("cutoff")], keys, amounts)
+    sizes = running.groupBy(*keys).agg(F.sum("n_defaults").alias("defaults"), F.sum("n_paid").alias("paid"))
+    flagged, caught, defaults = map(F.col, ("n_flagged", "n_caught", "defaults"))
+    curve = join_lookup(running, sizes, keys, spread_by="cutoff").withColumns(
+        {**_class_scores(caught, flagged, defaults), "false_alarm_rate": _share(flagged - caught, F.col("paid"))}
+    )
+    best = curve.groupBy(*keys).agg(F.min_by("cutoff", F.struct(-F.col("f1"), "cutoff")).alias("best"))
+    return join_lookup(curve, best, keys, spread_by="cutoff").select(
+        *keys,
+        "cutoff",
+        *amounts,
+        "precision_score",
+        "recall_score",
+        "false_alarm_rate",
+        "f1",
+        ((F.col("cutoff") == F.col("best")) & (defaults > 0)).alias("is_best"),
+    )
+
+
 def _cell(actual: int, predicted: int) -> Column:
     return F.col(f"cell_{actual}{predicted}")
 

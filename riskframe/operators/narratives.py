@@ -11,33 +11,44 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.decisions import percent_label
+from riskframe.functions.decisions import TIER_RECOMMENDATIONS
 from riskframe.operators.briefs import HEADINGS
 
 # Takes prompts and returns an answer, or None, for each.
 LanguageModel = Callable[[Sequence[str]], Sequence[str | None]]
 
 _INSTRUCTIONS = (
-    "Rewrite the credit decision below for a loan officer who has no background in statistics. "
-    f"Keep the headings {', '.join(HEADINGS)}, in that order. Repeat the recommendation and the "
-    "percentage exactly. Say what each factor means for this applicant and quote the policy that "
-    "applies. Use only the facts given, and promise no outcome."
+    "Explain the credit decision below to a loan officer who has no background in statistics. "
+    f"Use the headings {', '.join(HEADINGS)}, in that order. Say what each factor means for this applicant, "
+    "with the applicant's own value, and quote the policy that applies. A factor value that the application "
+    "lacks was assumed. Use only the facts given, name no other recommendation and promise no outcome."
 )
 
 
 def narrative_prompt() -> Column:
     """The prompt for a row of ``decision_briefs``."""
-    parts = (F.lit(_INSTRUCTIONS), F.lit("DECISION"), "brief", F.lit("POLICY"), "policy_text")
-    return F.concat_ws("\n\n", *parts)
+    values = F.zip_with("factors", "factor_values", lambda name, value: F.concat_ws(" = ", name, value))
+    sections = {
+        "APPLICATION": F.col("application_json"),
+        "SCORE": F.col("response_json"),
+        "FACTOR VALUES": F.array_join(values, "\n"),
+        "DRAFT": F.col("brief"),
+        "POLICY": F.col("policy_text"),
+    }
+    titled = (F.concat(F.lit(f"{title}\n"), text) for title, text in sections.items())
+    return F.concat_ws("\n\n", F.lit(_INSTRUCTIONS), *titled)
 
 
 def _answers(connect: Callable[[], LanguageModel], prompts_per_call: int, attempts: int) -> Column:
     def ask(model: LanguageModel, prompts: list[str]) -> Sequence[str | None]:
         for _ in range(attempts):
             try:
-                return model(prompts)
+                if len(answers := model(prompts) or ()) == len(prompts):
+                    return answers
+                problem = f"{len(answers)} answers to {len(prompts)} prompts"
             except OSError as error:
-                logging.getLogger(__name__).warning("The language model did not answer: %s", error)
+                problem = str(error)
+            logging.getLogger(__name__).warning("The language model failed: %s", problem)
         return [None] * len(prompts)
 
     @F.arrow_udf("string")
@@ -59,21 +70,22 @@ def narrate(
 ) -> DataFrame:
     """Add ``prompt``, ``narrative`` and ``narrative_source`` to rows of ``decision_briefs``.
 
-    ``connect`` is called once per task to open the model. An answer is used only if it keeps the
-    headings, the recommendation and the percentage. Otherwise, and without a model, the narrative is
-    the templated brief, and ``narrative_source`` says so.
+    ``connect`` is called once per task to open the model. The decision summary is always the brief's own,
+    and the model words the other sections. They are used only if they keep their headings and name no other
+    recommendation. Otherwise, and without a model, the narrative is the brief, and ``narrative_source``
+    says so.
     """
     answers = _answers(connect, prompts_per_call, attempts) if connect else F.lit(None).cast("string")
-    answer = F.col("answer")
-    faithful = (
-        answer.rlike("(?s)" + ".*".join(HEADINGS))
-        & answer.contains(F.col("recommendation"))
-        & answer.contains(percent_label(F.col("default_probability")))
-    )
+    worded = F.regexp_substr("answer", F.lit("(?s)" + ".*".join(HEADINGS[1:]) + ".*"))
+    any_recommendation = rf"\b({'|'.join(TIER_RECOMMENDATIONS.values()).lower()})d?\b"
+    named = F.regexp_extract_all(F.lower(worded), F.lit(any_recommendation))
+    # Any decision may call for a review of something, so only the other two words can contradict one.
+    faithful = F.forall(named, lambda word: word.isin(F.lit("review"), F.lower("recommendation")))
+    narrative = F.concat(F.substring_index("brief", HEADINGS[1], 1), worded)
     return (
         briefs.withColumn("prompt", narrative_prompt())
         .withColumn("answer", answers)
-        .withColumn("narrative", F.when(faithful, answer).otherwise(F.col("brief")))
+        .withColumn("narrative", F.when(faithful, narrative).otherwise(F.col("brief")))
         .withColumn("narrative_source", F.when(faithful, "language_model").otherwise("template"))
         .drop("answer")
     )

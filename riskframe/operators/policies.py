@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import underwriting
 from riskframe.functions.columns import constant
 from riskframe.functions.decisions import decision_columns
-from riskframe.operators.joins import measured_bytes
+from riskframe.operators.joins import join_lookup, measured_bytes
 from riskframe.operators.predictions import PROBABILITY, each_once
 from riskframe.runtime import cached, materialize, small_table
 
@@ -97,7 +97,11 @@ def _cite_inline(lowered: DataFrame, files: Sequence[Row]) -> DataFrame:
 
 
 def _cite_by_join(lowered: DataFrame, key: str, manual: DataFrame) -> DataFrame:
-    """Match by equi-joins: a keyword occurs in a factor if it equals one of the factor's substrings."""
+    """Match by equi-joins: a keyword occurs in a factor if it equals one of the factor's substrings.
+
+    A few factors and files account for most decisions, so both are joined as lookups. The texts are gathered
+    once for each distinct set of files and attached last.
+    """
     factors = lowered.select(key, F.explode("_lowered").alias("factor"))
     length, start = F.length("factor"), F.col("start")
     substrings = (
@@ -108,17 +112,23 @@ def _cite_by_join(lowered: DataFrame, key: str, manual: DataFrame) -> DataFrame:
         .select("factor", F.substring("factor", start + 1, F.col("size")).alias("keyword"))
     )
     index = manual.select("file_name", F.explode("keywords").alias("keyword"))
-    leads = substrings.join(index, "keyword").select("factor", "file_name").distinct()
-    matched = factors.join(leads, "factor").groupBy(key, "file_name").count()
-    cited = (
-        lowered.select(key)
-        .join(matched, key, "left")
-        .fillna({"file_name": GENERAL_POLICY, "count": 0})
-        .join(manual.drop("keywords"), "file_name")
-    )
-    citation = _citation(F.col("file_name"), F.col("count"), F.col("doc_text"))
-    citations = cited.groupBy(key).agg(F.sort_array(F.collect_list(citation)).alias("citations"))
-    return lowered.join(citations, key)
+    leads = join_lookup(substrings, index, ["keyword"], spread_by="factor")
+    leads = leads.groupBy("factor").agg(F.collect_set("file_name").alias("files"))
+    hits = join_lookup(factors, leads, ["factor"], spread_by=key)
+    hits = hits.groupBy(key).agg(F.flatten(F.collect_list("files")).alias("_hits"))
+    files = F.when(F.size("_hits") > 0, F.sort_array(F.array_distinct("_hits"))).otherwise(F.lit([GENERAL_POLICY]))
+    matched = materialize(lowered.join(hits, key, "left").withColumn("_files", files), "matches")
+
+    listed = matched.select("_files").distinct().withColumn("file_name", F.explode("_files"))
+    texts = join_lookup(listed, manual.drop("keywords"), ["file_name"], spread_by="_files")
+    texts = texts.groupBy("_files").agg(F.sort_array(F.collect_list(F.struct("file_name", "doc_text"))).alias("_texts"))
+
+    def citation(file: Column) -> Column:
+        n_factors = F.size(F.filter(F.coalesce("_hits", F.array()), lambda hit: hit == file.file_name))
+        return _citation(file.file_name, n_factors, file.doc_text)
+
+    cited = join_lookup(matched, texts, ["_files"], spread_by=key)
+    return cited.withColumn("citations", F.transform("_texts", citation))
 
 
 def absent_files(citations: Column) -> Column:

@@ -46,9 +46,7 @@ def known_outcomes(predictions: DataFrame, key: str) -> DataFrame:
 def logged_factors(predictions: DataFrame, *columns: str) -> DataFrame:
     """Each prediction once, with its ``main_factors`` as they are reported and their names."""
     sent = nans_to_null(predictions.select("prediction_id", *columns, "attributions"))
-    strongest = sent.dropDuplicates(["prediction_id"]).withColumn(
-        "strongest", main_factors(F.col("attributions"))
-    )
+    strongest = each_once(sent, *columns, main_factors(F.col("attributions")).alias("strongest"))
     return strongest.select(
         "prediction_id",
         *columns,

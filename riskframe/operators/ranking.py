@@ -1,10 +1,10 @@
-"""Ranks within groups of any size.
+"""Ranks and running sums within groups of any size.
 
 A plain window sends a whole group to one task. Here the sorted rows are cut into slices of similar
 size, each slice is ranked on its own, and only slice totals are combined.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ def in_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def with_place(
-    frame: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = (), name: str = "place"
+def with_running_sums(
+    frame: DataFrame, order: Sequence[Column | str], keys: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Number the rows of each ``keys`` group from 1. ``order`` should leave no ties."""
+    """Add each amount's sum over the rows of the ``keys`` group so far. ``order`` should leave no ties."""
     ensure_checkpoint_dir(frame.sparkSession)
     # Both uses below must see the same cuts.
     sliced = in_slices(frame, [*keys, *order]).checkpoint()
@@ -38,12 +38,20 @@ def with_place(
     # A slice can continue only one group, so there are fewer offsets than shuffle partitions.
     offsets = (
         sliced.groupBy(_GROUP, SLICE)
-        .count()
-        .select(_GROUP, SLICE, F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset") > 0)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(_GROUP, SLICE, F.array(*(F.sum(name).over(earlier) for name in amounts)).alias("_offsets"))
+        .where(F.col("_offsets")[0].isNotNull())
     )
-    in_slice = F.row_number().over(Window.partitionBy(_GROUP, SLICE).orderBy(*order))
-    place = F.coalesce("_offset", F.lit(0)) + in_slice
-    return sliced.join(F.broadcast(offsets), [_GROUP, SLICE], "left").select(
-        *frame.columns, place.cast("int").alias(name)
+    so_far = Window.partitionBy(_GROUP, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = (
+        (F.coalesce(F.col("_offsets")[at], F.lit(0)) + F.sum(amount).over(so_far)).alias(name)
+        for at, (name, amount) in enumerate(amounts.items())
     )
+    return sliced.join(F.broadcast(offsets), [_GROUP, SLICE], "left").select(*frame.columns, *sums)
+
+
+def with_place(
+    frame: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = (), name: str = "place"
+) -> DataFrame:
+    """Number the rows of each ``keys`` group from 1. ``order`` should leave no ties."""
+    return with_running_sums(frame, order, keys, {name: F.lit(1)}).withColumn(name, F.col(name).cast("int"))

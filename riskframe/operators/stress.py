@@ -47,7 +47,7 @@ SCENARIOS: dict[str, Scenario] = {
         "revol_util": Shock(15, 1.5),
         "annual_inc": Shock(-10000, 1.3),
         "loan_to_income": Shock(0.10, 1.4),
-        "credit_utilization": Shock(10, 1.4),
+        "credit_utilization": Shock(0.10, 1.4),
         "payment_to_income": Shock(0.05, 1.3),
     },
 }

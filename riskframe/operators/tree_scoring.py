@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import tree_expression, tree_math
 from riskframe.functions.columns import computed_once, constant
-from riskframe.functions.decisions import TIER_RECOMMENDATIONS, risk_tier
+from riskframe.functions.decisions import TIER_RECOMMENDATIONS, main_factors, risk_tier
 from riskframe.operators.encoding import feature_array, model_features
 from riskframe.runtime import full_width, small_table
 from riskframe.sources.tree_models import TreeModel
@@ -103,6 +103,12 @@ def attributions(rows: DataFrame, model: TreeModel) -> Column:
     return F.arrays_zip(names, contributions(rows, model).alias("contribution"))
 
 
+def with_main_factors(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Add the unrounded ``probability`` and ``main_factors``, in one crossing to Python."""
+    found = {"probability": batched_probability(rows, model), "main_factors": main_factors(attributions(rows, model))}
+    return rows.withColumns(found)
+
+
 def spread_for_explaining(rows: DataFrame) -> DataFrame:
     """Use every core. Partitions sized by their bytes are too few for work this heavy per row."""
     return rows.repartition(full_width(rows.sparkSession))

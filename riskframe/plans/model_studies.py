@@ -1,24 +1,31 @@
 """Jobs that examine models rather than compete for promotion."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 from posixpath import join
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import constant
 from riskframe.functions.decisions import risk_tier
-from riskframe.loans import AS_OF, LABEL
-from riskframe.models.families import Boosted, Forest
+from riskframe.loans import AS_OF, BOOK_NUMBERS, LABEL
+from riskframe.models.cross_validation import auc_or_chance, cross_validate
+from riskframe.models.families import FEATURES, Boosted, Forest
 from riskframe.models.linear import fit_logistic
-from riskframe.models.risk_model import RiskModel
+from riskframe.models.risk_model import RiskModel, with_vector
 from riskframe.models.stacking import fit_stack
 from riskframe.models.tree_export import auc_by_tree_count, export_trees
 from riskframe.operators.applications import request_applications
 from riskframe.operators.cleaning import fit_cleaning
-from riskframe.operators.metrics import model_quality
-from riskframe.plans.training import Experiment, measure
-from riskframe.runtime import run_together
+from riskframe.operators.metrics import cutoff_curve, model_quality
+from riskframe.operators.predictions import known_outcomes
+from riskframe.operators.tree_scoring import batched_probability, contributions, spread_for_explaining
+from riskframe.plans.preparation import preprocess
+from riskframe.plans.training import Experiment, measure, run_training
+from riskframe.runtime import run_together, small_table
 from riskframe.sources.tables import publish_report, write_report, write_table
 from riskframe.sources.tree_models import load_tree_model
 
@@ -112,3 +119,87 @@ def check_reload(
 def publish_trees(spark: SparkSession, model: str, output: str) -> DataFrame:
     """Write a saved forest or boosted model as the tree table that scoring and explaining take."""
     return write_table(export_trees(spark, RiskModel.load(spark, model), model), output)
+
+
+def explain_published(requests: DataFrame, model_trees: DataFrame, output: str) -> DataFrame:
+    """Write ``contributions``: each valid request's probability under a forest, split by feature."""
+    forest = load_tree_model(model_trees)
+    rows = spread_for_explaining(request_applications(requests))
+    # As when a trained model scores, a feature that requests do not carry is 0.
+    rows = rows.withColumns({name: F.lit(0.0) for name in BOOK_NUMBERS if name not in rows.columns})
+    explained = rows.select(
+        "request_id",
+        batched_probability(rows, forest).alias("probability"),
+        F.lit(forest.base_value).alias("base_value"),
+        constant(forest.features, "array<string>").alias("features"),
+        contributions(rows, forest).alias("contributions"),
+    )
+    return write_table(explained, join(output, "contributions"))
+
+
+def train_and_explain(
+    loans: DataFrame,
+    requests: DataFrame,
+    model: str,
+    output: str,
+    forest: Forest = Forest(),
+    experiment: Experiment = Experiment(),
+) -> DataFrame:
+    """Train a forest, publish its ``trees`` and ``layout`` under ``model``, and explain requests from those."""
+    spark = loans.sparkSession
+    fitted, saved = experiment.split(preprocess(loans, output).table).fit(forest), join(model, "saved")
+    fitted.save(spark, saved)
+    layout = small_table(spark, enumerate(fitted.layout.names), "position int, feature string")
+    write_report(layout, join(model, "layout"))
+    return explain_published(requests, publish_trees(spark, saved, join(model, "trees")), output)
+
+
+def tune_forest(
+    clean: DataFrame,
+    output: str,
+    depths: tuple[int, ...] = (6, 12),
+    sizes: tuple[int, ...] = (50, 150),
+    n_folds: int = 3,
+    forest: Forest = Forest(),
+    experiment: Experiment = Experiment(),
+) -> DataFrame:
+    """Choose the forest's depth and number of trees by cross-validation, then train, save and log the winner.
+
+    Writes every setting's AUC per fold to ``fold_aucs``. The earlier setting wins a tie. Returns each row's
+    fold and out-of-fold probabilities, which test rows lack, and its probability under the winner.
+    """
+    grid = [replace(forest, max_depth=depth, n_trees=size) for depth in depths for size in sizes]
+    data = experiment.split(clean)
+    with data.examples() as examples:
+        validation = cross_validate(examples, grid, n_folds)
+        means = [fmean(aucs) for aucs in validation.aucs]
+        best = grid[means.index(max(means))]
+        trained = run_training(data, examples, best, output, experiment)
+    by_fold = [
+        (setting.max_depth, setting.n_trees, *point)
+        for setting, aucs in zip(grid, validation.aucs)
+        for point in enumerate(aucs, start=1)
+    ]
+    report = small_table(clean.sparkSession, by_fold, "max_depth int, n_trees int, fold int, auc double")
+    write_report(report, join(output, "fold_aucs"))
+
+    test = with_vector(data.test_rows, data.layout).select("id", LABEL, FEATURES)
+    rows = validation.rows.unionByName(test, allowMissingColumns=True)
+    return trained.model.score(rows).select(
+        "id",
+        LABEL,
+        "fold",
+        "grid_probabilities",
+        "probability",
+        F.lit(best.max_depth).alias("best_depth"),
+        F.lit(best.n_trees).alias("best_trees"),
+        F.lit(max(means)).alias("cv_auc"),
+        F.lit(auc_or_chance(trained.run.metrics["auc"])).alias("test_auc"),
+    )
+
+
+def tune_cutoffs(predictions: DataFrame, output: str) -> DataFrame:
+    """Trace each endpoint's precision and recall over all cutoffs, and write the best F1 to ``cutoffs``."""
+    curve = cutoff_curve(known_outcomes(predictions, "endpoint_id"), ["endpoint_id"])
+    write_report(curve.where("is_best").drop("is_best"), join(output, "cutoffs"))
+    return curve

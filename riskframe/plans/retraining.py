@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.families import Boosted, Forest
 from riskframe.models.search import Search
+from riskframe.operators.encoding import MAX_LEVELS
 from riskframe.operators.registry import AUC_THRESHOLD, FRAMEWORKS, ranked_candidates
 from riskframe.operators.validation import require_columns
 from riskframe.plans import promotion
@@ -30,6 +31,7 @@ def retrain(
     boosted: Boosted = Boosted(),
     search: Search = Search(),
     experiment: Experiment = Experiment(),
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Land and clean the loans, train three frameworks, then promote the best or hold it and alert.
 
@@ -51,7 +53,7 @@ def retrain(
 
     require_columns(loans)
     once("land", lambda: write_table(loans, raw))
-    once("clean", lambda: preprocess(spark.read.parquet(raw), output))
+    once("clean", lambda: preprocess(spark.read.parquet(raw), output, max_levels=max_levels))
 
     settings = dict(zip(FRAMEWORKS, (forest, boosted, search)))
     if untrained := [name for name in FRAMEWORKS if not is_done(name)]:
@@ -90,3 +92,9 @@ def retrain(
         outcome.alias("outcome"),
         F.when(has_won, version).alias("model_version"),
     )
+
+
+def signal_hold(outcomes: DataFrame) -> None:
+    """Fail if ``retrain`` held its winner, so that a scheduler raises the alarm."""
+    if held := outcomes.where(F.col("outcome") == "held").first():
+        raise promotion.ModelHeldError(f"Held the best model ({held.framework}, AUC {held.auc})")

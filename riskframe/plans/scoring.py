@@ -13,16 +13,18 @@ from riskframe.models.risk_model import RiskModel
 from riskframe.operators import applications
 from riskframe.operators.briefs import decision_briefs
 from riskframe.operators.encoding import SERVING_LAYOUT
-from riskframe.operators.narratives import narrate
+from riskframe.operators.narratives import narrate, narrative_prompt
 from riskframe.operators.policies import policy_manual
 from riskframe.operators.predictions import PROBABILITY, logged_factors
-from riskframe.operators.tree_scoring import with_probability
-from riskframe.plans.promotion import active_models
-from riskframe.runtime import materialize, run_together
+from riskframe.operators.tree_scoring import spread_for_explaining, with_main_factors, with_probability
+from riskframe.runtime import cached, materialize, run_together
 from riskframe.sources.tables import write_table
 from riskframe.sources.tree_models import FOREST, TreeModel, load_tree_model
 
+REQUEST_COLUMNS = ("request_id", "endpoint_id", "request_status")
 SCORE_COLUMNS = (PROBABILITY, "risk_score", "risk_tier", "recommendation")
+ANSWER_COLUMNS = (*SCORE_COLUMNS, "factors", "contributions", "response_json")
+_QUARANTINE_COLUMNS = ("missing_required", "payload")
 
 
 def with_scores(features: DataFrame, model: TreeModel | RiskModel) -> DataFrame:
@@ -41,21 +43,33 @@ def score_parsed(parsed: DataFrame, model: TreeModel | RiskModel, as_of: date =
     return scored.withColumns({name: F.when(is_valid, F.col(name)) for name in SCORE_COLUMNS})
 
 
+def answer_parsed(parsed: DataFrame, model: TreeModel, as_of: date = AS_OF) -> DataFrame:
+    """Add ``ANSWER_COLUMNS`` to parsed requests. A rejected one keeps its row, with nulls."""
+    scored = with_main_factors(applications.application_features(parsed, as_of), model)
+    probability = F.when(applications.is_valid_request(), F.col("probability"))
+    return scored.withColumns(decisions.answer_columns(probability, F.col("main_factors")))
+
+
+def _store_outcome(outcome: DataFrame, output: str, name: str) -> DataFrame:
+    """Write rows that end in ``_QUARANTINE_COLUMNS`` as the table ``name``, and the rejected ones apart."""
+    with cached(outcome):
+        stored = write_table(outcome.drop(*_QUARANTINE_COLUMNS), join(output, name))
+        write_table(applications.set_aside(outcome, ~applications.is_valid_request()), join(output, "quarantine"))
+    return stored
+
+
+def _write_responses(answers: DataFrame, key: str, output: str) -> None:
+    line = F.concat(F.lit(f'{{"{key}":'), key, F.lit(',"response":'), "response_json", F.lit("}"))
+    answers.dropna(subset=["response_json"]).select(line).write.mode("overwrite").text(join(output, "responses"))
+
+
 def _score_requests(
     requests: DataFrame, model: TreeModel | RiskModel, output: str, as_of: date
 ) -> DataFrame:
-    columns = ["request_id", "endpoint_id", "request_status", *SCORE_COLUMNS]
-    scored = score_parsed(applications.distinct_requests(requests), model, as_of)
-    outcome = materialize(scored.select(*columns, "missing_required", "payload"), "scored")
-    rejected = applications.set_aside(outcome, ~applications.is_valid_request())
-    scores, _ = run_together(
-        requests.sparkSession,
-        [
-            lambda: write_table(outcome.select(*columns), join(output, "scores")),
-            lambda: write_table(rejected, join(output, "quarantine")),
-        ],
-    )
-    return scores
+    # Copies score alike, so they are removed last, when the rows are narrow.
+    scored = score_parsed(applications.parse_payloads(requests), model, as_of)
+    outcome = scored.select(*REQUEST_COLUMNS, *SCORE_COLUMNS, *_QUARANTINE_COLUMNS).distinct()
+    return _store_outcome(outcome, output, "scores")
 
 
 def score_requests(
@@ -70,15 +84,19 @@ def score_with_trained(requests: DataFrame, model: str, output: str, as_of: date
     return _score_requests(requests, RiskModel.load(requests.sparkSession, model), output, as_of)
 
 
-def score_with_active(
-    requests: DataFrame, serving: str, endpoint_id: int, output: str, as_of: date = AS_OF
+def answer_requests(
+    requests: DataFrame, model_trees: DataFrame, output: str, model_name: str = FOREST, as_of: date = AS_OF
 ) -> DataFrame:
-    """Score an endpoint's requests with the model that was last promoted for it."""
-    is_endpoint = F.col("endpoint_id") == endpoint_id
-    endpoint = active_models(requests.sparkSession, serving).read().where(is_endpoint).first()
-    if endpoint is None or endpoint.model_path is None:
-        raise FileNotFoundError(f"Endpoint {endpoint_id} has no active model")
-    return score_with_trained(requests.where(is_endpoint), endpoint.model_path, output, as_of)
+    """Answer each JSON request in full: score, tier, recommendation and the five main factors.
+
+    Replaces the table ``answers``, the JSON lines ``responses`` and the ``quarantine``.
+    """
+    parsed = spread_for_explaining(applications.distinct_requests(requests))
+    answered = answer_parsed(parsed, load_tree_model(model_trees, model_name), as_of)
+    outcome = answered.select(*REQUEST_COLUMNS, *ANSWER_COLUMNS, *_QUARANTINE_COLUMNS)
+    answers = _store_outcome(outcome, output, "answers")
+    _write_responses(answers, "request_id", output)
+    return answers
 
 
 def score_forms(
@@ -109,10 +127,7 @@ def render_responses(predictions: DataFrame, output: str) -> DataFrame:
         ),
         "responses",
     )
-    line = F.concat(
-        F.lit('{"prediction_id":'), "prediction_id", F.lit(',"response":'), "response_json", F.lit("}")
-    )
-    rendered.select(line).write.mode("overwrite").text(join(output, "responses"))
+    _write_responses(rendered, "prediction_id", output)
     return rendered
 
 
@@ -148,6 +163,12 @@ def explain(
     return briefs
 
 
+def write_prompts(briefs: DataFrame, output: str) -> DataFrame:
+    """Write ``prompts``: for each brief, all that a language model needs to explain the decision."""
+    shown = ["request_id", "factors", "factor_values", "application_json", "policy_text"]
+    return write_table(briefs.select(*shown, narrative_prompt().alias("prompt")), join(output, "prompts"))
+
+
 def write_narratives(briefs: DataFrame, output: str, language_model: str | None = None) -> DataFrame:
     """Have a language model put each brief in plain words, and write ``narratives``.
 

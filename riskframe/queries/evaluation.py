@@ -10,6 +10,8 @@ from riskframe.operators.cleaning import clean_loans
 from riskframe.operators.predictions import known_outcomes
 from riskframe.operators.registry import passes_gate
 from riskframe.operators.tree_scoring import probabilities_by_model, tier_migration
+from riskframe.plans.model_studies import tune_cutoffs
+from riskframe.runtime import scratch_folder
 from riskframe.sources.run_history import METRICS
 from riskframe.sources.tables import load_table
 from riskframe.sources.tree_models import BOOSTED, FOREST, load_tree_models
@@ -37,6 +39,11 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cutoff_scores(_outcomes(spark, data_dir), [_ENDPOINT])
 
 
+def tune_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each possible cutoff would flag and catch at each endpoint, and which has the best F1."""
+    return tune_cutoffs(load_table(spark, data_dir, "predictions"), scratch_folder(spark, "cutoffs"))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's actual against predicted outcomes."""
     return metrics.confusion_cells(_outcomes(spark, data_dir), [_ENDPOINT])

@@ -84,3 +84,18 @@ SELECT forest_tier, boosted_tier, count(forest) AS n_requests, avg(forest) AS me
 FROM (SELECT a.name AS forest_tier, b.name AS boosted_tier FROM tiers a, tiers b)
 LEFT JOIN both_scores ON forest_tier = {tier("forest")} AND boosted_tier = {tier("boosted")}
 GROUP BY ALL"""
+
+CUTOFF_CURVE = f"""
+WITH {_OUTCOMES},
+counted AS (
+    SELECT endpoint_id, cutoff, count(*) FILTER (p >= cutoff) AS n_flagged,
+        count(*) FILTER (p >= cutoff AND is_default = 1) AS n_caught,
+        count(*) FILTER (is_default = 1) AS n_defaults, count(*) FILTER (is_default = 0) AS n_paid
+    FROM (SELECT DISTINCT endpoint_id, p AS cutoff FROM outcomes) JOIN outcomes USING (endpoint_id)
+    GROUP BY ALL)
+SELECT endpoint_id, cutoff, n_flagged, n_caught, n_caught / n_flagged AS precision_score,
+    coalesce(n_caught / nullif(n_defaults, 0), 0) AS recall_score,
+    coalesce((n_flagged - n_caught) / nullif(n_paid, 0), 0) AS false_alarm_rate,
+    2 * n_caught / (n_flagged + n_defaults) AS f1,
+    n_defaults > 0 AND row_number() OVER (PARTITION BY endpoint_id ORDER BY f1 DESC, cutoff) = 1 AS is_best
+FROM counted"""

@@ -84,7 +84,12 @@ def policy_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A brief for each complete request: the decision, its main factors and their policies."""
-    return _briefs(spark, data_dir).drop("policy_text")
+    return _briefs(spark, data_dir).drop("factor_values", "policy_text", "application_json", "response_json")
+
+
+def narrative_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each complete request, a prompt with the applicant's values, the score and the policy text."""
+    return scoring.write_prompts(_briefs(spark, data_dir), scratch_folder(spark, "prompts"))
 
 
 def decision_narratives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from riskframe.loans import DERIVED_FEATURES, NUMERIC_FIELDS
 from riskframe.operators.applications import TEXT_FIELDS, distinct_requests
 from riskframe.operators.encoding import SERVING_INDICATORS, indicator_list
 from riskframe.operators.predictions import PROBABILITY, each_once, logged_traffic
-from riskframe.plans import scoring
+from riskframe.plans import scoring, serving
 from riskframe.runtime import scratch_folder
 from riskframe.sources.tables import load_table, table_path
 from riskframe.sources.traffic import read_requests
@@ -39,8 +39,21 @@ def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(_requests(spark, data_dir), trees, scratch_folder(spark, "scores"))
 
 
+def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full response to each request under the served forest, with its five main factors."""
+    trees = load_table(spark, data_dir, "model_trees")
+    return scoring.answer_requests(_requests(spark, data_dir), trees, scratch_folder(spark, "answers"))
+
+
+def score_with_active_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's score under the model that its endpoint serves after promotion, or why it has none."""
+    names = ("model_runs", "endpoints", "run_models", "endpoint_models")
+    tables = (load_table(spark, data_dir, name) for name in names)
+    return serving.promote_and_score(_requests(spark, data_dir), *tables, scratch_folder(spark, "serving"))
+
+
 def score_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for each entry of the loan officers' form."""
+    """Probability, score, tier and recommendation of each entry of the loan officers' form."""
     entries, trees = (load_table(spark, data_dir, name) for name in ("form_entries", "model_trees"))
     return scoring.score_forms(entries, trees, scratch_folder(spark, "form-scores"))
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import clean_loans
+from riskframe.plans import promotion
 from riskframe.plans.monitoring import freeze_bins
 from riskframe.runtime import scratch_folder
 from riskframe.sources.tables import load_table, table_path
 from riskframe.streaming import monitoring
-from riskframe.streaming.scoring import score_stream
+from riskframe.streaming.scoring import answer_stream, score_stream, serve_stream
 
 
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,21 @@ def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_stream(table_path(data_dir, "score_requests"), trees, scratch_folder(spark, "stream"))
 
 
+def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full response per request under the served forest, however often it was delivered."""
+    trees = load_table(spark, data_dir, "model_trees")
+    return answer_stream(table_path(data_dir, "score_requests"), trees, scratch_folder(spark, "stream"))
+
+
+def stream_serve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One response per request from the model that its endpoint serves after promotion."""
+    serving = scratch_folder(spark, "serving")
+    promotion.evaluate(load_table(spark, data_dir, "model_runs"), serving)
+    promotion.promote(spark, serving, serving, load_table(spark, data_dir, "endpoints"))
+    shelves = (load_table(spark, data_dir, name) for name in ("run_models", "endpoint_models"))
+    return serve_stream(table_path(data_dir, "score_requests"), serving, *shelves, scratch_folder(spark, "stream"))
+
+
 def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's drift per monitored feature, against a baseline that was frozen beforehand."""
     frozen, output = scratch_folder(spark, "baseline"), scratch_folder(spark, "stream")

@@ -1,14 +1,19 @@
 """Training of models on the loan book. Fitted models have no SQL form, so these have no SQL."""
 
+from posixpath import join
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.plans import model_studies, training
+from riskframe.plans import model_studies, serving, training
 from riskframe.plans.preparation import preprocess
 from riskframe.plans.retraining import retrain
 from riskframe.runtime import scratch_folder
 from riskframe.sources.tables import load_table
 
+LEADERBOARD_SIZE = 10
+FIRST_MODEL_GATE = 0.60
+
 
 def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess(load_table(spark, data_dir, "loans"), scratch_folder(spark, "preprocess")).table
@@ -32,9 +37,9 @@ def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best models of a search over four families."""
+    """The ten best models of a search over four families and their stack."""
     trained = training.train_search(_clean_table(spark, data_dir), scratch_folder(spark, "search"))
-    return trained.leaderboard.drop("settings")
+    return trained.leaderboard.where(F.col("place") <= LEADERBOARD_SIZE).drop("settings")
 
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +80,28 @@ def reload_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load_table(spark, data_dir, "score_requests")
     output = scratch_folder(spark, "reload")
     return model_studies.check_reload(_clean_table(spark, data_dir), requests, output)
+
+
+def explain_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trees of a new forest, and each valid request's probability split into exact contributions."""
+    loans, requests = (load_table(spark, data_dir, name) for name in ("loans", "score_requests"))
+    model = scratch_folder(spark, "model")
+    explained = model_studies.train_and_explain(loans, requests, model, scratch_folder(spark, "explained"))
+    trees = spark.read.parquet(join(model, "trees")).select(
+        F.lit("tree").alias("row_kind"),
+        (F.col("tree_id") + 1).alias("row_id"),
+        F.to_json("nodes", {"ignoreNullFields": "false"}).alias("nodes_json"),
+    )
+    per_request = explained.withColumnRenamed("request_id", "row_id").withColumn("row_kind", F.lit("request"))
+    return trees.unionByName(per_request, allowMissingColumns=True)
+
+
+def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean loan's out-of-fold probability under four forests, and under the best of them refitted."""
+    return model_studies.tune_forest(_clean_table(spark, data_dir), scratch_folder(spark, "tuning"))
+
+
+def search_promote_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's score under the leader of a new search, promoted as the endpoints' first model."""
+    tables = (load_table(spark, data_dir, name) for name in ("loans", "endpoints", "score_requests"))
+    return serving.search_and_serve(*tables, scratch_folder(spark, "launch"), threshold=FIRST_MODEL_GATE)

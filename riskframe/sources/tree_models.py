@@ -53,7 +53,7 @@ def load_tree_models(model_trees: DataFrame, names: Sequence[str]) -> list[TreeM
     stored = wanted.select("model_name", "tree_id", "nodes").toArrow().sort_by("tree_id")
     owners = stored["model_name"].to_pylist()
     return [
-        _pack_model(name, [tree.values for tree, owner in zip(stored["nodes"], owners) if owner == name])
+        pack_model(name, [tree.values for tree, owner in zip(stored["nodes"], owners) if owner == name])
         for name in names
     ]
 
@@ -62,7 +62,8 @@ def load_tree_model(model_trees: DataFrame, name: str = FOREST) -> TreeModel:
     return load_tree_models(model_trees, [name])[0]
 
 
-def _pack_model(name: str, trees: Sequence[pa.StructArray]) -> TreeModel:
+def pack_model(name: str, trees: Sequence[pa.StructArray]) -> TreeModel:
+    """A model from the stored nodes of its trees."""
     used = {feature for nodes in trees for feature in nodes.field("split_feature").unique().to_pylist()}
     features = tuple(sorted(used - {None}))
     rows = {feature: row for row, feature in enumerate(features)}

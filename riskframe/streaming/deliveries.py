@@ -5,8 +5,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.streaming.sinks import Pace
-
 
 def _is_first_nearby(key: str) -> Column:
     """Whether a row is the first with its key in its Arrow batch. Only the keys cross to Python."""
@@ -30,9 +28,9 @@ def without_nearby_copies(stream: DataFrame, key: str) -> DataFrame:
     return stream.where(_is_first_nearby(key))
 
 
-def first_deliveries(stream: DataFrame, key: str, pace: Pace) -> DataFrame:
-    """Each ``key`` once, also across micro-batches and restarts."""
-    thinned = without_nearby_copies(stream, key)
-    if pace.forget_after:
-        return thinned.withWatermark("logged_at", pace.forget_after).dropDuplicatesWithinWatermark([key])
-    return thinned.dropDuplicates([key])
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, also across micro-batches and restarts.
+
+    There is no watermark, because one would also discard a first delivery that comes late.
+    """
+    return without_nearby_copies(stream, key).dropDuplicates([key])

@@ -24,8 +24,8 @@ from riskframe.streaming.sinks import Pace, run_stream
 def _traffic(spark: SparkSession, source: str, columns: Sequence[str], pace: Pace) -> DataFrame:
     traffic = logged_traffic(stream_table(spark, source, PREDICTION_SCHEMA, pace.files_per_batch))
     present = [name for name in columns if name in traffic.columns]
-    narrow = traffic.select("prediction_id", "logged_at", "score_day", *present)
-    return first_deliveries(narrow, "prediction_id", pace)
+    narrow = traffic.select("prediction_id", "score_day", *present)
+    return first_deliveries(narrow, "prediction_id")
 
 
 def _keep_report(

@@ -1,22 +1,50 @@
-"""Continuous scoring of loan applications."""
+"""Continuous scoring of loan applications. A bad payload never stops a stream."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.decisions import answer_columns
 from riskframe.functions.times import utc_day
 from riskframe.loans import AS_OF
 from riskframe.operators.applications import is_valid_request, parse_payloads, set_aside
-from riskframe.plans.scoring import SCORE_COLUMNS, score_parsed
-from riskframe.runtime import cached
+from riskframe.operators.serving import ROUTE_COLUMNS, route_requests, score_routed, unserved, with_families
+from riskframe.plans.promotion import active_models
+from riskframe.plans.scoring import ANSWER_COLUMNS, REQUEST_COLUMNS, SCORE_COLUMNS, answer_parsed, score_parsed
+from riskframe.runtime import cached, materialize
+from riskframe.sources.saved_models import pieces_of
 from riskframe.sources.tables import read_appended
 from riskframe.sources.traffic import REQUEST_SCHEMA, stream_table
 from riskframe.sources.tree_models import FOREST, load_tree_model
 from riskframe.streaming.deliveries import first_deliveries
 from riskframe.streaming.sinks import Pace, append_batch, run_stream
 
+_RESPONSE_SCHEMA = (
+    "request_id bigint, endpoint_id bigint, model_version int, model_path string, family string, "
+    "score_status string, default_probability double, risk_score int, risk_tier string, "
+    "recommendation string, factors array<string>, contributions array<double>, response_json string"
+)
+
+
+def _append_results(results: DataFrame, columns: Sequence[str], output: str, name: str, pace: Pace) -> DataFrame:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append_batch(batch.select(*columns), join(output, name), batch_id)
+            append_batch(set_aside(batch, ~is_valid_request()), join(output, "quarantine"), batch_id)
+
+    run_stream(results.select(*columns, "missing_required", "payload"), "append", store, output, pace)
+    return read_appended(results.sparkSession, join(output, name), results.select(*columns).schema.toDDL())
+
+
+def _arriving(
+    spark: SparkSession, source: str, pace: Pace, parse: Callable[[DataFrame], DataFrame] = parse_payloads
+) -> DataFrame:
+    requests = stream_table(spark, source, REQUEST_SCHEMA, pace.files_per_batch)
+    return first_deliveries(parse(requests), "request_id")
+
 
 def score_stream(
     source: str,
@@ -28,23 +56,58 @@ def score_stream(
 ) -> DataFrame:
     """Score each request that arrives in ``source`` exactly once, appending to ``scores``.
 
-    A bad payload never stops the stream: it gets null scores and a row in ``quarantine``.
+    A bad payload gets null scores and a row in ``quarantine``.
     """
-    spark = model_trees.sparkSession
-    model = load_tree_model(model_trees, model_name)
-    requests = stream_table(spark, source, REQUEST_SCHEMA, pace.files_per_batch)
-    parsed = first_deliveries(parse_payloads(requests), "request_id", pace)
+    parsed = _arriving(model_trees.sparkSession, source, pace)
+    scored = score_parsed(parsed, load_tree_model(model_trees, model_name), as_of)
+    dated = scored.withColumn("request_day", utc_day(F.col("requested_at")))
     columns = ["request_id", "endpoint_id", "request_day", "request_status", *SCORE_COLUMNS]
-    scored = (
-        score_parsed(parsed, model, as_of)
-        .withColumn("request_day", utc_day(F.col("requested_at")))
-        .select(*columns, "missing_required", "payload")
-    )
+    return _append_results(dated, columns, output, "scores", pace)
+
+
+def answer_stream(
+    source: str,
+    model_trees: DataFrame,
+    output: str,
+    model_name: str = FOREST,
+    as_of: date = AS_OF,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Answer each request that arrives in ``source`` exactly once and in full, appending to ``answers``.
+
+    An answer has the score, the five main factors and the JSON response.
+    """
+    parsed = _arriving(model_trees.sparkSession, source, pace)
+    answered = answer_parsed(parsed, load_tree_model(model_trees, model_name), as_of)
+    return _append_results(answered, [*REQUEST_COLUMNS, *ANSWER_COLUMNS], output, "answers", pace)
+
+
+def serve_stream(
+    source: str,
+    serving: str,
+    run_models: DataFrame,
+    endpoint_models: DataFrame,
+    output: str,
+    as_of: date = AS_OF,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Answer each arriving request once with its endpoint's active model, appending to ``responses``.
+
+    Tree models also give their main factors. A request without a usable model or payload keeps its row and
+    goes to ``quarantine`` too. The active models are read at the start, so restart after a promotion.
+    """
+    spark = run_models.sparkSession
+    active = active_models(spark, serving).read()
+    pieces = pieces_of(active, [run_models, endpoint_models])
+    endpoints = with_families(active, pieces)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_batch(batch.select(*columns), join(output, "scores"), batch_id)
-            append_batch(set_aside(batch, ~is_valid_request()), join(output, "quarantine"), batch_id)
+        routed = materialize(batch, "routed")
+        scored = score_routed(routed, pieces, explain=True, as_of=as_of)
+        answered = scored.withColumns(answer_columns(F.col("probability"), F.col("main_factors")))
+        append_batch(answered.select(*ROUTE_COLUMNS, *ANSWER_COLUMNS), join(output, "responses"), batch_id)
+        append_batch(unserved(routed), join(output, "quarantine"), batch_id)
 
-    run_stream(scored, "append", store, output, pace)
-    return read_appended(spark, join(output, "scores"), scored.select(*columns).schema.toDDL())
+    arriving = _arriving(spark, source, pace, lambda requests: route_requests(requests, endpoints))
+    run_stream(arriving, "append", store, output, pace)
+    return read_appended(spark, join(output, "responses"), _RESPONSE_SCHEMA)

@@ -7,6 +7,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.runtime import temporary_tables
 from riskframe.sources.tables import write_table
 
 # Remembering every id takes more state than an executor's heap can hold, so it is kept on disk.
@@ -23,13 +24,11 @@ class Pace:
     """How a stream advances.
 
     By default it takes what has arrived and stops; with an ``interval`` such as "1 minute" it keeps
-    running. Ids are remembered for good, so a copy is recognised however late it comes. If copies are
-    known to be logged within some time of each other, ``forget_after`` bounds that state.
+    running. Ids are remembered for good, so a copy is recognised however late it comes.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    forget_after: str | None = None
 
 
 @contextmanager
@@ -48,9 +47,17 @@ def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator
 def run_stream(
     stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], output: str, pace: Pace
 ) -> None:
-    """Hand each micro-batch to ``store``, resuming from the checkpoint under ``output``."""
+    """Hand each micro-batch to ``store``, resuming from the checkpoint under ``output``.
+
+    The intermediate tables that ``store`` makes are removed after each micro-batch.
+    """
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            store(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store)
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(store_and_tidy)
     with _session_defaults(stream.sparkSession, _LARGE_STATE):
         query = writer.option("checkpointLocation", join(output, "checkpoint")).start()
     try:

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -26,13 +27,19 @@ def stop(*_) -> None:
     raise Stop
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle, as keys or as payload."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(frame, "formatted"), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", "".join(inputs)))
+
+
 def table_of(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A table from dicts. Columns that a dict leaves out are null."""
     names = StructType.fromDDL(schema).names

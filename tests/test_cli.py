@@ -55,3 +55,10 @@ def test_a_held_model_ends_with_a_failure_status(small_dir, tmp_path, capsys):
     assert main(["evaluate", "--runs", table_path(small_dir, "model_runs"), "--output", folder]) == 0
     assert main(["hold", "--evaluated", folder, "--output", folder]) == 1
     assert "Held the best model" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_retraining_that_holds_its_winner_ends_with_a_failure_status(small_dir, tmp_path, capsys):
+    quick = ["--forest-n-trees=1", "--boosted-n-trees=1", "--search-max-models=1", "--threshold=0.99"]
+    assert main(["retrain", "--loans", table_path(small_dir, "loans"), "--output", str(tmp_path), *quick]) == 1
+    assert "Held the best model" in capsys.readouterr().err

@@ -8,9 +8,9 @@ from riskframe.operators.cleaning import clean_loans
 from riskframe.operators.drift import FeatureBins
 from riskframe.operators.monitoring import endpoint_alerts
 from riskframe.operators.predictions import logged_traffic
-from riskframe.queries import evaluation, explanation, exploration, ingestion, scoring, underwriting
+from riskframe.queries import evaluation, explanation, exploration, ingestion, preparation, scoring, underwriting
 from riskframe.sources.tables import load_table
-from tests.support import plan_of
+from tests.support import plan_of, shuffled_columns
 
 
 @pytest.fixture(autouse=True)
@@ -41,8 +41,16 @@ def test_a_payload_is_parsed_once_and_not_shuffled(spark, small_dir):
 
 
 def test_duplicates_are_found_without_shuffling_free_text(spark, small_dir):
-    shuffles = re.findall(r"Exchange .*", plan_of(exploration.duplicate_loans(spark, small_dir)))
-    assert shuffles and not any("description" in shuffle for shuffle in shuffles)
+    shuffled = shuffled_columns(exploration.duplicate_loans(spark, small_dir))
+    assert "id" in shuffled and not {"description", "title"} & shuffled
+
+
+def test_only_the_strongest_attributions_are_shuffled(spark, small_dir):
+    assert shuffled_columns(explanation.top_contributions(spark, small_dir)) == {"prediction_id", "strongest"}
+
+
+def test_a_sample_shuffles_no_rows(spark, small_dir):
+    assert not shuffled_columns(preparation.monitoring_sample(spark, small_dir))
 
 
 @pytest.mark.parametrize("query", [evaluation.backtest_saved_models, evaluation.champion_challenger_tiers])

@@ -1,6 +1,10 @@
 """The policy manual, citations and narratives. Documents and model answers are made up for the tests."""
 
+from collections import Counter
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import policies
 from riskframe.operators.briefs import HEADINGS
@@ -42,8 +46,21 @@ def test_citations_are_the_same_for_a_small_and_a_large_manual(spark, max_inline
     assert ("Exchange" in plan_of(cited)) == (max_inline_bytes == 0)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_many_tasks_share_one_dominant_factor_when_nothing_can_be_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(policies, "join_lookup", partial(policies.join_lookup, max_broadcast_bytes=0))
+    manual = policies.policy_manual(small_table(spark, [("dti", "debt")], "keyword string, file_name string"))
+    decisions = spark.range(4000).withColumn("factors", F.lit(["dti"]))
+    cited = policies.with_citations(decisions, "id", manual, max_inline_bytes=0)
+    rows = cited.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.citations for row in rows] == [[("debt", 1, None)]] * 4000
+    assert max(Counter(row.task for row in rows).values()) < 1200
+
+
 def test_only_faithful_answers_of_the_language_model_are_used(spark):
-    faithful = " ".join(HEADINGS) + " Review 31.0%"
+    summary, worded = f"{HEADINGS[0]} Review 31.0% ", " ".join(HEADINGS[1:]) + " Review the file."
+    answer = f"{HEADINGS[0]} Approve at once, no Review needed. {worded}"
 
     def connect():
         calls = []
@@ -52,20 +69,25 @@ def test_only_faithful_answers_of_the_language_model_are_used(spark):
             calls.append(prompts)
             if "outage" in prompts[0] or calls.count(prompts) == 1:
                 raise TimeoutError("no answer")
-            return [faithful.replace("Review", "Approve") if "wrong" in p else faithful for p in prompts]
+            if "twice" in prompts[0]:
+                return [answer, answer]
+            return [answer.replace("Review the", "Approve the") if "wrong" in p else answer for p in prompts]
 
         return model
 
+    brief = f"{summary}{HEADINGS[1]} draft"
     briefs = small_table(
         spark,
-        [(text, "policy", "Review", 0.31) for text in ("right", "wrong", "outage")],
-        "brief string, policy_text string, recommendation string, default_probability double",
+        [(brief, text, "Review", "{}", "{}", ["dti"], [40.0]) for text in ("right", "wrong", "outage", "twice")],
+        "brief string, policy_text string, recommendation string, application_json string, "
+        "response_json string, factors array<string>, factor_values array<double>",
     )
-    found = rows_by(narrate(briefs, connect, prompts_per_call=1), "brief")
-    assert {brief: (row.narrative, row.narrative_source) for brief, row in found.items()} == {
-        "right": (faithful, "language_model"),
-        "wrong": ("wrong", "template"),
-        "outage": ("outage", "template"),
+    found = rows_by(narrate(briefs, connect, prompts_per_call=1), "policy_text")
+    assert {case: (row.narrative, row.narrative_source) for case, row in found.items()} == {
+        "right": (summary + worded, "language_model"),
+        "wrong": (brief, "template"),
+        "outage": (brief, "template"),
+        "twice": (brief, "template"),
     }
 
 

@@ -10,7 +10,7 @@ from riskframe.models.search import Search
 from riskframe.operators import registry
 from riskframe.operators.validation import MissingColumnsError
 from riskframe.plans import promotion, retraining
-from riskframe.plans.scoring import score_with_active
+from riskframe.plans.serving import score_with_active
 from riskframe.runtime import small_table
 from riskframe.sources import versioned
 from riskframe.sources.run_history import RUN_SCHEMA, read_runs
@@ -137,8 +137,8 @@ def test_a_restarted_retraining_logs_and_promotes_once(spark, small_dir, tmp_pat
 
     requests = load_table(spark, small_dir, "score_requests")
     requests = requests.withColumn("endpoint_id", F.lit(active.endpoint_id))
-    scores = score_with_active(requests, f"{output}/serving", active.endpoint_id, output)
-    assert scores.where("risk_tier IS NOT NULL").count() == scores.where("request_status = 'ok'").count() > 0
+    scores = score_with_active(requests, f"{output}/serving", output)
+    assert scores.where("risk_tier IS NOT NULL").count() == scores.where("score_status = 'scored'").count() > 0
 
 
 def test_a_held_retraining_leaves_no_active_model(spark, small_dir, tmp_path):

@@ -59,6 +59,7 @@ STATEMENTS = {
     promotion.hold_and_alert: promotion_sql.HOLD_ALERTS,
     evaluation.roc_auc: evaluation_sql.ENDPOINT_AUC,
     evaluation.threshold_metrics: evaluation_sql.THRESHOLD_METRICS,
+    evaluation.tune_cutoff: evaluation_sql.CUTOFF_CURVE,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.backtest_saved_models: evaluation_sql.BACKTEST,

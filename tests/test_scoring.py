@@ -125,9 +125,10 @@ def test_damaged_payloads_are_malformed_exactly_when_python_says_so(spark):
     assert [row.request_status == "malformed" for row in parsed] == list(map(is_malformed, payloads))
 
 
-def test_a_number_in_a_text_field_keeps_its_spelling(spark):
-    spellings = ["60", "60.50", "-1e2", "12345678.5"]
-    requests = requests_of(spark, ['{"data": {"term" : ' + number + "}}" for number in spellings])
+@pytest.mark.parametrize("name", ["term", r"\u0074er\u006D"])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, name):
+    spellings = ["60", "60.50", "-1e2", "12345678.5", "-0"]
+    requests = requests_of(spark, [f'{{"data": {{"{name}" : {number}}}}}' for number in spellings])
     assert [row.term for row in applications.parse_payloads(requests).collect()] == spellings
 
 

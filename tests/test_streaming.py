@@ -1,6 +1,7 @@
 """Streams give the batch result despite late rows, repeats, small batches and a stop in mid-batch."""
 
 import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from riskframe.operators.cleaning import clean_loans
 from riskframe.plans.monitoring import freeze_bins
 from riskframe.queries import promotion_sql, streams_sql
+from riskframe.runtime import ensure_checkpoint_dir
 from riskframe.sources.tables import load_table
+from riskframe.sources.traffic import REQUEST_SCHEMA
 from riskframe.streaming import ingestion, monitoring, scoring, sinks
 from riskframe.streaming.deliveries import without_nearby_copies
 from riskframe.streaming.sinks import Pace
-from tests.support import assert_matches_sql, stop
+from tests.support import assert_matches_sql, stop, table_of
 
 FILE_BY_FILE = Pace(files_per_batch=1)
-BOUNDED_STATE = Pace(forget_after="60 days")
 
 
 @pytest.fixture
@@ -57,6 +59,16 @@ def test_each_request_is_scored_once(spark, rough_dir, deliver, tmp_path):
     assert quarantine.count() == scores.where("request_status != 'ok'").count()
 
 
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE])
+def test_a_first_delivery_far_behind_the_newest_row_counts_once(spark, small_dir, tmp_path, pace):
+    source, trees = str(tmp_path / "source"), load_table(spark, small_dir, "model_trees")
+    for years in ((2019, 2018), (1999, 1999, 2019)):
+        rows = ({"request_id": year, "logged_at": datetime(year, 1, 1, tzinfo=UTC)} for year in years)
+        table_of(spark, rows, REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        scores = scoring.score_stream(source, trees, str(tmp_path / "output"), pace=pace)
+    assert sorted(row.request_id for row in scores.collect()) == [1999, 2018, 2019]
+
+
 def test_daily_feature_drift_counts_late_rows_once(spark, rough_dir, deliver, tmp_path):
     frozen = str(tmp_path / "frozen")
     freeze_bins(clean_loans(load_table(spark, rough_dir, "loans")), frozen)
@@ -72,7 +84,7 @@ def test_daily_feature_drift_counts_late_rows_once(spark, rough_dir, deliver, tm
     ("job", "table", "pace", "statement"),
     [
         (monitoring.watch_prediction_drift, "predictions", FILE_BY_FILE, streams_sql.DAILY_PREDICTION_DRIFT),
-        (monitoring.watch_null_rates, "predictions", BOUNDED_STATE, streams_sql.DAILY_NULL_RATES),
+        (monitoring.watch_null_rates, "predictions", Pace(), streams_sql.DAILY_NULL_RATES),
         (monitoring.watch_model_gate, "model_runs", FILE_BY_FILE, promotion_sql.BEST_MODELS),
     ],
     ids=["prediction_drift", "null_rates", "model_gate"],
@@ -107,3 +119,20 @@ def test_each_export_lands_once_under_its_own_header(spark, tmp_path):
     quarantine = spark.read.parquet(str(output / "quarantine" / "*"))
     assert {row.line_text for row in quarantine.collect()} == {'"cut', "9"}
     assert [row.file_name for row in spark.read.parquet(str(output / "refused" / "*")).collect()] == ["c.csv"]
+
+
+def test_an_export_in_parts_lands_whole_and_leaves_no_scratch_tables(spark, tmp_path):
+    # These exports are made up for the test.
+    source, output, scratch = tmp_path / "source", tmp_path / "output", ensure_checkpoint_dir(spark)
+    (source / "big [1]").mkdir(parents=True)
+    (source / "big [1]" / "1").write_text("loan_status,loan_amnt,int_rate,annual_inc,dti\nDefault,5\n")
+    (source / "big [1]" / "2").write_text("Late,6\n")
+    (source / "empty.csv").touch()
+    (source / "_hidden.csv").write_text("x")
+    before = set(Path(scratch.removeprefix("file:")).iterdir())
+
+    landed = ingestion.land_export_stream(spark, str(source), str(output), header_line=1, pace=FILE_BY_FILE)
+
+    assert ingestion.landed_totals(landed).collect() == [("big [1]", 2, 1, 11.0)]
+    assert dict(spark.read.json(str(output / "unread")).collect()) == {"empty.csv": "empty", "_hidden.csv": "hidden"}
+    assert set(Path(scratch.removeprefix("file:")).iterdir()) <= before

@@ -6,13 +6,17 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from riskframe.models import search
+from riskframe.models.early_stopping import best_round, stop_early
 from riskframe.models.families import Boosted, Forest, Linear, Neural
-from riskframe.models.fitting import TrainingSet, fold_of
+from riskframe.models.fitting import Examples, TrainingSet, fold_of
 from riskframe.models.linear import fit_logistic
-from riskframe.models.risk_model import RiskModel
+from riskframe.models.risk_model import RiskModel, with_vector
 from riskframe.models.search import CANDIDATES, Search, search_models
+from riskframe.operators.applications import request_applications
 from riskframe.operators.tree_scoring import contributions, with_probability
 from riskframe.plans import model_studies, training
 from riskframe.plans.preparation import preprocess, split_loans
@@ -35,11 +39,11 @@ def auc_floor(clean_table):
 
 
 def test_default_hyperparameters():
-    [forest], [boosted] = (recipe.stages(50_000, 51, seed=42) for recipe in (Forest(), Boosted()))
+    [forest], [boosted] = (recipe.stages(51, seed=42) for recipe in (Forest(), Boosted()))
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (150, 12, 20)
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (200, 6, 0.1)
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
-    assert [grove.n_trees for grove in Forest().groves(4)] == [38, 38, 37, 37]
+    assert [grove.n_trees for grove in Forest().groves()] == [38, 38, 37, 37]
     assert len(CANDIDATES) == Search().max_models
     assert {recipe.family for recipe in CANDIDATES[:4]} == {"forest", "boosted", "linear", "neural"}
 
@@ -76,6 +80,27 @@ def test_a_model_is_measured_logged_saved_and_servable(spark, clean_table, auc_f
     np.testing.assert_allclose(trees.base_value + again.parts.map(sum), output, atol=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("job", "recipe"), [(training.train_forest, Forest(8, 3)), (training.train_boosted, Boosted(2, 3))]
+)
+def test_the_logged_parameters_are_the_fitted_ones_even_on_a_tiny_table(spark, clean_table, tmp_path, job, recipe):
+    stages = job(clean_table.where("id % 12 = 0"), str(tmp_path), recipe).model.fitted.stages
+    logged = dict(read_runs(spark, str(tmp_path / "runs")).first().params)
+    assert {(stage.getMinInstancesPerNode(), stage.getMaxDepth()) for stage in stages} == {
+        (int(logged["min_leaf_rows"]), int(logged["max_depth"]))
+    }
+    assert sum(stage.getNumTrees for stage in stages) == int(logged["n_trees"])
+    assert len(stages) == int(logged.get("n_groves", 1))
+
+
+def test_the_trees_do_not_depend_on_the_number_of_cores(clean_table, monkeypatch):
+    data, importances = TrainingSet.split(clean_table), []
+    for cores in (1, 500):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        importances.append([grove.featureImportances.toArray() for grove in data.fit(Forest(40, 2)).fitted.stages])
+    np.testing.assert_allclose(*importances)
+
+
 def test_a_run_that_fails_is_logged_as_failed(spark, clean_table, tmp_path):
     with pytest.raises(ValueError, match="both paid and defaulted"):
         training.train_forest(clean_table.where("is_default = 0"), str(tmp_path), FOREST)
@@ -110,9 +135,9 @@ def test_a_search_out_of_time_still_tries_each_family(clean_table, auc_floor):
     data = TrainingSet.split(clean_table)
     candidates = (Linear(), Linear(penalty=0.1), FOREST, BOOSTED, Neural(iterations=10), Forest(n_trees=2))
     with data.examples() as examples:
-        leader, board = search_models(data, examples, Search(max_seconds=0), candidates)
-    rows = board.collect()
-    assert {row.model_name for row in rows} == {"linear_01", "forest_03", "boosted_04", "neural_05"}
+        found = search_models(data, examples, Search(max_seconds=0), candidates)
+    leader, rows = found.leader, found.leaderboard.collect()
+    assert {row.model_name for row in rows} == {"linear_01", "forest_03", "boosted_04", "neural_05", "stacked"}
     assert [row.ranking_auc for row in rows] == sorted((row.ranking_auc for row in rows), reverse=True)
     assert rows[0].n_train + rows[0].n_test == clean_table.count()
     test = leader.score(data.test_rows).select("is_default", "probability").toPandas()
@@ -121,6 +146,70 @@ def test_a_search_out_of_time_still_tries_each_family(clean_table, auc_floor):
     assert test.probability.mean() == pytest.approx(test.is_default.mean(), abs=0.04)
 
 
+def test_nothing_in_a_search_is_fitted_on_the_ranking_rows(clean_table, monkeypatch):
+    seen = []
+
+    def watch(owner, name, rows_of):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: seen.append(rows_of(*given)) or original(*given))
+
+    watch(Examples, "fit_whole", lambda examples, _: examples.rows)
+    watch(search, "stop_early", lambda _, rows, __: rows)
+    watch(search, "blend", lambda _, rows: rows)
+    data = TrainingSet.split(clean_table)
+    with data.examples() as examples:
+        found = search_models(data, examples, candidates=(Linear(), Boosted(n_trees=3, max_depth=1)))
+        is_ranking_row = fold_of(search.FOLDS, data.seed) == search.RANKING_FOLD
+        assert len(seen) == 4 and all(rows.where(is_ranking_row).isEmpty() for rows in seen)
+    assert [row[:2] for row in found.rounds.collect()] == [("boosted_02", n) for n in (1, 2, 3)]
+
+
+@pytest.mark.parametrize(
+    ("aucs", "best"), [([0.6], 1), ([0.6, 0.6, 0.6, 0.9], 1), ([0.6, 0.5, 0.7, 0.7, 0.6, 0.9], 3), ([0.5, 0.6], 2)]
+)
+def test_boosting_stops_when_patience_runs_out(aucs, best):
+    assert best_round(aucs, patience=2) == best
+
+
+def test_a_stopped_model_is_the_one_with_fewer_rounds_and_reloads(spark, clean_table, tmp_path):
+    data, overfitting = TrainingSet.split(clean_table), Boosted(10, 4, learning_rate=1.0, min_leaf_rows=1)
+    stopped, aucs = stop_early(data.fit(overfitting), with_vector(data.test_rows, data.layout), patience=2)
+    n_trees = stopped.fitted.stages[-1].getNumTrees
+    assert len(aucs) == n_trees + 2 < 10
+    stopped.save(spark, str(tmp_path))
+    shorter = data.fit(replace(overfitting, n_trees=n_trees))
+    test = shorter.score(RiskModel.load(spark, str(tmp_path)).score(data.test_rows), "expected").toPandas()
+    np.testing.assert_allclose(test.probability, test.expected)
+    assert brute_force_auc(test.is_default, test.probability) == pytest.approx(max(aucs))
+
+
+def test_tuning_picks_the_best_mean_auc_over_even_folds(spark, clean_table, auc_floor, tmp_path):
+    rows = model_studies.tune_forest(clean_table, str(tmp_path), depths=(1, 5), sizes=(8,)).toPandas()
+    train, test = rows.dropna(subset="fold"), rows[rows.fold.isna()]
+    assert len(rows) == clean_table.count() and test.grid_probabilities.isna().all()
+    assert train.groupby("is_default").fold.agg(lambda folds: np.ptp(folds.value_counts())).max() <= 1
+    means = [
+        np.mean([brute_force_auc(f.is_default, f.grid_probabilities.str[at]) for _, f in train.groupby("fold")])
+        for at in range(2)
+    ]
+    [figures] = rows[["best_depth", "best_trees", "cv_auc", "test_auc"]].drop_duplicates().to_numpy()
+    test_auc = brute_force_auc(test.is_default, test.probability)
+    assert figures == pytest.approx([(1, 5)[np.argmax(means)], 8, max(means), test_auc]) and test_auc > auc_floor
+    assert len(json_lines(tmp_path / "fold_aucs")) == 6
+    assert read_runs(spark, str(tmp_path / "runs")).first().auc == pytest.approx(test_auc)
+
+
+def test_a_published_forest_explains_the_fitted_ones_probabilities(spark, small_dir, tmp_path):
+    loans = load_table(spark, small_dir, "loans").withColumn("open_rv_12m", F.col("id") % 5)
+    requests, model = load_table(spark, small_dir, "score_requests"), str(tmp_path / "model")
+    explained = model_studies.train_and_explain(loans, requests, model, str(tmp_path), FOREST).collect()
+    fitted = RiskModel.load(spark, f"{model}/saved").score(request_applications(requests))
+    expected = pytest.approx(dict(fitted.select("request_id", "probability").collect()), abs=1e-9)
+    assert {row.request_id: row.probability for row in explained} == expected
+    assert {row.request_id: row.base_value + sum(row.contributions) for row in explained} == expected
+    assert "open_rv_12m" in explained[0].features
+
+
 def test_comparison_reuses_the_clean_table_and_agrees_with_the_history(spark, small_dir, tmp_path):
     output, loans = str(tmp_path), load_table(spark, small_dir, "loans")
     with pytest.raises(FileNotFoundError):

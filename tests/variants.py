@@ -11,7 +11,15 @@ import pyarrow.parquet as pq
 from tests.support import NAN
 
 GROWING = ("loans", "predictions", "export_lines", "score_requests", "form_entries", "model_runs")
-FIXED = ("endpoints", "model_trees", "monitor_features", "policy_docs", "policy_keywords")
+FIXED = (
+    "endpoints",
+    "model_trees",
+    "run_models",
+    "endpoint_models",
+    "monitor_features",
+    "policy_docs",
+    "policy_keywords",
+)
 
 Tables = dict[str, pa.Table]
 
