@@ -1,9 +1,9 @@
 """The best segmentation of words into pieces: a lattice made by a join, and Viterbi as a fold.
 
-A path's weight is an array, and arrays compare element by element. Under a unigram model it holds the sum
-of the pieces' log-probabilities. Under a byte-pair model it holds the priorities of all merges inside the
-pieces, highest first. Greedy merging takes the highest merge that is still possible, so its outcome is the
-path whose array is greatest, and the same fold finds it exactly.
+A path is one array: its weight, followed by very low entries that record its pieces. Arrays compare element
+by element. Under a unigram model the weight is the sum of the pieces' log-probabilities. Under a byte-pair
+model it is the priorities of all merges inside the pieces, highest first. Greedy merging takes the highest
+merge that is still possible, so its outcome is the greatest path, and the same fold finds it exactly.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,16 +16,19 @@ from riskframe.functions.columns import constant
 from riskframe.llm.pieces import PLACE_STEP, PieceModel
 from riskframe.runtime import full_width, small_table
 
-MAX_PIECES = 1_000_000
+MAX_PIECES = 1 << 20
+_MAX_CHARACTER_BYTES = 4
+# A piece is recorded as this value less its id. Multiples of MAX_PIECES below that keep pieces in order.
+_RECORD = -(1 << 60)
 
 
 @dataclass(frozen=True)
 class PieceTable:
     """Rows of (piece, id, weight), and what becomes of a character that is no piece."""
 
-    rows: Sequence[tuple[str, int, list[float]]]
+    rows: Sequence[tuple[str, int, list[int]]]
     merges_pairs: bool
-    unknown_weight: list[float]
+    unknown_weight: list[int]
     unknown_id: int
     byte_ids: list[int] | None = None
 
@@ -34,65 +37,78 @@ class PieceTable:
         unknown = model.unknown_weight, model.processor.unk_id()
         return cls(model.weighted_pieces(), model.merges_pairs, *unknown, model.byte_ids)
 
-    def fallback_ids(self, character: Column) -> Column:
+    @property
+    def longest(self) -> int:
+        return max(len(piece) for piece, _, _ in self.rows)
+
+    def fallback(self, character: Column) -> Column:
+        """The step for a character that is no piece."""
+        weight = constant(self.unknown_weight, "array<long>")
         if not self.byte_ids:
-            return F.array(F.lit(self.unknown_id))
-        byte_ids = constant(self.byte_ids, "array<int>")
-        in_hex = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-        return F.transform(in_hex, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+            return F.array_append(weight, _RECORD - self.unknown_id)
+        byte_ids = constant(self.byte_ids, "array<long>")
+        records = []
+        for place in range(_MAX_CHARACTER_BYTES):
+            byte = F.conv(F.substring(F.hex(character), 2 * place + 1, 2), 16, 10).cast("int")
+            records.append(_RECORD - place * MAX_PIECES - byte_ids[byte])
+        return F.concat(weight, F.slice(F.array(*records), 1, F.octet_length(character)))
+
+    def place(self, step: Column, start: Column) -> Column:
+        """Move a step to where it starts in its word. Among equal merges the leftmost comes first."""
+        if not self.merges_pairs:
+            return step
+        moved = (F.get(step, at) - start * PLACE_STEP for at in range(max(self.longest, _MAX_CHARACTER_BYTES)))
+        return F.slice(F.array(*moved), 1, F.size(step))
 
-    def extend(self, weight: Column, edge: Column) -> Column:
-        """The weight of a path after one more edge."""
+    def extend(self, path: Column, step: Column, has_merges: bool) -> Column:
+        """The path after one more step."""
         if not self.merges_pairs:
-            return F.array(weight[0] + edge.weight[0])
-        placed = F.transform(edge.weight, lambda priority: priority - (edge.end - edge.length) * PLACE_STEP)
-        return F.when(edge.length == 1, weight).otherwise(F.sort_array(F.concat(weight, placed), asc=False))
+            records = (F.slice(entries, 2, F.size(entries)) for entries in (path, step))
+            return F.concat(F.array(path[0] + step[0]), *records)
+        return F.sort_array(F.concat(path, step), asc=False) if has_merges else F.concat(path, step)
 
 
 def _edges(words: DataFrame, table: PieceTable) -> DataFrame:
     """A row for each substring that is a piece, and for each single character."""
-    if len(table.rows) > MAX_PIECES:
+    if max(n for _, n, _ in table.rows) >= MAX_PIECES:
         raise ValueError(f"Found more than {MAX_PIECES:,} pieces")
-    pieces = small_table(words.sparkSession, table.rows, "piece string, id int, weight array<double>")
-    longest = max(len(piece) for piece, _, _ in table.rows)
-    end, length = F.col("end"), F.col("length")
-    substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
-        .withColumn("piece", F.col("word").substr(end - length + 1, length))
+    steps = [(piece, [*weight, _RECORD - n]) for piece, n, weight in table.rows]
+    pieces = small_table(words.sparkSession, steps, "piece string, step array<long>")
+    last, back = F.col("last"), F.col("back")
+    matched = (
+        words.withColumn("last", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(table.longest - 1)))))
+        .withColumn("piece", F.col("word").substr(last - back + 1, back + 1))
+        .join(F.broadcast(pieces), "piece", "left")
+        .where(F.col("step").isNotNull() | (back == 0))
+        .withColumn("step", F.coalesce("step", table.fallback(F.col("piece"))))
     )
-    known = F.col("id").isNotNull()
-    ids = F.when(known, F.array("id")).otherwise(table.fallback_ids(F.col("piece")))
-    weight = F.coalesce("weight", constant(table.unknown_weight, "array<double>"))
-    matched = substrings.join(F.broadcast(pieces), "piece", "left").where(known | (length == 1))
-    return matched.select("word", F.struct(end, length, weight.alias("weight"), ids.alias("ids")).alias("edge"))
+    step = table.place(F.col("step"), (last - back).cast("long"))
+    return matched.select("word", F.struct(last, back, step.alias("step")).alias("edge"))
 
 
-def _viterbi(edges: Column, extend: Callable[[Column, Column], Column]) -> Column:
-    """Fold edges, ordered by end and length, into the ids of the best path.
+def _viterbi(edges: Column, extend: Callable[[Column, Column, bool], Column]) -> Column:
+    """Fold edges, ordered by their last character and by how far they reach back, into the best path's ids.
 
-    The state is the best path so far to the current end, and the best paths to the ends before it. An edge
-    of one character is the first to reach a new end.
+    The state is the best path so far to the current character, and the best paths to those before it, the
+    nearest first. An edge of one character is the first to reach a new one.
     """
-    path = "struct<weight: array<double>, ids: array<int>>"
-    start = constant({"best": {"weight": [], "ids": []}, "before": []}, f"best {path}, before array<{path}>")
-
-    def follow(source: Column, edge: Column) -> Column:
-        return F.struct(extend(source.weight, edge).alias("weight"), F.concat(source.ids, edge.ids).alias("ids"))
 
     def state(best: Column, before: Column) -> Column:
         return F.struct(best.alias("best"), before.alias("before"))
 
     def relax(paths: Column, edge: Column) -> Column:
-        advanced = state(follow(paths.best, edge), F.concat(paths.before, F.array(paths.best)))
-        improved = state(F.greatest(paths.best, follow(paths.before[edge.end - edge.length], edge)), paths.before)
-        return F.when(edge.length == 1, advanced).otherwise(improved)
+        advanced = state(extend(paths.best, edge.step, False), F.concat(F.array(paths.best), paths.before))
+        rival = extend(paths.before[edge.back], edge.step, True)
+        return F.when(edge.back == 0, advanced).otherwise(state(F.greatest(paths.best, rival), paths.before))
 
-    return F.aggregate(edges, start, relax, lambda paths: paths.best.ids)
+    start = constant({"best": [0], "before": []}, "best array<long>, before array<array<long>>")
+    records = F.filter(F.aggregate(edges, start, relax).best, lambda entry: entry <= _RECORD)
+    return F.transform(records, lambda record: (-record % MAX_PIECES).cast("int"))
 
 
 def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
-    """(word, ids) for each distinct ``word``. Words must not be null or empty.
+    """(word, ids) for each distinct ``word``. Words must not be null, empty or over 1,000 characters long.
 
     Only the words are shuffled: a word's edges arise in its partition and are grouped there.
     """

@@ -18,13 +18,15 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 MAX_WORD_BYTES = 512
 
 # A merge's priority packs its rank, then where it ends, then its length; the earliest is the highest.
-PLACE_STEP = 1 << 12
-_RANK_STEP = PLACE_STEP**2
+PLACE_STEP = 1 << 22
+_RANK_STEP = PLACE_STEP << 10
+# Log-probabilities are added up as integers.
+_SCORE_SCALE = 1 << 30
 # What SentencePiece takes off the lowest score of a unigram model for a character that it lacks.
 _UNKNOWN_PENALTY = 10
 
 
-def merge_priorities(piece: str, ranks: Mapping[str, int]) -> list[float] | None:
+def merge_priorities(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
     """The merges by which byte-pair encoding builds ``piece`` at a word's start; None if it never does."""
     cuts, priorities = list(range(len(piece) + 1)), []
     while len(cuts) > 2:
@@ -33,7 +35,7 @@ def merge_priorities(piece: str, ranks: Mapping[str, int]) -> list[float] | None
         if not merges:
             return None
         rank, end, length, cut = min(merges)
-        priorities.append(-float(rank * _RANK_STEP + end * PLACE_STEP + length))
+        priorities.append(-(rank * _RANK_STEP + end * PLACE_STEP + length))
         del cuts[cut]
     return priorities
 
@@ -77,13 +79,14 @@ class PieceModel:
         return ids if self.processor.is_byte(ids[0]) else None
 
     @property
-    def unknown_weight(self) -> list[float]:
-        return [] if self.merges_pairs else [min(self.scores.values()) - _UNKNOWN_PENALTY]
+    def unknown_weight(self) -> list[int]:
+        score = min(self.scores.values()) - _UNKNOWN_PENALTY
+        return [] if self.merges_pairs else [round(score * _SCORE_SCALE)]
 
-    def weighted_pieces(self) -> list[tuple[str, int, list[float]]]:
+    def weighted_pieces(self) -> list[tuple[str, int, list[int]]]:
         """(piece, id, weight), the weight being its merges' priorities or else its log-probability."""
         if not self.merges_pairs:
-            return [(piece, n, [self.scores[piece]]) for piece, n in self.ids.items()]
+            return [(piece, n, [round(self.scores[piece] * _SCORE_SCALE)]) for piece, n in self.ids.items()]
         rank_of = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
         ranks = {piece: rank_of[score] for piece, score in self.scores.items()}
         weighted = ((piece, n, merge_priorities(piece, ranks)) for piece, n in self.ids.items())
