@@ -4,10 +4,15 @@ import numpy as np
 import zstandard
 
 
+def _unsigned(width: int) -> str:
+    """The narrowest little-endian type with at least ``width`` bytes."""
+    return f"<u{1 << (width - 1).bit_length()}"
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress all first bytes, then all second bytes and so on, which suits mostly small numbers."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(numbers, "<u8").reshape(-1, 1).view(np.uint8)[:, :width].T
+    planes = np.ascontiguousarray(numbers, _unsigned(width)).reshape(-1, 1).view(np.uint8)[:, :width].T
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
@@ -15,7 +20,7 @@ def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
     """The numbers that were packed, as a flat array."""
     width = packed[0]
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers = np.zeros((planes.shape[1], 1), _unsigned(width))
     for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<u8").ravel().astype(kind, copy=False)
+        numbers.view(np.uint8)[:, place] = plane
+    return numbers.ravel().astype(kind, copy=False)

@@ -67,6 +67,16 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.table(make(work(group))), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """The same for the groups of two tables that have the same key."""
+    ship_library(left.sparkSession)
+    make = _batch_maker(schema)
+    both = left.groupBy(key).cogroup(right.groupBy(key))
+    return both.applyInArrow(lambda first, second: pa.table(make(work(first, second))), schema)
+
+
 def of_texts(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """The column that ``compute`` gives for ``docs.text``, slice by slice."""
     ship_library(docs.sparkSession)

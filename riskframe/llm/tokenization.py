@@ -4,7 +4,6 @@ from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from riskframe.llm.chunks import Chunk, map_chunks, store_chunks
 from riskframe.llm.lattice import PieceTable, segment_words
 from riskframe.llm.pieces import SPACE_MARK, PieceModel
 from riskframe.llm.tasks import Columns, releasing_shuffles, runs_of
+from riskframe.llm.word_lookup import read_ids, with_ids
 from riskframe.llm.words import lists_of
 from riskframe.runtime import materialize
 
@@ -21,8 +21,7 @@ _WORDS_PER_BATCH = 200_000
 
 def _spell_out(chunk: Chunk) -> Iterator[Columns]:
     """Replace every word of the chunk by its ids."""
-    words, found = chunk.words, chunk.row["segmented"].values
-    ids_by_code = found.field("ids").take(pc.sort_indices(found.field("code")))
+    words, ids_by_code = chunk.words, read_ids(chunk)
     for run in runs_of(words.lengths + 1, _WORDS_PER_BATCH):
         offsets = words.offsets[run.start : run.stop + 1]
         ids = ids_by_code.take(words.codes[offsets[0] : offsets[-1]])
@@ -30,7 +29,7 @@ def _spell_out(chunk: Chunk) -> Iterator[Columns]:
         yield chunk.doc_ids[run], n_tokens, lists_of(ids.flatten(), n_tokens)
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, chunk_words: int = 6_000_000) -> DataFrame:
+def encode_documents(docs: DataFrame, model: PieceModel, chunk_words: int = 3_000_000) -> DataFrame:
     """doc_id, n_tokens and token_ids for each row of (doc_id, text), repeated or not.
 
     Each distinct word of the corpus is segmented once. A null or empty text has no tokens. The ids are
@@ -41,13 +40,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, chunk_words: int = 6_00
     """
     with releasing_shuffles(docs.sparkSession):
         chunks = store_chunks(docs, model.splitter(), chunk_words)
-        words = chunks.select("chunk", F.posexplode("vocabulary").alias("code", "word"))
-        segmented = materialize(segment_words(words, PieceTable.of(model)), "segmented-words")
-        answers = words.join(segmented, "word").select("chunk", "code", "ids")
-        answers = materialize(answers.sortWithinPartitions("chunk", "code"), "chunk-words")
-    by_chunk = answers.groupBy("chunk").agg(F.collect_list(F.struct("code", "ids")).alias("segmented"))
-    informed = chunks.join(by_chunk.hint("merge"), "chunk", "left")
-    informed = informed.withColumn("segmented", F.coalesce("segmented", F.array()))
+        words = chunks.select(F.explode("vocabulary").alias("word"))
+        informed = with_ids(chunks, materialize(segment_words(words, PieceTable.of(model)), "segmented-words"))
     return map_chunks(informed, _spell_out, "doc_id long, n_tokens long, token_ids array<int>")
 
 
