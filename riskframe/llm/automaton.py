@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 ROOT = 0
 BEGIN = 0
@@ -13,14 +14,14 @@ _LANE_TOKENS = 256
 class BackoffAutomaton:
     """States are histories. A state without an arc for a token fails to a shorter history, at a cost.
 
-    ``arcs`` holds ``state * n_tokens + token`` in ascending order, with ``arc_weights`` and ``arc_targets``
+    ``arcs`` is a hash index of ``state * n_tokens + token``, with ``arc_weights`` and ``arc_targets``
     beside it. ``ROOT`` has an arc for every token. ``BEGIN`` opens a text: it returns to the root for
     free and takes its arc from there. A state remembers at most ``memory`` tokens.
     """
 
     n_tokens: int
     memory: int
-    arcs: np.ndarray
+    arcs: pd.Index
     arc_weights: np.ndarray
     arc_targets: np.ndarray
     failure_weights: np.ndarray
@@ -31,10 +32,9 @@ class BackoffAutomaton:
         states = np.where(tokens == BEGIN, ROOT, states)
         weights = np.zeros(len(states))
         pending = np.arange(len(states))
-        while len(pending):
-            wanted = states[pending] * self.n_tokens + tokens[pending]
-            arc = np.searchsorted(self.arcs, wanted, "right") - 1
-            found = self.arcs[arc] == wanted
+        for _ in range(self.memory + 1):
+            arc = self.arcs.get_indexer(states[pending] * self.n_tokens + tokens[pending])
+            found = arc >= 0
             moving, arc, pending = pending[found], arc[found], pending[~found]
             weights[moving] += self.arc_weights[arc]
             states[moving] = self.arc_targets[arc]

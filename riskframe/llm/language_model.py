@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from riskframe.llm.automaton import BEGIN, ROOT, BackoffAutomaton
 from riskframe.llm.chunks import Chunk, map_chunks, store_chunks
 from riskframe.llm.tallies import Totals, read_totals, summarize, tally, with_totals
 from riskframe.llm.tasks import Columns, releasing_shuffles
-from riskframe.llm.words import extend_hashes, offsets_of, scramble, spaced_words
+from riskframe.llm.words import distinct_hashes, extend_hashes, offsets_of, scramble, spaced_words
 from riskframe.runtime import materialize_outcome
 
 _END = 1
@@ -62,21 +63,25 @@ def _token_stream(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 def _ngrams(chunk: Chunk, longest: int) -> list[_Grams]:
     """The n-grams of each length up to ``longest``. Before a text's start they are filled with BEGIN."""
-    tokens, _ = _token_stream(chunk)
-    begins = tokens == BEGIN
-    training = np.repeat(~chunk.marks, chunk.words.lengths + _N_MARKS) & ~begins
+    tokens, starts = _token_stream(chunk)
+    training = np.repeat(~chunk.marks, chunk.words.lengths + _N_MARKS) & (tokens != BEGIN)
     mark_hashes = scramble(np.arange(1, _N_MARKS + 1, dtype=np.uint64))
-    hashes = singles = np.concatenate([mark_hashes, chunk.words.vocabulary_hashes])[tokens]
-    shorter = np.zeros(len(tokens), np.int32)
-    levels = []
-    for _ in range(longest):
-        keys, ending_at = np.unique(hashes, return_inverse=True)
-        place = np.empty(len(keys), np.int64)
-        place[ending_at] = np.arange(len(tokens))
-        counts = np.bincount(ending_at[training], minlength=len(keys)).astype(np.int32)
+    token_hashes = np.concatenate([mark_hashes, chunk.words.vocabulary_hashes])
+
+    def occurrences(ending_at: np.ndarray, n_keys: int) -> np.ndarray:
+        return np.bincount(ending_at[training], minlength=n_keys).astype(np.int32)
+
+    keys, by_hash, number_of = distinct_hashes(token_hashes)
+    shorter, at_root = number_of[tokens], np.zeros(len(keys), np.int32)
+    levels = [_Grams(keys, by_hash, at_root, at_root, occurrences(shorter, len(keys)))]
+    hashes = singles = token_hashes[tokens]
+    for _ in range(longest - 1):
+        hashes = extend_hashes(np.roll(hashes, 1), singles)
+        hashes[starts] = token_hashes[BEGIN]
+        keys, place, ending_at = distinct_hashes(hashes)
+        counts = occurrences(ending_at, len(keys))
         levels.append(_Grams(keys, tokens[place], shorter[place - 1], shorter[place], counts))
-        shorter = ending_at.astype(np.int32)
-        hashes = np.where(begins, singles, extend_hashes(np.roll(hashes, 1), singles))
+        shorter = ending_at
     return levels
 
 
@@ -131,10 +136,8 @@ def _automaton(chunk: Chunk, levels: Sequence[_Grams], summaries: Sequence[Row])
 
     start_state = first_state[order - 1] + np.argmax(levels[order - 2].last_tokens == BEGIN)
     targets[0][levels[0].last_tokens == BEGIN] = start_state
-    ascending = np.argsort(np.concatenate(arcs))
-    arc_columns = (np.concatenate(column)[ascending] for column in (arcs, weights, targets))
-    failure_columns = map(np.concatenate, (failure_weights, failure_targets))
-    return BackoffAutomaton(n_tokens, order - 1, *arc_columns, *failure_columns)
+    columns = map(np.concatenate, (weights, targets, failure_weights, failure_targets))
+    return BackoffAutomaton(n_tokens, order - 1, pd.Index(np.concatenate(arcs)), *columns)
 
 
 def _discount(summary: Row) -> float:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.chunks import Chunk, map_chunks
 from riskframe.llm.packing import pack, unpack
 from riskframe.llm.tasks import Columns, map_groups
-from riskframe.llm.words import offsets_of
+from riskframe.llm.words import distinct_hashes, offsets_of
 from riskframe.runtime import materialize
 
 KEYS_PER_RANGE = 1_000_000
@@ -38,7 +38,7 @@ def _sum_range(questions: pa.Table) -> Columns:
     questions = questions.sort_by("chunk")
     asked = [np.cumsum(unpack(gaps, np.uint64)) for gaps in questions["keys"].to_pylist()]
     offsets = offsets_of([len(keys) for keys in asked])
-    _, first, key_of = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
+    _, first, key_of = distinct_hashes(np.concatenate(asked))
     packed = questions["counts"].to_pylist()
     counts = np.hstack([unpack(part).reshape(-1, len(keys)) for part, keys in zip(packed, asked)])
     owned = np.zeros(len(key_of), np.int64)

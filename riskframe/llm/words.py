@@ -40,6 +40,27 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, where each first occurs, and which of them each element is.
+
+    Sorting values is much faster than sorting positions, so the positions ride along in the lowest bits.
+    That leaves next to nothing to do for the exact sort that follows.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(tagged) & low_bits).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        exact = np.argsort(ascending, kind="stable")
+        order, ascending = order[exact], ascending[exact]
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ascending[1:] != ascending[:-1]
+    which = np.empty(len(hashes), np.int32)
+    which[order] = is_first.cumsum(dtype=np.int32) - 1
+    firsts = np.flatnonzero(is_first)
+    return ascending[firsts], order[firsts], which
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
