@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from operator import attrgetter
 
 import numpy as np
 
@@ -23,11 +24,11 @@ _ENDED_BY_THEIR_LIKE = frozenset("a li dt dd td th tr".split())
 
 # Words that sites commonly put into class, id and role to name what surrounds an article, or the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline "
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
     "foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice overlay pager "
     "pagination paywall popup promo promotion rail recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar trending "
+    "sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending "
     "widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -36,6 +37,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The standard parser raises on these: numbers that no character has, and unknown marked sections.
 _UNPARSABLE = re.compile(r"&#\d{100,};?|<!\[[^<>]*>?")
+_kinship = attrgetter("container", "tag", "classes")
 _HEADLINE_DISTANCE = 3
 # Text counts more inside marked content, and in the same container as the headline.
 _CONTENT_WEIGHT = 5
@@ -125,14 +127,15 @@ class _Page(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         around = self._open[-1][1]
+        named, header, content = _named_roles(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
         hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-        muting = tag in _UNSEEN or (tag not in _BLOCKS and (hidden or tag in _FURNITURE))
+        # Within a sentence, a name such as "comment" says nothing about the page's layout.
+        in_sentence = tag not in _BLOCKS and around.tag in _PROSE
+        furniture = hidden or (named and not in_sentence) or (tag in _FURNITURE and tag != "header")
+        muting = tag in _UNSEEN or (furniture and tag not in _BLOCKS)
         if tag in _BLOCKS:
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            furniture, header, content = _named_roles(names)
             # The header of an article holds its headline, while that of a page is furniture.
-            heads_page = (header or tag == "header") and not self._n_content
-            furniture |= hidden or heads_page or (tag in _FURNITURE and tag != "header")
+            furniture |= (header or tag == "header") and not self._n_content
             content = tag in _CONTAINERS and (content or tag in ("article", "main"))
             roles = (False, False) if tag in _WHOLE_PAGE else (furniture, content)
             around = _Element(tag, around.box, len(self.blocks), *roles, attributes.get("class", ""))
@@ -189,7 +192,8 @@ def _core(page: _Page, weights: np.ndarray, headlines: np.ndarray) -> _Element:
         if container in with_headline and container.tag not in _WHOLE_PAGE and element.tag != "h1":
             weight *= _HEADLINE_WEIGHT
         for share in _CREDIT_OF_LOOSE_TEXT if container is element else _CREDIT_OF_PARAGRAPH:
-            if container:
+            # The page as a whole is around everything, so only text right inside it counts.
+            if container and (container.tag not in _WHOLE_PAGE or container in (element, element.container)):
                 credit[container] += weight * share
                 container = container.container
     core = around = max(credit, key=credit.get)
@@ -214,8 +218,9 @@ def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     in_content = _within([element for element in page.elements if element.content], len(texts))
     core = _core(page, plain_words * ~in_furniture * np.where(in_content, _CONTENT_WEIGHT, 1), is_first_level)
     # An article that something interrupts goes on in sibling containers of the same class.
-    twins = [other for other in page.elements if (other.container, other.classes) == (core.container, core.classes)]
-    in_core = _within(twins if core.classes and core.tag != "article" else [core], len(texts))
+    twins = [other for other in page.elements if _kinship(other) == _kinship(core)]
+    goes_on = core.tag == "section" or (core.classes and core.tag != "article")
+    in_core = _within(twins if goes_on else [core], len(texts))
     distance = core.first - np.arange(len(texts))
     found = {
         "n_words": n_words,

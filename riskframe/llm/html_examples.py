@@ -4,6 +4,7 @@ Pages come in four styles: with semantic tags, with telling class names, with na
 boxes at all. The words are placeholders, since only their number and their surroundings are features.
 """
 
+from collections.abc import Callable
 from itertools import count
 from random import Random
 
@@ -20,7 +21,7 @@ class _Author:
     def words(self, fewest: int, most: int) -> str:
         return " ".join([f"w{next(self._serial)}"] * self.rng.randint(fewest, most))
 
-    def some(self, part, fewest: int, most: int) -> str:
+    def some(self, part: Callable[[], str], fewest: int, most: int) -> str:
         return "".join(part() for _ in range(self.rng.randint(fewest, most)))
 
     def box(self, tag: str, name: str, content: str) -> str:
@@ -54,15 +55,17 @@ class _Author:
             tags = self.rng.choices(("div", "p", "h3"), k=self.rng.randint(1, 4))
             text = "".join(f"<{tag}>{self.words(1, self.rng.choice((10, 40, 200)))}</{tag}>" for tag in tags)
             kinds += [self.box("aside", "promo", text), self.box("form", "newsletter", text), self.comment()]
-            kinds.append(self.box("div", "sponsored", f"<p><a>{self.words(2, 14)}</a></p>"))
         return self.rng.choice(kinds)
 
+    def between_paragraphs(self, part: Callable[[], str]) -> str:
+        return self.kept("p", 5, 90) + part() + self.kept("p", 5, 90)
+
     def passage(self) -> str:
         writers = {
             lambda: self.kept("p", 20, 150, self.rng.choice((0, 0, 3))): 10,
             lambda: self.kept("p", 1, 19): 6,
             lambda: self.kept("p", 2, 8, self.rng.randint(1, 4)): 2,
-            lambda: self.kept("p", 5, 90) + self.kept("p", 0, 0, self.rng.randint(1, 9)) + self.kept("p", 5, 90): 1,
+            lambda: self.between_paragraphs(lambda: self.kept("p", 0, 0, self.rng.randint(1, 9))): 1,
             lambda: self.kept("h2", 1, 7): 2,
             lambda: self.kept("div", 25, 120): 1,
             lambda: f"<ul>{self.some(lambda: self.kept('li', 1, 14), 2, 4)}</ul>": 1,
@@ -71,6 +74,8 @@ class _Author:
         if self.style in _MARKED_STYLES:
             writers[lambda: f"<table><tr>{self.some(lambda: self.kept('td', 1, 6), 2, 4)}</tr></table>"] = 1
             writers[lambda: self.kept("div", 1, 24)] = 1
+            paid_link = self.box("div", "sponsored", f"<p><a>{self.words(1, 9)}</a></p>")
+            writers[lambda: self.between_paragraphs(lambda: paid_link)] = 1
         return self.rng.choices(list(writers), list(writers.values()))[0]()
 
     def comment(self) -> str:
@@ -104,7 +109,7 @@ class _Author:
         return f"<html><body>{''.join(parts)}</body></html>"
 
 
-def labelled_pages(n_pages: int = 240, seed: int = 42) -> list[tuple[str, str]]:
+def labelled_pages(n_pages: int = 400, seed: int = 42) -> list[tuple[str, str]]:
     """Rows of (html, main text)."""
     rng = Random(seed)
     authors = (_Author(_STYLES[n % len(_STYLES)], rng) for n in range(n_pages))
