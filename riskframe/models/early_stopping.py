@@ -38,13 +38,15 @@ def _auc_per_round(boosted: GBTClassificationModel, held_out: DataFrame) -> list
         votes.append(F.col(f"_tree_{number}") * weight)
     margins = F.array(*accumulate(F.col("votes")[number] for number in range(len(votes))))
     # AUC depends only on the order of the scores, so the raw sums stand in for probabilities.
-    staged = rows.withColumn("votes", F.array(*votes)).select(LABEL, F.posexplode(margins).alias("round", "probability"))
+    voted = rows.withColumn("votes", F.array(*votes))
+    staged = voted.select(LABEL, F.posexplode(margins).alias("round", "probability"))
     return [row.auc for row in sorted(model_quality(staged, ["round"]).collect())]
 
 
 def _first_trees(boosted: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    jvm, whole = SparkContext._jvm, boosted._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(values, count) for values in (whole.trees(), whole.treeWeights()))
+    jvm = SparkContext._jvm
+    trees = boosted._java_obj.trees()[:count]
+    weights = boosted._new_java_array(boosted.treeWeights[:count], jvm.double)
     build = jvm.org.apache.spark.ml.classification.GBTClassificationModel
     shorter = GBTClassificationModel(build(boosted.uid, trees, weights, boosted.numFeatures, boosted.numClasses))
     return probabilities_only(shorter.setFeaturesCol(FEATURES))

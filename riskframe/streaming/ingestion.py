@@ -48,7 +48,8 @@ def land_export_stream(
             "quarantine": exports.rejected_records(records),
             "refused": exports.file_headers(lines, header_line).where(F.size("missing_required") > 0),
         }
-        run_together(spark, [partial(append_batch, rows, join(output, name), batch_id) for name, rows in tables.items()])
+        writes = [partial(append_batch, rows, join(output, name), batch_id) for name, rows in tables.items()]
+        run_together(spark, writes)
 
     def report_unread() -> None:
         with_content = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)

@@ -105,7 +105,8 @@ def test_both_sides_of_every_policy_boundary(spark, rule):
     kinds = {"grade": "string", "verification_status": "string"}
     schema = ", ".join(["prediction_id long", *(f"{name} {kinds.get(name, 'double')}" for name in RULES[rule][1])])
     sent = small_table(spark, [(n, *fields) for n, fields in enumerate(FINDINGS[rule])], schema)
-    assert dict(zip(FINDINGS[rule], (row[1:] for row in sorted(policy_findings(sent, rule).collect())))) == FINDINGS[rule]
+    found = [row[1:] for row in sorted(policy_findings(sent, rule).collect())]
+    assert dict(zip(FINDINGS[rule], found)) == FINDINGS[rule]
 
 
 def test_tier_edges(spark, stored):
