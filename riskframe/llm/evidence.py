@@ -11,23 +11,45 @@ from riskframe.llm.words import Words, utf8_bytes
 
 GRAM_BYTES = (4, 5, 6, 8)
 N_CHANNELS = 1 + len(GRAM_BYTES)
+_WHOLE_WORDS = len(GRAM_BYTES)
+_ENTRIES_AT_ONCE = 20_000
 _PRIOR_TEXTS = 6
 _MIN_TEXTS = 2
 _MIN_LOG_ODDS = 0.5
 
 
-def _channels(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and for each length of n-gram: keys, and the vocabulary entry that each is from."""
-    entries = np.arange(len(words.vocabulary))
-    yield words.vocabulary_hashes, entries
-    data, offsets = utf8_bytes(pc.binary_join_element_wise(" ", words.vocabulary, " ", ""))
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    next_eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
-    sources = np.repeat(entries.astype(np.int32), np.diff(offsets))
-    bytes_left = offsets[1:][sources] - np.arange(len(data))
-    for length in GRAM_BYTES:
-        fits = bytes_left >= length
-        yield next_eight_bytes[fits] & np.uint64(256**length - 1), sources[fits]
+def _keys(words: Words, channel: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of whole words or of one length of n-gram, and the vocabulary entry that each is from."""
+    for start in range(0, len(words.vocabulary), _ENTRIES_AT_ONCE):
+        spellings = words.vocabulary.slice(start, _ENTRIES_AT_ONCE)
+        entries = np.arange(start, start + len(spellings), dtype=np.int32)
+        if channel == _WHOLE_WORDS:
+            yield words.vocabulary_hashes[entries], entries
+            continue
+        data, offsets = utf8_bytes(pc.binary_join_element_wise(" ", spellings, " ", ""))
+        next_eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+        sizes, length = np.diff(offsets), GRAM_BYTES[channel]
+        fits = np.repeat(offsets[1:], sizes) - np.arange(len(data)) >= length
+        yield next_eight_bytes[fits] & np.uint64(256**length - 1), np.repeat(entries, sizes)[fits]
+
+
+def _matches(words: Words, channel: int, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """Where the vocabulary's keys are among the ``known`` ones, and the entries that they are from."""
+    places, entries = [], []
+    for keys, sources in _keys(words, channel):
+        at = known.get_indexer(keys).astype(np.int32)
+        places.append(at[at >= 0])
+        entries.append(sources[at >= 0])
+    return np.concatenate(places), np.concatenate(entries)
+
+
+def _attested(words: Words, channel: int, n_texts: np.ndarray) -> pd.Index:
+    """The keys that occur in enough texts, given the number of texts with each vocabulary entry."""
+    times = np.minimum(n_texts, _MIN_TEXTS).astype(np.int64)
+    repeated = np.concatenate([np.repeat(keys, times[sources]) for keys, sources in _keys(words, channel)])
+    repeated.sort()
+    later = repeated[_MIN_TEXTS - 1 :]
+    return pd.Index(np.unique(later[later == repeated[: len(later)]], return_counts=True)[0])
 
 
 def _log_odds(counts: np.ndarray, share: float) -> np.ndarray:
@@ -46,9 +68,9 @@ class Evidence:
     def of(self, words: Words) -> np.ndarray:
         """The strongest evidence in each vocabulary entry, one column per channel."""
         found = np.zeros((N_CHANNELS, len(words.vocabulary)), np.float32)
-        for strongest, known, (keys, sources) in zip(found, self.strengths, _channels(words)):
-            at = known.index.get_indexer(keys)
-            np.maximum.at(strongest, sources[at >= 0], known.to_numpy()[at[at >= 0]])
+        for channel, known in enumerate(self.strengths):
+            places, entries = _matches(words, channel, known.index)
+            np.maximum.at(found[channel], entries, known.to_numpy()[places])
         return found.T
 
 
@@ -58,16 +80,19 @@ def fit_evidence(words: Words, labels: np.ndarray, folds: np.ndarray) -> tuple[E
     A network trained on the latter learns how far to trust the evidence on texts that did not shape it.
     """
     n_entries, n_folds = len(words.vocabulary), folds.max() + 1
-    texts, entries = np.divmod(pd.unique(words.owners * n_entries + words.codes), n_entries)
-    cells = (2 * folds + labels)[texts] * n_entries + entries
-    holding = np.bincount(cells, minlength=2 * n_folds * n_entries).astype(np.float32).reshape(-1, n_entries)
-    share = (labels[texts].sum() + 1) / (len(texts) + 2)
+    holding = np.zeros((n_folds, 2, n_entries), np.float32)
+    for fold, label, codes in zip(folds, labels, np.split(words.codes, words.offsets[1:-1])):
+        # An entry that is indexed several times is still raised only once.
+        holding[fold, label, codes] += 1
+    share = float((holding[:, 1].sum() + 1) / (holding.sum() + 2))
 
     strengths, out_of_fold = [], np.zeros((n_folds, N_CHANNELS, n_entries), np.float32)
-    for channel, (keys, sources) in enumerate(_channels(words)):
-        key_of, distinct = pd.factorize(keys)
-        counts = np.array([np.bincount(key_of, row[sources]).astype(np.float32) for row in holding])
-        counts = counts.reshape(n_folds, 2, len(distinct))
+    for channel in range(N_CHANNELS):
+        distinct = _attested(words, channel, holding[:, 1].sum(axis=0))
+        key_of, sources = _matches(words, channel, distinct)
+        counts = np.zeros((n_folds, 2, len(distinct)), np.float32)
+        for cell in np.ndindex(n_folds, 2):
+            np.add.at(counts[cell], key_of, holding[cell][sources])
         total = counts.sum(axis=0)
         for fold in range(n_folds):
             np.maximum.at(out_of_fold[fold, channel], sources, _log_odds(total - counts[fold], share)[key_of])

@@ -19,11 +19,11 @@ from riskframe.llm.set_comparison import link_sets
 from riskframe.llm.signatures import Similarity, shingle_sets
 from riskframe.llm.tallies import read_totals, tally, with_totals
 from riskframe.llm.tasks import Columns, releasing_shuffles
-from riskframe.llm.words import offsets_of, scramble, spaced_words
+from riskframe.llm.words import distinct_hashes, offsets_of, scramble, spaced_words
 from riskframe.operators.joins import with_group_totals
 from riskframe.runtime import materialize, materialize_outcome
 
-_CHUNK_WORDS = 1_500_000
+_CHUNK_WORDS = 1_000_000
 _FINGERPRINTS = "address long, doc_id long, n_shingles long, sum_a long, sum_b long"
 _SETS = "node long, copies long, size long, signatures array<long>, shingles array<long>"
 
@@ -62,7 +62,7 @@ def _count_signatures(chunk: Chunk, similarity: Similarity) -> tuple[np.ndarray,
 def _candidates(chunk: Chunk, similarity: Similarity) -> Iterator[Columns]:
     """The nodes that may have a partner, with the signatures of which any partner has one."""
     nodes, all_signatures = _signed_nodes(chunk, similarity)
-    frequencies = read_totals(chunk, "totals", 1).counts[0][np.unique(all_signatures, return_inverse=True)[1]]
+    frequencies = read_totals(chunk, "totals", 1).counts[0][distinct_hashes(all_signatures)[2]]
     rows = []
     for node, copies, shingles, bands in nodes:
         telling = []

@@ -1,5 +1,7 @@
 """Running Arrow code in tasks with bounded memory, and keeping multi-step jobs small on disk."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 
@@ -24,6 +26,13 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Otherwise an idle worker holds on to all that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items of the given sizes into consecutive runs that exceed ``limit`` by at most their last item."""
     run = (np.cumsum(sizes) - sizes) // limit
@@ -55,7 +64,13 @@ def map_batches(
     """``mapInArrow`` for a function that yields its columns in the order of ``schema``."""
     ship_library(frame.sparkSession)
     make = _batch_maker(schema)
-    return frame.mapInArrow(lambda batches: map(make, work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from map(make, work(batches))
+        release_memory()
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_groups(

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from riskframe.llm import gru
 from riskframe.llm.evidence import N_CHANNELS, Evidence, fit_evidence
 from riskframe.llm.labels import clean_labels, sample_texts
-from riskframe.llm.tasks import of_texts, text_slices
-from riskframe.llm.words import Words, offsets_of, plain_words, utf8_bytes, window_hashes
+from riskframe.llm.signatures import shingle_sets
+from riskframe.llm.tasks import of_texts, release_memory, text_slices
+from riskframe.llm.words import Words, offsets_of, plain_words, utf8_bytes
 from riskframe.runtime import materialize
 
 WINDOW_WORDS = 24
@@ -182,24 +183,25 @@ class _Trainer:
         return ToxicityModel(share, self.weights, self.embedded, self.evidence)
 
 
-def _words_of(texts: pa.Array) -> Words:
-    return Words.concatenate([plain_words(texts[run]) for run in text_slices(texts) or [slice(0)]])
-
-
-def _unlike_texts(words: Words) -> np.ndarray:
+def _unlike_texts(texts: pa.Array) -> list[int]:
     """One text for each smallest hash of five words, so that copies cannot vouch for each other."""
-    filled = np.flatnonzero(words.lengths)
-    hashes = np.split(words.hashes(), words.offsets[1:-1])
-    smallest = [window_hashes(hashes[text], min(len(hashes[text]), 5)).min() for text in filled]
-    return filled[np.sort(np.unique(smallest, return_index=True)[1])]
+    firsts = {}
+    for run in text_slices(texts):
+        for text, shingles in enumerate(shingle_sets(plain_words(texts[run]), 5), run.start):
+            if len(shingles):
+                firsts.setdefault(shingles[0], text)
+    return list(firsts.values())
 
 
 def train_on_texts(texts: pa.Array, labels: np.ndarray, share: float, recipe: ToxicityRecipe) -> ToxicityModel:
     """Fit the network to a sample, for a corpus in which ``share`` of the texts are toxic."""
-    kept = _unlike_texts(_words_of(texts))
+    kept = _unlike_texts(texts)
     if len(set(labels[kept])) < 2:
         return ToxicityModel(share)
-    return _Trainer(_words_of(texts.take(kept)), labels[kept], recipe).train(share)
+    texts = texts.take(kept)
+    words = Words.concatenate([plain_words(texts[run]) for run in text_slices(texts)])
+    release_memory()
+    return _Trainer(words, labels[kept], recipe).train(share)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = ToxicityRecipe()) -> ToxicityModel:
@@ -210,7 +212,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = To
     known = materialize(clean_labels(labels).join(docs.select("doc_id").distinct(), "doc_id"), "labels")
     share = known.agg(F.avg("label")).first()[0] or 0.0
     sample = sample_texts(docs, known, recipe.max_texts, recipe.max_chars)
-    return train_on_texts(sample["text"].combine_chunks(), sample["label"].to_numpy(), share, recipe)
+    model = train_on_texts(sample["text"].combine_chunks(), sample["label"].to_numpy(), share, recipe)
+    release_memory()
+    return model
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
