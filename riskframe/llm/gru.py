@@ -67,16 +67,14 @@ def _read(weights: Weights, direction: int, inputs: np.ndarray) -> tuple[np.ndar
     return states[1:], backpropagate
 
 
-def logits(
-    weights: Weights, inputs: np.ndarray, present: np.ndarray
-) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[Weights, np.ndarray]]]:
-    """A logit per sequence of ``inputs`` (step, sequence, feature), attending to the steps ``present``.
+def logits(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """A logit per sequence of ``inputs`` (step, sequence, feature).
 
     Also returns a function from the logits' gradients to those of the weights and of the inputs.
     """
     passes = [_read(weights, direction, inputs[order]) for direction, order in enumerate(_DIRECTIONS)]
     states = np.concatenate([states[order] for (states, _), order in zip(passes, _DIRECTIONS)], axis=1)
-    attention = softmax(np.where(present, weights["attention"] @ states, -np.inf))
+    attention = softmax(weights["attention"] @ states)
     votes = weights["output"] @ states
     pooled = (attention * votes).sum(axis=0)
 

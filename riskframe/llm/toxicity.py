@@ -63,11 +63,15 @@ class Windows:
         within = np.minimum((np.arange(len(texts)) - offsets_of(counts)[texts]) * WINDOW_STRIDE, spare[texts])
         return cls(texts, words.offsets[texts] + within, np.minimum(words.lengths, WINDOW_WORDS)[texts])
 
-    def codes(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words of the chosen windows as (step, window), and which steps hold one."""
-        steps = np.arange(WINDOW_WORDS)[:, None]
-        present = steps < self.sizes[chosen]
-        return words.codes[self.starts[chosen] + steps * present], present
+    def codes(self, words: Words, chosen: np.ndarray, shifts: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the chosen windows as (step, window), and which steps hold one. Shifts stay in the text.
+
+        A blank step at each end gives the network a state after every word, in both directions.
+        """
+        texts, sizes, steps = self.texts[chosen], self.sizes[chosen], np.arange(-1, WINDOW_WORDS + 1)[:, None]
+        starts = (self.starts[chosen] + shifts).clip(words.offsets[texts], words.offsets[texts + 1] - sizes)
+        present = (steps >= 0) & (steps < sizes)
+        return words.codes[starts + steps * present], present
 
     def batches(self) -> list[np.ndarray]:
         everyone = np.arange(len(self.texts))
@@ -107,7 +111,7 @@ class ToxicityModel:
         windows, logits = Windows.over(words), []
         for batch in windows.batches():
             codes, present = windows.codes(words, batch)
-            logits.append(gru.logits(self.weights, inputs.take(codes, axis=0) * present[..., None], present)[0])
+            logits.append(gru.logits(self.weights, inputs.take(codes, axis=0) * present[..., None])[0])
         logits = np.concatenate(logits).astype(float)
         worst = np.append(logits, -np.inf)[windows.worst(logits, len(texts))]
         # Training saw both labels equally often.
@@ -141,22 +145,28 @@ class _Trainer:
             evidence = self._evidence_in(batch, codes)
             if by_network:
                 inputs = np.dstack([embeddings[codes], evidence]) * present[..., None]
-                scores.append(gru.logits(self.weights, inputs, present)[0])
+                scores.append(gru.logits(self.weights, inputs)[0])
             else:
                 scores.append(evidence.sum(axis=2).max(axis=0))
         return self.windows.worst(np.concatenate(scores), len(self.labels))
 
+    def _jittered(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move each window's most telling word to a random step, so that the network has no blind spot."""
+        codes, _ = self.windows.codes(self.words, chosen)
+        telling = self._evidence_in(chosen, codes).sum(axis=2).argmax(axis=0)
+        return self.windows.codes(self.words, chosen, telling - self.rng.integers(WINDOW_WORDS, size=len(chosen)))
+
     def _gradients(self, worst: np.ndarray, labels: np.ndarray) -> gru.Weights:
         """Of the mean log loss of some texts, given their worst windows."""
         filled = worst >= 0
-        codes, present = self.windows.codes(self.words, worst[filled])
+        codes, present = self._jittered(worst[filled])
         spellings, rows = self.words.vocabulary.take(codes[present]), self.rows[codes[present]]
         inputs = np.zeros((*codes.shape, 2 * _EMBEDDING + N_CHANNELS), np.float32)
         evidence = self._evidence_in(worst[filled], codes)[present]
         inputs[present] = np.hstack([_embed(self.weights, rows, spellings), evidence])
 
         logits = np.full(worst.shape, -np.inf, np.float32)
-        logits[filled], backpropagate = gru.logits(self.weights, inputs, present)
+        logits[filled], backpropagate = gru.logits(self.weights, inputs)
         errors = (gru.sigmoid(np.logaddexp.reduce(logits)) - labels.astype(np.float32)) / len(labels)
         gradients, d_inputs = backpropagate((gru.softmax(logits) * errors)[filled])
 
