@@ -6,7 +6,6 @@ not depend on later ones, though, so cutting a fitted model back gives the model
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import accumulate
 
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
@@ -36,10 +35,9 @@ def _auc_per_round(boosted: GBTClassificationModel, held_out: DataFrame) -> list
     for number, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights)):
         rows = tree.setFeaturesCol(FEATURES).setPredictionCol(f"_tree_{number}").transform(rows)
         votes.append(F.col(f"_tree_{number}") * weight)
-    margins = F.array(*accumulate(F.col("votes")[number] for number in range(len(votes))))
+    sums = F.aggregate(F.array(*votes), F.lit([0.0]), lambda sums, vote: F.array_prepend(sums, sums[0] + vote))
     # AUC depends only on the order of the scores, so the raw sums stand in for probabilities.
-    voted = rows.withColumn("votes", F.array(*votes))
-    staged = voted.select(LABEL, F.posexplode(margins).alias("round", "probability"))
+    staged = rows.select(LABEL, F.posexplode(F.reverse(sums)).alias("round", "probability")).where("round > 0")
     return [row.auc for row in sorted(model_quality(staged, ["round"]).collect())]
 
 

@@ -10,6 +10,7 @@ from riskframe.runtime import full_width, materialize
 MAX_BROADCAST_BYTES = 64 * 1024**2
 _SALTS = 64
 _SALT = "_salt"
+_MARK_CELLS = 1 << 20
 
 
 def measured_bytes(frame: DataFrame) -> int:
@@ -37,6 +38,20 @@ def join_lookup(
     return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)
 
 
+def split_by_marks(rows: DataFrame, marked: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit ``hashed`` value may occur in ``marked``, and those whose value surely does not.
+
+    ``rows`` is not shuffled. Only a bit table of fixed size is broadcast; the fuller it is, the fewer rows
+    it rules out.
+    """
+    cell = F.pmod(F.shiftright(hashed, 6), F.lit(_MARK_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    marks = materialize(marked.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_marks")), "marks")
+    probed = rows.join(F.broadcast(marks), cell == F.col("_cell"), "left")
+    is_marked = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_marked).drop(*marks.columns), probed.where(~is_marked).drop(*marks.columns)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

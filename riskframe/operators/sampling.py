@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import column, computed_once, first_match, lookup
 from riskframe.loans import LABEL, SPLIT, TEST, TRAIN
+from riskframe.operators.joins import split_by_marks
 from riskframe.runtime import collect_at_most, full_width, materialize
 
 DEFAULT_SEED = 42
@@ -28,8 +29,6 @@ MAX_STRATA = 100
 _PREFIX_BITS = 10
 _SORTABLE_ROWS = 1_000_000
 _COPIES_PER_BLOCK = 10_000
-# Repeated rows are marked in a table of at most so many 64-bit cells.
-_MARK_CELLS = 1 << 20
 
 Sizes = Mapping[Hashable, int]
 
@@ -81,16 +80,12 @@ def draw(rows: DataFrame, seed: int, purpose: str, strata: Sequence[str] = ()) -
         numbered = repeat_rows(counted, F.col("_copies"), most)
         return numbered.withColumn(DRAW, F.xxhash64(DRAW, COPY_NO)).drop("_copies", COPY_NO)
 
-    cell, bit = F.pmod(F.shiftright(DRAW, 6), F.lit(_MARK_CELLS)), F.expr(f"shiftleft(1L, int({DRAW} & 63))")
-    marks = counts.where("_copies > 1").groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_marks"))
-    marked = computed_once(rows, {DRAW: fingerprint}).join(
-        F.broadcast(materialize(marks, "marks")), cell == F.col("_cell"), "left"
+    suspects, singles = split_by_marks(
+        computed_once(rows, {DRAW: fingerprint}), counts.where("_copies > 1"), F.col(DRAW)
     )
-    may_repeat = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
-    shown = [*map(column, rows.columns), DRAW]
-    single = marked.where(~may_repeat).select(*shown).withColumn(DRAW, F.xxhash64(DRAW, F.lit(1).cast("bigint")))
-    repeated = materialize(marked.where(may_repeat).groupBy(*shown).agg(F.count("*").alias("_copies")), "repeats")
-    return Drawn(single.union(per_copy(repeated)), per_copy(counts))
+    repeated = suspects.groupBy(*map(column, suspects.columns)).agg(F.count("*").alias("_copies"))
+    only_copies = singles.withColumn(DRAW, F.xxhash64(DRAW, F.lit(1).cast("bigint")))
+    return Drawn(only_copies.union(per_copy(materialize(repeated, "repeats"))), per_copy(counts))
 
 
 def with_draws(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
