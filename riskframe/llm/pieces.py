@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from riskframe.llm.words import Words, texts_of, utf8_bytes
+from riskframe.llm.words import Words, lists_of, texts_of, utf8_bytes
 
 SPACE_MARK = "▁"
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -92,15 +92,14 @@ class PieceModel:
         weighted = ((piece, n, merge_priorities(piece, ranks)) for piece, n in self.ids.items())
         return [row for row in weighted if row[2] is not None]
 
-    def spellings(self) -> list[bytes]:
-        """The bytes that each id stands for. Control pieces stand for nothing."""
-        spelled = [b""] * self.processor.get_piece_size()
+    def decoder(self) -> "Decoder":
+        spelled = [b""] * (self.processor.get_piece_size() + 1)
         spelled[self.processor.unk_id()] = self.processor.decode([self.processor.unk_id()]).encode()
         for piece, n in self.ids.items():
             spelled[n] = piece.encode()
         for byte, n in enumerate(self.byte_ids or ()):
             spelled[n] = bytes([byte])
-        return spelled
+        return Decoder(pa.array(spelled, pa.binary()), self.processor.normalize("a").startswith(SPACE_MARK))
 
     def splitter(self) -> "WordSplitter":
         joined = np.zeros((256, 256), bool)
@@ -130,3 +129,20 @@ class WordSplitter:
                 is_cut[place + np.argmax(starts_character[place : place + 4])] = True
         cuts = np.flatnonzero(is_cut)
         return Words.encode(texts_of(data, cuts), np.diff(np.searchsorted(cuts, offsets)))
+
+
+@dataclass(frozen=True)
+class Decoder:
+    """Spells lists of ids as bytes. Control pieces spell nothing, like the last entry, which is for foreign ids."""
+
+    spellings: pa.Array
+    drops_first_space: bool
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        foreign = len(self.spellings) - 1
+        ids = lists.flatten().fill_null(foreign).to_numpy()
+        pieces = self.spellings.take(np.where(ids < 0, foreign, np.minimum(ids, foreign)))
+        texts = pc.binary_join(lists_of(pieces, lists.value_lengths().fill_null(0).to_numpy()), b"")
+        if self.drops_first_space:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        return pc.if_else(lists.is_valid(), texts, None)

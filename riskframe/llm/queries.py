@@ -13,7 +13,7 @@ from riskframe.llm.near_duplicates import similarity_classes
 from riskframe.llm.pieces import PieceModel
 from riskframe.llm.quality import QualityModel, fit_quality, quality_score
 from riskframe.llm.signatures import Similarity
-from riskframe.llm.tokenization import decoded, encode_documents
+from riskframe.llm.tokenization import encode_documents
 from riskframe.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from riskframe.llm.vector_search import quantized, top_inner_products
 from riskframe.sources.tables import load_table
@@ -102,9 +102,7 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
-    model = PieceModel.load()
-    encoded = encode_documents(load_table(spark, data_dir, "documents"), model)
-    return encoded.withColumn("decoded_text", decoded(F.col("token_ids"), model))
+    return encode_documents(load_table(spark, data_dir, "documents"), PieceModel.load(), round_trip=True)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,48 +1,59 @@
 """SentencePiece encoding and decoding of whole documents."""
 
-from base64 import b64encode
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import constant
 from riskframe.llm.chunks import Chunk, map_chunks, store_chunks
 from riskframe.llm.lattice import PieceTable, segment_words
-from riskframe.llm.pieces import SPACE_MARK, PieceModel
+from riskframe.llm.pieces import Decoder, PieceModel
 from riskframe.llm.tasks import Columns, releasing_shuffles, runs_of
 from riskframe.llm.word_lookup import read_ids, with_ids
 from riskframe.llm.words import lists_of
-from riskframe.runtime import materialize
+from riskframe.runtime import materialize, ship_library
 
-_WORDS_PER_BATCH = 200_000
+_ITEMS_PER_BATCH = 200_000
+_ENCODED = "doc_id long, n_tokens long, token_ids array<int>"
 
 
-def _spell_out(chunk: Chunk) -> Iterator[Columns]:
+def _spell_out(chunk: Chunk, decoder: Decoder | None = None) -> Iterator[Columns]:
     """Replace every word of the chunk by its ids."""
     words, ids_by_code = chunk.words, read_ids(chunk)
-    for run in runs_of(words.lengths + 1, _WORDS_PER_BATCH):
+    for run in runs_of(words.lengths + 1, _ITEMS_PER_BATCH):
         offsets = words.offsets[run.start : run.stop + 1]
         ids = ids_by_code.take(words.codes[offsets[0] : offsets[-1]])
         n_tokens = np.diff(ids.offsets.to_numpy()[offsets - offsets[0]])
-        yield chunk.doc_ids[run], n_tokens, lists_of(ids.flatten(), n_tokens)
+        token_ids = lists_of(ids.flatten(), n_tokens)
+        yield chunk.doc_ids[run], n_tokens, token_ids, *([decoder(token_ids)] if decoder else [])
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, chunk_words: int = 3_000_000) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: PieceModel, round_trip: bool = False, chunk_words: int = 3_000_000
+) -> DataFrame:
     """doc_id, n_tokens and token_ids for each row of (doc_id, text), repeated or not.
 
     Each distinct word of the corpus is segmented once. A null or empty text has no tokens. The ids are
     those of the SentencePiece library, with two exceptions that decode to the same text: a stretch of over
     ``MAX_WORD_BYTES`` in which pieces could span every position is segmented in parts of that size, and
     user-defined symbols compete like other pieces. Without byte fallback, every unknown character gives
-    an unknown id of its own.
+    an unknown id of its own. ``round_trip`` adds decoded_text, as ``decoded`` would, in the same pass.
     """
     with releasing_shuffles(docs.sparkSession):
         chunks = store_chunks(docs, model.splitter(), chunk_words)
         words = chunks.select(F.explode("vocabulary").alias("word"))
         informed = with_ids(chunks, materialize(segment_words(words, PieceTable.of(model)), "segmented-words"))
-    return map_chunks(informed, _spell_out, "doc_id long, n_tokens long, token_ids array<int>")
+    if not round_trip:
+        return map_chunks(informed, _spell_out, _ENCODED)
+    both = map_chunks(informed, partial(_spell_out, decoder=model.decoder()), f"{_ENCODED}, decoded_text binary")
+    return both.withColumn("decoded_text", _as_text(F.col("decoded_text")))
+
+
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
 
 
 def decoded(token_ids: Column, model: PieceModel) -> Column:
@@ -50,8 +61,11 @@ def decoded(token_ids: Column, model: PieceModel) -> Column:
 
     A null array gives null. Null and foreign ids are skipped, and bytes that form no character become U+FFFD.
     """
-    in_base64 = [b64encode(spelling).decode() for spelling in model.spellings()]
-    spellings = constant(in_base64, "array<binary>").cast("array<string>")
-    text = F.make_valid_utf8(F.array_join(F.transform(token_ids, lambda n: F.get(spellings, n)), ""))
-    adds_space = model.processor.normalize("a").startswith(SPACE_MARK)
-    return F.regexp_replace(text, "^ ", "") if adds_space else text
+    ship_library(SparkSession.active())
+    decoder = model.decoder()
+
+    def spell(lists: pa.Array) -> pa.Array:
+        runs = runs_of(lists.value_lengths().fill_null(0).to_numpy() + 1, _ITEMS_PER_BATCH)
+        return pa.concat_arrays([decoder(lists[run]) for run in runs])
+
+    return _as_text(F.arrow_udf(spell, "binary")(token_ids))
