@@ -2,9 +2,11 @@
 
 A seed is a run of a few words. One pass keeps of each document only the stretches whose seeds pass a bit
 filter of the benchmark; every tile lies inside such a stretch. These seeds are joined to the items' seeds,
-and each pair with enough of them is tiled. Words are compared by 64-bit hashes.
+and the pairs are tiled. An item leaves out of the join as many of the corpus's commonest seeds as could not
+make a leak by themselves, so stock phrases pair nothing. Words are compared by 64-bit hashes.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -38,6 +40,13 @@ class LeakRule:
     percent: int = 60
     telling_tile: int = 13
 
+    def may_hold(self, seed_starts: np.ndarray, n_words: int) -> bool:
+        """Whether tiles over just these seeds of an item could amount to a leak."""
+        covered = np.zeros(n_words + 2, bool)
+        covered[seed_starts[:, None] + np.arange(1, self.min_tile + 1)] = True
+        longest_run = np.diff(np.flatnonzero(~covered)).max() - 1
+        return 100 * covered.sum() >= self.percent * n_words or longest_run >= self.telling_tile
+
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A bounded table of 64-bit cells in which each seed has set two bits. A full one only filters less."""
@@ -50,7 +59,7 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return cells
 
 
-def _may_hold(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _passes(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     cell = cells[(seeds >> 12) & (len(cells) - 1)]
     return (cell >> (seeds & 63)) & (cell >> ((seeds >> 6) & 63)) & 1 == 1
 
@@ -62,7 +71,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], cells: np.ndarray, width: int)
             words = plain_words(batch["text"][run])
             hashes, owners = words.hashes(), words.owners
             seeds = window_hashes(hashes, width).view(np.int64)
-            hits = np.flatnonzero(_may_hold(cells, seeds))
+            hits = np.flatnonzero(_passes(cells, seeds))
             hits = hits[owners[hits] == owners[hits + width - 1]]
             covered = np.zeros(len(hashes), bool)
             covered[hits[:, None] + np.arange(width)] = True
@@ -84,6 +93,24 @@ def _store_stretches(texts: DataFrame, key: str, cells: np.ndarray, width: int)
     return materialize(found.withColumn("row", F.monotonically_increasing_id()), "stretches")
 
 
+def _telling_seeds(seeds: DataFrame, suspect_seeds: DataFrame, rule: LeakRule) -> DataFrame:
+    """(item, seed) for the rarer seeds of each item, one of which every leak of it must share."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            chosen = []
+            for n_words, listed in zip(batch["n_words"].to_pylist(), batch["commonest_first"]):
+                starts = listed.values.field("start").to_numpy()
+                n_idle = bisect_left(range(len(starts)), True, key=lambda n: rule.may_hold(starts[: n + 1], n_words))
+                chosen.append(listed.values.field("seed")[n_idle:].unique().to_numpy())
+            yield batch["item"], chosen
+
+    counted = seeds.join(suspect_seeds.groupBy("seed").count(), "seed")
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "seed", "start")), asc=False)
+    by_item = counted.groupBy("item", "n_words").agg(commonest_first.alias("commonest_first"))
+    return map_batches(by_item, choose, "item long, seeds array<long>").selectExpr("item", "explode(seeds) AS seed")
+
+
 def _tile_pairs(batches: Iterator[pa.RecordBatch], min_tile: int) -> Iterator[Columns]:
     for batch in batches:
         tilings = []
@@ -102,17 +129,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     lets_all_pass = np.array([-1])
     items = _store_stretches(benchmark, "item_id", lets_all_pass, rule.min_tile)
-    seeds = items.select(F.col("row").alias("item"), F.size("tokens").alias("n_words"), F.explode("seeds"))
-    seeds = seeds.groupBy(F.col("col").alias("seed"), "item", "n_words").count()
+    seeds = items.selectExpr("row AS item", "size(tokens) AS n_words", "posexplode(seeds) AS (start, seed)")
     suspects = _store_stretches(docs, "doc_id", _seed_filter(seeds), rule.min_tile)
 
     suspect_seeds = suspects.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = join_lookup(suspect_seeds, seeds, ["seed"], "row").where("item IS NOT NULL")
-    n_seeds = F.col("n_seeds")
-    may_cover = 100 * rule.min_tile * n_seeds >= rule.percent * F.col("n_words")
-    may_tell = n_seeds > rule.telling_tile - rule.min_tile
-    pairs = shared.groupBy("row", "item", "n_words").agg(F.sum("count").alias("n_seeds"))
-    pairs = pairs.where(may_cover | may_tell).join(suspects.withColumnRenamed("id", "doc_id"), "row")
+    shared = join_lookup(suspect_seeds, _telling_seeds(seeds, suspect_seeds, rule), ["seed"], "row")
+    pairs = shared.select("row", "item").dropna().distinct().join(suspects.withColumnRenamed("id", "doc_id"), "row")
     item_words = items.selectExpr("row AS item", "id AS item_id", "tokens AS item_tokens")
     pairs = join_lookup(pairs, item_words, ["item"], "row")
 
