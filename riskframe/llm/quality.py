@@ -21,6 +21,7 @@ from riskframe.llm.labels import clean_labels
 from riskframe.llm.tasks import Columns, map_batches, of_texts
 from riskframe.llm.text_statistics import STATISTICS, text_statistics
 from riskframe.llm.words import lists_of
+from riskframe.operators.joins import split_by_marks
 from riskframe.runtime import materialize
 
 _FOLDS = 5
@@ -136,9 +137,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, recipe: QualityRecipe = Qual
     text with words is good.
     """
     statistics = of_texts(docs, lambda texts: _as_lists(text_statistics(texts)), "array<double>")
-    described = docs.select("doc_id", statistics.alias("statistics")).distinct()
+    labels = clean_labels(labels)
+    maybe_labelled, _ = split_by_marks(docs.select("doc_id", "text"), labels, F.xxhash64(F.expr("string(doc_id)")))
+    described = maybe_labelled.select("doc_id", statistics.alias("statistics")).distinct()
     fold = F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS))
-    examples = materialize(described.join(clean_labels(labels), "doc_id").withColumn("fold", fold), "examples")
+    examples = materialize(described.join(labels, "doc_id").withColumn("fold", fold), "examples")
     examples = examples.where(F.col("statistics")[_HAS_WORDS] > 0)
     if examples.isEmpty():
         features = FourierFeatures.draw(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)), recipe)
