@@ -6,6 +6,7 @@ distinct words or n-grams. The chunks are stored bucketed, so the answers travel
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.packing import pack, unpack
-from riskframe.llm.tasks import Columns, map_batches, text_slices
+from riskframe.llm.tasks import Columns, as_text, map_batches, text_slices
 from riskframe.llm.words import Words
 from riskframe.runtime import materialize_bucketed
 
@@ -30,20 +31,30 @@ _CHUNK_DOCS = 1 << (SLOT_BITS - 1)
 
 @dataclass(frozen=True)
 class Chunk:
-    """One stored chunk. ``row`` also holds whatever was joined to it."""
+    """One stored chunk. ``row`` also holds whatever was joined to it, and may lack what is not used."""
 
-    number: int
-    doc_ids: pa.Array
-    marks: np.ndarray
-    words: Words
     row: pa.StructScalar
 
-    @classmethod
-    def read(cls, row: pa.StructScalar) -> "Chunk":
-        codes = unpack(row["codes"].as_py(), np.int32)
-        words = Words(row["vocabulary"].values, codes, row["lengths"].values.to_numpy())
-        marks = row["marks"].values.to_numpy(zero_copy_only=False)
-        return cls(row["chunk"].as_py(), row["doc_ids"].values, marks, words, row)
+    @cached_property
+    def number(self) -> int:
+        return self.row["chunk"].as_py()
+
+    @property
+    def doc_ids(self) -> pa.Array:
+        return self.row["doc_ids"].values
+
+    @property
+    def marks(self) -> np.ndarray:
+        return self.row["marks"].values.to_numpy(zero_copy_only=False)
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        return self.row["vocabulary"].values
+
+    @cached_property
+    def words(self) -> Words:
+        codes = unpack(self.row["codes"].as_py(), np.int32)
+        return Words(self.vocabulary, codes, self.row["lengths"].values.to_numpy())
 
 
 def _fill_chunks(
@@ -76,7 +87,7 @@ def store_chunks(
 
     marked = docs.select(
         F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
+        as_text("text").alias("text"),
         F.coalesce(F.lit(mark), F.lit(False)).alias("mark"),
     )
     return materialize_bucketed(map_batches(marked, encode, _CHUNK_SCHEMA), "chunks", "chunk")
@@ -92,6 +103,6 @@ def map_chunks(chunks: DataFrame, work: Callable[[Chunk], Iterable[Columns]], sc
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for row in batch.to_struct_array():
-                yield from work(Chunk.read(row))
+                yield from work(Chunk(row))
 
     return map_batches(chunks, each, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.tasks import Columns, map_batches, text_slices
+from riskframe.llm.tasks import Columns, as_text, map_batches, text_slices
 from riskframe.llm.tiling import greedy_tiles
 from riskframe.llm.words import lists_of, plain_words, window_hashes
 from riskframe.operators.joins import join_lookup
@@ -88,7 +88,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], cells: np.ndarray, width: int)
 
 
 def _store_stretches(texts: DataFrame, key: str, cells: np.ndarray, width: int) -> DataFrame:
-    named = texts.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string"))
+    named = texts.select(F.col(key).cast("long").alias("id"), as_text("text").alias("text"))
     found = map_batches(named.where("id IS NOT NULL"), partial(_stretches, cells=cells, width=width), _STRETCHES)
     return materialize(found.withColumn("row", F.monotonically_increasing_id()), "stretches")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.html_blocks import text_blocks
 from riskframe.llm.html_examples import labelled_pages
-from riskframe.llm.tasks import Columns, map_batches, text_slices
+from riskframe.llm.tasks import Columns, as_text, map_batches, text_slices
 from riskframe.runtime import cached, small_table, temporary_folder, temporary_tables
 
 
@@ -79,5 +79,5 @@ def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
                 texts = [tree.main_text(html) for html in batch["html"][run].to_pylist()]
                 yield batch["page_id"][run], batch["url"][run], texts, list(map(len, texts))
 
-    typed = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html")
+    typed = pages.select(pages["page_id"].cast("long"), *(as_text(name).alias(name) for name in ("url", "html")))
     return map_batches(typed, extract, "page_id long, url string, text string, n_chars long")

@@ -26,6 +26,11 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def as_text(column: Column | str) -> Column:
+    """The column as a string in which bytes that form no character, which Arrow rejects, become U+FFFD."""
+    return F.make_valid_utf8((F.col(column) if isinstance(column, str) else column).cast("string"))
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. Otherwise an idle worker holds on to all that it ever needed."""
     pa.default_memory_pool().release_unused()
@@ -99,4 +104,4 @@ def of_texts(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], kind: str
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[run]) for run in text_slices(texts)])
 
-    return F.arrow_udf(apply, kind)(F.col("text").cast("string"))
+    return F.arrow_udf(apply, kind)(as_text("text"))

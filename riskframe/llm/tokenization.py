@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.chunks import Chunk, map_chunks, store_chunks
 from riskframe.llm.lattice import PieceTable, segment_words
 from riskframe.llm.pieces import Decoder, PieceModel
-from riskframe.llm.tasks import Columns, releasing_shuffles, runs_of
+from riskframe.llm.tasks import Columns, as_text, releasing_shuffles, runs_of
 from riskframe.llm.word_lookup import read_ids, with_ids
 from riskframe.llm.words import lists_of
 from riskframe.runtime import materialize, ship_library
@@ -49,11 +49,7 @@ def encode_documents(
     if not round_trip:
         return map_chunks(informed, _spell_out, _ENCODED)
     both = map_chunks(informed, partial(_spell_out, decoder=model.decoder()), f"{_ENCODED}, decoded_text binary")
-    return both.withColumn("decoded_text", _as_text(F.col("decoded_text")))
-
-
-def _as_text(spelled: Column) -> Column:
-    return F.make_valid_utf8(spelled.cast("string"))
+    return both.withColumn("decoded_text", as_text("decoded_text"))
 
 
 def decoded(token_ids: Column, model: PieceModel) -> Column:
@@ -68,4 +64,4 @@ def decoded(token_ids: Column, model: PieceModel) -> Column:
         runs = runs_of(lists.value_lengths().fill_null(0).to_numpy() + 1, _ITEMS_PER_BATCH)
         return pa.concat_arrays([decoder(lists[run]) for run in runs])
 
-    return _as_text(F.arrow_udf(spell, "binary")(token_ids))
+    return as_text(F.arrow_udf(spell, "binary")(token_ids))

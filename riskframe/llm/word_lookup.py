@@ -26,7 +26,7 @@ _ANSWERS = "chunk long, shard long, lengths binary, ids binary"
 
 
 def _shards(chunk: Chunk) -> np.ndarray:
-    spellings = chunk.words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    spellings = chunk.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(crc32, spellings), np.int64, len(spellings)) % chunk.row["n_shards"].as_py()
 
 
@@ -35,7 +35,7 @@ def _ask(chunk: Chunk) -> Iterator[Columns]:
     order = np.argsort(shards, kind="stable")
     asked, starts = np.unique(shards[order], return_index=True)
     if len(asked):
-        parts = [utf8_bytes(chunk.words.vocabulary.take(codes)) for codes in np.split(order, starts[1:])]
+        parts = [utf8_bytes(chunk.vocabulary.take(codes)) for codes in np.split(order, starts[1:])]
         lengths = [pack(np.diff(offsets)) for _, offsets in parts]
         yield [chunk.number] * len(asked), asked, lengths, [pack(data) for data, _ in parts]
 
@@ -60,7 +60,8 @@ def with_ids(chunks: DataFrame, table: DataFrame) -> DataFrame:
     n_shards = n_asked // WORDS_PER_SHARD + 1
     chunks = chunks.withColumn("n_shards", F.lit(n_shards))
     entries = table.withColumn("shard", F.crc32("word") % n_shards)
-    answers = map_cogroups(map_chunks(chunks, _ask, _QUESTIONS), entries, "shard", _answer, _ANSWERS)
+    questions = map_chunks(chunks.select("chunk", "vocabulary", "n_shards"), _ask, _QUESTIONS)
+    answers = map_cogroups(questions, entries, "shard", _answer, _ANSWERS)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "lengths", "ids"))).alias("answers")
     return chunks.join(materialize(answers, "answers").groupBy("chunk").agg(in_order).hint("merge"), "chunk", "left")
 
