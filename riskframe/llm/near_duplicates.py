@@ -112,8 +112,9 @@ def similarity_classes(
     links lead to, and n_links the number of other rows that the row links with. A null text or one without
     words links with nothing. Repeated rows link with each other. A null doc_id never names a class.
 
-    Counting links takes time in the square of a class's distinct texts, spread over tasks that each hold
-    twice ``block_shingles``. Without ``count_links`` that is avoided, and there is no n_links.
+    A task holds about twice ``block_shingles``. Texts that are close to the core of their class are counted in
+    linear time, but each of the others is compared with the whole class. Without ``count_links`` that is
+    avoided, and there is no n_links.
     """
 
     def build() -> DataFrame:

@@ -10,9 +10,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import computed_once
 from riskframe.llm.components import component_roots
 from riskframe.llm.tasks import Columns, map_groups
 from riskframe.operators.joins import with_group_totals
@@ -79,7 +80,7 @@ def _compare(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     return materialize(map_groups(tiles, ["low", "high"], compare, "node long, root long, n_links long"), "links")
 
 
-def _block(group: Column | str, piece: Column | str) -> Column:
+def _block(group: str, piece: str) -> Column:
     return F.concat_ws("/", group, piece)
 
 
@@ -106,21 +107,49 @@ def _visits(postings: DataFrame, blocks: DataFrame) -> DataFrame:
     return destinations.select("node", own.alias("own"), other.alias("other"))
 
 
-def _anchor_visits(blocks: DataFrame) -> DataFrame:
-    """Let every block meet the one set that its group is named after."""
-    block, anchor = _block("group", "piece"), _block("group", F.lit("anchor"))
-    members = blocks.select("node", block.alias("own"), anchor.alias("other"))
-    return members.union(blocks.select("group", anchor, block).distinct())
+def _first_visits(blocks: DataFrame) -> DataFrame:
+    """Let every block meet only the first block of its group."""
+    last_piece = F.when(F.col("piece") == 0, F.col("n_pieces") - 1).otherwise(0)
+    meetings = blocks.withColumn("other_piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    return meetings.select("node", _block("group", "piece").alias("own"), _block("group", "other_piece").alias("other"))
+
+
+def _certain_links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """The links among those sets of a group that are so close to its core that any two of them must link.
+
+    The core holds the shingles of most sets of the first block. Two sets share at least the core without
+    what either lacks of it, and hold at most the core with what either adds.
+    """
+    sample = blocks.where("piece = 0").withColumn("n_sets", F.count("*").over(Window.partitionBy("group")))
+    votes = sample.join(sets, "node").select("group", "n_pieces", "n_sets", F.explode("shingles").alias("shingle"))
+    cores = (
+        votes.groupBy(*votes.columns)
+        .count()
+        .where("2 * count > n_sets")
+        .groupBy("group", "n_pieces")
+        .agg(F.collect_list("shingle").alias("core"))
+        .select("group", "core", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece"))
+    )
+    n_core, n_shared = F.size("core").cast("long"), F.col("n_shared")
+    lacking, added = n_core - n_shared, F.col("size") - n_shared
+    members = blocks.join(sets, "node").join(cores, ["group", "piece"])
+    close = computed_once(members, {"n_shared": F.size(F.array_intersect("shingles", "core"))}).where(
+        100 * (n_core - 2 * lacking) >= percent * (n_core + 2 * added)
+    )
+    close = materialize(close.select("group", "node", "copies"), "close-sets")
+    cliques = with_group_totals(close, ["group"], "node", root=(F.min, "node"), total=(F.sum, "copies"))
+    return materialize(cliques.selectExpr("node", "root", "total - copies AS n_links").where("n_links > 0"), "links")
 
 
 def link_sets(sets: DataFrame, percent: int, every_link: bool, block_shingles: int) -> DataFrame:
     """Rows of (node, root, n_links) for the sets of (node, copies, size, signatures, shingles) with links.
 
     The pairs (node, root) span the components. With ``every_link``, a node's n_links add up to the copies of
-    all its partners. Without it, large groups are first compared with one member, and the sets that this
-    connects are not compared with each other; the work on a huge class is then linear.
+    all its partners. A linear first step settles most of a large group, and settled sets are not compared
+    with each other. With ``every_link`` those are the sets that are certain to link pairwise; without it,
+    all that comparing them with one of their blocks connects.
     """
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+    weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles)).alias("weight")
     postings = sets.select("node", weight, F.explode("signatures").alias("signature"))
     held = with_group_totals(postings, ["signature"], "node", first=(F.min, "node"), holders=(F.sum, F.lit(1)))
     held = materialize(held.where("holders > 1"), "postings")
@@ -128,15 +157,19 @@ def link_sets(sets: DataFrame, percent: int, every_link: bool, block_shingles: i
     groups = held.groupBy("node", "weight").agg(F.min("first").alias("group"), F.lit(False).alias("settled"))
     blocks = _cut_into_blocks(groups, block_shingles)
     large = blocks.where("n_pieces > 1")
-    if every_link or large.isEmpty():
+    if large.isEmpty():
         return _compare(sets, _visits(postings, blocks), percent)
 
-    with_anchors = _compare(sets, _anchor_visits(large), percent)
-    roots = component_roots(with_anchors)
-    classes = roots.union(roots.select("root", "root").distinct())
+    if every_link:
+        first_links = _certain_links(sets, large, percent)
+        classes = first_links.select("node", "root")
+    else:
+        first_links = _compare(sets, _first_visits(large), percent)
+        roots = component_roots(first_links)
+        classes = roots.union(roots.select("root", "root").distinct())
     # A class takes the complement of its root as its name, which no other group has.
     regrouped = blocks.join(classes, "node", "left").selectExpr(
         "node", "weight", "coalesce(~root, group) AS group", "root IS NOT NULL AS settled"
     )
     remaining = _visits(postings, _cut_into_blocks(regrouped, block_shingles))
-    return with_anchors.union(_compare(sets, remaining, percent))
+    return first_links.union(_compare(sets, remaining, percent))
