@@ -86,9 +86,10 @@ def _with_noise(rows: DataFrame, features: Sequence[str], seed: int) -> DataFram
 
 
 def _deviations(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """To ten digits, because the last ones depend on the order in which the rows are added up."""
     present = [name for name in features if name in rows.columns]
     _, *found = rows.agg(F.count("*"), *map(F.stddev_samp, present)).first()
-    return {name: deviation or 0.0 for name, deviation in zip(present, found)}
+    return {name: float(f"{deviation or 0:.10g}") for name, deviation in zip(present, found)}
 
 
 def _shocked(feature: str, shock: Shock, deviation: float) -> Column:
@@ -106,7 +107,7 @@ def with_stress(rows: DataFrame, scenario: Scenario, seed: int = DEFAULT_SEED) -
     drawn = _with_noise(rows, list(scenario), seed)
     stressed = {
         stressed_name(name): _shocked(name, scenario[name], deviation)
-        for name, deviation in _deviations(drawn, list(scenario)).items()
+        for name, deviation in _deviations(rows, list(scenario)).items()
     }
     return drawn.withColumns(stressed).drop(*map(_noise, scenario))
 
@@ -119,7 +120,7 @@ def under_each_scenario(
 ) -> DataFrame:
     """The ``features`` of every row once per ``scenario``, to compare scenarios in a single pass."""
     drawn = _with_noise(rows, features, seed)
-    deviations = _deviations(drawn, features)
+    deviations = _deviations(rows, features)
 
     def version(title: str, shocks: Scenario) -> Column:
         values = (

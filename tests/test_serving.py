@@ -1,7 +1,10 @@
 """Full answers and many endpoints. The models and payloads are made up, and worked out by hand."""
 
 import json
+from collections import defaultdict
+from itertools import groupby
 from math import exp
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +126,37 @@ def test_every_family_is_served_and_every_other_request_has_a_reason(spark, smal
     ]
 
 
+def test_active_models_score_as_their_stored_pieces_say(spark, medium_dir):
+    models = {}
+    for name in ("endpoint_models", "run_models"):
+        pieces = sorted(load_table(spark, medium_dir, name).collect(), key=attrgetter("model_path"))
+        models |= {path: {p.piece_name: p for p in own} for path, own in groupby(pieces, attrgetter("model_path"))}
+
+    def leaf(nodes, seen, at=0):
+        if (node := nodes[at]).left_child is None:
+            return node.leaf_value
+        return leaf(nodes, seen, node.left_child if seen[node.split_feature] <= node.threshold else node.right_child)
+
+    def value(name, seen, own):
+        if name in own:
+            return logistic(sum(weight * value(source, seen, own) for source, weight in own[name].weights))
+        if name not in models:
+            return seen[name]
+        pieces = list(models[name].values())
+        if not pieces[0].nodes:
+            return value("output", seen, models[name])
+        total = sum(leaf(piece.nodes, seen) for piece in pieces)
+        return total / len(pieces) if pieces[0].family == "forest" else logistic(total)
+
+    features = rows_by(scoring_queries.request_features(spark, medium_dir), "request_id")
+    scores = scoring_queries.score_with_active_model(spark, medium_dir).where("score_status = 'scored'").collect()
+    for row in scores:
+        sent = features[row.request_id]
+        seen = defaultdict(int, sent.asDict() | dict.fromkeys(["intercept", *sent.indicators], 1))
+        assert row.default_probability == pytest.approx(value(row.model_path, seen, {}), abs=5.1e-5)
+    assert len({row.family for row in scores}) >= 4
+
+
 def test_a_rerun_and_the_stream_give_the_same_scores(spark, rough_dir, tmp_path):
     names = ("score_requests", "model_runs", "endpoints", "run_models", "endpoint_models")
     tables = [load_table(spark, rough_dir, name) for name in names]
