@@ -20,16 +20,19 @@ _FURNITURE = frozenset("nav aside footer header form dialog menu button label".s
 _BLOCKS = (_PROSE | _CONTAINERS | _FURNITURE) - {"button", "label"} | frozenset(
     "address details dl fieldset figure hgroup hr legend ol summary table tbody tfoot th thead tr ul".split()
 )
-_ENDED_BY_THEIR_LIKE = frozenset("a li dt dd td th tr".split())
+# The open elements that a start tag ends, from the inside out.
+_IMPLIED_ENDS = {"a": "a", "li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Words that sites commonly put into class, id and role to name what surrounds an article, or the article.
+# The stems are telling even inside a longer word, as in "commentlist".
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice overlay pager "
-    "pagination paywall popup promo promotion rail recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending "
-    "widget".split()
+    "ad adbox ads adsbygoogle alert aside complementary consent contentinfo copyright dialog disclaimer "
+    "discussion feedback foot gdpr legal login masthead modal nav navbar navigation notice overlay pager "
+    "pagination paywall popup rail recommended related replies reply respond responses search share sharing "
+    "side sidenav signup social subscribe tags toolbar topbar topnav trending widget".split()
+)
+_FURNITURE_STEM = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|promo|sidebar|sponsor"
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
@@ -39,6 +42,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _UNPARSABLE = re.compile(r"&#\d{100,};?|<!\[[^<>]*>?")
 _kinship = attrgetter("container", "tag", "classes")
 _HEADLINE_DISTANCE = 3
+_ARTICLE_WORDS = 30
 # Text counts more inside marked content, and in the same container as the headline.
 _CONTENT_WEIGHT = 5
 _HEADLINE_WEIGHT = 4
@@ -59,6 +63,7 @@ FEATURES = (
     "core_is_page",
     "is_headline",
     "is_prose",
+    "is_usual_kind",
 )
 
 
@@ -67,7 +72,8 @@ def _named_roles(names: str) -> tuple[bool, bool, bool]:
     """Whether class names speak of furniture, of a header and of content."""
     parts = (name for name in names.split() if not name.startswith(_STATE_PREFIXES))
     words = {word.lower() for part in parts for word in _NAME_WORD.findall(part)}
-    return not words.isdisjoint(_FURNITURE_WORDS), "header" in words, not words.isdisjoint(_CONTENT_WORDS)
+    furniture = any(word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word) for word in words)
+    return furniture, "header" in words, not words.isdisjoint(_CONTENT_WORDS)
 
 
 @dataclass(eq=False, slots=True)
@@ -118,8 +124,9 @@ class _Page(HTMLParser):
             self._end_block()
             if self._open[-1][1].tag == "p":
                 self.handle_endtag("p")
-        if tag in _ENDED_BY_THEIR_LIKE and tag in (self._open[-1][0], self._open[-1][1].tag):
-            self.handle_endtag(tag)
+        for ended in _IMPLIED_ENDS.get(tag, "").split():
+            if ended in (self._open[-1][0], self._open[-1][1].tag):
+                self.handle_endtag(ended)
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
@@ -169,7 +176,7 @@ def _within(elements: list[_Element], n_blocks: int) -> np.ndarray:
 
 
 def _furniture(page: _Page, plain_words: np.ndarray, headlines: np.ndarray) -> np.ndarray:
-    """Blocks inside furniture. An element with the headline, marked content and most words is a mere wrapper."""
+    """Blocks inside furniture. An element that holds the headline and the article is a mere wrapper."""
     in_content = _within([element for element in page.elements if element.content], len(page.blocks))
     amounts = np.vstack([plain_words, headlines, in_content | ~in_content.any()])
     before = np.hstack([np.zeros((3, 1)), amounts.cumsum(axis=1)]).T.tolist()
@@ -177,7 +184,8 @@ def _furniture(page: _Page, plain_words: np.ndarray, headlines: np.ndarray) -> n
     def wraps_page(element: _Element) -> bool:
         stop = -1 if element.stop is None else element.stop
         words, headline, content = (end - start for start, end in zip(before[element.first], before[stop]))
-        return headline > 0 and content > 1 and 2 * words > before[-1][0]
+        is_substantial = 2 * words > before[-1][0] or (element.content and words >= _ARTICLE_WORDS)
+        return headline > 0 and content > 1 and is_substantial
 
     pieces = [element for element in page.elements if element.furniture and not wraps_page(element)]
     return _within(pieces, len(page.blocks))
@@ -204,6 +212,13 @@ def _core(page: _Page, weights: np.ndarray, headlines: np.ndarray) -> _Element:
     return core
 
 
+def _of_usual_kind(elements: tuple[_Element, ...], core_words: np.ndarray) -> np.ndarray:
+    """Which blocks have the tag and class under which the core has the most words."""
+    numbers = {}
+    kinds = [numbers.setdefault((element.tag, element.classes), len(numbers)) for element in elements]
+    return np.equal(kinds, np.bincount(kinds, core_words).argmax())
+
+
 def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     """The visible texts of a page's blocks in order, and a row of ``FEATURES`` for each."""
     page = _Page(html or "")
@@ -235,5 +250,6 @@ def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
         "core_is_page": np.full(len(texts), core.tag in _WHOLE_PAGE),
         "is_headline": is_first_level & (in_core | ((distance > 0) & (distance <= _HEADLINE_DISTANCE))),
         "is_prose": [element.tag in _PROSE for element in elements],
+        "is_usual_kind": _of_usual_kind(elements, plain_words * (in_core & ~in_furniture)),
     }
     return list(texts), np.array([found[name] for name in FEATURES], float).T

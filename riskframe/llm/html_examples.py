@@ -17,6 +17,8 @@ class _Author:
 
     def __init__(self, style: str, rng: Random) -> None:
         self.style, self.rng, self.article, self._serial = style, rng, [], count()
+        self.paragraph_tag = rng.choice(("p", "div"))
+        self.clutter = rng.choice((0.15, 0.5, 0.9))
 
     def words(self, fewest: int, most: int) -> str:
         return " ".join([f"w{next(self._serial)}"] * self.rng.randint(fewest, most))
@@ -34,19 +36,25 @@ class _Author:
     def kept(self, tag: str, fewest: int, most: int, linked: int = 0) -> str:
         plain, link = self.words(fewest, most), self.words(linked, linked)
         self.article.append(f"{plain} {link}".strip())
+        tag = self.paragraph_tag if tag == "p" else tag
         return f"<{tag}>{plain} <a>{link}</a></{tag}>"
 
     def links(self, most_words: int) -> str:
-        return f"<ul>{self.some(lambda: f'<li><a>{self.words(1, most_words)}</a></li>', 3, 7)}</ul>"
+        tag = self.rng.choice(("li", "li", self.paragraph_tag))
+        items = self.some(lambda: f"<{tag}><a>{self.words(1, most_words)}</a></{tag}>", 3, 7)
+        return f"<ul>{items}</ul>" if tag == "li" else items
 
-    def maybe(self, part: str, chance: float = 0.75) -> str:
-        return part if self.rng.random() < chance else ""
+    def maybe(self, part: str, possible: bool = True) -> str:
+        return part if possible and self.rng.random() < self.clutter else ""
+
+    def advert(self) -> str:
+        return self.box("div", "ad", f"<div>{self.words(1, self.rng.choice((14, 60)))}</div>")
 
     def aside(self) -> str:
         """Something that interrupts or flanks the article. If it is marked as such, it may look like prose."""
         buttons = self.some(lambda: f"<a>{self.words(1, 2)}</a> ", 2, 4)
         kinds = [
-            self.box("div", "ad", f"<div>{self.words(1, 14)}</div>"),
+            self.advert(),
             self.box("div", "ad", f"<div><a>{self.words(2, 14)}</a></div>"),
             self.box("div", "share", f"<div>{buttons}</div>"),
             self.box("aside", "related", self.links(9)),
@@ -67,13 +75,12 @@ class _Author:
             lambda: self.kept("p", 2, 8, self.rng.randint(1, 4)): 2,
             lambda: self.between_paragraphs(lambda: self.kept("p", 0, 0, self.rng.randint(1, 9))): 1,
             lambda: self.kept("h2", 1, 7): 2,
-            lambda: self.kept("div", 25, 120): 1,
             lambda: f"<ul>{self.some(lambda: self.kept('li', 1, 14), 2, 4)}</ul>": 1,
             self.aside: 4,
         }
         if self.style in _MARKED_STYLES:
             writers[lambda: f"<table><tr>{self.some(lambda: self.kept('td', 1, 6), 2, 4)}</tr></table>"] = 1
-            writers[lambda: self.kept("div", 1, 24)] = 1
+            writers[lambda: self.kept("div", 1, 60)] = 1
             paid_link = self.box("div", "sponsored", f"<p><a>{self.words(1, 9)}</a></p>")
             writers[lambda: self.between_paragraphs(lambda: paid_link)] = 1
         return self.rng.choices(list(writers), list(writers.values()))[0]()
@@ -82,18 +89,19 @@ class _Author:
         return self.box("div", "comment", f"<div><a>{self.words(1, 2)}</a></div><p>{self.words(3, 60)}</p>")
 
     def story(self) -> str:
-        headline = self.kept("h1", 1, 14) if self.rng.random() < 0.8 else ""
+        headline = self.kept("h1", 1, 14) if self.rng.random() < 0.5 else ""
         if self.style in _MARKED_STYLES:
             body = self.kept("p", 1, self.rng.choice((8, 160))) + self.some(self.passage, 0, 12)
         else:
             body = self.kept("p", 60, 160) + self.some(self.passage, 2, 12)
+        body += self.some(self.advert, 0, 1)
         if self.rng.random() < 0.3:
             return headline + self.box("article", "post", body)
         return self.box("article", "post", headline + body)
 
     def page(self) -> str:
         # Without boxes, nothing but its words could tell such prose from the article.
-        with_prose = 0 if self.style == "flat" else 0.75
+        with_prose = self.style != "flat"
         about = self.maybe(f"<h3>{self.words(1, 3)}</h3><p>{self.words(8, 50)}</p>", with_prose)
         parts = (
             self.maybe(self.box("div", "cookie-notice", f"<p>{self.words(10, 45)}</p>"), with_prose),
@@ -109,7 +117,7 @@ class _Author:
         return f"<html><body>{''.join(parts)}</body></html>"
 
 
-def labelled_pages(n_pages: int = 400, seed: int = 42) -> list[tuple[str, str]]:
+def labelled_pages(n_pages: int = 600, seed: int = 42) -> list[tuple[str, str]]:
     """Rows of (html, main text)."""
     rng = Random(seed)
     authors = (_Author(_STYLES[n % len(_STYLES)], rng) for n in range(n_pages))

@@ -47,7 +47,7 @@ def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield features.tolist(), [float(text in wanted) for text in texts]
 
 
-def fit_block_tree(examples: DataFrame, max_depth: int = 8, min_leaf_blocks: int = 15) -> BlockTree:
+def fit_block_tree(examples: DataFrame, max_depth: int = 10, min_leaf_blocks: int = 15) -> BlockTree:
     """Train on pages of (html, text). A block is to be kept if it is a line of the page's text."""
     spark = examples.sparkSession
     blocks = map_batches(examples.select("html", "text"), _labelled_blocks, "features array<double>, label double")

@@ -31,7 +31,13 @@ LAYOUTS = {
     "wrapped": f'<form id="page"><div class="sidebar-layout">{MENU}<article>{STORY}</article></div></form>',
     "interrupted": f"""<h1>The title</h1><div class="t"><p>{FIRST}<p>Short.</div><div><a>Buy this now</a></div>
         <div class="t"><h2>More</h2><p>{SECOND}</div>""",
+    "only_divs": f"""<div>{MENU}</div><div><h1>The title</h1><div>{FIRST}</div><div>Short.</div><h2>More</h2>
+        <div>{SECOND}</div></div><div><div>{REMARK}</div></div>""",
+    "nameless_advert": f"<div>{STORY}<div>{REMARK}</div></div>",
+    "misleading_names": f"""<div class="post comments-open">{STORY}<ol class="commentlist"><li>{REMARK}</ol></div>
+        <div id="usercomments">{f"<p>{FIRST}" * 9}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>© 2001 someone</table>",
+    "links_as_paragraphs": f"<article>{STORY}<p><a>Read this too</a><p><a>And this one</a></article>",
     "flat": f"{MENU}{STORY}{MENU}",
 }
 
@@ -72,6 +78,7 @@ def test_every_row_gets_its_whole_text(spark, tree):
     pages = {
         None: "",
         "": "",
+        FIRST: FIRST,
         "<nav>only a menu</nav>&#" + "9" * 5000 + ";": "",
         "<div>" * 5000 + "<article><p>😀 deep": "😀 deep",
         "<article>" + f"<p>{FIRST}" * 5000: "\n".join([FIRST] * 5000),
