@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny queries, whose cost is mostly compiling them.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Days are UTC days whatever the session's zone, so the tests run in another one.
         "spark.sql.session.timeZone": "Pacific/Auckland",
