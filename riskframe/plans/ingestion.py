@@ -219,12 +219,12 @@ def read_loan_book(spark: SparkSession, book: str) -> DataFrame:
 
 
 def _merge_states(loans: DataFrame, states: DataFrame) -> DataFrame:
+    # Both lists of ids grow with the book, but look small enough to broadcast: the hints rule that out.
     known = loans.select("id").distinct().withColumn("change_type", F.lit("updated"))
-    changed = states.join(known, "id", "left").fillna({"change_type": "inserted"})
-    # Copies of a loan differ in nothing but where they are stored, so that is what spreads them.
-    located = loans.withColumn("_stored_in", F.spark_partition_id())
-    marked = join_lookup(located, states.select("id", "source_file"), ["id"], spread_by="_stored_in")
-    kept = marked.where("source_file IS NULL").withColumn("change_type", F.lit("kept"))
+    changed = states.join(known.hint("merge"), "id", "left").fillna({"change_type": "inserted"})
+    # Adaptive execution splits the partition of an id that has very many copies.
+    untouched = loans.join(states.select("id").hint("merge"), "id", "left_anti")
+    kept = untouched.withColumns({"change_type": F.lit("kept"), "source_file": F.lit(None).cast("string")})
     return kept.select(*loans.columns, *_CHANGE_COLUMNS).unionByName(changed)
 
 

@@ -15,7 +15,7 @@ from riskframe.sources.csv_files import read_csv
 from riskframe.sources.export_files import read_export_files
 from riskframe.sources.tables import load_table
 from riskframe.sources.versioned import VersionedTable
-from tests.support import NAN, json_lines, rows_by
+from tests.support import NAN, json_lines, plan_of, rows_by
 
 HEADER = "id,loan_status,loan_amnt,int_rate,annual_inc,dti"
 LINES = "file_name string, line_no bigint, line_text string"
@@ -155,6 +155,19 @@ def test_only_missing_columns_fail_validation(spark, tmp_path):
     }
 
 
+def test_a_merge_neither_broadcasts_nor_copies_the_new_states(spark):
+    loans = small_table(spark, [(1, 1.0), (1, 2.0), (2, 3.0), (2, 3.0), (None, 4.0)], "id bigint, dti double")
+    states = small_table(spark, [(1, 8.0, "a.csv"), (3, 9.0, "a.csv")], "id bigint, dti double, source_file string")
+    merged = ingestion._merge_states(loans, states)
+    assert Counter(map(tuple, merged.collect())) == {
+        (1, 8.0, "updated", "a.csv"): 1,
+        (3, 9.0, "inserted", "a.csv"): 1,
+        (2, 3.0, "kept", None): 2,
+        (None, 4.0, "kept", None): 1,
+    }
+    assert "Broadcast" not in plan_of(merged) and "Generate" not in plan_of(merged)
+
+
 def test_refreshing_twice_leaves_the_book_as_it_is(spark, tmp_path):
     rows = [(1, 1.0, "A"), (1, 2.0, "B"), (2, 3.0, "C")]
     loans = small_table(spark, rows, "id bigint, dti double, grade string")

@@ -106,6 +106,13 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, configure):
     assert "Broadcast" not in plan_of(large)
 
 
+def test_salted_copies_are_not_broadcast_however_well_the_lookup_compresses(spark):
+    lookup = spark.range(50).select(F.col("id").alias("key"), F.lit("same").alias("text"))
+    joined = join_lookup(spark.range(300).withColumn("key", F.col("id") % 60), lookup, ["key"], "id", 10)
+    assert sum(row.text == "same" for row in joined.collect()) == 250
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_state_that_outgrows_its_bound_is_an_error(spark):
     with pytest.raises(ValueError, match="more than 3 levels"):
         runtime.collect_at_most(spark.range(4), 3, "levels")
