@@ -22,7 +22,7 @@ from riskframe.operators.applications import request_applications
 from riskframe.operators.cleaning import fit_cleaning
 from riskframe.operators.metrics import cutoff_curve, model_quality
 from riskframe.operators.predictions import known_outcomes
-from riskframe.operators.tree_scoring import batched_probability, contributions, spread_for_explaining
+from riskframe.operators.tree_scoring import batched_probability, contributions, in_large_batches
 from riskframe.plans.preparation import preprocess
 from riskframe.plans.training import Experiment, measure, run_training
 from riskframe.runtime import run_together, small_table
@@ -124,17 +124,17 @@ def publish_trees(spark: SparkSession, model: str, output: str) -> DataFrame:
 def explain_published(requests: DataFrame, model_trees: DataFrame, output: str) -> DataFrame:
     """Write ``contributions``: each valid request's probability under a forest, split by feature."""
     forest = load_tree_model(model_trees)
-    rows = spread_for_explaining(request_applications(requests))
-    # As when a trained model scores, a feature that requests do not carry is 0.
-    rows = rows.withColumns({name: F.lit(0.0) for name in BOOK_NUMBERS if name not in rows.columns})
-    explained = rows.select(
-        "request_id",
-        batched_probability(rows, forest).alias("probability"),
-        F.lit(forest.base_value).alias("base_value"),
-        constant(forest.features, "array<string>").alias("features"),
-        contributions(rows, forest).alias("contributions"),
-    )
-    return write_table(explained, join(output, "contributions"))
+    with in_large_batches(request_applications(requests), requests.count(), forest) as rows:
+        # As when a trained model scores, a feature that requests do not carry is 0.
+        rows = rows.withColumns({name: F.lit(0.0) for name in BOOK_NUMBERS if name not in rows.columns})
+        explained = rows.select(
+            "request_id",
+            batched_probability(rows, forest).alias("probability"),
+            F.lit(forest.base_value).alias("base_value"),
+            constant(forest.features, "array<string>").alias("features"),
+            contributions(rows, forest).alias("contributions"),
+        )
+        return write_table(explained, join(output, "contributions"))
 
 
 def train_and_explain(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.functions import tree_expression
+from riskframe.functions import tree_expression, tree_math
 from riskframe.operators import applications, tree_scoring
 from riskframe.operators.cleaning import loan_features
 from riskframe.operators.encoding import SERVING_LAYOUT
@@ -17,7 +17,7 @@ from riskframe.queries import explanation
 from riskframe.runtime import small_table
 from riskframe.sources.tables import load_table
 from riskframe.sources.traffic import REQUEST_SCHEMA
-from riskframe.sources.tree_models import load_tree_model
+from riskframe.sources.tree_models import TreeModel, load_tree_model
 from tests.support import plan_of, rows_by, table_of
 
 FEATURES = ("a", "b", "c", "d", "e")
@@ -77,6 +77,32 @@ def shapley_by_enumeration(nodes, row, feature):
     )
 
 
+def test_a_large_batch_shares_lookups_between_leaves_and_stays_exact(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    nodes = random_tree(random, depth=8)
+    model = load_tree_model(table_of(spark, [{"tree_id": 0, "model_name": "forest", "nodes": nodes}], TREE_SCHEMA))
+    batch = random.choice([0, 1, 2, 3, 4, np.nan], (len(model.features), 20_000))
+    lookup_table, looked_up = tree_math._lookup_table, []
+    monkeypatch.setattr(tree_math, "_lookup_table", lambda *given: looked_up.append(given[1]) or lookup_table(*given))
+    totals = np.zeros_like(batch)
+    tree_math.add_shapley_values(model.trees[0], batch, totals, {})
+    assert np.mean([len(rows) for rows in looked_up]) < 20_000 / 4
+    for values, found in zip(batch.T[:20], totals.T):
+        row = {name: None if np.isnan(value) else value for name, value in zip(model.features, values)}
+        assert found == pytest.approx([shapley_by_enumeration(nodes, row, name) for name in row], abs=1e-12)
+
+
+def test_large_batches_follow_the_rows_and_not_the_shuffle_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2000)
+    setting, cores = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.sparkContext.defaultParallelism
+    before, model = spark.conf.get(setting), TreeModel("forest", FEATURES, ())
+    for most_rows, n_tasks in ((100, cores), (100_000 * cores, 2 * cores)):
+        with tree_scoring.in_large_batches(spark.range(100), most_rows, model) as rows:
+            assert rows.rdd.getNumPartitions() == n_tasks
+            assert int(spark.conf.get(setting)) >= most_rows / n_tasks
+    assert spark.conf.get(setting) == before
+
+
 def test_only_strictly_valid_json_is_accepted(spark):
     statuses = {
         ' {"data": {"dti": " 1e1 "}}\n': "ok",
