@@ -8,9 +8,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from riskframe.models import fitting, risk_model
+from riskframe.models import boosting, fitting, risk_model
 from riskframe.models.bagging import times_taken
-from riskframe.models.families import BALANCED_WEIGHT, Forest
+from riskframe.models.families import BALANCED_WEIGHT, POSITIVE_WEIGHT, Boosted, Forest
 from riskframe.models.fitting import TrainingSet
 from riskframe.models.risk_model import probabilities_only, with_vector
 from riskframe.operators import sampling
@@ -74,3 +74,13 @@ def test_a_large_forest_is_broadcast_and_scores_the_same(spark, monkeypatch):
         assert "ArrowEvalPython" in plan_of(scored) and scored.columns == [*rows.columns, "probability"]
         both = scored.select("probability", "expected").toPandas()
         np.testing.assert_allclose(both.probability, both.expected, rtol=1e-12)
+
+
+def test_without_sampling_boosting_gives_mllibs_model_across_fresh_lineages(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_LINEAGE", 3)
+    data = training_set(spark, n_features=6)
+    recipe = Boosted(n_trees=5, max_depth=4, row_share=1.0, feature_share=1.0)
+    [learner] = recipe.stages(6, data.seed)
+    with data.examples() as examples:
+        weighted = examples.rows.withColumn(POSITIVE_WEIGHT, sampling.positive_weight(data.train_sizes))
+        assert_same_model(examples.fit(recipe), learner.fit(weighted), data.rows.where(F.col("split_name") == "train"))
