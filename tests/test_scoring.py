@@ -87,7 +87,7 @@ def test_a_large_batch_shares_lookups_between_leaves_and_stays_exact(spark, monk
     totals = np.zeros_like(batch)
     tree_math.add_shapley_values(model.trees[0], batch, totals, {})
     assert np.mean([len(rows) for rows in looked_up]) < 20_000 / 4
-    for values, found in zip(batch.T[:20], totals.T):
+    for values, found in zip(batch.T[:20].tolist(), totals.T):
         row = {name: None if np.isnan(value) else value for name, value in zip(model.features, values)}
         assert found == pytest.approx([shapley_by_enumeration(nodes, row, name) for name in row], abs=1e-12)
 
