@@ -7,21 +7,49 @@ import pandas as pd
 
 ROOT = 0
 BEGIN = 0
-_LANE_TOKENS = 256
+_LANE_TOKENS = 64
+
+
+class Arcs:
+    """Finds the arcs, given by their sources and tokens, that leave states. Those of ``ROOT`` come first, by token.
+
+    Most states have a single arc, so each keeps one at hand and only its others are in a hash index.
+    """
+
+    def __init__(self, sources: np.ndarray, tokens: np.ndarray, n_states: int, n_tokens: int) -> None:
+        self._tokens, self._n_tokens = tokens, n_tokens
+        numbers = np.arange(n_tokens, len(sources), dtype=np.int32)
+        sources = sources[n_tokens:].astype(np.intp)
+        self._at_hand = np.full(n_states, -1, np.int32)
+        self._at_hand[sources] = numbers
+        others = np.flatnonzero(self._at_hand.take(sources) != numbers)
+        sources, numbers = sources.take(others), numbers.take(others)
+        self._has_others = np.zeros(n_states, bool)
+        self._has_others[sources] = True
+        self._index, self._indexed = pd.Index(sources * n_tokens + tokens.take(numbers)), np.append(numbers, -1)
+
+    def find(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The number of each state's arc for its token, or -1."""
+        arcs = np.where(states == ROOT, tokens, self._at_hand.take(states))
+        missed = np.flatnonzero(self._tokens.take(arcs) != tokens)
+        arcs[missed] = -1
+        missed = missed.compress(self._has_others.take(states.take(missed)))
+        places = self._index.get_indexer(states.take(missed) * self._n_tokens + tokens.take(missed))
+        arcs[missed] = self._indexed.take(places)
+        return arcs
 
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
     """States are histories. A state without an arc for a token fails to a shorter history, at a cost.
 
-    ``arcs`` is a hash index of ``state * n_tokens + token``, with ``arc_weights`` and ``arc_targets``
-    beside it. ``ROOT`` has an arc for every token. ``BEGIN`` opens a text: it returns to the root for
-    free and takes its arc from there. A state remembers at most ``memory`` tokens.
+    ``arcs`` gives the place in ``arc_weights`` and ``arc_targets``. ``ROOT`` has an arc for every token.
+    ``BEGIN`` opens a text: it returns to the root for free and takes its arc from there. A state remembers at
+    most ``memory`` tokens.
     """
 
-    n_tokens: int
     memory: int
-    arcs: pd.Index
+    arcs: Arcs
     arc_weights: np.ndarray
     arc_targets: np.ndarray
     failure_weights: np.ndarray
@@ -33,13 +61,14 @@ class BackoffAutomaton:
         weights = np.zeros(len(states))
         pending = np.arange(len(states))
         for _ in range(self.memory + 1):
-            arc = self.arcs.get_indexer(states[pending] * self.n_tokens + tokens[pending])
-            found = arc >= 0
-            moving, arc, pending = pending[found], arc[found], pending[~found]
-            weights[moving] += self.arc_weights[arc]
-            states[moving] = self.arc_targets[arc]
-            weights[pending] += self.failure_weights[states[pending]]
-            states[pending] = self.failure_targets[states[pending]]
+            arc = self.arcs.find(states.take(pending), tokens.take(pending))
+            found = np.flatnonzero(arc >= 0)
+            moving, arc, pending = pending.take(found), arc.take(found), pending.compress(arc < 0)
+            weights[moving] += self.arc_weights.take(arc)
+            states[moving] = self.arc_targets.take(arc)
+            failing = states.take(pending)
+            weights[pending] += self.failure_weights.take(failing)
+            states[pending] = self.failure_targets.take(failing)
         return states, weights
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
@@ -52,7 +81,7 @@ class BackoffAutomaton:
         stream = np.full(self.memory + n_lanes * _LANE_TOKENS, BEGIN, tokens.dtype)
         stream[self.memory : self.memory + len(tokens)] = tokens
         states = np.full(n_lanes, ROOT, np.int64)
-        weights = np.empty((n_lanes, self.memory + _LANE_TOKENS))
+        weights = np.empty((self.memory + _LANE_TOKENS, n_lanes))
         for place in range(self.memory + _LANE_TOKENS):
-            states, weights[:, place] = self.step(states, stream[place::_LANE_TOKENS][:n_lanes])
-        return weights[:, self.memory :].ravel()[: len(tokens)]
+            states, weights[place] = self.step(states, stream[place::_LANE_TOKENS][:n_lanes].copy())
+        return weights[self.memory :].T.ravel()[: len(tokens)]

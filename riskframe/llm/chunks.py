@@ -19,10 +19,7 @@ from riskframe.llm.tasks import Columns, as_text, map_batches, text_slices
 from riskframe.llm.words import Words
 from riskframe.runtime import materialize_bucketed
 
-_CHUNK_SCHEMA = (
-    "chunk long, n_words long, doc_ids array<long>, marks array<boolean>, lengths array<long>, "
-    "codes binary, vocabulary array<string>"
-)
+_CHUNK_SCHEMA = "chunk long, n_words long, doc_ids array<long>, marks array<boolean>, lengths array<long>, codes binary"
 # A chunk has fewer than 2 ** SLOT_BITS documents, and a partition fewer than 2 ** _SERIAL_BITS chunks.
 SLOT_BITS = 17
 _SERIAL_BITS = 18
@@ -51,10 +48,22 @@ class Chunk:
     def vocabulary(self) -> pa.Array:
         return self.row["vocabulary"].values
 
+    @property
+    def vocabulary_hashes(self) -> np.ndarray:
+        """What stands for the vocabulary in a chunk that is stored without spellings."""
+        return np.frombuffer(self.row["vocabulary_hashes"].as_py(), "<u8")
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return self.row["lengths"].values.to_numpy()
+
+    @property
+    def codes(self) -> np.ndarray:
+        return unpack(self.row["codes"].as_py(), np.int32)
+
     @cached_property
     def words(self) -> Words:
-        codes = unpack(self.row["codes"].as_py(), np.int32)
-        return Words(self.vocabulary, codes, self.row["lengths"].values.to_numpy())
+        return Words(self.vocabulary, self.codes, self.lengths)
 
 
 def _fill_chunks(
@@ -74,15 +83,25 @@ def _fill_chunks(
 
 
 def store_chunks(
-    docs: DataFrame, split: Callable[[pa.Array], Words], chunk_words: int, mark: Column | None = None
+    docs: DataFrame,
+    split: Callable[[pa.Array], Words],
+    chunk_words: int,
+    mark: Column | None = None,
+    spellings: bool = True,
 ) -> DataFrame:
-    """Store ``docs`` in chunks of about ``chunk_words`` words, with one boolean ``mark`` per document."""
+    """Store ``docs`` in chunks of about ``chunk_words`` words, with one boolean ``mark`` per document.
+
+    Without ``spellings`` a chunk keeps only the hashes of its vocabulary, which are much cheaper to read.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first = TaskContext.get().partitionId() << _SERIAL_BITS
         for number, (doc_ids, marks, words) in enumerate(_fill_chunks(batches, split, chunk_words), first):
             row = number, len(words.codes), doc_ids, marks, words.lengths, pack(words.codes)
-            vocabulary = pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary)
+            if spellings:
+                vocabulary = pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary)
+            else:
+                vocabulary = [words.vocabulary_hashes.astype("<u8").tobytes()]
             yield *([value] for value in row), vocabulary
 
     marked = docs.select(
@@ -90,7 +109,8 @@ def store_chunks(
         as_text("text").alias("text"),
         F.coalesce(F.lit(mark), F.lit(False)).alias("mark"),
     )
-    return materialize_bucketed(map_batches(marked, encode, _CHUNK_SCHEMA), "chunks", "chunk")
+    schema = _CHUNK_SCHEMA + (", vocabulary array<string>" if spellings else ", vocabulary_hashes binary")
+    return materialize_bucketed(map_batches(marked, encode, schema), "chunks", "chunk")
 
 
 def count_words(chunks: DataFrame) -> int:

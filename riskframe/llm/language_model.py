@@ -5,25 +5,35 @@ in one place. Each chunk of documents fetches the counts of its own n-grams, bui
 that its texts can reach, and traverses it. N-grams are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskframe.llm.automaton import BEGIN, ROOT, BackoffAutomaton
+from riskframe.llm.automaton import BEGIN, ROOT, Arcs, BackoffAutomaton
 from riskframe.llm.chunks import Chunk, map_chunks, store_chunks
 from riskframe.llm.tallies import Totals, read_totals, summarize, tally, with_totals
 from riskframe.llm.tasks import Columns, releasing_shuffles
-from riskframe.llm.words import distinct_hashes, extend_hashes, offsets_of, scramble, spaced_words
+from riskframe.llm.words import (
+    distinct_hashes,
+    extend_hashes,
+    number_hashes,
+    offsets_of,
+    scramble,
+    sort_hashes,
+    spaced_words,
+)
 from riskframe.runtime import materialize_outcome
 
 _END = 1
 _N_MARKS = 2
 _USUAL_DISCOUNT = 0.75
+_HASHED_AT_ONCE = 1 << 15
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -38,51 +48,66 @@ _WEIGHT, _FOLLOWERS, _OUTFLOW, _OCCURS = range(4)
 
 
 @dataclass(frozen=True)
-class _Grams:
-    """A chunk's distinct n-grams of one length, by ascending hash.
+class _Stream:
+    """A chunk's words with a mark before and after each text, and where each text begins."""
+
+    tokens: np.ndarray
+    starts: np.ndarray
+    is_training: np.ndarray
+    token_hashes: np.ndarray
+
+    @classmethod
+    def of_chunk(cls, chunk: Chunk) -> "_Stream":
+        offsets = offsets_of(chunk.lengths + _N_MARKS)
+        tokens = np.full(offsets[-1], _N_MARKS, np.int32)
+        tokens[offsets[:-1]], tokens[offsets[1:] - 1] = BEGIN, _END
+        tokens[tokens == _N_MARKS] = chunk.codes + _N_MARKS
+        is_training = np.repeat(~chunk.marks, chunk.lengths + _N_MARKS) & (tokens != BEGIN)
+        mark_hashes = scramble(np.arange(1, _N_MARKS + 1, dtype=np.uint64))
+        return cls(tokens, offsets[:-1], is_training, np.concatenate([mark_hashes, chunk.vocabulary_hashes]))
+
+    def hashes(self, length: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each token. Before a text's start it is filled with BEGIN."""
+        hashes = np.empty(len(self.tokens), np.uint64)
+        for start in range(0, len(hashes), _HASHED_AT_ONCE):
+            lead = min(start, length - 1)
+            tokens = self.tokens[start - lead : start + _HASHED_AT_ONCE]
+            some = singles = self.token_hashes.take(tokens)
+            for _ in range(length - 1):
+                some = extend_hashes(np.roll(some, 1), singles)
+                some[tokens == BEGIN] = self.token_hashes[BEGIN]
+            hashes[start : start + _HASHED_AT_ONCE] = some[lead:]
+        return hashes
 
-    ``histories`` and ``suffixes`` point at the n-grams without the last and without the first token.
-    """
 
-    keys: np.ndarray
-    last_tokens: np.ndarray
-    histories: np.ndarray
-    suffixes: np.ndarray
-    in_training: np.ndarray
-
-
-def _token_stream(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """The chunk's words with a mark before and after each text, and where each text begins."""
-    words = chunk.words
-    offsets = offsets_of(words.lengths + _N_MARKS)
-    tokens = np.full(offsets[-1], _N_MARKS, np.int32)
-    tokens[offsets[:-1]], tokens[offsets[1:] - 1] = BEGIN, _END
-    tokens[tokens == _N_MARKS] += words.codes
-    return tokens, offsets[:-1]
-
-
-def _ngrams(chunk: Chunk, longest: int) -> list[_Grams]:
-    """The n-grams of each length up to ``longest``. Before a text's start they are filled with BEGIN."""
-    tokens, starts = _token_stream(chunk)
-    training = np.repeat(~chunk.marks, chunk.words.lengths + _N_MARKS) & (tokens != BEGIN)
-    mark_hashes = scramble(np.arange(1, _N_MARKS + 1, dtype=np.uint64))
-    token_hashes = np.concatenate([mark_hashes, chunk.words.vocabulary_hashes])
-
-    def occurrences(ending_at: np.ndarray, n_keys: int) -> np.ndarray:
-        return np.bincount(ending_at[training], minlength=n_keys).astype(np.int32)
-
-    keys, by_hash, number_of = distinct_hashes(token_hashes)
-    shorter, at_root = number_of[tokens], np.zeros(len(keys), np.int32)
-    levels = [_Grams(keys, by_hash, at_root, at_root, occurrences(shorter, len(keys)))]
-    hashes = singles = token_hashes[tokens]
-    for _ in range(longest - 1):
-        hashes = extend_hashes(np.roll(hashes, 1), singles)
-        hashes[starts] = token_hashes[BEGIN]
-        keys, place, ending_at = distinct_hashes(hashes)
-        counts = occurrences(ending_at, len(keys))
-        levels.append(_Grams(keys, tokens[place], shorter[place - 1], shorter[place], counts))
-        shorter = ending_at
-    return levels
+class _Grams:
+    """A stream's distinct n-grams of one length, by ascending hash. Each pass works out only what it asks for."""
+
+    def __init__(self, stream: _Stream, length: int) -> None:
+        self._stream, self._are_words = stream, length == 1
+        hashes = stream.token_hashes if self._are_words else stream.hashes(length)
+        ascending, self._order, self._is_first = sort_hashes(hashes)
+        self.keys = ascending.compress(self._is_first)
+
+    @property
+    def places(self) -> np.ndarray:
+        """Where in the stream each first ends or, for single words, their tokens."""
+        return self._order.compress(self._is_first)
+
+    @property
+    def ending_at(self) -> np.ndarray:
+        """Which of them ends at each place of the stream."""
+        numbers = number_hashes(self._order, self._is_first)
+        return numbers.take(self._stream.tokens) if self._are_words else numbers
+
+    @property
+    def in_training(self) -> np.ndarray:
+        """How often each occurs in the training texts."""
+        stream, times = self._stream, self._stream.is_training
+        if self._are_words:
+            times = np.bincount(stream.tokens[times], minlength=len(stream.token_hashes))
+        so_far = times.take(self._order).astype(np.int32).cumsum(dtype=np.int32)
+        return np.diff(so_far.compress(np.roll(self._is_first, -1)), prepend=np.int32(0))
 
 
 def _totals(chunk: Chunk, length: int, order: int) -> Totals:
@@ -92,52 +117,80 @@ def _totals(chunk: Chunk, length: int, order: int) -> Totals:
 
 def _count(chunk: Chunk, length: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The chunk's share of the counts of its n-grams. A longer n-gram is reported by its owner alone."""
+    stream = _Stream.of_chunk(chunk)
+    grams = _Grams(stream, length)
     if length == order:
-        grams = _ngrams(chunk, length)[-1]
         return grams.keys, grams.in_training[None]
-    grams, longer = _ngrams(chunk, length + 1)[-2:]
     totals = _totals(chunk, length + 1, order)
-    mine = totals.owned & (totals.counts[_WEIGHT] > 0)
-    add_up = partial(np.bincount, minlength=len(grams.keys))
-    counts = [
-        add_up(longer.suffixes[mine]),
-        add_up(longer.histories[mine]),
-        add_up(longer.histories[mine], totals.counts[_WEIGHT, mine]).astype(np.int64),
-    ]
-    return grams.keys, np.vstack([*counts, grams.in_training] if length == 1 else counts)
+    mine = np.flatnonzero(totals.owned & (totals.counts[_WEIGHT] > 0))
+    places, ending_at = _Grams(stream, length + 1).places.take(mine), grams.ending_at
+    histories = ending_at.take(places - 1).astype(np.intp)
+    counts = np.zeros((_OUTFLOW + 1, len(grams.keys)), np.int64)
+    np.add.at(counts[_WEIGHT], ending_at.take(places), 1)
+    np.add.at(counts[_FOLLOWERS], histories, 1)
+    np.add.at(counts[_OUTFLOW], histories, totals.counts[_WEIGHT].take(mine))
+    return grams.keys, np.vstack([counts, grams.in_training]) if length == 1 else counts
+
 
+class _Level(NamedTuple):
+    """The n-grams of one length. ``histories`` and ``suffixes`` point at those without the last and the first token."""
 
-def _automaton(chunk: Chunk, levels: Sequence[_Grams], summaries: Sequence[Row]) -> BackoffAutomaton:
+    last_tokens: np.ndarray
+    histories: np.ndarray
+    suffixes: np.ndarray
+    counts: np.ndarray
+
+
+def _word_counts(chunk: Chunk, stream: _Stream, order: int) -> np.ndarray:
+    """The totals of single words, by token."""
+    return _totals(chunk, 1, order).counts.take(distinct_hashes(stream.token_hashes)[2], axis=1)
+
+
+def _levels(chunk: Chunk, stream: _Stream, word_counts: np.ndarray, order: int) -> Iterator[_Level]:
+    """Single words by token, then the n-grams of each greater length by ascending hash."""
+    at_root = np.zeros(len(stream.token_hashes), np.int32)
+    yield _Level(np.arange(len(at_root), dtype=np.int32), at_root, at_root, word_counts)
+    shorter = stream.tokens
+    for length in range(2, order + 1):
+        grams = _Grams(stream, length)
+        places = grams.places
+        links = stream.tokens.take(places), shorter.take(places - 1), shorter.take(places)
+        shorter = grams.ending_at if length < order else None
+        del grams, places
+        yield _Level(*links, _totals(chunk, length, order).counts)
+
+
+def _automaton(levels: Iterable[_Level], summaries: Sequence[Row]) -> BackoffAutomaton:
     """Every n-gram short of the longest kind becomes a state, and every one seen in training an arc."""
-    order, n_tokens = len(levels), len(levels[0].keys)
+    order = len(summaries)
     # The states of the n-grams of length k are numbered from first_state[k].
-    first_state = offsets_of([1, *(len(grams.keys) for grams in levels)]).tolist()
+    first_state = [ROOT, ROOT + 1]
     followers, outflow = np.array([summaries[0].n_seen]), np.array([summaries[0].total])
     chances = np.array([1 / (summaries[0].n_seen + 1)])
-    arcs, weights, targets, failure_weights, failure_targets = [], [], [], [], [[ROOT]]
-    for length, (grams, summary) in enumerate(zip(levels, summaries), 1):
-        counts, discount = _totals(chunk, length, order).counts, _discount(summary)
-        divisor = np.maximum(outflow, 1)
+    sources, tokens, weights, targets, failure_weights, failure_targets = [], [], [], [], [], [np.int32([ROOT])]
+    for length, ((last_tokens, histories, suffixes, counts), summary) in enumerate(zip(levels, summaries), 1):
+        discount, divisor = _discount(summary), np.maximum(outflow, 1)
         left_over = np.where(outflow > 0, discount * followers / divisor, 1.0)
-        direct = np.maximum(counts[_WEIGHT] - discount, 0) / divisor[grams.histories]
-        chances = direct + left_over[grams.histories] * chances[grams.suffixes]
+        direct = np.maximum(counts[_WEIGHT] - discount, 0) / divisor.take(histories)
+        chances = direct + left_over.take(histories) * chances.take(suffixes)
         failure_weights.append(np.log10(left_over))
 
-        shown = np.flatnonzero((counts[_WEIGHT] > 0) | (length == 1)).astype(np.int32)
-        sources = first_state[length - 1] + grams.histories[shown].astype(np.int64)
-        arcs.append(sources * n_tokens + grams.last_tokens[shown])
-        weights.append(np.where(grams.last_tokens[shown] == BEGIN, 0, np.log10(chances[shown])))
+        shown = np.flatnonzero((counts[_WEIGHT] > 0) | (length == 1))
+        sources.append(first_state[length - 1] + histories.take(shown))
+        tokens.append(last_tokens.take(shown))
+        weights.append(np.log10(chances.take(shown)))
         if length < order:
-            targets.append(first_state[length] + shown)
-            failure_targets.append(first_state[length - 1] + grams.suffixes)
+            targets.append(first_state[length] + shown.astype(np.int32))
+            failure_targets.append(first_state[length - 1] + suffixes)
             followers, outflow = counts[_FOLLOWERS], counts[_OUTFLOW]
+            start_state = first_state[length] + np.argmax(last_tokens == BEGIN)
+            first_state.append(first_state[length] + len(last_tokens))
         else:
-            targets.append(first_state[length - 1] + grams.suffixes[shown])
+            targets.append(first_state[length - 1] + suffixes.take(shown))
 
-    start_state = first_state[order - 1] + np.argmax(levels[order - 2].last_tokens == BEGIN)
-    targets[0][levels[0].last_tokens == BEGIN] = start_state
-    columns = map(np.concatenate, (weights, targets, failure_weights, failure_targets))
-    return BackoffAutomaton(n_tokens, order - 1, pd.Index(np.concatenate(arcs)), *columns)
+    weights[0][BEGIN], targets[0][BEGIN] = 0, start_state
+    arcs = Arcs(np.concatenate(sources), np.concatenate(tokens), first_state[-1], len(tokens[0]))
+    return BackoffAutomaton(order - 1, arcs, *map(np.concatenate, (weights, targets, failure_weights, failure_targets)))
 
 
 def _discount(summary: Row) -> float:
@@ -147,21 +200,20 @@ def _discount(summary: Row) -> float:
 
 
 def _score(chunk: Chunk, summaries: Sequence[Row], train_tokens: int) -> Iterator[Columns]:
-    order = len(summaries)
-    levels = _ngrams(chunk, order)
-    tokens, starts = _token_stream(chunk)
-    occurs = np.empty(len(levels[0].keys), np.int64)
-    occurs[levels[0].last_tokens] = _totals(chunk, 1, order).counts[_OCCURS]
+    order, stream = len(summaries), _Stream.of_chunk(chunk)
+    tokens, starts, word_counts = stream.tokens, stream.starts, _word_counts(chunk, stream, order)
+    automaton = _automaton(_levels(chunk, stream, word_counts, order), summaries)
+    occurs = word_counts[_OCCURS]
     add_one = np.log10((occurs + 1) / (train_tokens + summaries[0].n_seen + 1))
     add_one[BEGIN] = 0
     yield (
         chunk.doc_ids,
         chunk.marks,
-        chunk.words.lengths + 1,
-        np.add.reduceat(occurs[tokens] > 0, starts),
+        chunk.lengths + 1,
+        np.add.reduceat((occurs > 0).take(tokens), starts),
         np.full(len(starts), train_tokens),
-        np.add.reduceat(add_one[tokens], starts),
-        np.add.reduceat(_automaton(chunk, levels, summaries).traverse(tokens), starts),
+        np.add.reduceat(add_one.take(tokens), starts),
+        np.add.reduceat(automaton.traverse(tokens), starts),
     )
 
 
@@ -191,7 +243,7 @@ def score_documents(
         raise ValueError("The order must be at least 2")
 
     def build() -> DataFrame:
-        chunks = store_chunks(docs, spaced_words, chunk_words, held_out)
+        chunks = store_chunks(docs, spaced_words, chunk_words, held_out, spellings=False)
         n_tokens, train_tokens = _count_tokens(chunks)
         asking, informed, summaries = chunks, chunks, []
         for length in range(order, 0, -1):

@@ -13,7 +13,7 @@ def pack(numbers: np.ndarray) -> bytes:
     """Compress all first bytes, then all second bytes and so on, which suits mostly small numbers."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(numbers, _unsigned(width)).reshape(-1, 1).view(np.uint8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:

@@ -21,9 +21,12 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers."""
-    hashes = (hashes ^ (hashes >> 30)) * _MULTIPLIERS[0]
-    hashes = (hashes ^ (hashes >> 27)) * _MULTIPLIERS[1]
-    return hashes ^ (hashes >> 31)
+    mixed = hashes ^ (hashes >> 30)
+    mixed *= _MULTIPLIERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MULTIPLIERS[1]
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def extend_hashes(prefixes: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -40,25 +43,39 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
-def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, where each first occurs, and which of them each element is.
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes in ascending order, where each stood, and whether it is the first of its value.
 
     Sorting values is much faster than sorting positions, so the positions ride along in the lowest bits.
     That leaves next to nothing to do for the exact sort that follows.
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
-    order = (np.sort(tagged) & low_bits).view(np.int64)
-    ascending = hashes[order]
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ascending = hashes.take(order)
     if (ascending[1:] < ascending[:-1]).any():
         exact = np.argsort(ascending, kind="stable")
         order, ascending = order[exact], ascending[exact]
     is_first = np.ones(len(hashes), bool)
     is_first[1:] = ascending[1:] != ascending[:-1]
-    which = np.empty(len(hashes), np.int32)
-    which[order] = is_first.cumsum(dtype=np.int32) - 1
+    return ascending, order, is_first
+
+
+def number_hashes(order: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """Which of the distinct hashes each element is, from what ``sort_hashes`` gives."""
+    which = np.empty(len(order), np.int32)
+    which[order] = is_first.astype(np.int32).cumsum(dtype=np.int32) - 1
+    return which
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, where each first occurs, and which of them each element is."""
+    ascending, order, is_first = sort_hashes(hashes)
     firsts = np.flatnonzero(is_first)
-    return ascending[firsts], order[firsts], which
+    return ascending.take(firsts), order.take(firsts), number_hashes(order, is_first)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

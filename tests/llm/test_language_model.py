@@ -4,10 +4,12 @@ from collections import Counter
 from math import log10
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import tallies
+from riskframe.llm import language_model, tallies
+from riskframe.llm.automaton import Arcs
 from riskframe.llm.language_model import score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, spaced
 
@@ -63,6 +65,32 @@ def test_scores_equal_the_recursive_definition(spark, monkeypatch, order):
     assert sum(model.chance((*history, token)) for token in [*counts, "unknown"]) == pytest.approx(1)
 
 
+def test_words_are_hashed_once_and_long_chunks_score_like_short_ones(spark, monkeypatch):
+    store_chunks, stored = language_model.store_chunks, []
+
+    def watched(*given, **named):
+        stored.append(store_chunks(*given, **named))
+        return stored[-1]
+
+    monkeypatch.setattr(language_model, "store_chunks", watched)
+    rng = Random(1)
+    texts = [" ".join(f"w{rng.randrange(40)}" for _ in range(n)) for n in (32_765, 0, 40_000, 3)]
+    model = KneserNey(texts, 3)
+
+    rows = sorted(score_documents(documents(spark, texts).coalesce(1), F.lit(False)).collect())
+
+    assert "vocabulary" not in stored[0].columns
+    expected = [sum(log10(model.chance(gram)) for gram in model.grams(text)) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-10)
+
+
+def test_every_arc_is_found_and_no_other():
+    listed = [(0, 0), (0, 1), (0, 2), (1, 2), (3, 1), (3, 0), (3, 2), (4, 0), (4, 2)]
+    arcs = Arcs(*np.array(listed).T, n_states=5, n_tokens=3)
+    asked = [(state, token) for state in range(5) for token in range(3)]
+    assert arcs.find(*np.array(asked).T).tolist() == [listed.index(pair) if pair in listed else -1 for pair in asked]
+
+
 def test_without_training_rows_every_row_scores_zero(spark):
     scores = score_documents(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), F.lit(True)).collect()
     assert Counter(row[:7] for row in scores) == {(1, True, 3, 0, 0, 0, 0): 2, (None, True, 1, 0, 0, 0, 0): 1}
