@@ -1,5 +1,6 @@
 """Trees grown on binned blocks, against MLlib's own learners. The loans are made up."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from riskframe.models import boosting, fitting, risk_model
 from riskframe.models.bagging import times_taken
+from riskframe.models.binning import Bins, Block
 from riskframe.models.families import BALANCED_WEIGHT, POSITIVE_WEIGHT, Boosted, Forest
 from riskframe.models.fitting import TrainingSet
 from riskframe.models.risk_model import probabilities_only, with_vector
+from riskframe.models.splitting import GrowingTree, Splits, TopSplits
 from riskframe.operators import sampling
 from tests.support import plan_of
 
@@ -84,3 +87,34 @@ def test_without_sampling_boosting_gives_mllibs_model_across_fresh_lineages(spar
     with data.examples() as examples:
         weighted = examples.rows.withColumn(POSITIVE_WEIGHT, sampling.positive_weight(data.train_sizes))
         assert_same_model(examples.fit(recipe), learner.fit(weighted), data.rows.where(F.col("split_name") == "train"))
+
+
+@pytest.mark.parametrize("top_levels", [0, 1, 4, 8])
+def test_rows_reach_the_same_nodes_however_many_levels_are_tried_on_all_of_them(top_levels):
+    random, n_bins = np.random.default_rng(3), np.array([32, 9, 2, 3, 17, 32, 32, 32, 20])
+    bins = Bins.of_borders([np.arange(n - 1) + 0.5 for n in n_bins])
+    values, tree = random.integers(0, n_bins, (1003, len(n_bins))).T, GrowingTree()
+    for _ in range(10):
+        n_open = len(tree.left) - tree.first_open
+        features, totals = random.integers(len(n_bins), size=n_open), np.zeros((3, n_open))
+        gains = np.arange(n_open) % 3 < 2
+        tree.add_level(Splits(features, random.integers(n_bins[features] - 1), gains, totals, totals))
+    rows = np.arange(0, 1003, 2)
+    expected = np.zeros_like(rows)
+    for _ in range(10):
+        goes_right = (values[tree.feature[expected], rows] > tree.last_left_bin[expected]) & (tree.gain[expected] > 0)
+        expected = tree.left[expected] + goes_right
+
+    for layout, words in ((bins, bins.pack(values)), (bins.unpacked, bins.unpack(bins.pack(values)))):
+        routes, block = tree.routes(layout, top_levels), Block(0, words, np.zeros(1003, np.uint8))
+        top = TopSplits([GrowingTree().routes(layout, top_levels), routes])
+        assert routes.reached(block, rows, top.sides(block)[top.places[1]]).tolist() == expected.tolist()
+
+
+def test_a_boosting_pass_reads_under_thirty_bytes_for_a_row_of_fifty_features():
+    n_bins = [32] * 20 + [2] * 30
+    bins = Bins.of_borders([np.arange(n - 1) + 0.5 for n in n_bins])
+    values = np.random.default_rng(5).integers(0, n_bins, (10_000, 50)).T
+    state = boosting._start_round(0, [], 0.8, 42, Block(0, bins.pack(values), np.zeros(10_000, np.uint8)))
+    assert (bins.unpack(state.block.words) == values).all()
+    assert len(pickle.dumps(state)) < 30 * 10_000
