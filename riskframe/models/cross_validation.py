@@ -1,18 +1,21 @@
 """Stratified cross-validation of a grid of recipes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import first_match
 from riskframe.loans import LABEL
-from riskframe.models.families import FEATURES, Recipe
+from riskframe.models.families import FEATURES, Forest, Recipe
 from riskframe.models.fitting import Examples
+from riskframe.models.risk_model import served_trees
 from riskframe.operators.metrics import model_quality
 from riskframe.operators.sampling import Sizes, choose
+from riskframe.operators.tree_scoring import probability_of
 from riskframe.runtime import materialize, run_together
 
 
@@ -39,6 +42,39 @@ def even_folds(drawn: DataFrame, n_folds: int) -> Column:
     return first_match(cases, otherwise=n_folds)
 
 
+def _largest_holding(forest: Forest, grid: Sequence[Recipe]) -> Forest:
+    """The largest forest of the grid that differs from this one only by more trees and levels."""
+    holding = (
+        other
+        for other in grid
+        if isinstance(other, Forest)
+        and replace(other, n_trees=min(other.n_trees, forest.n_trees), max_depth=min(other.max_depth, forest.max_depth))
+        == forest
+    )
+    return max(holding, key=lambda other: (other.max_depth, other.n_trees))
+
+
+def _with_grid_probabilities(rows: DataFrame, examples: Examples, grid: Sequence[Recipe]) -> DataFrame:
+    """Score ``rows`` under every recipe as fitted on ``examples``.
+
+    A tree's draws follow from its number and level alone. A smaller forest is thus exactly the top of a larger
+    one's first trees, and is cut from those instead of being grown again.
+    """
+    spark = rows.sparkSession
+    sources = [_largest_holding(recipe, grid) if isinstance(recipe, Forest) else recipe for recipe in grid]
+    fits = {each: partial(examples.grow if isinstance(each, Forest) else examples.fit, each) for each in sources}
+    fitted = dict(zip(fits, run_together(spark, list(fits.values()), at_once=2)))
+    names, by_forests = [f"_setting_{at}" for at in range(len(grid))], {}
+    for name, recipe, source in zip(names, grid, sources):
+        if isinstance(recipe, Forest):
+            groves = [grown.cut(part.n_trees, part.max_depth) for grown, part in zip(fitted[source], recipe.groves())]
+            forest = served_trees(groves, examples.layout)
+            by_forests[name] = probability_of(spark, vector_to_array(F.col(FEATURES)), forest)
+        else:
+            rows = fitted[source].score(rows, name)
+    return rows.withColumns(by_forests).withColumn("grid_probabilities", F.array(*names)).drop(*names)
+
+
 def cross_validate(examples: Examples, grid: Sequence[Recipe], n_folds: int) -> Validation:
     """Score each fold under every recipe as fitted on the other folds."""
     if n_folds < 2 or not grid:
@@ -48,11 +84,7 @@ def cross_validate(examples: Examples, grid: Sequence[Recipe], n_folds: int) ->
     def held_out_scores(number: int) -> DataFrame:
         others = examples.where(fold != number)
         rows = examples.rows.where(fold == number).select("id", LABEL, FEATURES, F.lit(number).alias("fold"))
-        names = [f"_setting_{at}" for at in range(len(grid))]
-        models = run_together(rows.sparkSession, [partial(others.fit, recipe) for recipe in grid], at_once=2)
-        for name, model in zip(names, models):
-            rows = model.score(rows, name)
-        return materialize(rows.withColumn("grid_probabilities", F.array(*names)).drop(*names), "fold")
+        return materialize(_with_grid_probabilities(rows, others, grid), "fold")
 
     folds = range(1, n_folds + 1)
     rows = reduce(DataFrame.union, map(held_out_scores, folds))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.models import boosting, fitting, risk_model
 from riskframe.models.bagging import times_taken
 from riskframe.models.binning import Bins, Block
+from riskframe.models.cross_validation import cross_validate, even_folds
 from riskframe.models.families import BALANCED_WEIGHT, POSITIVE_WEIGHT, Boosted, Forest
 from riskframe.models.fitting import TrainingSet
 from riskframe.models.risk_model import probabilities_only, with_vector
@@ -118,3 +119,16 @@ def test_a_boosting_pass_reads_under_thirty_bytes_for_a_row_of_fifty_features():
     state = boosting._start_round(0, [], 0.8, 42, Block(0, bins.pack(values), np.zeros(10_000, np.uint8)))
     assert (bins.unpack(state.block.words) == values).all()
     assert len(pickle.dumps(state)) < 30 * 10_000
+
+
+def test_a_grid_grows_only_its_largest_forest_and_scores_like_separate_fits(spark, monkeypatch):
+    grow_forest, grown = fitting.grow_forest, []
+    monkeypatch.setattr(fitting, "grow_forest", lambda *given: grown.append(given[1]) or grow_forest(*given))
+    grid = [Forest(n_trees, depth, n_groves=2) for depth in (2, 4) for n_trees in (1, 5)]
+    with training_set(spark, n_features=6).examples() as examples:
+        rows = cross_validate(examples, grid, n_folds=2).rows.where("fold = 1")
+        assert sum(settings.getNumTrees() for settings in grown) == 2 * 5
+        others = examples.where(even_folds(examples.rows, 2) != 1)
+        for at, forest in enumerate(grid):
+            both = others.fit(forest).score(rows).select("probability", F.col("grid_probabilities")[at]).collect()
+            np.testing.assert_allclose(*np.array(both).T, rtol=1e-12)
