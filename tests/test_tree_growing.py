@@ -132,3 +132,17 @@ def test_a_grid_grows_only_its_largest_forest_and_scores_like_separate_fits(spar
         for at, forest in enumerate(grid):
             both = others.fit(forest).score(rows).select("probability", F.col("grid_probabilities")[at]).collect()
             np.testing.assert_allclose(*np.array(both).T, rtol=1e-12)
+
+
+@pytest.mark.parametrize("recipe", [Boosted(3, 3), Boosted(2, 1, min_leaf_rows=5000), Forest(3, 4, n_groves=2)])
+def test_many_trees_are_scored_in_batches_and_the_same_after_reloading(spark, monkeypatch, tmp_path, recipe):
+    data = training_set(spark, n_features=6)
+    few = data.fit(recipe)
+    few.save(spark, str(tmp_path))
+    rows = few.score(data.rows, "expected")
+    monkeypatch.setattr(risk_model, "MAX_TASK_TREES", 1)
+    scored = risk_model.RiskModel.load(spark, str(tmp_path)).score(replace(few).score(rows), "reloaded")
+    assert "ArrowEvalPython" in plan_of(scored)
+    found = scored.toPandas()
+    np.testing.assert_allclose(found.probability, found.expected, rtol=1e-12)
+    assert list(found.reloaded) == list(found.probability)
