@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from riskframe.models import boosting, fitting, risk_model
+from riskframe.models import boosting, early_stopping, fitting, risk_model
 from riskframe.models.bagging import times_taken
 from riskframe.models.binning import Bins, Block
 from riskframe.models.cross_validation import cross_validate, even_folds
@@ -112,15 +112,6 @@ def test_rows_reach_the_same_nodes_however_many_levels_are_tried_on_all_of_them(
         assert routes.reached(block, rows, top.sides(block)[top.places[1]]).tolist() == expected.tolist()
 
 
-def test_a_boosting_pass_reads_under_thirty_bytes_for_a_row_of_fifty_features():
-    n_bins = [32] * 20 + [2] * 30
-    bins = Bins.of_borders([np.arange(n - 1) + 0.5 for n in n_bins])
-    values = np.random.default_rng(5).integers(0, n_bins, (10_000, 50)).T
-    state = boosting._start_round(0, [], 0.8, 42, Block(0, bins.pack(values), np.zeros(10_000, np.uint8)))
-    assert (bins.unpack(state.block.words) == values).all()
-    assert len(pickle.dumps(state)) < 30 * 10_000
-
-
 def test_a_grid_grows_only_its_largest_forest_and_scores_like_separate_fits(spark, monkeypatch):
     grow_forest, grown = fitting.grow_forest, []
     monkeypatch.setattr(fitting, "grow_forest", lambda *given: grown.append(given[1]) or grow_forest(*given))
@@ -134,6 +125,15 @@ def test_a_grid_grows_only_its_largest_forest_and_scores_like_separate_fits(spar
             np.testing.assert_allclose(*np.array(both).T, rtol=1e-12)
 
 
+def test_a_boosting_pass_reads_under_thirty_bytes_for_a_row_of_fifty_features():
+    n_bins = [32] * 20 + [2] * 30
+    bins = Bins.of_borders([np.arange(n - 1) + 0.5 for n in n_bins])
+    values = np.random.default_rng(5).integers(0, n_bins, (10_000, 50)).T
+    state = boosting._start_round(0, [], 0.8, 42, Block(0, bins.pack(values), np.zeros(10_000, np.uint8)))
+    assert (bins.unpack(state.block.words) == values).all()
+    assert len(pickle.dumps(state)) < 30 * 10_000
+
+
 @pytest.mark.parametrize("recipe", [Boosted(3, 3), Boosted(2, 1, min_leaf_rows=5000), Forest(3, 4, n_groves=2)])
 def test_many_trees_are_scored_in_batches_and_the_same_after_reloading(spark, monkeypatch, tmp_path, recipe):
     data = training_set(spark, n_features=6)
@@ -146,3 +146,13 @@ def test_many_trees_are_scored_in_batches_and_the_same_after_reloading(spark, mo
     found = scored.toPandas()
     np.testing.assert_allclose(found.probability, found.expected, rtol=1e-12)
     assert list(found.reloaded) == list(found.probability)
+
+
+def test_all_rounds_of_early_stopping_are_scored_in_one_batch_pass(spark, monkeypatch):
+    model_quality, seen = early_stopping.model_quality, []
+    monkeypatch.setattr(early_stopping, "model_quality", lambda *given: seen.append(given[0]) or model_quality(*given))
+    data = training_set(spark, n_features=6)
+    model, held_out = data.fit(Boosted(n_trees=3, max_depth=2)), with_vector(data.test_rows, data.layout)
+    _, aucs = early_stopping.stop_early(model, held_out, patience=3)
+    assert "ArrowEvalPython" in plan_of(seen[0])
+    assert aucs[2:] == pytest.approx([model_quality(model.score(held_out)).first().auc])
