@@ -1,9 +1,11 @@
 """Scoring of several models in one pass, against MLlib's own. The loans are made up."""
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskframe.models import search
 from riskframe.models.families import Boosted, Forest, Linear, Neural
 from riskframe.models.risk_model import MEMBER_PREFIX, PROBABILITIES, with_vector
 from riskframe.models.stacking import blend
@@ -24,3 +26,17 @@ def test_a_stack_of_all_families_is_scored_in_batches_as_mllib_would(spark):
     expected = F.array(*(vector_to_array(F.col(name))[1] for name in pairs.values()))
     both = stack.fitted.transform(scored).select(F.array(*pairs), expected).collect()
     np.testing.assert_allclose(*zip(*both), rtol=1e-10)
+
+
+def test_candidates_are_ranked_from_one_batch_pass_by_their_own_aucs(spark, monkeypatch):
+    model_quality, seen = search.model_quality, []
+    monkeypatch.setattr(search, "model_quality", lambda *given: seen.append(given[0]) or model_quality(*given))
+    data = training_set(spark, n_features=6)
+    rows = with_vector(data.test_rows, data.layout)
+    with data.examples() as examples:
+        forest, linear = examples.fit_whole(RECIPES[0]), examples.fit_whole(RECIPES[-1])
+    models = {"forest": forest, "stacked": blend([forest, linear], rows), "linear": linear}
+    aucs = search._aucs(models, rows)
+    assert "ArrowEvalPython" in plan_of(seen[0])
+    expected = {(name, "test"): model_quality(model.score(rows)).first().auc for name, model in models.items()}
+    assert aucs == pytest.approx(expected)
